@@ -1,0 +1,83 @@
+"""Weighted PageRank by power iteration."""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenurebook.functions.aggregates import sum_if
+from tenurebook.operators.joins import lookup_join
+from tenurebook.sources.workspace import materialize
+
+MAX_LOCAL_LINKS = 100_000
+
+
+def pagerank(
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-12,
+    max_local_links: int = MAX_LOCAL_LINKS,
+) -> DataFrame:
+    """Each ``node`` of links with a ``source``, ``target`` and ``weight``, with its ``score``.
+
+    Also returns the node's ``weight_in`` and ``weight_out``. Restarts, and the score of nodes
+    without outgoing links, spread evenly. The scores add up to 1, and their errors to no more than
+    ``tolerance``. A graph of up to ``max_local_links`` is iterated in memory, where a step takes
+    microseconds; a larger one takes a join per step.
+    """
+    links = materialize(links)
+    nodes = (
+        links.unpivot("weight", ["source", "target"], "end", "node")
+        .groupBy("node")
+        .agg(
+            sum_if("weight", F.col("end") == "target").alias("weight_in"),
+            sum_if("weight", F.col("end") == "source").alias("weight_out"),
+        )
+    )
+    iterate = _iterate_in_memory if links.count() <= max_local_links else _iterate_by_joins
+    scores = iterate(links, nodes, damping, tolerance)
+    return nodes.join(scores, "node").select("node", "score", "weight_in", "weight_out")
+
+
+def _enough_steps(damping: float, tolerance: float) -> range:
+    """Each step shrinks the error, at most 2 to begin with, by the damping factor."""
+    return range(math.ceil(math.log(tolerance / 2, damping)))
+
+
+def _iterate_in_memory(
+    links: DataFrame, nodes: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    table = links.toArrow()
+    ends = pa.concat_arrays([table[end].combine_chunks() for end in ("source", "target")])
+    encoded = ends.dictionary_encode()
+    source, target = np.split(encoded.indices.to_numpy(), 2)
+    weight, size = table["weight"].to_numpy(), len(encoded.dictionary)
+    share = weight / np.bincount(source, weight, size)[source]
+    score = np.ones(size) / size
+    for _ in _enough_steps(damping, tolerance):
+        passed_on = damping * np.bincount(target, score[source] * share, size)
+        score = passed_on + (1 - passed_on.sum()) / max(size, 1)
+    return nodes.sparkSession.createDataFrame(pa.table({"node": encoded.dictionary, "score": score}))
+
+
+def _iterate_by_joins(
+    links: DataFrame, nodes: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    size = nodes.count()
+    scores = materialize(nodes.select("node", "weight_out", F.lit(1 / size).alias("score")))
+    for _ in _enough_steps(damping, tolerance):
+        received = (
+            lookup_join(links, scores.withColumnRenamed("node", "source"), ["source"])
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("score") * F.col("weight") / F.col("weight_out")).alias("received"))
+        )
+        step = materialize(scores.join(received, "node", "left"))
+        passed_on = damping * F.zeroifnull("received")
+        score = passed_on + (1 - step.agg(F.sum(passed_on)).first()[0]) / size
+        scores = step.select("node", "weight_out", score.alias("score"))
+        change = step.agg(F.sum(F.abs(score - F.col("score")))).first()[0]
+        if change * damping / (1 - damping) <= tolerance:
+            break
+    return scores.drop("weight_out")

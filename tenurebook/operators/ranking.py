@@ -1,0 +1,27 @@
+"""Numbering rows within groups, when a group may be too large for the one task of a window."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tenurebook.sources.workspace import materialize
+
+
+def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: each row's position from 1 in its group, like ``row_number``.
+
+    A range sort spreads a large group over many tasks, each of which numbers its own rows. A row's
+    position is then its local number plus the group's rows in earlier tasks. ``group`` must not be
+    null; a struct with null fields is fine.
+    """
+    # The sort's ranges come from a sample, so they must be fixed before they are read twice.
+    placed = materialize(
+        rows.repartitionByRange(group, *order)
+        .sortWithinPartitions(group, *order)
+        .withColumns({"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    through_task = F.sum(F.count("*")).over(Window.partitionBy(group).orderBy("_task"))
+    shifts = placed.groupBy(group, "_task").agg((through_task - F.max("_serial")).alias("_shift"))
+    position = F.col("_serial") + F.col("_shift")
+    return placed.join(shifts, [group, "_task"]).select(*rows.columns, position.alias(name))
