@@ -11,9 +11,9 @@ from tenurebook.functions.labels import PROPERTY_CLASSES
 CLASS_FLAGS = tuple(PROPERTY_CLASSES)
 
 
-def class_flags(*, keep_unknown: bool = False) -> dict[str, Column]:
-    """One flag per class from ``object_class``. Null gives false, or null with ``keep_unknown``."""
-    object_class = F.col("object_class")
+def class_flags(column: str = "object_class", *, keep_unknown: bool = False) -> dict[str, Column]:
+    """One flag per class. A missing class gives false flags, or null ones with ``keep_unknown``."""
+    object_class = F.col(column)
     flags = {name: object_class.isin(*spellings) for name, spellings in PROPERTY_CLASSES.items()}
     if keep_unknown:
         return flags

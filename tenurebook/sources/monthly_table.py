@@ -30,7 +30,9 @@ def months_in(rows: DataFrame, column: str = "date_slice") -> set[Month]:
 
 def in_months(column: str, months: Collection[Month]) -> Column:
     """Whether a month column is one of the months, which may include null."""
-    listed = F.col(column).isin(sorted(month for month in months if month))
+    # PySpark's own literals fail on years before 1000, which a mistyped date can well have.
+    literals = ", ".join(sorted(f"DATE '{month}'" for month in months if month))
+    listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
     return (listed | F.col(column).isNull()) if None in months else listed
 
 
