@@ -1,7 +1,7 @@
 """The five property classes of a deal, as flags or by name."""
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,19 +13,16 @@ CLASS_FLAGS = tuple(PROPERTY_CLASSES)
 
 def class_flags(column: str = "object_class", *, keep_unknown: bool = False) -> dict[str, Column]:
     """One flag per class. A missing class gives false flags, or null ones with ``keep_unknown``."""
-    object_class = F.col(column)
-    flags = {name: object_class.isin(*spellings) for name, spellings in PROPERTY_CLASSES.items()}
-    if keep_unknown:
-        return flags
-    known = object_class.isNotNull()
-    return {name: known & flag for name, flag in flags.items()}
+    return {name: _is_class(column, name, keep_unknown) for name in CLASS_FLAGS}
 
 
+@cache
 def is_classed() -> Column:
     """Whether any of a row's class flags is set."""
     return reduce(operator.or_, map(F.col, CLASS_FLAGS))
 
 
+@cache
 def class_name() -> Column:
     """The name of the flag that is set in a row; null if none is."""
     return F.coalesce(*(F.when(F.col(flag), flag) for flag in CLASS_FLAGS))
@@ -34,3 +31,9 @@ def class_name() -> Column:
 def flags_seen() -> list[Column]:
     """Aggregates that set each class flag if any row of the group has it."""
     return [F.bool_or(flag).alias(flag) for flag in CLASS_FLAGS]
+
+
+@cache
+def _is_class(column: str, name: str, keep_unknown: bool) -> Column:
+    listed = F.col(column).isin(*PROPERTY_CLASSES[name])
+    return listed if keep_unknown else F.col(column).isNotNull() & listed

@@ -1,9 +1,11 @@
 """Which employees, deals, commission lines and deposits count in reports.
 
 The tests are three-valued. A missing value makes one null, which a filter treats as failed.
+Each is built once, because that takes hundreds of calls into the JVM and a column never changes.
 """
 
 from enum import StrEnum
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +45,7 @@ def is_snapshot_row() -> Column:
     return F.dayofmonth("period") == 1
 
 
+@cache
 def is_on_roster(policy: RosterPolicy = RosterPolicy.SALES) -> Column:
     """Whether an employees row is the main post of an agent under the policy."""
     agent = (
@@ -62,11 +65,13 @@ def is_on_roster(policy: RosterPolicy = RosterPolicy.SALES) -> Column:
     )
 
 
+@cache
 def counts_in_results() -> Column:
     """Whether a feed row says that its agent is not among the staff kept out of results."""
     return is_any_case("employee_group_0", labels.NO)
 
 
+@cache
 def is_local_fact() -> Column:
     """Whether a deals row is a booked purchase or sale."""
     return (
@@ -76,6 +81,7 @@ def is_local_fact() -> Column:
     )
 
 
+@cache
 def is_interregional_fact(rule: CommissionRule) -> Column:
     """Whether a commission line is a deal under the rule."""
     rule = CommissionRule(rule)

@@ -1,5 +1,7 @@
 """Tenure in months and the three bands that reports group it into."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ BANDS = tuple(LONG_PREFIX + label for label in BAND_STARTS)
 NEWCOMER_BAND = BANDS[0]
 
 
+@cache
 def computed_tenure(hired: str, month: str) -> Column:
     """Months of service in ``month`` going by the hire date; negative before the hire."""
     hired_early = F.dayofmonth(hired) <= FULL_MONTH_HIRE_DAY

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenurebook.sources.workspace import materialize
-
 ROWS_PER_SHARD = 250_000
 SAMPLE_FRACTION = 0.01
 # Bounds the broadcast list of hot keys. Any key beyond it holds under 1/10,000 of the rows and is
@@ -50,7 +48,10 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied lookup rows")
-    hot = F.broadcast(materialize(_hot_keys(rows, keys, rows_per_shard)))
+    hot_keys = _hot_keys(rows, keys, rows_per_shard).toArrow()
+    if not hot_keys.num_rows:
+        return rows.join(lookup, list(keys), how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
 
     def with_shard_count(side: DataFrame) -> DataFrame:
         marked = side.join(hot, F.struct(*keys) == F.col("_hot_key"), "left")

@@ -100,12 +100,13 @@ def agent_slice(activity: DataFrame, agents: DataFrame) -> DataFrame:
 
     The city is the agent's own, and the bands carry their short labels.
     """
-    posts = agents.select(*POST_COLUMNS, RECORDED_TENURE, COMPUTED_TENURE).distinct()
+    posts = agents.select(*POST_COLUMNS, RECORDED_TENURE, COMPUTED_TENURE)
+    dealing = lookup_join(posts, activity.select(*AGENT_MONTH, *CLASS_FLAGS), AGENT_MONTH)
     short_bands = {
         "experience": tenure_band(F.col(RECORDED_TENURE), prefix=""),
         "old_experience": tenure_band(F.col(COMPUTED_TENURE), prefix=""),
     }
-    return posts.join(activity, AGENT_MONTH).withColumns(short_bands).select(*SLICE_COLUMNS)
+    return dealing.distinct().withColumns(short_bands).select(*SLICE_COLUMNS)
 
 
 def city_band_counts(agents: DataFrame, events: DataFrame | None = None) -> DataFrame:

@@ -26,22 +26,28 @@ def unmatched_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = SalesData(spark, data_dir)
     facts = classed(data.facts(CommissionRule.STRICT)).select("source", "deal_id", *AGENT_MONTH)
-    dropped = lookup_join(facts, data.seats(), AGENT_MONTH, "left_anti")
+    month = F.col("date_slice")
     reason = (
         F.when(F.col("rieltor_id").isNull(), "no_agent")
         .when(F.col("snapshots").isNull(), "unknown_agent")
-        .when(F.array_contains("snapshots", F.col("date_slice")), "filtered_out")
+        .when(F.array_contains("snapshots", month), "filtered_out")
         .otherwise("not_in_snapshot")
     )
-    last_post = F.array_max(F.filter("posts", lambda post: post["month"] < F.col("date_slice")))
-    return lookup_join(dropped, _careers(data.table("employees")), ["rieltor_id"], "left").select(
-        "source",
-        "deal_id",
-        "rieltor_id",
-        "date_slice",
-        reason.alias("reason"),
-        last_post["month"].alias("last_roster_month"),
-        last_post["city_name"].alias("last_city"),
+    on_roster = F.array_contains("posts.month", month).eqNullSafe(True)
+    last_post = F.array_max(F.filter("posts", lambda post: post["month"] < month))
+    return (
+        lookup_join(facts, _careers(data.table("employees")), ["rieltor_id"], "left")
+        .where(~on_roster)
+        .withColumn("last_post", last_post)
+        .select(
+            "source",
+            "deal_id",
+            "rieltor_id",
+            "date_slice",
+            reason.alias("reason"),
+            F.col("last_post.month").alias("last_roster_month"),
+            F.col("last_post.city_name").alias("last_city"),
+        )
     )
 
 

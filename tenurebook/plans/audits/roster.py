@@ -19,8 +19,11 @@ def roster_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = SalesData(spark, data_dir)
     agents = data.roster().drop(COMPUTED_TENURE, "experience", "old_experience")
+    # Counting keys first spares all other agents the comparison of whole rows.
+    repeated = agents.groupBy(*AGENT_MONTH).count().where(F.col("count") > 1)
     conflicts = (
-        agents.groupBy(agents.columns)
+        lookup_join(agents, materialize(repeated), AGENT_MONTH, "left_semi")
+        .groupBy(agents.columns)
         .count()
         .groupBy(*AGENT_MONTH)
         .agg(
@@ -28,7 +31,6 @@ def roster_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("variant_count"),
             F.count_distinct("city_name").alias("city_count"),
         )
-        .where(F.col("row_count") > 1)
     )
     counted = with_deal_counts(conflicts, data.activity(CommissionRule.STRICT)).drop("active")
     return counted.withColumn("surplus_rows", (F.col("row_count") - 1) * F.col("deal_count"))
@@ -74,7 +76,7 @@ def namesake_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SalesData(spark, data_dir)
     facts = data.facts(CommissionRule.STRICT)
     shares = materialize(
-        detail_counts(facts, data.roster(), ["city_name"], NAME_COLUMNS).select(
+        detail_counts(facts, _with_namesakes(data.roster()), ["city_name"], NAME_COLUMNS).select(
             F.struct("date_slice", *SUMMARY_KEYS).alias("summary_row"),
             "rieltor_id",
             F.col("pairs").alias("deal_count"),
@@ -90,5 +92,15 @@ def namesake_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_namesakes(agents: DataFrame) -> DataFrame:
+    """The few roster rows whose names may be another agent's too, going by a hash of the names."""
+    hashed = agents.select(*AGENT_MONTH, *NAME_COLUMNS).withColumn(
+        "names", F.xxhash64("date_slice", *NAME_COLUMNS)
+    )
+    several = F.min("rieltor_id") != F.max("rieltor_id")
+    shared = hashed.groupBy("names").agg(several.alias("several")).where(F.col("several"))
+    return lookup_join(hashed, materialize(shared), ["names"], "left_semi")
+
+
 def _admits(policy: RosterPolicy) -> Column:
     return is_on_roster(policy).eqNullSafe(True)

@@ -1,11 +1,11 @@
 """How results depend on tenure."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurebook.dataset import SalesData
 from tenurebook.functions.aggregates import sum_if
-from tenurebook.functions.property_class import class_name
+from tenurebook.functions.property_class import CLASS_FLAGS
 from tenurebook.functions.rules import CommissionRule
 from tenurebook.functions.tenure import tenure_band
 from tenurebook.operators.facts import classed, counted_deposits, with_deal_counts
@@ -45,19 +45,37 @@ def property_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SalesData(spark, data_dir)
     band = F.coalesce(tenure_band(F.max(RECORDED_TENURE)), F.lit("unknown"))
     bands = data.roster().groupBy(*AGENT_MONTH).agg(band.alias("experience"))
-    # A month and band has six rows at most, and its total is the greatest of them.
-    all_classes = F.max("deal_count").over(Window.partitionBy("date_slice", "experience"))
-    return (
+    per_class = [F.count_if(flag).alias(flag) for flag in CLASS_FLAGS]
+    agent_months = (
         classed(data.facts(CommissionRule.BASE))
-        .groupBy(*AGENT_MONTH, class_name().alias("property_class"))
-        .count()
+        .groupBy(*AGENT_MONTH)
+        .agg(*per_class, F.count("*").alias(TOTAL))
         .join(bands, AGENT_MONTH)
-        .cube("date_slice", "experience", "property_class")
-        .agg(
-            F.sum("count").alias("deal_count"), F.count_distinct("rieltor_id").alias("agent_count")
+    )
+
+    # A cube with a distinct count would shuffle each agent month eight times for every class. Here
+    # the classes stay columns, and only totals over all months need agents to be brought together.
+    classes = (*CLASS_FLAGS, TOTAL)
+    band_or_total = F.explode(F.array("experience", F.lit(TOTAL)))
+    monthly = agent_months.withColumn("experience", band_or_total)
+    overall = monthly.groupBy("experience", "rieltor_id").agg(
+        *(F.sum(name).alias(name) for name in classes)
+    )
+    cells = [
+        F.struct(
+            F.lit(name).alias("property_class"),
+            F.sum(name).alias("deal_count"),
+            F.count_if(F.col(name) > 0).alias("agent_count"),
+            (F.sum(name) / F.sum(TOTAL)).alias("class_share"),
         )
-        .fillna(TOTAL, ["experience", "property_class"])
-        .withColumn("class_share", F.col("deal_count") / all_classes)
+        for name in classes
+    ]
+    return (
+        monthly.unionByName(overall, allowMissingColumns=True)
+        .groupBy("date_slice", "experience")
+        .agg(F.array(*cells).alias("cells"))
+        .select("date_slice", "experience", F.inline("cells"))
+        .where(F.col("deal_count") > 0)
     )
 
 

@@ -79,11 +79,11 @@ def deposit_to_deal_conversion(
         .groupBy("deal_id")
         .agg(F.collect_set(F.to_date("deal_date")).alias("deal_days"))
     )
-    waits = F.transform("deal_days", lambda day: F.datediff(day, "date_deposit"))
-    shortest = F.array_min(F.filter(waits, lambda wait: wait.between(0, max_days)))
+    next_closing = F.array_min(F.filter("deal_days", lambda day: day >= F.col("date_deposit")))
     return (
         lookup_join(cases, closings, ["deal_id"], "left")
-        .withColumn("wait", shortest)
+        .withColumn("wait", F.datediff(next_closing, "date_deposit"))
+        .withColumn("wait", F.when(F.col("wait") <= max_days, F.col("wait")))
         .groupBy(month_of("date_deposit").alias("date_slice"), "city_name")
         .agg(
             F.count("*").alias("deposit_count"),

@@ -1,7 +1,9 @@
 """Small file operations, such as markers and listings, through the session's Hadoop file system."""
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +13,6 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
@@ -28,6 +28,13 @@ class SharedPath:
         """Whether there is a file here."""
         return self._file_system.isFile(self._path)
 
+    def version(self) -> tuple[int, int] | None:
+        """The modification time and length, which change with the content; none if missing."""
+        if not self.exists():
+            return None
+        status = self._file_system.getFileStatus(self._path)
+        return status.getModificationTime(), status.getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         if not self.exists():
@@ -56,6 +63,14 @@ class SharedPath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._spark._jvm.org.apache.hadoop.fs.Path(self._location)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
+
 
 class ScratchFolder(SharedPath):
     """A folder with a fresh name. Since this object made the folder, it may also remove it."""

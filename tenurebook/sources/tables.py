@@ -1,5 +1,7 @@
 """The source tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
+from functools import lru_cache
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,14 +39,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def _checked_schema(spark: SparkSession, path: str, name: str) -> StructType:
     """The declared schema, if the files fit it. Spark alone would read a lost column as nulls."""
     declared = declared_schema(name)
-    try:
-        stored = dict(spark.read.parquet(path).dtypes)
-    except AnalysisException as error:
-        no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-        if no_files_yet:
-            return declared
-        raise
     expected = {field.name: field.dataType.simpleString() for field in declared}
+    stored = dict(_stored_types(spark, path, SharedPath(spark, path).version()) or expected)
     problems = [
         f"{column} should be {data_type} but is {stored.get(column, 'missing')}"
         for column, data_type in expected.items()
@@ -53,3 +49,14 @@ def _checked_schema(spark: SparkSession, path: str, name: str) -> StructType:
     if problems:
         raise SchemaMismatchError(f"{path}: {'; '.join(problems)}")
     return declared
+
+
+@lru_cache(maxsize=128)
+def _stored_types(spark: SparkSession, path: str, _version: object) -> tuple[tuple[str, str], ...]:
+    """A table's columns and types, none if it has no files yet. It takes a job, so it is cached."""
+    try:
+        return tuple(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return ()
+        raise
