@@ -18,7 +18,7 @@ from tenurebook.plans.monthly.extracts import export_deals, export_deposits, exp
 from tenurebook.plans.monthly.routines import register_routines
 from tenurebook.session import build_session
 from tenurebook.sources.tables import SchemaMismatchError, read_table, stream_table
-from tenurebook.sources.workspace import save_table
+from tenurebook.sources.workspace import discard_intermediates, save_table
 from tenurebook.stores.agent_slices import (
     MissingStoreError,
     backfill_store,
@@ -69,6 +69,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (SchemaMismatchError, MissingStoreError) as error:
         print(f"tenurebook: {error}", file=sys.stderr)
         return 1
+    finally:
+        discard_intermediates()
     return 0
 
 
@@ -172,7 +174,8 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 def _month_range(text: str) -> MonthRange:
     first, _, last = text.partition("..")
     try:
-        return MonthRange(*(datetime.strptime(end, "%Y-%m").date() for end in (first, last or first)))
+        ends = [datetime.strptime(end, "%Y-%m").date() for end in (first, last or first)]
+        return MonthRange(*ends)
     except ValueError as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 

@@ -40,7 +40,7 @@ class SalesData:
         return self.roster().select(*AGENT_MONTH, *columns).distinct()
 
     def seats_with_deals(self, *columns: str) -> DataFrame:
-        """``seats`` with each agent's ``deal_count`` that month and whether they were ``active``."""
+        """``seats`` with each agent's ``deal_count`` that month, and ``active`` if it isn't 0."""
         return with_deal_counts(self.seats(*columns), self.activity())
 
     def listed_cities(self) -> DataFrame:

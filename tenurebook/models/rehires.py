@@ -33,7 +33,7 @@ def rehire_identity_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stints = materialize(_stints(SalesData(spark, data_dir).table("employees")))
     links = materialize(_one_to_one(_successions(stints)))
-    people = connected_components(links.withColumnsRenamed({"previous_id": "a", "employee_id": "b"}))
+    people = connected_components(links.select("previous_id", "employee_id").toDF("a", "b"))
 
     # A person's stints follow one another, so there are no more of them than months.
     life = Window.partitionBy("component").orderBy("first_month")
@@ -80,7 +80,8 @@ def returner_band_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_bands(tenure: Column, prior_tenure: Column) -> tuple[Column, Column]:
     credited = F.greatest(tenure.cast("long"), F.lit(0)) + prior_tenure
-    return tenure_band(tenure).alias("experience"), tenure_band(credited).alias("adjusted_experience")
+    recorded_band, adjusted_band = tenure_band(tenure), tenure_band(credited)
+    return recorded_band.alias("experience"), adjusted_band.alias("adjusted_experience")
 
 
 def _stints(employees: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def _successions(stints: DataFrame) -> DataFrame:
         )
         .withColumns({"name": clean_person_name(F.col("post.employee_name")), "places": places})
         .select("*", F.posexplode("places").alias("evidence_no", "place"))
-        .withColumn("month", F.when(is_departure, F.col("last_month")).otherwise(F.col("first_month")))
+        .withColumn("month", F.coalesce(F.when(is_departure, F.col("last_month")), "first_month"))
         .groupBy("name", "evidence_no", "place", "month", "end")
         .agg(F.when(F.count("*") == 1, F.min("employee_id")).alias("employee_id"))
     )

@@ -59,6 +59,7 @@ def _squared_distance(centre: list[float]) -> Column:
 def _least(costs: dict[int, Column]) -> Column:
     """The number with the least cost, and the smaller number on a tie."""
     options = [
-        F.struct(cost.alias("cost"), F.lit(number).alias("number")) for number, cost in costs.items()
+        F.struct(cost.alias("cost"), F.lit(number).alias("number"))
+        for number, cost in costs.items()
     ]
     return F.array_min(F.array(*options))["number"]

@@ -1,13 +1,24 @@
-"""Numbering rows within groups, when a group may be too large for the one task of a window."""
+"""Window functions for groups that may be too large for the one task a window gives them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenurebook.operators.joins import lookup_join
 from tenurebook.sources.workspace import materialize
 
 
+def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """Add aggregates of each row's group, like ``aggregate.over(Window.partitionBy(*keys))``.
+
+    The rows are computed once, aggregated in parallel and joined to the result.
+    """
+    grouped = materialize(rows).withColumn("_group", F.struct(*keys))
+    totals = grouped.groupBy("_group").agg(*(value.alias(name) for name, value in figures.items()))
+    return lookup_join(grouped, totals, ["_group"]).drop("_group")
+
+
 def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: each row's position from 1 in its group, like ``row_number``.
 

@@ -36,8 +36,10 @@ def pagerank(
             sum_if("weight", F.col("end") == "source").alias("weight_out"),
         )
     )
-    iterate = _iterate_in_memory if links.count() <= max_local_links else _iterate_by_joins
-    scores = iterate(links, nodes, damping, tolerance)
+    if links.count() <= max_local_links:
+        scores = _iterate_in_memory(links, damping, tolerance)
+    else:
+        scores = _iterate_by_joins(links, nodes, damping, tolerance)
     return nodes.join(scores, "node").select("node", "score", "weight_in", "weight_out")
 
 
@@ -46,9 +48,7 @@ def _enough_steps(damping: float, tolerance: float) -> range:
     return range(math.ceil(math.log(tolerance / 2, damping)))
 
 
-def _iterate_in_memory(
-    links: DataFrame, nodes: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
+def _iterate_in_memory(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     table = links.toArrow()
     ends = pa.concat_arrays([table[end].combine_chunks() for end in ("source", "target")])
     encoded = ends.dictionary_encode()
@@ -59,7 +59,8 @@ def _iterate_in_memory(
     for _ in _enough_steps(damping, tolerance):
         passed_on = damping * np.bincount(target, score[source] * share, size)
         score = passed_on + (1 - passed_on.sum()) / max(size, 1)
-    return nodes.sparkSession.createDataFrame(pa.table({"node": encoded.dictionary, "score": score}))
+    scores = pa.table({"node": encoded.dictionary, "score": score})
+    return links.sparkSession.createDataFrame(scores)
 
 
 def _iterate_by_joins(

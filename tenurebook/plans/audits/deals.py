@@ -80,7 +80,7 @@ def deal_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_impact_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deals and deal-making agents of each month and roster city under all three commission rules."""
+    """Deals and deal-making agents of each month and roster city under each commission rule."""
     data = SalesData(spark, data_dir)
     rules = [rule.value for rule in reversed(CommissionRule)]
     per_agent = (

@@ -7,6 +7,7 @@ from tenurebook.dataset import SalesData
 from tenurebook.functions.rules import CommissionRule, RosterPolicy, is_on_roster
 from tenurebook.operators.facts import with_deal_counts
 from tenurebook.operators.joins import lookup_join
+from tenurebook.operators.large_groups import with_group_figures
 from tenurebook.operators.reports import NAME_COLUMNS, SUMMARY_KEYS, detail_counts
 from tenurebook.operators.roster import AGENT_MONTH, COMPUTED_TENURE, RECORDED_TENURE, ROSTER_NAMES
 from tenurebook.sources.workspace import materialize
@@ -75,21 +76,12 @@ def namesake_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary rows of any month that merge several agents of one name, split by agent."""
     data = SalesData(spark, data_dir)
     facts = data.facts(CommissionRule.STRICT)
-    shares = materialize(
-        detail_counts(facts, _with_namesakes(data.roster()), ["city_name"], NAME_COLUMNS).select(
-            F.struct("date_slice", *SUMMARY_KEYS).alias("summary_row"),
-            "rieltor_id",
-            F.col("pairs").alias("deal_count"),
-        )
-    )
-    merged = (
-        shares.groupBy("summary_row")
-        .agg(F.sum("deal_count").alias("group_deals"), F.count("*").alias("group_agents"))
-        .where(F.col("group_agents") > 1)
-    )
-    return lookup_join(shares, merged, ["summary_row"]).select(
-        "summary_row.*", "rieltor_id", "deal_count", "group_deals", "group_agents"
-    )
+    summary_row = ["date_slice", *SUMMARY_KEYS]
+    counts = detail_counts(facts, _with_namesakes(data.roster()), ["city_name"], NAME_COLUMNS)
+    shares = counts.select(*summary_row, "rieltor_id", F.col("pairs").alias("deal_count"))
+    return with_group_figures(
+        shares, summary_row, group_deals=F.sum("deal_count"), group_agents=F.count("*")
+    ).where(F.col("group_agents") > 1)
 
 
 def _with_namesakes(agents: DataFrame) -> DataFrame:

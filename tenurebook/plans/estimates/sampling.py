@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenurebook.dataset import SalesData
 from tenurebook.operators.facts import local_facts
 from tenurebook.operators.joins import lookup_join
-from tenurebook.operators.ranking import number_within
+from tenurebook.operators.large_groups import number_within
 from tenurebook.sources.workspace import materialize
 
 # Lots are counted in 2^7 equal ranges, to find where each stratum's quota is filled.

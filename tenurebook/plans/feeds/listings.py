@@ -1,12 +1,13 @@
 """The building blocks of the reports, listed row by row for analysts to check or build on."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurebook.dataset import SalesData
 from tenurebook.functions.property_class import class_flags, is_classed
 from tenurebook.functions.rules import CommissionRule, is_interregional_fact
 from tenurebook.operators.facts import local_facts
+from tenurebook.operators.large_groups import with_group_figures
 from tenurebook.operators.reports import POST_COLUMNS
 from tenurebook.operators.roster import TENURE_COLUMNS
 
@@ -27,7 +28,8 @@ def interregional_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame
     """Whether each commission line is a deal under each of the three rules."""
     commissions = SalesData(spark, data_dir).table("interregional_commissions")
     verdicts = [
-        is_interregional_fact(rule).eqNullSafe(True).alias(f"rule_{rule}") for rule in CommissionRule
+        is_interregional_fact(rule).eqNullSafe(True).alias(f"rule_{rule}")
+        for rule in CommissionRule
     ]
     return commissions.select("commission_id", "loaded_at", *verdicts)
 
@@ -44,14 +46,14 @@ def object_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("date_slice").alias("last_month"),
     )
     flags = class_flags(keep_unknown=True)
-    source_total = F.sum("fact_count").over(Window.partitionBy("source"))
-    return spellings.withColumns(flags).select(
+    totalled = with_group_figures(spellings, ["source"], source_facts=F.sum("fact_count"))
+    return totalled.withColumns(flags).select(
         "source",
         "object_class",
         *flags,
         is_classed().eqNullSafe(True).alias("kept"),
         "fact_count",
-        (F.col("fact_count") / source_total).alias("source_share"),
+        (F.col("fact_count") / F.col("source_facts")).alias("source_share"),
         "first_month",
         "last_month",
     )

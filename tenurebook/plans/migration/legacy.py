@@ -42,7 +42,7 @@ def legacy_deposits_migration(
 def legacy_cutover_reconciliation(
     spark: SparkSession, data_dir: str, months: MonthRange = OVERLAP
 ) -> DataFrame:
-    """The deals and agents whose earliest date in the overlap is missing or differs in one system."""
+    """The agents' deals in the overlap that only one system has, or that the two date apart."""
     data = SalesData(spark, data_dir)
 
     def sightings(table: str, day: Column, side: str) -> DataFrame:

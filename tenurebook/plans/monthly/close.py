@@ -14,6 +14,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenurebook.dataset import SalesData
 from tenurebook.functions.months import MonthRange
@@ -24,6 +25,7 @@ from tenurebook.operators.roster import AGENT_MONTH
 from tenurebook.plans.monthly.extracts import write_city_extract
 from tenurebook.session import run_together
 from tenurebook.sources.files import SharedPath
+from tenurebook.sources.monthly_table import no_rows
 from tenurebook.sources.workspace import materialize, new_folder, save_table
 from tenurebook.stores.agent_slices import SliceStore
 
@@ -78,7 +80,7 @@ def _cut_out_month(data: SalesData) -> tuple[DataFrame, DataFrame, DataFrame]:
 def _withdraw_manifest(spark: SparkSession, folder: str) -> None:
     """Empty an earlier run's manifest, so that it doesn't vouch for half-replaced outputs."""
     if (SharedPath(spark, folder) / "manifest").exists():
-        save_table(spark.createDataFrame([], MANIFEST_SCHEMA), folder, "manifest")
+        save_table(no_rows(spark, StructType.fromDDL(MANIFEST_SCHEMA)), folder, "manifest")
 
 
 def _report_conflicts(agents: DataFrame, folder: str) -> DataFrame:

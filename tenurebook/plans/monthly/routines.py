@@ -24,6 +24,7 @@ from tenurebook.functions.tenure import BANDS, LONG_PREFIX
 from tenurebook.operators.facts import classed
 from tenurebook.operators.reports import DETAIL_COLUMNS, NAME_COLUMNS, POST_COLUMNS, SUMMARY_KEYS
 from tenurebook.operators.roster import COMPUTED_TENURE, RECORDED_TENURE, TENURE_COLUMNS
+from tenurebook.sources.schemas import DETAIL_SCHEMA, SLICE_SCHEMA, SUMMARY_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class Routine:
     """A query over the month's ``agents`` and its classed ``facts`` under a commission rule."""
 
     rule: CommissionRule
+    returns: str
     query: str
 
 
@@ -44,21 +46,23 @@ REPORTING_MONTH_FUNCTION = f"""
 """
 
 TABLE_FUNCTION = """
-    CREATE OR REPLACE TEMPORARY FUNCTION {name}(as_of DATE DEFAULT NULL) RETURNS TABLE
+    CREATE OR REPLACE TEMPORARY FUNCTION {name}(as_of DATE DEFAULT NULL)
+    RETURNS TABLE ({routine.returns})
     RETURN WITH
         agents AS (SELECT * FROM sales_agents WHERE date_slice = reporting_month(as_of)),
         facts AS (
-            SELECT * FROM {rule}_facts
+            SELECT * FROM {routine.rule}_facts
             WHERE date_slice = reporting_month(as_of)
               AND deal_date >= reporting_month(as_of)
               AND deal_date < add_months(reporting_month(as_of), 1)
         )
-    {query}
+    {routine.query}
 """
 
 ROUTINES = {
     "deal_detail": Routine(
         CommissionRule.PATTERN,
+        DETAIL_SCHEMA,
         f"""
         SELECT {_each(DETAIL_COLUMNS)}
         FROM facts JOIN (SELECT * EXCEPT (city_name) FROM agents) USING (rieltor_id)
@@ -66,6 +70,7 @@ ROUTINES = {
     ),
     "experience_summary": Routine(
         CommissionRule.BASE,
+        SUMMARY_SCHEMA,
         f"""
         SELECT
             {_each(SUMMARY_KEYS)},
@@ -83,6 +88,7 @@ ROUTINES = {
     ),
     "agent_slice": Routine(
         CommissionRule.BASE,
+        SLICE_SCHEMA,
         f"""
         SELECT
             {_each([*POST_COLUMNS, *CLASS_FLAGS, RECORDED_TENURE, COMPUTED_TENURE])},
@@ -108,7 +114,7 @@ def register_routines(spark: SparkSession, data_dir: str, names: Iterable[str] =
     for name in names:
         routine = ROUTINES[name]
         classed(data.facts(routine.rule)).createOrReplaceTempView(f"{routine.rule}_facts")
-        spark.sql(TABLE_FUNCTION.format(name=name, rule=routine.rule, query=routine.query))
+        spark.sql(TABLE_FUNCTION.format(name=name, routine=routine))
 
 
 def call_routine(

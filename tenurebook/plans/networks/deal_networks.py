@@ -8,6 +8,7 @@ from tenurebook.functions.rules import CommissionRule
 from tenurebook.operators.components import connected_components
 from tenurebook.operators.facts import interregional_facts, local_facts
 from tenurebook.operators.joins import lookup_join
+from tenurebook.operators.large_groups import with_group_figures
 from tenurebook.operators.pagerank import pagerank
 from tenurebook.operators.partners import partner_counts, shared_deals
 from tenurebook.operators.reports import city_flows
@@ -24,16 +25,13 @@ def co_deal_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     members = materialize(shared_deals(local_facts(SalesData(spark, data_dir).table("deals"))))
     # A link from each agent to the deal's first connects a deal as well as all its pairs would.
     links = members.withColumnsRenamed({"first_agent": "a", "rieltor_id": "b"})
-    labelled = connected_components(links, ["date_slice"])
-    agents = materialize(labelled.withColumnRenamed("node", "rieltor_id"))
-    networks = agents.groupBy("date_slice", "component").agg(
-        F.min("rieltor_id").alias("network_id"), F.count("*").alias("network_size")
-    )
-    return (
-        lookup_join(agents, networks, ["date_slice", "component"])
-        .join(partner_counts(members), AGENT_MONTH)
-        .drop("component")
+    agents = with_group_figures(
+        connected_components(links, ["date_slice"]).withColumnRenamed("node", "rieltor_id"),
+        ["date_slice", "component"],
+        network_id=F.min("rieltor_id"),
+        network_size=F.count("*"),
     )
+    return agents.drop("component").join(partner_counts(members), AGENT_MONTH)
 
 
 def city_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:

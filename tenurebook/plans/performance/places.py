@@ -7,6 +7,7 @@ from tenurebook.dataset import SalesData
 from tenurebook.functions.rules import CommissionRule
 from tenurebook.operators.facts import classed
 from tenurebook.operators.joins import lookup_join
+from tenurebook.operators.large_groups import with_group_figures
 from tenurebook.operators.reports import city_flows
 from tenurebook.operators.roster import AGENT_MONTH
 
@@ -47,10 +48,9 @@ def cross_city_deal_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = city_flows(classed(data.facts(CommissionRule.BASE)), data.roster())
     ends = ("home_city", "deal_city")
     both_ways = F.sum("deal_count").over(Window.partitionBy(F.least(*ends), F.greatest(*ends)))
-    outflow = F.sum("deal_count").over(Window.partitionBy("home_city"))
-    return flows.withColumns(
-        {
-            "return_count": both_ways - F.col("deal_count"),
-            "outflow_share": F.col("deal_count") / outflow,
-        }
+    return (
+        with_group_figures(flows, ["home_city"], outflow=F.sum("deal_count"))
+        .withColumn("return_count", both_ways - F.col("deal_count"))
+        .withColumn("outflow_share", F.col("deal_count") / F.col("outflow"))
+        .drop("outflow")
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tenurebook.dataset import SalesData
 from tenurebook.functions.tenure import NEWCOMER_BAND
+from tenurebook.operators.large_groups import with_group_figures
 from tenurebook.operators.roster import AGENT_MONTH
-from tenurebook.sources.workspace import materialize
 
 # The management levels from the top. Each one below the company adds a manager's id to the key.
 LEVELS = ("company", "hrm", "hsd", "msd")
@@ -47,17 +47,14 @@ def team_tenure_adjusted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     above 1 can't be had just by managing veterans.
     """
     seats = SalesData(spark, data_dir).seats_with_deals("msd_id", "experience")
-    cells = materialize(
-        seats.groupBy(F.struct("date_slice", "experience").alias("peers"), "msd_id").agg(
-            F.count("*").alias("seats"), F.count_if("active").alias("active")
-        )
+    peers = ["date_slice", "experience"]
+    cells = seats.groupBy(*peers, "msd_id").agg(
+        F.count("*").alias("seats"), F.count_if("active").alias("active")
     )
-    norms = cells.groupBy("peers").agg((F.sum("active") / F.sum("seats")).alias("norm"))
     return (
-        cells.where(F.col("msd_id").isNotNull())
-        # There are at most four norms per calendar month.
-        .join(F.broadcast(norms), "peers")
-        .groupBy(F.trunc("peers.date_slice", "quarter").alias("quarter_start"), "msd_id")
+        with_group_figures(cells, peers, norm=F.sum("active") / F.sum("seats"))
+        .where(F.col("msd_id").isNotNull())
+        .groupBy(F.trunc("date_slice", "quarter").alias("quarter_start"), "msd_id")
         .agg(
             F.sum("seats").alias("seat_count"),
             F.sum("active").alias("active_count"),
@@ -68,22 +65,17 @@ def team_tenure_adjusted_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_agents_by_city(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """The agents with the most deals in each month, city and band, with their share of its deals."""
+    """The agents with the most deals in each month, city and band, and their share of them."""
     data = SalesData(spark, data_dir)
     seats = data.seats("city_name", "experience").where(F.col("experience").isNotNull())
-    league = F.struct("date_slice", "city_name", "experience").alias("league")
-    contenders = materialize(
-        seats.join(data.activity(), AGENT_MONTH).select(league, "rieltor_id", "deal_count")
-    )
-    totals = contenders.groupBy("league").agg(F.sum("deal_count").alias("league_deals"))
-    standing = Window.partitionBy("league").orderBy(F.desc("deal_count"), "rieltor_id")
-    # With the limit right on the rank, each task keeps only its own leaders before the shuffle.
-    ranked = contenders.withColumn("place", F.row_number().over(standing))
-    leaders = ranked.where(F.col("place") <= places)
-    return leaders.join(totals, "league").select(
-        "league.*",
-        "place",
-        "rieltor_id",
-        "deal_count",
-        (F.col("deal_count") / F.col("league_deals")).alias("group_share"),
+    league = ["date_slice", "city_name", "experience"]
+    contenders = seats.join(data.activity().select(*AGENT_MONTH, "deal_count"), AGENT_MONTH)
+    standing = Window.partitionBy(*league).orderBy(F.desc("deal_count"), "rieltor_id")
+    share = F.col("deal_count") / F.col("league_deals")
+    return (
+        with_group_figures(contenders, league, league_deals=F.sum("deal_count"))
+        .withColumn("place", F.row_number().over(standing))
+        # With a limit right on the rank, each task keeps only its own leaders before the shuffle.
+        .where(F.col("place") <= places)
+        .select(*league, "place", "rieltor_id", "deal_count", share.alias("group_share"))
     )

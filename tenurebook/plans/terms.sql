@@ -246,7 +246,11 @@ city_grids AS (
 -- The date texts of the old system's exports that can be read.
 readable_dates AS (
     SELECT written, try_strptime(trim(written, ' '), ['%Y-%m-%d', '%d.%m.%Y'])::DATE AS day
-    FROM (SELECT date_deal_fin AS written FROM legacy_deals UNION SELECT date_deposit FROM legacy_deposits)
+    FROM (
+        SELECT date_deal_fin AS written FROM legacy_deals
+        UNION
+        SELECT date_deposit FROM legacy_deposits
+    )
     WHERE regexp_full_match(trim(written, ' '), '\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}')
       AND day >= DATE '0001-01-01'
 ),

@@ -39,7 +39,7 @@ def hire_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_first_deal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kaplan-Meier share of newcomers who still wait for a first deal after each month.
 
-    Those who leave without a deal, or still have none, count for as long as they were on the roster.
+    Those who leave without a deal, or still have none, count while they are on the roster.
     Agents of the earliest roster are left out, because their start is unknown.
     """
     data = SalesData(spark, data_dir)
@@ -73,7 +73,7 @@ def time_to_first_deal(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_idle_spells(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
     """Unbroken stretches on the roster without a deal, and whether each ended in one.
 
-    The ``outcome`` is ``deal``, ``left`` or, for a stretch that reaches the latest roster, ``open``.
+    The ``outcome`` is ``deal``, ``left`` or, if the stretch reaches the latest roster, ``open``.
     """
     data = SalesData(spark, data_dir)
     career = Window.partitionBy("rieltor_id").orderBy("date_slice")

@@ -36,6 +36,12 @@ def in_months(column: str, months: Collection[Month]) -> Column:
     return (listed | F.col(column).isNull()) if None in months else listed
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).limit(0)
+
+
 class MonthlyTable:
     """A table with a declared schema and one folder for each value of its month column."""
 
@@ -53,34 +59,38 @@ class MonthlyTable:
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The rows of some or all months; none if nothing was written yet."""
-        if not self.path.exists():
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls)
-        rows = self.spark.read.schema(self.schema).parquet(str(self.path))
-        if months is not None:
-            rows = rows.where(in_months(self.month_column, months))
-        return rows.select(*self.schema.names)
+        folders = [str(folder) for folder in self._folders(months)]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", str(self.path))
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, months: Collection[Month] = ()) -> None:
         """Replace the months that occur in ``rows``, and empty those of ``months`` that don't.
 
         Running it again repairs a stop, provided that the rows don't come from this table.
         """
-        folders = [self.path / f"{self.month_column}={month or NULL_PARTITION}" for month in months]
+        folders = self._folders(months)
         files_before = [folder.names() for folder in folders]
         self._overwrite_partitions(rows, self.month_column)
         for folder, files in zip(folders, files_before, strict=True):
             got_no_rows = files and files == folder.names()
             if got_no_rows:
-                nothing = rows.select(*self.schema.names).drop(self.month_column).limit(0)
+                nothing = no_rows(self.spark, self.schema).drop(self.month_column)
                 nothing.write.mode("overwrite").parquet(str(folder))
 
     def months(self) -> list[Month]:
         """The months that have a folder."""
         prefix = f"{self.month_column}="
-        values = [name.removeprefix(prefix) for name in self.path.names() if name.startswith(prefix)]
+        folders = [name for name in self.path.names() if name.startswith(prefix)]
+        values = [folder.removeprefix(prefix) for folder in folders]
         return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
 
+    def _folders(self, months: Collection[Month] | None) -> list[SharedPath]:
+        """The existing folders of some or all months. Files of other months are not even listed."""
+        present = [month for month in self.months() if months is None or month in months]
+        return [self.path / f"{self.month_column}={month or NULL_PARTITION}" for month in present]
+
     def _overwrite_partitions(self, rows: DataFrame, *partition_columns: str) -> None:
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
         balanced = rows.select(*self.schema.names).hint("rebalance", self.month_column)
@@ -129,7 +139,7 @@ class MergedTable(MonthlyTable):
             self.rewrite(combine(self.read(months).unionByName(batch)), months, once_as)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], combine: Combiner) -> None:
-        """Merge a batch whose keys may be stored in any month, found by a scan of the keys alone."""
+        """Merge a batch whose keys may be stored in any month. A scan of the keys finds which."""
         self.recover()
         key = F.struct(*keys).alias("key")
         stored = self.read().select(key, self.month_column)

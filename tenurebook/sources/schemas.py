@@ -1,4 +1,4 @@
-"""Declared schemas of the source tables, as Spark DDL."""
+"""Declared schemas of the source tables and of the published reports, as Spark DDL."""
 
 SOURCE_SCHEMAS = {
     # Monthly staff snapshots. hrm, hsd and msd are the regional head, sales head and team manager.
@@ -50,3 +50,27 @@ SOURCE_SCHEMAS = {
     # The log of calls that refreshed the stored agent slices.
     "refresh_calls": "call_id bigint, called_at timestamp_ntz, p_date_slice date",
 }
+
+DETAIL_SCHEMA = """
+    deal_date timestamp_ntz, city_name string, hsd_name string, msd_name string,
+    rieltor_name string, rieltor_id bigint, date_employment date, experience_ten_days int,
+    old_experience_ten_days int, experience string, old_experience string, country_house boolean,
+    secondary_apartment boolean, commercial boolean, new_building boolean, other_income boolean,
+    scripts_indicator boolean
+"""
+
+SUMMARY_SCHEMA = """
+    city_name string, hsd_name string, msd_name string, rieltor_name string,
+    experience_ten_days bigint, old_experience_ten_days bigint,
+    experience bigint, old_experience bigint,
+    experience_0_3 bigint, experience_3_6 bigint, experience_6_plus bigint,
+    old_experience_0_3 bigint, old_experience_3_6 bigint, old_experience_6_plus bigint
+"""
+
+SLICE_SCHEMA = """
+    date_slice date, city_name string, hrm_id bigint, hrm_name string, hsd_id bigint,
+    hsd_name string, msd_id bigint, msd_name string, rieltor_id bigint, rieltor_name string,
+    country_house boolean, secondary_apartment boolean, commercial boolean, new_building boolean,
+    other_income boolean, experience_ten_days int, old_experience_ten_days int,
+    experience string, old_experience string
+"""

@@ -5,8 +5,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenurebook.sources.files import ScratchFolder, SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_intermediate_folders: list[ScratchFolder] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -41,6 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors, ends the lineage and tells the optimizer
     its true size.
     """
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = ScratchFolder(SharedPath(spark, shared_root(spark)))
+    _intermediate_folders.append(folder)
+    return save_table(rows, str(folder), "rows")
+
+
+def discard_intermediates() -> None:
+    """Remove what this process has materialized, once no result that reads it is needed."""
+    while _intermediate_folders:
+        _intermediate_folders.pop().discard()

@@ -10,14 +10,7 @@ from tenurebook.dataset import SalesData
 from tenurebook.functions.months import MonthRange, month_number
 from tenurebook.operators.reports import agent_slice
 from tenurebook.sources.monthly_table import MonthlyTable
-
-SLICE_SCHEMA = """
-    date_slice date, city_name string, hrm_id bigint, hrm_name string, hsd_id bigint,
-    hsd_name string, msd_id bigint, msd_name string, rieltor_id bigint, rieltor_name string,
-    country_house boolean, secondary_apartment boolean, commercial boolean, new_building boolean,
-    other_income boolean, experience_ten_days int, old_experience_ten_days int,
-    experience string, old_experience string
-"""
+from tenurebook.sources.schemas import SLICE_SCHEMA
 
 # An id is made of a month, a task and a row in that task. The month's 17 bits reach the year 9999.
 TASK_BITS = 18

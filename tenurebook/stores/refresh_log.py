@@ -9,8 +9,8 @@ from tenurebook.functions.rules import CommissionRule
 from tenurebook.operators.facts import agent_activity
 from tenurebook.operators.reports import agent_slice
 from tenurebook.sources.monthly_table import MonthlyTable
+from tenurebook.sources.schemas import SLICE_SCHEMA
 from tenurebook.sources.workspace import new_folder
-from tenurebook.stores.agent_slices import SLICE_SCHEMA
 
 
 def reporting_month_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

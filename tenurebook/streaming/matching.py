@@ -1,6 +1,6 @@
 """Matching deposits to their closed deals, whichever of the two arrives first."""
 
-import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ MATCH_SCHEMA = """
     deposit_id bigint, deal_id bigint, rieltor_id bigint, date_deposit date, deal_day date,
     wait_days int, date_slice date
 """
-# How many months apart the two sides of a match can lie, if all months were the shortest.
-MONTHS_IN_REACH = math.ceil(DEPOSIT_VALID_DAYS / 28)
+# How far apart the first days of the two sides' months can lie.
+REACH = timedelta(days=DEPOSIT_VALID_DAYS + 30)
 
 
 def match_deposits(deposits: DataFrame, deals: DataFrame, out_dir: str) -> DataFrame:
@@ -30,12 +30,15 @@ def match_deposits(deposits: DataFrame, deals: DataFrame, out_dir: str) -> DataF
     sides = _sides(deposits, deals)
     candidates = BatchLog(spark, f"{out_dir}/match_candidates", sides.schema)
     matches = BatchLog(spark, f"{out_dir}/deposit_matches", MATCH_SCHEMA)
-    reach = F.explode(F.sequence(F.lit(-MONTHS_IN_REACH), F.lit(MONTHS_IN_REACH)))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
-            shifted = arrived.select("date_slice").distinct().withColumn("shift", reach)
-            nearby = months_in(shifted.withColumn("date_slice", F.add_months("date_slice", "shift")))
+            months = months_in(arrived)
+            nearby = [
+                stored
+                for stored in candidates.months()
+                if any(abs(stored - month) <= REACH for month in months)
+            ]
             keys = arrived.select(*MATCH_KEY).distinct()
             earlier = lookup_join(candidates.before(batch_id, nearby), keys, MATCH_KEY, "left_semi")
             sightings = earlier.unionByName(arrived.withColumn("batch_id", F.lit(batch_id)))

@@ -14,16 +14,9 @@ from tenurebook.operators.facts import agent_activity, classed, deal_facts
 from tenurebook.operators.reports import POST_COLUMNS, agent_slice, deal_detail
 from tenurebook.operators.roster import AGENT_MONTH, TENURE_COLUMNS, roster
 from tenurebook.sources.monthly_table import BatchLog, MergedTable, in_months, months_in
-from tenurebook.stores.agent_slices import SLICE_SCHEMA
+from tenurebook.sources.schemas import DETAIL_SCHEMA, SLICE_SCHEMA
 from tenurebook.streaming.batches import cached, catch_up
 
-DETAIL_SCHEMA = """
-    deal_date timestamp_ntz, city_name string, hsd_name string, msd_name string,
-    rieltor_name string, rieltor_id bigint, date_employment date, experience_ten_days int,
-    old_experience_ten_days int, experience string, old_experience string, country_house boolean,
-    secondary_apartment boolean, commercial boolean, new_building boolean, other_income boolean,
-    scripts_indicator boolean, date_slice date
-"""
 DAILY_COUNT_SCHEMA = """
     deal_day date, city_name string, on_time_count bigint, late_count bigint, date_slice date
 """
@@ -34,7 +27,7 @@ DAILY_KEY = ("date_slice", "deal_day", "city_name")
 def follow_agent_slices(
     deals: DataFrame, commissions: DataFrame, employees: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Merge new facts into ``live_agent_slices``: new agent months are added, known ones gain flags.
+    """Merge new facts into ``live_agent_slices``, adding agent months and flags to known ones.
 
     A late fact updates its own month, however old. Months without new facts are not rewritten.
     """
@@ -57,7 +50,8 @@ def follow_deal_detail(
     deals: DataFrame, commissions: DataFrame, employees: DataFrame, out_dir: str
 ) -> DataFrame:
     """Append new facts to ``live_deal_detail``, each with the roster row of its own month."""
-    detail = BatchLog(employees.sparkSession, f"{out_dir}/live_deal_detail", DETAIL_SCHEMA)
+    schema = f"{DETAIL_SCHEMA}, date_slice date"
+    detail = BatchLog(employees.sparkSession, f"{out_dir}/live_deal_detail", schema)
     agents = roster(employees)
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +66,7 @@ def follow_deal_detail(
 
 
 def follow_daily_counts(deals: DataFrame, commissions: DataFrame, out_dir: str) -> DataFrame:
-    """Add new facts to ``daily_deal_counts`` per day and city, and copy late ones to ``late_facts``.
+    """Add new facts to ``daily_deal_counts`` by day and city; copy late ones to ``late_facts``.
 
     A fact is late by its own load time, so the order of arrival changes nothing.
     """

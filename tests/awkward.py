@@ -18,7 +18,8 @@ LISTED_CITIES = ["Ольхайск", "Ольхайск", "Ольхов", 'Вяз
 CITIES = [
     *LISTED_CITIES * 3,
     *(None, "", " ", "ольхайск", " Ольхов\xa0", "г. Вяз", "г. г. Вяз", "Ольхаск", "Олхьов", "И"),
-    *("Далёкое", "two\nlines", "#1", "back\\slash", "🏠Вяз", unicodedata.normalize("NFD", "Ольхайск")),
+    *("Далёкое", "two\nlines", "#1", "back\\slash", "🏠Вяз"),
+    unicodedata.normalize("NFD", "Ольхайск"),
 ]
 CLASSES = [
     *("Загородная", "Вторичная", "Квартира", "Коммерческая", "Новостройка", "Новостройки"),
@@ -65,7 +66,7 @@ class _Dice(random.Random):
             "scripts_indicator": self.choice([True, False, None]),
             "loaded_at": moment + timedelta(self.choice([-1, 0, 1, 3, 4, 33, 34, 366, 367])),
         }
-        absurd = [type(row[date_column])(year, 1, 1) for year in (1970, 2052)]
+        absurd = [type(row[date_column])(year, 12, 31) for year in (25, 1970, 2052, 9999)]
         row = self.spoil(row, 0.05, **{date_column: [None, *absurd]})
         return self.spoil(row, 0.2, employee_group_0=GROUPS)
 
@@ -82,8 +83,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "legacy_deposits": dice.with_repeats([_legacy_row(dice) for _ in range(150)]),
         "extract_lines": [line for file_id in range(25) for line in _extract_file(dice, file_id)],
         "cities": [
-            {"city_id": 50 - number, "city_name": name, "region_name": dice.choice(["N", "S", None])}
-            for number, name in enumerate(LISTED_CITIES)
+            {"city_id": 50 - at, "city_name": name, "region_name": dice.choice(["N", "S", None])}
+            for at, name in enumerate(LISTED_CITIES)
         ],
         "refresh_calls": [_refresh_call(dice, call_id) for call_id in range(40)],
     }

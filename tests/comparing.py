@@ -26,6 +26,11 @@ def query_terms(data_dir: str, query: str) -> pa.Table:
     return run_sql(data_dir, f"{TERMS_FILE.read_text(encoding='utf-8')} SELECT * FROM ({query})")
 
 
+def tuples(table: pa.Table) -> list[tuple]:
+    """A table's rows."""
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     """Assert equal column names, types and rows, in any row order. Floats may differ by 1e-9."""
     actual = result.toArrow()

@@ -7,7 +7,7 @@ import pytest
 
 from tenurebook.plans.estimates.sampling import deal_audit_sample
 from tenurebook.plans.estimates.summaries import agents_from_sketches, approx_active_agents
-from tests.comparing import assert_same_table, query_terms
+from tests.comparing import assert_same_table, query_terms, tuples
 from tests.rows import NOVEMBER, OCTOBER, deal, values
 
 EXACT_AGENT_COUNTS = """
@@ -20,7 +20,8 @@ EXACT_AGENT_COUNTS = """
     SELECT DISTINCT
         date_slice, level, city_name,
         count(DISTINCT rieltor_id) OVER (series RANGE CURRENT ROW) AS month_agents,
-        count(DISTINCT rieltor_id) OVER (series RANGE INTERVAL 11 MONTH PRECEDING) AS trailing_agents
+        count(DISTINCT rieltor_id) OVER (series RANGE INTERVAL 11 MONTH PRECEDING)
+            AS trailing_agents
     FROM facts
     WINDOW series AS (PARTITION BY level, city_name ORDER BY date_slice)
 """
@@ -56,7 +57,7 @@ def test_each_stratum_gives_its_quota_without_bias(spark, request, folder):
         data_dir,
         "SELECT date_slice, city_name, list(DISTINCT deal_id) AS ids FROM local_facts GROUP BY ALL",
     )
-    strata = {(row["date_slice"], row["city_name"]): sorted(row["ids"]) for row in strata.to_pylist()}
+    strata = {(month, city): sorted(ids) for month, city, ids in tuples(strata)}
     drawn, positions = defaultdict(list), []
     for month, city, sample_no, deal_id, size in values(deal_audit_sample(spark, data_dir)):
         drawn[month, city].append(deal_id)

@@ -154,12 +154,14 @@ SYSTEM_1 = {"kosmos": 1, "deal_status": "Закрыта", "revenue_type": "Сд
 )
 def test_commission_rules(passes, changes, accepted_by):
     table, row = "interregional_commissions", commission(**changes)
-    assert [r for r in CommissionRule if passes(table, row, is_interregional_fact(r))] == accepted_by
+    accepting = [rule for rule in CommissionRule if passes(table, row, is_interregional_fact(rule))]
+    assert accepting == accepted_by
 
 
 def test_legacy_dates(assert_maps):
     readable = dict.fromkeys(["2024-02-29", "29.02.2024", "  29.02.2024 "], date(2024, 2, 29))
-    unreadable = ["2023-02-29", "2024-2-9", "2024-02-29\n", "\xa029.02.2024", "0000-01-01", "", None]
+    unreadable = ["2023-02-29", "2024-2-9", "2024-02-29\n", "\xa029.02.2024", "0000-01-01"]
+    unreadable += ["", None]
     assert_maps(legacy_date("x"), readable | dict.fromkeys(unreadable))
 
 

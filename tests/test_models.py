@@ -13,7 +13,7 @@ from tenurebook.models.rehires import rehire_identity_linking, returner_band_cor
 from tenurebook.models.specialisation import SHARES, agent_specialisation_clusters
 from tenurebook.plans.periods import HISTORY
 from tests.awkward import awkward_tables
-from tests.comparing import assert_same_table, query_terms
+from tests.comparing import assert_same_table, query_terms, tuples
 from tests.rows import DECEMBER, NOVEMBER, OCTOBER, SEPTEMBER, deal, employee, values
 
 # Each model's examples, with their outcome and the score of the baseline that it has to beat.
@@ -22,7 +22,8 @@ EXAMPLES = {
         SELECT m.date_slice, m.rieltor_id, later.active IS TRUE AS actual, m.volume AS baseline
         FROM agent_months AS m
         LEFT JOIN agent_months AS later
-            ON later.rieltor_id = m.rieltor_id AND later.date_slice = m.date_slice + INTERVAL 1 MONTH
+            ON later.rieltor_id = m.rieltor_id
+            AND later.date_slice = m.date_slice + INTERVAL 1 MONTH
     """,
     agent_attrition_model: """
         SELECT
@@ -73,7 +74,7 @@ def test_later_months_decide_the_outcome_but_not_the_prediction(spark, data_with
         "interregional_commissions": "date_close_month",
     }
     past = {
-        name: [row for row in tables[name] if row[day] and f"{row[day]:%Y%m}" <= f"{month:%Y%m}"]
+        name: [row for row in tables[name] if row[day] and str(row[day])[:7] <= str(month)[:7]]
         for name, day in dates.items()
     }
     blind = dict(values(model(spark, data_with(**past)), "rieltor_id", "probability"))
@@ -94,7 +95,7 @@ def test_the_forecast_beats_repeating_september(spark, request, folder):
         "SELECT city_name, date_slice, count(*) AS deals "
         "FROM strict_facts SEMI JOIN cities USING (city_name) GROUP BY ALL",
     )
-    counts = {(row["city_name"], row["date_slice"]): row["deals"] for row in counts.to_pylist()}
+    counts = {(city, month): deals for city, month, deals in tuples(counts)}
     cities = sorted({city for city, month in counts if HISTORY.first <= month <= SEPTEMBER})
     keys = [(city, month) for city in cities for month in (OCTOBER, NOVEMBER, DECEMBER)]
     rows = city_deal_forecast(spark, data_dir).orderBy("city_name", "date_slice").collect()
@@ -107,7 +108,8 @@ def test_the_forecast_follows_season_and_growth_and_ignores_what_came_after(spar
     learnt = MonthRange(HISTORY.first, SEPTEMBER)
     deals = [deal(1, month) for month in learnt for _ in range(month.month * (month.year - 2023))]
     deals += [deal(1, DECEMBER), deal(1, DECEMBER, city_name="Birch"), deal(1, date(1970, 1, 1))]
-    cities = [{"city_id": n, "city_name": name} for n, name in enumerate(["Alder", "Alder", "Birch"])]
+    names = ["Alder", "Alder", "Birch"]
+    cities = [{"city_id": number, "city_name": name} for number, name in enumerate(names)]
     assert values(city_deal_forecast(spark, data_with(deals=deals, cities=cities))) == [
         ("Alder", OCTOBER, pytest.approx(20), 0),
         ("Alder", NOVEMBER, pytest.approx(22), 0),
@@ -142,7 +144,7 @@ def test_clusters_are_settled_and_tighter_than_the_largest_class(spark, request,
 
 def test_band_cuts_find_steps_and_take_the_lowest_of_tied_cuts(spark):
     hits = {"steps": [0, 0, 1, 1, 3], "flat": [1] * 5, "one_step": [0, 0, 0, 3, 3], "short": [0, 3]}
-    rows = [(name, tenure, 3, n) for name, counts in hits.items() for tenure, n in enumerate(counts)]
+    rows = [(name, tenure, 3, n) for name in hits for tenure, n in enumerate(hits[name])]
     totals = spark.createDataFrame(rows, "measure string, tenure int, cases long, hits long")
     bands = {}
     for measure, _, band_no in values(with_best_bands(totals), "measure", "tenure", "band_no"):
@@ -173,7 +175,8 @@ def test_a_person_is_followed_through_several_ids(spark, data_with):
         (20, 30, 30, "same_team", 2, 3, "experience_0_3"),
     ]
     corrected = values(returner_band_corrections(spark, data_dir), "date_slice", "rieltor_id")
-    assert [(month.month, agent) for month, agent in corrected] == [(6, 20), (7, 20), (8, 10), (9, 10)]
+    expected = [(6, 20), (7, 20), (8, 10), (9, 10)]
+    assert [(month.month, agent) for month, agent in corrected] == expected
 
 
 def test_namesakes_are_not_linked(spark, data_with):
@@ -194,7 +197,7 @@ def test_namesakes_are_not_linked(spark, data_with):
 
 
 def test_returners_are_found_again_after_their_ids_are_hidden(spark, large_sample_dir, data_with):
-    """People who came back under their old id are known returners; the test gives them a new one."""
+    """People who came back under their old id are known returners. Here they get a new one."""
     offset = 10**12
     staff = query_terms(
         large_sample_dir,
@@ -214,7 +217,7 @@ def test_returners_are_found_again_after_their_ids_are_hidden(spark, large_sampl
     ).to_pylist()
     hidden = {row["employee_id"] for row in staff if row["employee_id"] >= offset}
     links = rehire_identity_linking(spark, data_with(employees=staff))
-    found = [(new, old) for new, old in values(links, "employee_id", "previous_id") if new in hidden]
+    found = [link for link in values(links, "employee_id", "previous_id") if link[0] in hidden]
     right = sum(new == old + offset for new, old in found)
     assert right / len(found) > 0.99
     assert right / len(hidden) > 0.9

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tenurebook.operators.components import connected_components
 from tenurebook.operators.edit_distance import near_matches
 from tenurebook.operators.joins import salted_join
+from tenurebook.operators.large_groups import number_within, with_group_figures
 from tenurebook.operators.pagerank import pagerank
 from tenurebook.operators.partners import partner_counts, shared_deals
 from tenurebook.operators.quantiles import histogram, summarize_histogram
-from tenurebook.operators.ranking import number_within
 from tenurebook.plans.networks.deal_networks import city_referral_rank
-from tests.comparing import query_terms
+from tests.comparing import assert_same_table, query_terms, tuples
 from tests.rows import NOVEMBER, OCTOBER, values
 
 
@@ -31,7 +31,8 @@ def skewed(spark):
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key long, v string")
+    entries = [(0, "a"), (0, "b"), (2, "c"), (None, "d")]
+    lookup = spark.createDataFrame(entries, "key long, value string")
     salted = salted_join(skewed, lookup, ["key"], how, rows_per_shard=1000)
     assert Counter(salted.collect()) == Counter(skewed.join(lookup, "key", how).collect())
 
@@ -50,6 +51,19 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
         salted_join(skewed, skewed, ["key"], "full")
 
 
+def test_group_figures_equal_a_window_also_for_null_keys(skewed):
+    windowed = skewed.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
+    assert_same_table(with_group_figures(skewed, ["key"], total=F.sum("id")), windowed.toArrow())
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_salted_join_on_a_struct_matches_null_fields(skewed):
+    month = F.when(F.col("key") == 0, F.lit(NOVEMBER))
+    rows = skewed.withColumn("key", F.struct(month.alias("month"), F.col("key").cast("string")))
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], rows_per_shard=1000)
+    assert values(joined, "id") == values(rows, "id")
+
+
 def test_numbering_a_group_that_spans_tasks_equals_row_number(configure, skewed):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = skewed.select(F.struct("key").alias("group"), F.xxhash64("id").alias("lot"))
@@ -120,7 +134,8 @@ def test_partner_counts_with_overlapping_crowds(spark, max_paired):
 def test_partner_counts_in_two_huge_deals_need_no_pairs(spark):
     halves = [spark.range(0, 200_000), spark.range(100_000, 300_000)]
     first, second = (half.withColumn("deal_id", F.lit(n)) for n, half in enumerate(halves))
-    facts = first.union(second).toDF("rieltor_id", "deal_id").withColumn("date_slice", F.lit(OCTOBER))
+    facts = first.union(second).toDF("rieltor_id", "deal_id")
+    facts = facts.withColumn("date_slice", F.lit(OCTOBER))
     counts = partner_counts(shared_deals(facts)).groupBy("partner_count").count()
     assert values(counts) == [(199_999, 200_000), (299_999, 100_000)]
 
@@ -166,8 +181,7 @@ def test_city_referral_rank(spark, request, folder):
         GROUP BY ALL
         """,
     )
-    links = [tuple(link.values()) for link in links.to_pylist()]
-    assert_ranks(city_referral_rank(spark, data_dir), links, 1e-11)
+    assert_ranks(city_referral_rank(spark, data_dir), tuples(links), 1e-11)
 
 
 def edit_distance(left, right):

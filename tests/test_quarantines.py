@@ -13,7 +13,8 @@ from tests.rows import values
 
 
 @pytest.mark.parametrize(
-    ("kind", "migrate"), [("deals", legacy_deals_migration), ("deposits", legacy_deposits_migration)]
+    ("kind", "migrate"),
+    [("deals", legacy_deals_migration), ("deposits", legacy_deposits_migration)],
 )
 def test_migrated_and_quarantined_rows_add_up(spark, awkward_dir, out_dir, kind, migrate):
     export = Counter(read_table(spark, awkward_dir, f"legacy_{kind}").collect())

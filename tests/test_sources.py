@@ -14,7 +14,13 @@ from tenurebook.dataset import SalesData
 from tenurebook.sources.csv_extract import read_extract, save_extract
 from tenurebook.sources.monthly_table import BatchLog, MergedTable, MonthlyTable
 from tenurebook.sources.tables import SchemaMismatchError, read_table, stream_table
-from tenurebook.sources.workspace import materialize, shared_root
+from tenurebook.sources.workspace import (
+    discard_intermediates,
+    materialize,
+    new_folder,
+    save_table,
+    shared_root,
+)
 from tests.rows import NOVEMBER, OCTOBER, arrow_table, deal, values
 from tests.stops import data_files, stopped_after
 
@@ -51,9 +57,24 @@ def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "deals").count() == 0
 
 
-def test_intermediate_tables_go_to_the_configured_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+def test_intermediate_tables_go_to_the_configured_folder_and_are_discarded_alone(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    result = save_table(spark.range(3), new_folder(spark, "result"), "rows")
+    before = data_files(shared)
+    assert materialize(result).count() == 3
+    intermediate = data_files(shared) - before
+    discard_intermediates()
+    assert intermediate and not intermediate & data_files(shared)
+    assert result.count() == 3
+
+
+def test_a_table_that_changed_is_checked_again(spark, tmp_path):
+    table = arrow_table("deals", [deal()])
+    pq.write_table(table, tmp_path / "deals.parquet")
+    read_table(spark, str(tmp_path), "deals")
+    pq.write_table(table.drop_columns("note"), tmp_path / "deals.parquet")
+    with pytest.raises(SchemaMismatchError, match="note"):
+        read_table(spark, str(tmp_path), "deals")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -65,7 +86,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 def test_an_extract_survives_the_trip_through_its_file(spark, out_dir):
     names = ["", " a ", '"q', "#h", "a,b", "b\\", "c\r\nr", "c\rr", "name", "\xa0n", "￮", "🏠"]
-    rows = spark.createDataFrame([(name, None) for name in [*names[::-1], None]], "name string, n int")
+    unsorted = [(name, None) for name in [*reversed(names), None]]
+    rows = spark.createDataFrame(unsorted, "name string, n int")
     assert values(save_extract(rows, out_dir, "odd", "name"), "name") == [None, *names]
     with open(f"{out_dir}/odd/odd.csv", encoding="utf-8", newline="") as file:
         assert list(csv.reader(file)) == [["name", "n"], *([name, ""] for name in ["", *names])]

@@ -180,6 +180,7 @@ def test_assignments_extended_in_steps_equal_those_built_at_once(spark, awkward_
 
 
 def test_a_latest_snapshot_without_main_posts_closes_all_runs(spark, data_with):
-    staff = [employee(1, OCTOBER), employee(1), employee(1, DECEMBER, employee_status_priority=False)]
+    second_post = employee(1, DECEMBER, employee_status_priority=False)
+    staff = [employee(1, OCTOBER), employee(1, NOVEMBER), second_post]
     history = assignment_history(spark, data_with(employees=staff))
     assert values(history, "valid_from", "valid_to", "version") == [(OCTOBER, DECEMBER, 1)]

@@ -49,7 +49,9 @@ def matches(spark, data_dir, out_dir):
 
 EXPECTED = {
     slices: "FROM slices",
-    detail: "SELECT * EXCLUDE (date_slice, rule_pattern, rule_strict) FROM details WHERE rule_strict",
+    detail: """
+        SELECT * EXCLUDE (date_slice, rule_pattern, rule_strict) FROM details WHERE rule_strict
+    """,
     daily_counts: """
         SELECT
             deal_date::DATE AS deal_day, city_name,
@@ -68,7 +70,7 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_a_batch_that_is_written_but_not_acknowledged_is_not_doubled(spark, data_with, out_dir, job):
+def test_a_batch_written_but_not_acknowledged_is_not_doubled(spark, data_with, out_dir, job):
     tables = awkward_tables(seed=2)
     data_dir = data_with(**tables | {feed: tables[feed][0::3] for feed in FEEDS})
     job(spark, data_dir, out_dir)
@@ -102,7 +104,8 @@ def test_a_late_fact_adds_its_flag_and_leaves_other_months_alone(spark, data_wit
     slices(spark, data_dir, out_dir)
     november = data_files(f"{out_dir}/live_agent_slices/date_slice={NOVEMBER}")
     add_file(data_dir, FEEDS[1], [commission(1, OCTOBER, loaded_at=datetime(2030, 1, 1))])
-    flags = values(slices(spark, data_dir, out_dir), "date_slice", "secondary_apartment", "commercial")
+    store = slices(spark, data_dir, out_dir)
+    flags = values(store, "date_slice", "secondary_apartment", "commercial")
     assert flags == [(OCTOBER, True, True), (NOVEMBER, True, False)]
     assert data_files(f"{out_dir}/live_agent_slices/date_slice={NOVEMBER}") == november
 
