@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SHARD = 250_000
@@ -48,26 +48,55 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied lookup rows")
-    hot_keys = _hot_keys(rows, keys, rows_per_shard).toArrow()
-    if not hot_keys.num_rows:
-        return rows.join(lookup, list(keys), how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    shards = _Shards(rows, keys, rows_per_shard, "_shard")
+    joined = shards.split(rows).join(shards.copy(lookup), [*keys, *shards.columns], how)
+    return joined.drop(*shards.columns)
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
+    """An inner join of two sides that may both have hot keys: by broadcast, else salted twice."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
+    of_left = _Shards(left, keys, rows_per_shard, "_left_shard")
+    of_right = _Shards(right, keys, rows_per_shard, "_right_shard")
+    left, right = of_right.copy(of_left.split(left)), of_left.copy(of_right.split(right))
+    salt = [*of_left.columns, *of_right.columns]
+    return left.join(right, [*keys, *salt]).drop(*salt)
+
+
+class _Shards:
+    """How one side's hot keys are split. Without any, it adds no column and changes no plan."""
+
+    def __init__(self, side: DataFrame, keys: Sequence[str], rows_per_shard: int, name: str):
+        self._key = F.struct(*keys)
+        self._hot_keys = _hot_keys(side, self._key, rows_per_shard).toArrow()
+        self.columns = [name] if self._hot_keys.num_rows else []
+
+    def split(self, side: DataFrame) -> DataFrame:
+        """Give each row one shard of its key.
+
+        The input partition separates exact copies and, unlike a random number, survives a retry.
+        """
+        return self._with_shard(side, F.spark_partition_id() % F.col("_shards"))
 
-    def with_shard_count(side: DataFrame) -> DataFrame:
-        marked = side.join(hot, F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.drop("_hot_key").fillna({"_shards": 1})
+    def copy(self, other_side: DataFrame) -> DataFrame:
+        """Repeat each row for every shard of its key."""
+        return self._with_shard(other_side, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
 
-    # The input partition separates exact copies and, unlike a random number, is the same on retry.
-    split = with_shard_count(rows).withColumn("_shard", F.spark_partition_id() % F.col("_shards"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    copied = with_shard_count(lookup).withColumn("_shard", every_shard)
-    return split.join(copied, [*keys, "_shard"], how).drop("_shard", "_shards")
+    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
+        if not self.columns:
+            return rows
+        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(self._hot_keys))
+        marked = rows.join(hot_keys, self._key == F.col("_hot_key"), "left").fillna({"_shards": 1})
+        return marked.withColumn(self.columns[0], shard).drop("_hot_key", "_shards")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: Column, rows_per_shard: int) -> DataFrame:
     shards = F.ceil(F.count("*") / SAMPLE_FRACTION / rows_per_shard)
     return (
-        rows.select(F.struct(*keys).alias("_hot_key"))
+        rows.select(key.alias("_hot_key"))
         .sample(fraction=SAMPLE_FRACTION, seed=0)
         .groupBy("_hot_key")
         .agg(F.least(shards, F.lit(MAX_SHARDS_PER_KEY)).cast("int").alias("_shards"))

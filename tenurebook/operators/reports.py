@@ -12,7 +12,7 @@ from tenurebook.functions.aggregates import sum_if
 from tenurebook.functions.property_class import CLASS_FLAGS
 from tenurebook.functions.tenure import BANDS, tenure_band
 from tenurebook.operators.facts import classed
-from tenurebook.operators.joins import lookup_join
+from tenurebook.operators.joins import lookup_join, many_to_many_join
 from tenurebook.operators.roster import (
     AGENT_MONTH,
     COMPUTED_TENURE,
@@ -50,7 +50,7 @@ def deal_detail(facts: DataFrame, agents: DataFrame) -> DataFrame:
         *AGENT_MONTH, "deal_date", "city_name", *CLASS_FLAGS, "scripts_indicator"
     )
     posts = agents.select(*AGENT_MONTH, *NAME_COLUMNS, "date_employment", *TENURE_COLUMNS)
-    return lookup_join(deals, posts, AGENT_MONTH).select("date_slice", *DETAIL_COLUMNS)
+    return many_to_many_join(deals, posts, AGENT_MONTH).select("date_slice", *DETAIL_COLUMNS)
 
 
 def detail_counts(

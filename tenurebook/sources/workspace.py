@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,8 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors, ends the lineage and tells the optimizer
     its true size.
     """
-    spark = rows.sparkSession
-    folder = ScratchFolder(SharedPath(spark, shared_root(spark)))
+    folder = _scratch_folder(rows.sparkSession)
     _intermediate_folders.append(folder)
     return save_table(rows, str(folder), "rows")
 
@@ -55,3 +56,17 @@ def discard_intermediates() -> None:
     """Remove what this process has materialized, once no result that reads it is needed."""
     while _intermediate_folders:
         _intermediate_folders.pop().discard()
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, in jobs that repeat it batch after batch."""
+    folder = _scratch_folder(rows.sparkSession)
+    try:
+        yield save_table(rows, str(folder), "rows")
+    finally:
+        folder.discard()
+
+
+def _scratch_folder(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(SharedPath(spark, shared_root(spark)))

@@ -1,11 +1,11 @@
 """Landing the local deal feed without the rows that it has delivered before."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurebook.functions.months import month_of
 from tenurebook.sources.monthly_table import BatchLog, months_in
-from tenurebook.streaming.batches import cached, catch_up
+from tenurebook.streaming.batches import catch_up
 
 
 def land_deals(deals: DataFrame, out_dir: str) -> DataFrame:
@@ -15,24 +15,24 @@ def land_deals(deals: DataFrame, out_dir: str) -> DataFrame:
     correction differs in something else, and is kept.
     """
     content = deals.drop("loaded_at")
-    deliveries = content.withColumns(
-        {"delivery_key": _fingerprint(content.columns), "date_slice": month_of("date_deal_findep")}
-    )
-    landed = BatchLog(deals.sparkSession, f"{out_dir}/landed_deals", deliveries.schema)
+    landed = BatchLog(deals.sparkSession, f"{out_dir}/landed_deals", _keyed(content).schema)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.dropDuplicates(["delivery_key"])) as arrived:
-            known = landed.before(batch_id, months_in(arrived)).select("delivery_key")
-            landed.append(arrived.join(known, "delivery_key", "left_anti"), batch_id)
+        deliveries = _keyed(batch)
+        known = landed.before(batch_id, months_in(deliveries)).select("delivery_key")
+        distinct = deliveries.dropDuplicates(["delivery_key"])
+        landed.append(distinct.join(known, "delivery_key", "left_anti"), batch_id)
 
-    catch_up(deliveries, append_new, out_dir, "landed_deals")
+    catch_up(content, append_new, out_dir, "landed_deals")
     return landed.read().select(*content.columns)
 
 
-def _fingerprint(columns: list[str]) -> Column:
-    """A SHA-256 of whole values, so that later batches needn't read or shuffle the stored notes.
+def _keyed(content: DataFrame) -> DataFrame:
+    """Add the month and a SHA-256 of whole values, so that later batches needn't read stored notes.
 
     JSON keeps nulls, empty texts and the borders between values distinct.
     """
-    values = F.array(*(F.col(name).cast("string") for name in columns))
-    return F.unhex(F.sha2(F.to_json(values), 256))
+    values = F.to_json(F.array(*(F.col(name).cast("string") for name in content.columns)))
+    return content.withColumns(
+        {"delivery_key": F.unhex(F.sha2(values, 256)), "date_slice": month_of("date_deal_findep")}
+    )

@@ -9,7 +9,8 @@ from tenurebook.functions.rules import DEPOSIT_VALID_DAYS
 from tenurebook.operators.facts import counted_deposits, local_facts
 from tenurebook.operators.joins import lookup_join
 from tenurebook.sources.monthly_table import BatchLog, months_in
-from tenurebook.streaming.batches import cached, catch_up
+from tenurebook.sources.workspace import temporary_table
+from tenurebook.streaming.batches import catch_up
 
 MATCH_KEY = ["deal_id", "rieltor_id"]
 MATCH_SCHEMA = """
@@ -32,20 +33,12 @@ def match_deposits(deposits: DataFrame, deals: DataFrame, out_dir: str) -> DataF
     matches = BatchLog(spark, f"{out_dir}/deposit_matches", MATCH_SCHEMA)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            months = months_in(arrived)
-            nearby = [
-                stored
-                for stored in candidates.months()
-                if any(abs(stored - month) <= REACH for month in months)
-            ]
-            keys = arrived.select(*MATCH_KEY).distinct()
-            earlier = lookup_join(candidates.before(batch_id, nearby), keys, MATCH_KEY, "left_semi")
-            sightings = earlier.unionByName(arrived.withColumn("batch_id", F.lit(batch_id)))
-            is_new = F.min("batch_id") == batch_id
-            with cached(sightings.groupBy(*sides.columns).agg(is_new.alias("is_new"))) as known:
-                matches.append(_new_matches(known), batch_id)
-                candidates.append(known.where(F.col("is_new")), batch_id)
+        with (
+            temporary_table(batch.distinct()) as arrived,
+            temporary_table(_with_earlier_sides(arrived, candidates, batch_id)) as known,
+        ):
+            matches.append(_new_matches(known), batch_id)
+            candidates.append(known.where(F.col("is_new")), batch_id)
 
     catch_up(sides, match, out_dir, "deposit_matches")
     return matches.read().drop("date_slice", "batch_id")
@@ -60,6 +53,20 @@ def _sides(deposits: DataFrame, deals: DataFrame) -> DataFrame:
     return paid.unionByName(closed, allowMissingColumns=True).dropna(subset=MATCH_KEY)
 
 
+def _with_earlier_sides(arrived: DataFrame, candidates: BatchLog, batch_id: int) -> DataFrame:
+    """A batch's sides and the stored ones that they could match, each once, with ``is_new``."""
+    months = months_in(arrived)
+    nearby = [
+        stored
+        for stored in candidates.months()
+        if any(abs(stored - month) <= REACH for month in months)
+    ]
+    keys = arrived.select(*MATCH_KEY).distinct()
+    earlier = lookup_join(candidates.before(batch_id, nearby), keys, MATCH_KEY, "left_semi")
+    sightings = earlier.unionByName(arrived.withColumn("batch_id", F.lit(batch_id)))
+    return sightings.groupBy(arrived.columns).agg((F.min("batch_id") == batch_id).alias("is_new"))
+
+
 def _new_matches(sides: DataFrame) -> DataFrame:
     paid = sides.where(F.col("date_deposit").isNotNull()).drop("deal_day")
     closed = sides.where(F.col("deal_day").isNotNull()).select(

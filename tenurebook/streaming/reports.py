@@ -15,7 +15,8 @@ from tenurebook.operators.reports import POST_COLUMNS, agent_slice, deal_detail
 from tenurebook.operators.roster import AGENT_MONTH, TENURE_COLUMNS, roster
 from tenurebook.sources.monthly_table import BatchLog, MergedTable, in_months, months_in
 from tenurebook.sources.schemas import DETAIL_SCHEMA, SLICE_SCHEMA
-from tenurebook.streaming.batches import cached, catch_up
+from tenurebook.sources.workspace import temporary_table
+from tenurebook.streaming.batches import catch_up
 
 DAILY_COUNT_SCHEMA = """
     deal_day date, city_name string, on_time_count bigint, late_count bigint, date_slice date
@@ -35,7 +36,7 @@ def follow_agent_slices(
     agents = roster(employees)
 
     def merge(facts: DataFrame, _batch_id: int) -> None:
-        with cached(agent_activity(facts)) as activity:
+        with temporary_table(agent_activity(facts)) as activity:
             months = months_in(activity)
             slices = agent_slice(activity, agents.where(in_months("date_slice", months)))
             store.merge(slices, months, lambda rows: rows.groupBy(*SLICE_KEY).agg(*flags_seen()))
@@ -55,9 +56,8 @@ def follow_deal_detail(
     agents = roster(employees)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as facts:
-            posts = agents.where(in_months("date_slice", months_in(facts)))
-            detail.append(deal_detail(facts, posts), batch_id)
+        posts = agents.where(in_months("date_slice", months_in(batch)))
+        detail.append(deal_detail(batch, posts), batch_id)
 
     facts = classed(deal_facts(deals, commissions, CommissionRule.STRICT))
     needed = facts.drop("source", "deal_id", "object_class", "loaded_at")
@@ -81,16 +81,11 @@ def follow_daily_counts(deals: DataFrame, commissions: DataFrame, out_dir: str)
         return rows.groupBy(*DAILY_KEY).agg(*totals)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            increments = arrived.select(
-                "date_slice",
-                F.to_date("deal_date").alias("deal_day"),
-                "city_name",
-                (~late).cast("long").alias("on_time_count"),
-                late.cast("long").alias("late_count"),
-            )
-            counts.merge(increments, months_in(arrived), add_up, once_as=f"batch-{batch_id}")
-            late_facts.append(arrived.where(late), batch_id)
+        per_day = batch.withColumn("deal_day", F.to_date("deal_date")).groupBy(*DAILY_KEY)
+        tallies = F.count_if(~late).alias("on_time_count"), F.count_if(late).alias("late_count")
+        with temporary_table(per_day.agg(*tallies)) as increments:
+            counts.merge(increments, months_in(increments), add_up, once_as=f"batch-{batch_id}")
+        late_facts.append(batch.where(late), batch_id)
 
     catch_up(facts, update, out_dir, "daily_deal_counts")
     return counts.read().drop("date_slice")

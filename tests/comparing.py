@@ -1,5 +1,7 @@
-"""Comparing Spark results with SQL that DuckDB runs over the same tables."""
+"""Comparing Spark results with SQL that DuckDB runs over the same tables, and reading plans."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,3 +48,10 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
             np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-12, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), f"column {name} differs"
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()

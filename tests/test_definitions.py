@@ -1,23 +1,54 @@
 """Every job against its plain SQL definition, and on tables without rows."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tenurebook.catalog import JOBS
 from tenurebook.plans.definitions import definition_files, definition_sql
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, plan_of, run_sql
 
 DEFINITIONS = definition_files()
+# Unicode composition, finishing a small graph and the search for band cuts.
+JOBS_WITH_PYTHON = {
+    "city_name_matching",
+    "co_deal_networks",
+    "rehire_identity_linking",
+    "returner_band_corrections",
+    "tenure_band_cut_fit",
+}
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written as Parquet during a test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **kwargs):
+        frames.append(writer._df)
+        write(writer, *args, **kwargs)
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return frames
 
-def assert_meets_definition(spark, data_dir, name):
+
+def checked_row_count(result, data_dir, name):
+    """The result's number of rows, after comparing it with the job's definition if there is one."""
+    if name not in DEFINITIONS:
+        return len(result.collect())
     expected = run_sql(data_dir, definition_sql(DEFINITIONS[name]))
-    assert_same_table(JOBS[name](spark, data_dir), expected)
+    assert_same_table(result, expected)
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert assert_meets_definition(spark, sample_dir, name) > 0
+@pytest.mark.parametrize("name", JOBS)
+def test_on_sample_tables_without_cross_joins_or_needless_python(spark, sample_dir, written, name):
+    result = JOBS[name](spark, sample_dir)
+    assert checked_row_count(result, sample_dir, name) > 0
+    plans = "".join(map(plan_of, [*written, result]))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
+    assert bool(re.search("ArrowEvalPython|InArrow", plans)) == (name in JOBS_WITH_PYTHON)
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -26,12 +57,10 @@ def test_on_awkward_tables_with_shuffle_joins_in_another_time_zone(
     spark, configure, awkward_dir, name
 ):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    assert assert_meets_definition(spark, awkward_dir, name) > 0
+    assert checked_row_count(JOBS[name](spark, awkward_dir), awkward_dir, name) > 0
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
-    if name in DEFINITIONS:
-        assert_meets_definition(spark, empty_dir, name)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+    totals = {"monthly_deal_count": 1, "month_close_run": 6}
+    assert checked_row_count(JOBS[name](spark, empty_dir), empty_dir, name) == totals.get(name, 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenurebook.operators.components import connected_components
 from tenurebook.operators.edit_distance import near_matches
-from tenurebook.operators.joins import salted_join
+from tenurebook.operators.joins import many_to_many_join, salted_join
 from tenurebook.operators.large_groups import number_within, with_group_figures
 from tenurebook.operators.pagerank import pagerank
 from tenurebook.operators.partners import partner_counts, shared_deals
@@ -46,6 +46,16 @@ def test_a_salted_join_spreads_hot_and_null_keys_even_among_copies(spark, config
     assert max(task_rows) < sum(task_rows) / 10
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_join_with_hot_keys_on_both_sides_gives_each_pair_once(spark, skewed):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN 2 ELSE id END")
+    right = spark.range(0, 1500, numPartitions=8).select(key.alias("key"), F.col("id").alias("no"))
+    salted = many_to_many_join(skewed, right, ["key"], rows_per_shard=100)
+    checksum = [F.count("*"), F.bit_xor(F.xxhash64("id", "no"))]
+    assert salted.columns == ["key", "id", "no"]
+    assert salted.agg(*checksum).first() == skewed.join(right, "key").agg(*checksum).first()
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full join"):
         salted_join(skewed, skewed, ["key"], "full")

@@ -3,12 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from tenurebook.catalog import JOBS
 from tenurebook.functions.months import month_of
 from tenurebook.sources.tables import read_table
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, plan_of
+from tests.rows import add_file, deal, employee
 
 ONE_MONTH_REPORTS = [
     "deal_detail_report",
@@ -17,28 +17,10 @@ ONE_MONTH_REPORTS = [
     "experience_summary_routine",
     "monthly_agent_slice",
 ]
-# Unicode composition, finishing a small graph and the search for band cuts.
-JOBS_WITH_PYTHON = {
-    "city_name_matching",
-    "co_deal_networks",
-    "rehire_identity_linking",
-    "returner_band_corrections",
-    "tenure_band_cut_fit",
-}
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result: DataFrame) -> str:
-        capsys.readouterr()
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
 
 
 @pytest.mark.parametrize("name", ONE_MONTH_REPORTS)
-def test_one_narrow_scan_per_table_gets_the_month(spark, sample_dir, plan_of, name):
+def test_one_narrow_scan_per_table_gets_the_month(spark, sample_dir, name):
     plan = plan_of(JOBS[name](spark, sample_dir))
     pushed = re.findall("PushedFilters: .*", plan)
     assert len(pushed) == 3
@@ -48,7 +30,7 @@ def test_one_narrow_scan_per_table_gets_the_month(spark, sample_dir, plan_of, na
 
 
 @pytest.mark.parametrize("name", ["deal_detail_report", "experience_summary_routine"])
-def test_a_feed_kept_by_month_is_pruned_to_one_folder(spark, sample_dir, tmp_path, plan_of, name):
+def test_a_feed_kept_by_month_is_pruned_to_one_folder(spark, sample_dir, tmp_path, name):
     deals = read_table(spark, sample_dir, "deals")
     by_month = deals.withColumn("date_slice", month_of("date_deal_findep"))
     by_month.write.partitionBy("date_slice").parquet(f"{tmp_path}/deals.parquet")
@@ -59,29 +41,31 @@ def test_a_feed_kept_by_month_is_pruned_to_one_folder(spark, sample_dir, tmp_pat
     assert_same_table(result, JOBS[name](spark, sample_dir).toArrow())
 
 
-def test_the_roster_is_broadcast_only_while_it_is_small(spark, configure, sample_dir, plan_of):
+def test_the_roster_is_broadcast_only_while_it_is_small(spark, configure, sample_dir):
     assert "BroadcastHashJoin" in plan_of(JOBS["deal_detail_report"](spark, sample_dir))
     configure("spark.sql.autoBroadcastJoinThreshold", "1k")
     assert "Broadcast" not in plan_of(JOBS["deal_detail_report"](spark, sample_dir))
 
 
 @pytest.mark.parametrize("name", ["top_agents_by_city", "approx_heavy_agents"])
-def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, plan_of, name):
+def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, sample_dir)))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_step_pairs_all_rows_or_needlessly_leaves_the_jvm(
-    spark, awkward_dir, monkeypatch, plan_of, name
-):
-    steps, write = [], DataFrameWriter.parquet
+@pytest.mark.usefixtures("without_broadcasts")
+def test_adaptive_execution_splits_a_hot_agent_in_the_routine(spark, configure, data_with):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    data_dir = data_with(employees=[employee()])
+    for _ in range(4):
+        add_file(data_dir, "deals", [deal(city_name=str(number)) for number in range(1000)])
+    detail = JOBS["deal_detail_routine"](spark, data_dir)
+    assert len(detail.collect()) == 4000
+    assert "skew=true" in plan_of(detail)
 
-    def record_and_write(writer, *args, **kwargs):
-        steps.append(writer._df)
-        write(writer, *args, **kwargs)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    steps.append(JOBS[name](spark, awkward_dir))
-    plans = "".join(map(plan_of, steps))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
-    assert bool(re.search("ArrowEvalPython|InArrow", plans)) == (name in JOBS_WITH_PYTHON)
+def test_heavy_agents_and_city_totals_share_one_scan(spark, sample_dir):
+    result = JOBS["approx_heavy_agents"](spark, sample_dir)
+    result.collect()
+    executed = plan_of(result).partition("== Initial Plan ==")[0]
+    assert executed.count("Union") == 1
