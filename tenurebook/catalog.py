@@ -16,6 +16,7 @@ from tenurebook.plans.workforce import careers, headcount
 from tenurebook.stores import assignments, deal_feed, deposit_history, refresh_log
 
 _JOBS = (
+    published.agent_slice_routine,
     published.deal_detail_report,
     published.deal_detail_routine,
     published.deals_city_extract,

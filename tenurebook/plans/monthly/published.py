@@ -38,6 +38,11 @@ def monthly_agent_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.month_slice(spark, data_dir, CLOSING_DATE)
 
 
+def agent_slice_routine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slice as SQL users get it."""
+    return call_routine(spark, data_dir, "agent_slice", CLOSING_DATE)
+
+
 def strict_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working agents under the strict roster policy."""
     return reports.month_roster(spark, data_dir, CLOSING_DATE)
