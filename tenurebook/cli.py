@@ -17,7 +17,7 @@ from tenurebook.plans.monthly.close import close_month
 from tenurebook.plans.monthly.extracts import export_deals, export_deposits, export_roster
 from tenurebook.plans.monthly.routines import register_routines
 from tenurebook.session import build_session
-from tenurebook.sources.tables import SchemaMismatchError, read_table, stream_table
+from tenurebook.sources.tables import SourceError, read_table, stream_table
 from tenurebook.sources.workspace import discard_intermediates, save_table
 from tenurebook.stores.agent_slices import (
     MissingStoreError,
@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(), args).show()
-    except (SchemaMismatchError, MissingStoreError) as error:
+    except (SourceError, MissingStoreError) as error:
         print(f"tenurebook: {error}", file=sys.stderr)
         return 1
     finally:

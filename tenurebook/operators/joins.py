@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 250_000
+# A key with more rows than this session setting allows is hot.
+ROWS_PER_SHARD_SETTING = "spark.tenurebook.rowsPerShard"
+DEFAULT_ROWS_PER_SHARD = 250_000
 SAMPLE_FRACTION = 0.01
 # Bounds the broadcast list of hot keys. Any key beyond it holds under 1/10,000 of the rows and is
 # joined without salt.
@@ -35,11 +37,7 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_shard: int = ROWS_PER_SHARD,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An exact join that splits each hot key's rows into shards and copies its lookup rows to each.
 
@@ -48,19 +46,17 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied lookup rows")
-    shards = _Shards(rows, keys, rows_per_shard, "_shard")
+    shards = _Shards(rows, keys, "_shard")
     joined = shards.split(rows).join(shards.copy(lookup), [*keys, *shards.columns], how)
     return joined.drop(*shards.columns)
 
 
-def many_to_many_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
-) -> DataFrame:
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of two sides that may both have hot keys: by broadcast, else salted twice."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
-    of_left = _Shards(left, keys, rows_per_shard, "_left_shard")
-    of_right = _Shards(right, keys, rows_per_shard, "_right_shard")
+    of_left = _Shards(left, keys, "_left_shard")
+    of_right = _Shards(right, keys, "_right_shard")
     left, right = of_right.copy(of_left.split(left)), of_left.copy(of_right.split(right))
     salt = [*of_left.columns, *of_right.columns]
     return left.join(right, [*keys, *salt]).drop(*salt)
@@ -69,9 +65,9 @@ def many_to_many_join(
 class _Shards:
     """How one side's hot keys are split. Without any, it adds no column and changes no plan."""
 
-    def __init__(self, side: DataFrame, keys: Sequence[str], rows_per_shard: int, name: str):
+    def __init__(self, side: DataFrame, keys: Sequence[str], name: str) -> None:
         self._key = F.struct(*keys)
-        self._hot_keys = _hot_keys(side, self._key, rows_per_shard).toArrow()
+        self._hot_keys = _hot_keys(side, self._key).toArrow()
         self.columns = [name] if self._hot_keys.num_rows else []
 
     def split(self, side: DataFrame) -> DataFrame:
@@ -93,7 +89,9 @@ class _Shards:
         return marked.withColumn(self.columns[0], shard).drop("_hot_key", "_shards")
 
 
-def _hot_keys(rows: DataFrame, key: Column, rows_per_shard: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    setting = rows.sparkSession.conf.get(ROWS_PER_SHARD_SETTING, None)
+    rows_per_shard = int(setting or DEFAULT_ROWS_PER_SHARD)
     shards = F.ceil(F.count("*") / SAMPLE_FRACTION / rows_per_shard)
     return (
         rows.select(key.alias("_hot_key"))

@@ -131,12 +131,17 @@ class MergedTable(MonthlyTable):
     ) -> None:
         """Rewrite the months as ``combine`` reduces their stored rows together with the batch's.
 
-        ``months`` must include all of the batch's. A batch with a name in ``once_as`` is merged
-        once only, which makes it safe to retry a merge that adds up counts.
+        ``months`` must include all of the batch's. If merging a batch twice would change the
+        result, as when counts are added up, give it a name in ``once_as``.
         """
         self.recover()
-        if months and not (once_as and self._receipt(once_as).exists()):
+        if not months or (once_as and self._receipt(once_as).exists()):
+            return
+        if once_as or self._folders(months):
             self.rewrite(combine(self.read(months).unionByName(batch)), months, once_as)
+        else:
+            # No stored row is at stake, so a first load is spared the staged copy.
+            self.replace(combine(batch))
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], combine: Combiner) -> None:
         """Merge a batch whose keys may be stored in any month. A scan of the keys finds which."""

@@ -10,8 +10,8 @@ from tenurebook.sources.files import SharedPath
 from tenurebook.sources.schemas import SOURCE_SCHEMAS
 
 
-class SchemaMismatchError(ValueError):
-    """A source table lacks a declared column or holds it with another type."""
+class SourceError(ValueError):
+    """A source table is missing, lacks a declared column or holds it with another type."""
 
 
 def declared_schema(name: str) -> StructType:
@@ -47,7 +47,7 @@ def _checked_schema(spark: SparkSession, path: str, name: str) -> StructType:
         if stored.get(column) != data_type
     ]
     if problems:
-        raise SchemaMismatchError(f"{path}: {'; '.join(problems)}")
+        raise SourceError(f"{path}: {'; '.join(problems)}")
     return declared
 
 
@@ -59,4 +59,6 @@ def _stored_types(spark: SparkSession, path: str, _version: object) -> tuple[tup
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return ()
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise SourceError(f"{path} does not exist") from error
         raise

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tenurebook.operators.joins import ROWS_PER_SHARD_SETTING
 from tenurebook.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
@@ -33,18 +34,22 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
     before = {}
 
     def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
-def without_broadcasts(configure) -> None:
-    """Make joins take the routes that they take when no table is small."""
+def as_if_large(configure) -> None:
+    """Make joins take their routes for large data: nothing is broadcast, and keys are soon hot."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(ROWS_PER_SHARD_SETTING, "40")
 
 
 @pytest.fixture(scope="session")

@@ -51,9 +51,9 @@ def test_on_sample_tables_without_cross_joins_or_needless_python(spark, sample_d
     assert bool(re.search("ArrowEvalPython|InArrow", plans)) == (name in JOBS_WITH_PYTHON)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_tables_with_shuffle_joins_in_another_time_zone(
+def test_on_awkward_tables_with_salted_joins_in_another_time_zone(
     spark, configure, awkward_dir, name
 ):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -28,29 +28,29 @@ def skewed(spark):
     return spark.range(0, 60_000, numPartitions=32).withColumn("key", key)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     entries = [(0, "a"), (0, "b"), (2, "c"), (None, "d")]
     lookup = spark.createDataFrame(entries, "key long, value string")
-    salted = salted_join(skewed, lookup, ["key"], how, rows_per_shard=1000)
+    salted = salted_join(skewed, lookup, ["key"], how)
     assert Counter(salted.collect()) == Counter(skewed.join(lookup, "key", how).collect())
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_a_salted_join_spreads_hot_and_null_keys_even_among_copies(spark, configure, skewed):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", "32")
-    joined = salted_join(skewed.drop("id"), spark.range(1000).toDF("key"), ["key"], "left", 500)
+    joined = salted_join(skewed.drop("id"), spark.range(1000).toDF("key"), ["key"], "left")
     task_rows = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(task_rows) < sum(task_rows) / 10
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_a_join_with_hot_keys_on_both_sides_gives_each_pair_once(spark, skewed):
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN 2 ELSE id END")
     right = spark.range(0, 1500, numPartitions=8).select(key.alias("key"), F.col("id").alias("no"))
-    salted = many_to_many_join(skewed, right, ["key"], rows_per_shard=100)
+    salted = many_to_many_join(skewed, right, ["key"])
     checksum = [F.count("*"), F.bit_xor(F.xxhash64("id", "no"))]
     assert salted.columns == ["key", "id", "no"]
     assert salted.agg(*checksum).first() == skewed.join(right, "key").agg(*checksum).first()
@@ -66,11 +66,11 @@ def test_group_figures_equal_a_window_also_for_null_keys(skewed):
     assert_same_table(with_group_figures(skewed, ["key"], total=F.sum("id")), windowed.toArrow())
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_a_salted_join_on_a_struct_matches_null_fields(skewed):
     month = F.when(F.col("key") == 0, F.lit(NOVEMBER))
     rows = skewed.withColumn("key", F.struct(month.alias("month"), F.col("key").cast("string")))
-    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], rows_per_shard=1000)
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
     assert values(joined, "id") == values(rows, "id")
 
 

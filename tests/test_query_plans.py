@@ -52,7 +52,7 @@ def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, sample_dir)))
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_adaptive_execution_splits_a_hot_agent_in_the_routine(spark, configure, data_with):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

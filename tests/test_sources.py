@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tenurebook.dataset import SalesData
 from tenurebook.sources.csv_extract import read_extract, save_extract
 from tenurebook.sources.monthly_table import BatchLog, MergedTable, MonthlyTable
-from tenurebook.sources.tables import SchemaMismatchError, read_table, stream_table
+from tenurebook.sources.tables import SourceError, read_table, stream_table
 from tenurebook.sources.workspace import (
     discard_intermediates,
     materialize,
@@ -40,12 +40,17 @@ def test_missing_and_mistyped_columns_stop_batch_and_stream_reads(spark, tmp_pat
     table = arrow_table("deals", [deal()]).drop_columns(["note", "rieltor_id"])
     pq.write_table(table.append_column("rieltor_id", pa.array(["1"])), tmp_path / "deals.parquet")
     problems = "rieltor_id should be bigint but is string; note should be string but is missing"
-    with pytest.raises(SchemaMismatchError, match=problems):
+    with pytest.raises(SourceError, match=problems):
         read_table(spark, str(tmp_path), "deals")
-    with pytest.raises(SchemaMismatchError, match=problems):
+    with pytest.raises(SourceError, match=problems):
         stream_table(spark, str(tmp_path), "deals", files_per_batch=1)
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(SourceError, match="deals.parquet does not exist"):
+        read_table(spark, str(tmp_path), "deals")
+
+
 def test_undeclared_columns_are_ignored(spark, tmp_path):
     table = arrow_table("deals", [deal()])
     pq.write_table(table.add_column(0, "extra", pa.array([1])), tmp_path / "deals.parquet")
@@ -73,7 +78,7 @@ def test_a_table_that_changed_is_checked_again(spark, tmp_path):
     pq.write_table(table, tmp_path / "deals.parquet")
     read_table(spark, str(tmp_path), "deals")
     pq.write_table(table.drop_columns("note"), tmp_path / "deals.parquet")
-    with pytest.raises(SchemaMismatchError, match="note"):
+    with pytest.raises(SourceError, match="note"):
         read_table(spark, str(tmp_path), "deals")
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tenurebook.functions.months import MonthRange
 from tenurebook.functions.rules import CommissionRule
+from tenurebook.operators.reports import experience_summary
+from tenurebook.operators.roster import roster
 from tenurebook.plans.definitions import definition_files, definition_sql
 from tenurebook.sources.monthly_table import MonthlyTable
 from tenurebook.sources.tables import read_table
@@ -53,6 +55,10 @@ def agent_months(store):
     return [(month.month, agent) for month, agent in values(store, "date_slice", "rieltor_id")]
 
 
+def defined_result(data_dir, name):
+    return run_sql(data_dir, definition_sql(definition_files()[name]))
+
+
 def test_a_later_session_leaves_a_created_store_alone(spark, dealing, out_dir):
     created = values(create_store(spark, dealing(1), out_dir, CLOSING_NOVEMBER))
     again = create_store(spark.newSession(), dealing(1, 2), out_dir, date(2025, 12, 15))
@@ -117,6 +123,12 @@ def test_one_month_of_the_unified_feed_is_replaced_alone(spark, dealing, data_wi
     assert agent_months(feed) == [(9, 1), (10, 1), (11, 2)]
 
 
+def test_reports_can_read_one_month_of_the_unified_feed(spark, awkward_dir, out_dir):
+    facts = unified_deal_feed(spark, awkward_dir, out_dir).where(F.col("date_slice") == NOVEMBER)
+    summary = experience_summary(facts, roster(read_table(spark, awkward_dir, "employees")))
+    assert_same_table(summary, defined_result(awkward_dir, "experience_summary_report"))
+
+
 def test_a_correction_wins_whole_and_rewrites_only_its_month(spark, out_dir):
     def merge(*rows):
         current.merge(spark.createDataFrame(arrow_table("deals", list(rows))))
@@ -154,10 +166,6 @@ def test_deal_loads_merge_in_any_order_and_across_a_stop(spark, awkward_dir, out
     assert {row[:3]: row.asDict() for row in merged} == expected
 
 
-def defined_result(data_dir, name):
-    return run_sql(data_dir, definition_sql(definition_files()[name]))
-
-
 def test_deposits_merge_in_any_order_and_repeatedly(spark, awkward_dir, out_dir):
     history = DepositHistory(spark, out_dir)
     for _ in range(2):

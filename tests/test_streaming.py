@@ -69,6 +69,7 @@ EXPECTED = {
 }
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", EXPECTED)
 def test_a_batch_written_but_not_acknowledged_is_not_doubled(spark, data_with, out_dir, job):
     tables = awkward_tables(seed=2)
