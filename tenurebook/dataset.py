@@ -12,7 +12,9 @@ from tenurebook.sources.tables import declared_schema, read_table
 class SalesData:
     """Lazy access to a data folder. With ``months``, rosters and facts cover those months only."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, months: MonthRange | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, months: MonthRange | None = None
+    ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.months = months

@@ -4,19 +4,29 @@
 AGENT_JOB_FAMILY = "Специалист отдела продаж"
 AGENT_ROLE = "Риэлтор"
 
-# Departments whose agents are on every roster.
-SALES_DEPARTMENTS = (
+# Departments whose agents are on the sales roster.
+SALES_ROSTER_DEPARTMENTS = (
+    "Отдел новостроек",
+    "Отдел продаж",
+    "Департамент межрегиональных сделок",
+    "Департамент новостроек",
+    "Департамент продаж",
+    "Отдел загородной недвижимости",
+    "Отдел коммерческой недвижимости",
+    "Отдел межрегиональных и международных сделок",
+)
+
+# Departments whose agents are on the strict roster.
+STRICT_ROSTER_DEPARTMENTS = (
     "Департамент межрегиональных сделок",
     "Департамент новостроек",
+    "Департамент коммерческой недвижимости",
     "Департамент продаж",
     "Отдел загородной недвижимости",
     "Отдел коммерческой недвижимости",
     "Отдел новостроек",
     "Отдел продаж",
 )
-# Departments that only one of the two roster policies admits.
-INTERNATIONAL_DEPARTMENT = "Отдел межрегиональных и международных сделок"
-COMMERCIAL_DEPARTMENT = "Департамент коммерческой недвижимости"
 
 # Work statuses that count as working: on annual leave, at work, not taking new requests.
 ON_ANNUAL_LEAVE = "В ежегодном отпуске"

@@ -56,10 +56,10 @@ def is_on_roster(policy: RosterPolicy = RosterPolicy.SALES) -> Column:
     )
     department = F.col("department_name")
     if RosterPolicy(policy) is RosterPolicy.SALES:
-        return agent & department.isin(*labels.SALES_DEPARTMENTS, labels.INTERNATIONAL_DEPARTMENT)
+        return agent & department.isin(*labels.SALES_ROSTER_DEPARTMENTS)
     return (
         agent
-        & department.isin(*labels.SALES_DEPARTMENTS, labels.COMMERCIAL_DEPARTMENT)
+        & department.isin(*labels.STRICT_ROSTER_DEPARTMENTS)
         & F.col("employee_work_status").isin(*labels.WORKING_STATUSES)
         & ~F.col("employee_group_0")
     )

@@ -55,12 +55,12 @@ def latest_counts(lines: DataFrame) -> DataFrame:
     """
     counts = [F.zeroifnull(name).alias(name) for name in COUNT_COLUMNS]
     line = F.struct("uploaded_at", "file_id", "line_no", *counts)
-    per_file = checked_lines(lines).groupBy(*EXTRACT_KEY, "file_id").agg(
-        F.max(F.when(F.col("verdict") == OK, line)).alias("line")
-    )
-    # Filtering on the verdict before grouping would make Spark parse each line once per test.
     return (
-        per_file.where(F.col("line").isNotNull())
+        checked_lines(lines)
+        .groupBy(*EXTRACT_KEY, "file_id")
+        # Filtering on the verdict before grouping would make Spark parse each line once per test.
+        .agg(F.max(F.when(F.col("verdict") == OK, line)).alias("line"))
+        .where(F.col("line").isNotNull())
         .groupBy(*EXTRACT_KEY)
         .agg(F.max("line").alias("line"), F.count("*").alias("upload_count"))
         .select(*EXTRACT_KEY, "line.*", "upload_count")

@@ -13,6 +13,7 @@ SAMPLE_FRACTION = 0.01
 # joined without salt.
 MAX_HOT_KEYS = 10_000
 MAX_SHARDS_PER_KEY = 10_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -52,14 +53,17 @@ def salted_join(
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join of two sides that may both have hot keys: by broadcast, else salted twice."""
-    if fits_broadcast(right):
+    """An inner join of two sides that may both have hot keys: by broadcast, else salted twice.
+
+    Copies of a row take almost no room in a file, so the rows are counted before a broadcast.
+    """
+    if fits_broadcast(right) and right.count() <= MAX_BROADCAST_ROWS:
         return left.join(F.broadcast(right), list(keys))
     of_left = _Shards(left, keys, "_left_shard")
     of_right = _Shards(right, keys, "_right_shard")
     left, right = of_right.copy(of_left.split(left)), of_left.copy(of_right.split(right))
     salt = [*of_left.columns, *of_right.columns]
-    return left.join(right, [*keys, *salt]).drop(*salt)
+    return left.join(right.hint("merge"), [*keys, *salt]).drop(*salt)
 
 
 class _Shards:

@@ -1 +1 @@
-SELECT commission_id, loaded_at, rule_base, rule_pattern, rule_strict FROM judged_commissions
+SELECT commission_id, loaded_at, rule_base, rule_pattern, rule_strict FROM commission_verdicts

@@ -51,10 +51,9 @@ def close_month(
     agents, facts, activity = _cut_out_month(data)
     _withdraw_manifest(spark, folder)
 
-    store = SliceStore(spark, out_dir)
     detail = deal_detail(facts, agents).drop("date_slice")
     writers: dict[str, Callable[[], DataFrame]] = {
-        "slice": partial(store.load, agent_slice(activity, agents), [month]),
+        "slice": partial(_store_slice, agent_slice(activity, agents), out_dir, month),
         "detail": partial(save_table, detail, folder, "detail"),
         "summary": partial(save_table, experience_summary(facts, agents), folder, "summary"),
         "roster_extract": partial(write_city_extract, "roster", agents, None, folder),
@@ -83,6 +82,12 @@ def _withdraw_manifest(spark: SparkSession, folder: str) -> None:
         save_table(no_rows(spark, StructType.fromDDL(MANIFEST_SCHEMA)), folder, "manifest")
 
 
+def _store_slice(rows: DataFrame, out_dir: str, month: date) -> DataFrame:
+    store = SliceStore(rows.sparkSession, out_dir)
+    store.load(rows, [month])
+    return store.read([month])
+
+
 def _report_conflicts(agents: DataFrame, folder: str) -> DataFrame:
     listings = agents.groupBy(*AGENT_MONTH).agg(F.count("*").alias("row_count"))
     conflicts = save_table(listings.where(F.col("row_count") > 1), folder, "roster_conflicts")

@@ -11,6 +11,7 @@ bands (short_label, lowest, highest) AS (
     VALUES ('0_3', 0, 3), ('3_6', 4, 6), ('6_plus', 7, 2147483647)
 ),
 
+-- The spellings that belong to each property class.
 classes (object_class, property_class) AS (
     VALUES
         ('Загородная', 'country_house'),
@@ -40,12 +41,7 @@ agent_posts AS (
             employee_name AS rieltor_name,
             experience_month AS experience_ten_days,
             (date_diff('month', date_employment, period) + (day(date_employment) <= 10)::INT)::INT
-                AS old_experience_ten_days,
-            department_name IN (
-                'Департамент межрегиональных сделок', 'Департамент новостроек',
-                'Департамент продаж', 'Отдел загородной недвижимости',
-                'Отдел коммерческой недвижимости', 'Отдел новостроек', 'Отдел продаж'
-            ) AS in_sales_department
+                AS old_experience_ten_days
         FROM snapshots
         WHERE employee_status_priority
           AND employee_type = 'Специалист отдела продаж'
@@ -57,19 +53,31 @@ agent_posts AS (
         ON old_experience_ten_days BETWEEN computed.lowest AND computed.highest
 ),
 
+-- The sales roster, with the departments that it admits.
 sales_agents AS (
     SELECT * FROM agent_posts
-    WHERE in_sales_department OR department_name = 'Отдел межрегиональных и международных сделок'
+    WHERE department_name IN (
+        'Отдел новостроек', 'Отдел продаж', 'Департамент межрегиональных сделок',
+        'Департамент новостроек', 'Департамент продаж', 'Отдел загородной недвижимости',
+        'Отдел коммерческой недвижимости', 'Отдел межрегиональных и международных сделок'
+    )
 ),
 
+-- The strict roster, with the departments and work statuses that it admits.
 strict_agents AS (
     SELECT * FROM agent_posts
-    WHERE (in_sales_department OR department_name = 'Департамент коммерческой недвижимости')
+    WHERE department_name IN (
+        'Департамент межрегиональных сделок', 'Департамент новостроек',
+        'Департамент коммерческой недвижимости', 'Департамент продаж',
+        'Отдел загородной недвижимости', 'Отдел коммерческой недвижимости', 'Отдел новостроек',
+        'Отдел продаж'
+    )
       AND employee_work_status IN ('В ежегодном отпуске', 'В работе', 'Приостановить прием заявок')
       AND NOT employee_group_0
 ),
 
-judged_commissions AS (
+-- Each line's verdicts, from the statuses, tickets and revenue types of the two source systems.
+commission_verdicts AS (
     SELECT
         *,
         kosmos = 0 AND deal_status = 'Закрыта (успех)' AND deal_sub_type <> 'Общий' AS closed_in_0,
@@ -118,7 +126,7 @@ feed_rows AS (
             'interregional', deal_id, rieltor_id, date_close_month::TIMESTAMP, city_name,
             object_class, employee_group_0, scripts_indicator, loaded_at,
             rule_base, rule_pattern, rule_strict
-        FROM judged_commissions
+        FROM commission_verdicts
     )
     LEFT JOIN classes USING (object_class)
 ),

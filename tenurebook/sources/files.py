@@ -6,6 +6,8 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class SharedPath:
     """A file or folder on storage that the whole cluster sees. Join parts with ``/``."""
@@ -65,7 +67,7 @@ class SharedPath:
 
     @cached_property
     def _path(self) -> JavaObject:
-        return self._spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        return getattr(self._spark._jvm, HADOOP_PATH_CLASS)(self._location)
 
     @cached_property
     def _file_system(self) -> JavaObject:

@@ -47,15 +47,14 @@ class SliceStore:
         self.require()
         return self.table.read(months)
 
-    def load(self, slices: DataFrame, months: Collection[date]) -> DataFrame:
-        """Put the slices in place of the months, creating the store if need be, and read them back.
+    def load(self, slices: DataFrame, months: Collection[date]) -> None:
+        """Put the slices in place of the months, creating the store if it is missing.
 
         A month without slices is emptied. Other months keep their rows and ids.
         """
         self.table.replace(_with_ids(slices), months)
         if not self.exists():
             self._marker.write_text()
-        return self.read(months)
 
 
 def create_store(

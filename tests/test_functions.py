@@ -1,4 +1,4 @@
-"""The business rules at their boundaries."""
+"""The business rules at their boundaries. Names and corrupted text are made up for the tests."""
 
 from datetime import date, datetime
 

@@ -153,7 +153,7 @@ def test_band_cuts_find_steps_and_take_the_lowest_of_tied_cuts(spark):
 
 
 def stint(employee_id, name, first, last, tenure=0, **changes):
-    """An id's snapshots from one month of 2025 to another."""
+    """An id's snapshots from one month of 2025 to another. The names are made up for the tests."""
     return [
         employee(employee_id, date(2025, month, 1), employee_name=name, **changes)
         | {"experience_month": tenure + month - first}

@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from tenurebook.operators.components import connected_components
 from tenurebook.operators.edit_distance import near_matches
-from tenurebook.operators.joins import many_to_many_join, salted_join
+from tenurebook.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    fits_broadcast,
+    many_to_many_join,
+    salted_join,
+)
 from tenurebook.operators.large_groups import number_within, with_group_figures
 from tenurebook.operators.pagerank import pagerank
 from tenurebook.operators.partners import partner_counts, shared_deals
 from tenurebook.operators.quantiles import histogram, summarize_histogram
 from tenurebook.plans.networks.deal_networks import city_referral_rank
-from tests.comparing import assert_same_table, query_terms, tuples
+from tenurebook.sources.workspace import materialize
+from tests.comparing import assert_same_table, plan_of, query_terms, tuples
 from tests.rows import NOVEMBER, OCTOBER, values
 
 
@@ -56,6 +62,12 @@ def test_a_join_with_hot_keys_on_both_sides_gives_each_pair_once(spark, skewed):
     assert salted.agg(*checksum).first() == skewed.join(right, "key").agg(*checksum).first()
 
 
+def test_a_small_file_of_many_copies_is_not_broadcast(spark, skewed):
+    copies = materialize(spark.range(MAX_BROADCAST_ROWS + 1).select(F.lit(5000).alias("key")))
+    assert fits_broadcast(copies)
+    assert "SortMergeJoin Inner" in plan_of(many_to_many_join(skewed, copies, ["key"]))
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full join"):
         salted_join(skewed, skewed, ["key"], "full")
