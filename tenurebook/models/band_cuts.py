@@ -41,6 +41,7 @@ def with_best_bands(totals: DataFrame) -> DataFrame:
     there are. Ties go to the lower cuts. A measure with under three tenures is left out.
     """
 
+    # An inner function travels with the job, so executors needn't have this package.
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("tenure")
         size = table.num_rows

@@ -56,6 +56,7 @@ def _choose_parents(links: DataFrame, graph: list[str], seed: int) -> DataFrame:
 
 
 def _label_in_memory(links: DataFrame, graph: list[str]) -> DataFrame:
+    # An inner function travels with the job, so executors needn't have this package.
     def label(table: pa.Table) -> pa.Table:
         both_ends = np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()])
         nodes, positions = np.unique(both_ends, return_inverse=True)

@@ -1,6 +1,7 @@
 """Matching deposits to their closed deals, whichever of the two arrives first."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tenurebook.functions.rules import DEPOSIT_VALID_DAYS
 from tenurebook.operators.facts import counted_deposits, local_facts
 from tenurebook.operators.joins import lookup_join
+from tenurebook.session import run_together
 from tenurebook.sources.monthly_table import BatchLog, months_in
 from tenurebook.sources.workspace import temporary_table
 from tenurebook.streaming.batches import catch_up
@@ -37,8 +39,11 @@ def match_deposits(deposits: DataFrame, deals: DataFrame, out_dir: str) -> DataF
             temporary_table(batch.distinct()) as arrived,
             temporary_table(_with_earlier_sides(arrived, candidates, batch_id)) as known,
         ):
-            matches.append(_new_matches(known), batch_id)
-            candidates.append(known.where(F.col("is_new")), batch_id)
+            writers = {
+                "matches": partial(matches.append, _new_matches(known), batch_id),
+                "sides": partial(candidates.append, known.where(F.col("is_new")), batch_id),
+            }
+            run_together(spark, writers)
 
     catch_up(sides, match, out_dir, "deposit_matches")
     return matches.read().drop("date_slice", "batch_id")

@@ -4,6 +4,8 @@ Each function catches up with its streams and returns its table. ``employees`` i
 that arrives before its month's snapshot finds no agent and is not tried again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tenurebook.functions.rules import CommissionRule
 from tenurebook.operators.facts import agent_activity, classed, deal_facts
 from tenurebook.operators.reports import POST_COLUMNS, agent_slice, deal_detail
 from tenurebook.operators.roster import AGENT_MONTH, TENURE_COLUMNS, roster
+from tenurebook.session import run_together
 from tenurebook.sources.monthly_table import BatchLog, MergedTable, in_months, months_in
 from tenurebook.sources.schemas import DETAIL_SCHEMA, SLICE_SCHEMA
 from tenurebook.sources.workspace import temporary_table
@@ -80,12 +83,15 @@ def follow_daily_counts(deals: DataFrame, commissions: DataFrame, out_dir: str)
         totals = (F.sum(name).alias(name) for name in ("on_time_count", "late_count"))
         return rows.groupBy(*DAILY_KEY).agg(*totals)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def count(batch: DataFrame, batch_id: int) -> None:
         per_day = batch.withColumn("deal_day", F.to_date("deal_date")).groupBy(*DAILY_KEY)
         tallies = F.count_if(~late).alias("on_time_count"), F.count_if(late).alias("late_count")
         with temporary_table(per_day.agg(*tallies)) as increments:
             counts.merge(increments, months_in(increments), add_up, once_as=f"batch-{batch_id}")
-        late_facts.append(batch.where(late), batch_id)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        keep_late = partial(late_facts.append, batch.where(late), batch_id)
+        run_together(spark, {"counts": partial(count, batch, batch_id), "late": keep_late})
 
     catch_up(facts, update, out_dir, "daily_deal_counts")
     return counts.read().drop("date_slice")
