@@ -37,7 +37,7 @@ def tenure_band_cut_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_best_bands(totals: DataFrame) -> DataFrame:
     """Add ``band_no`` to the ``cases`` and ``hits`` of each ``measure`` and ``tenure``.
 
-    The search is exhaustive, but sees only these totals: a few hundred rows however many cases
+    The search is exact, but sees only these totals: a few hundred rows however many cases
     there are. Ties go to the lower cuts. A measure with under three tenures is left out.
     """
 
@@ -48,6 +48,8 @@ def with_best_bands(totals: DataFrame) -> DataFrame:
         if size < 3:
             return table.slice(0, 0).append_column("band_no", pa.array([], pa.int32()))
         cases, hits = (np.append(0, np.cumsum(table[name])) for name in ("cases", "hits"))
+        # A cut inside a stretch of equal shares is never better than one at the stretch's ends.
+        steps = 1 + np.flatnonzero(np.diff(np.diff(hits) / np.diff(cases)))
 
         # The error is the hits minus the ranges' sum of hits² / cases, so that sum is maximised.
         def gain(first, second, divide):
@@ -55,8 +57,8 @@ def with_best_bands(totals: DataFrame) -> DataFrame:
             return sum(divide(hits[b] - hits[a], cases[b] - cases[a]) for a, b in ranges)
 
         def best_after(first: int) -> tuple[Fraction, int, int]:
+            seconds = np.append(steps[steps > first], [first + 1, size - 1])
             # Floating point narrows the choice down; fractions settle it, so that ties are real.
-            seconds = np.arange(first + 1, size)
             rough = gain(first, seconds, lambda part, whole: part / whole * part)
             return min(
                 (-gain(first, second, lambda p, w: Fraction(int(p) ** 2, int(w))), first, second)

@@ -1,6 +1,9 @@
 """The models against simple baselines on held-out months, and on cases with a known answer."""
 
+import random
 from datetime import date
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -37,6 +40,7 @@ EXAMPLES = {
 }
 SCORED_MONTH = {next_month_deal_model: OCTOBER, agent_attrition_model: SEPTEMBER}
 LAST_TRAINING_MONTH = {next_month_deal_model: SEPTEMBER, agent_attrition_model: date(2025, 6, 1)}
+TENURE_TOTALS = "measure string, tenure int, cases long, hits long"
 
 
 def area_under_curve(scores, outcomes):
@@ -145,13 +149,32 @@ def test_clusters_are_settled_and_tighter_than_the_largest_class(spark, request,
 def test_band_cuts_find_steps_and_take_the_lowest_of_tied_cuts(spark):
     hits = {"steps": [0, 0, 1, 1, 3], "flat": [1] * 5, "one_step": [0, 0, 0, 3, 3], "short": [0, 3]}
     rows = [(name, tenure, 3, n) for name in hits for tenure, n in enumerate(hits[name])]
-    totals = spark.createDataFrame(rows, "measure string, tenure int, cases long, hits long")
+    totals = spark.createDataFrame(rows, TENURE_TOTALS)
     bands = {}
     for measure, _, band_no in values(with_best_bands(totals), "measure", "tenure", "band_no"):
         bands.setdefault(measure, []).append(band_no)
     assert bands == {"steps": [1, 1, 2, 2, 3], "flat": [1, 2, 3, 3, 3], "one_step": [1, 2, 2, 3, 3]}
 
 
+def test_band_cuts_equal_brute_force_among_many_ties(spark):
+    def squared_error(cells):
+        cases, hits = map(sum, zip(*cells, strict=True))
+        return Fraction(hits * (cases - hits), cases)
+
+    dice, rows, expected = random.Random(0), [], []
+    for measure in map(str, range(300)):
+        cells = dice.choices([(1, 0), (2, 0), (2, 1), (4, 2), (3, 3)], k=dice.randint(3, 9))
+        _, first, second = min(
+            (sum(map(squared_error, (cells[:a], cells[a:b], cells[b:]))), a, b)
+            for a, b in combinations(range(1, len(cells)), 2)
+        )
+        for tenure, cell in enumerate(cells):
+            rows.append((measure, tenure, *cell))
+            expected.append((measure, tenure, 1 + (tenure >= first) + (tenure >= second)))
+    fitted = with_best_bands(spark.createDataFrame(rows, TENURE_TOTALS))
+    assert values(fitted, "measure", "tenure", "band_no") == sorted(expected)
+
+
 def stint(employee_id, name, first, last, tenure=0, **changes):
     """An id's snapshots from one month of 2025 to another. The names are made up for the tests."""
     return [
