@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenurebook.functions.months import MonthRange
 from tenurebook.functions.rules import CommissionRule, RosterPolicy
-from tenurebook.operators.facts import agent_activity, deal_facts, with_deal_counts
+from tenurebook.operators.facts import agent_activity, deal_facts, local_facts, with_deal_counts
 from tenurebook.operators.roster import AGENT_MONTH, roster
 from tenurebook.sources.tables import declared_schema, read_table
 
@@ -28,6 +28,10 @@ class SalesData:
         """The agents of each snapshot."""
         return roster(self.table("employees"), policy, self.months)
 
+    def local_facts(self) -> DataFrame:
+        """The deals of the local feed alone, classed or not."""
+        return local_facts(self._stored("deals"), self.months)
+
     def facts(self, rule: CommissionRule) -> DataFrame:
         """The deals of both feeds, classed or not."""
         commissions = self._stored("interregional_commissions")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenurebook.dataset import SalesData
-from tenurebook.operators.facts import local_facts
 from tenurebook.operators.joins import lookup_join
 from tenurebook.operators.large_groups import number_within
 from tenurebook.sources.workspace import materialize
@@ -21,7 +20,7 @@ def deal_audit_sample(
     Each deal's lot is a hash, and the least lots are drawn. The same deals and seed therefore give
     the same sample, whatever the order of the rows or how often a deal is repeated.
     """
-    facts = local_facts(SalesData(spark, data_dir).table("deals"))
+    facts = SalesData(spark, data_dir).local_facts()
     deals = materialize(facts.select("date_slice", "city_name", "deal_id").distinct())
     lots = deals.select(F.struct("date_slice", "city_name").alias("stratum"), "deal_id")
     lots = lots.withColumn("lot", F.xxhash64(F.lit(seed), "stratum", "deal_id"))

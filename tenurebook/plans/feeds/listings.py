@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tenurebook.dataset import SalesData
 from tenurebook.functions.property_class import class_flags, is_classed
 from tenurebook.functions.rules import CommissionRule, is_interregional_fact
-from tenurebook.operators.facts import local_facts
 from tenurebook.operators.large_groups import with_group_figures
 from tenurebook.operators.reports import POST_COLUMNS
 from tenurebook.operators.roster import TENURE_COLUMNS
@@ -20,7 +19,7 @@ def sales_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_deal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local purchases and sales that count, each with its five class flags."""
-    facts = local_facts(SalesData(spark, data_dir).table("deals"))
+    facts = SalesData(spark, data_dir).local_facts()
     return facts.drop("source", "object_class", "loaded_at")
 
 

@@ -19,7 +19,12 @@ from pyspark.sql.types import StructType
 from tenurebook.dataset import SalesData
 from tenurebook.functions.months import MonthRange
 from tenurebook.functions.rules import CommissionRule
-from tenurebook.operators.facts import classed, counted_deposits
+from tenurebook.operators.facts import (
+    agent_activity,
+    classed,
+    counted_deposits,
+    interregional_facts,
+)
 from tenurebook.operators.reports import agent_slice, deal_detail, experience_summary
 from tenurebook.operators.roster import AGENT_MONTH
 from tenurebook.plans.monthly.extracts import write_city_extract
@@ -66,14 +71,19 @@ def close_month(
 
 
 def _cut_out_month(data: SalesData) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The month's roster, facts and activity, each computed once for the outputs that share it."""
-    jobs = {
-        "agents": partial(materialize, data.roster()),
-        "facts": partial(materialize, classed(data.facts(CommissionRule.STRICT))),
-        "activity": partial(materialize, data.activity()),
+    """The month's roster, strict facts and activity, from a single scan of each source."""
+    commissions = data.table("interregional_commissions")
+    parts = {
+        "agents": data.roster(),
+        "local": classed(data.local_facts()),
+        "commissions": commissions.where(data.months.covers("date_close_month")),
     }
-    tables = run_together(data.spark, jobs)
-    return tables["agents"], tables["facts"], tables["activity"]
+    cut = run_together(data.spark, {name: partial(materialize, parts[name]) for name in parts})
+
+    def facts(rule: CommissionRule) -> DataFrame:
+        return cut["local"].unionByName(interregional_facts(cut["commissions"], rule))
+
+    return cut["agents"], facts(CommissionRule.STRICT), agent_activity(facts(CommissionRule.BASE))
 
 
 def _withdraw_manifest(spark: SparkSession, folder: str) -> None:

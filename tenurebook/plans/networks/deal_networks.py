@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenurebook.dataset import SalesData
 from tenurebook.functions.rules import CommissionRule
 from tenurebook.operators.components import connected_components
-from tenurebook.operators.facts import interregional_facts, local_facts
+from tenurebook.operators.facts import interregional_facts
 from tenurebook.operators.joins import lookup_join
 from tenurebook.operators.large_groups import with_group_figures
 from tenurebook.operators.pagerank import pagerank
@@ -22,7 +22,7 @@ def co_deal_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     A network is everyone connected through that month's shared deals. It is named after its
     smallest agent id.
     """
-    members = materialize(shared_deals(local_facts(SalesData(spark, data_dir).table("deals"))))
+    members = materialize(shared_deals(SalesData(spark, data_dir).local_facts()))
     # A link from each agent to the deal's first connects a deal as well as all its pairs would.
     links = members.withColumnsRenamed({"first_agent": "a", "rieltor_id": "b"})
     agents = with_group_figures(

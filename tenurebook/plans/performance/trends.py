@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenurebook.dataset import SalesData
 from tenurebook.functions.months import MonthRange, month_of
 from tenurebook.functions.rules import DEPOSIT_VALID_DAYS, CommissionRule
-from tenurebook.operators.facts import counted_deposits, local_facts
+from tenurebook.operators.facts import counted_deposits
 from tenurebook.operators.joins import lookup_join
 from tenurebook.operators.roster import AGENT_MONTH
 from tenurebook.operators.series import fill_gaps
@@ -75,7 +75,7 @@ def deposit_to_deal_conversion(
     cases = deposits.select("deposit_id", "deal_id", "date_deposit", "city_name").distinct()
     # One row per deal, with its distinct days, so that no deposit is multiplied by the join.
     closings = (
-        local_facts(data.table("deals"))
+        data.local_facts()
         .groupBy("deal_id")
         .agg(F.collect_set(F.to_date("deal_date")).alias("deal_days"))
     )
