@@ -1,74 +1,106 @@
 """Connected components of graphs of any size and diameter.
 
-A graph that is too large for one task is shrunk by randomised contraction (Bögeholz, Brand and
-Todor, "In-database connected component analysis", 2020). Each pass removes a constant share of the
-nodes in expectation, so even a long chain takes few passes. What then fits is finished in memory.
+The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020) until no link is left. Each pass removes a constant share of the nodes in
+expectation, so even a long chain takes few passes. Like a partial aggregate, each task first
+rewrites the links it happens to hold as stars, which keeps the components and saves passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurebook.operators.joins import lookup_join
-from tenurebook.sources.workspace import materialize
+from tenurebook.sources.workspace import ScratchTables, materialize
 
-MAX_TASK_LINKS = 2_000_000
+# A task rewrites its links in batches of about this many, which bounds its memory.
+LINKS_PER_BATCH = 500_000
 
 
-def connected_components(
-    links: DataFrame, graph: Sequence[str] = (), max_task_links: int = MAX_TASK_LINKS
-) -> DataFrame:
-    """Each linked ``node`` with its ``component``, which is named after one of its nodes.
+def connected_components(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
+    """Each linked ``node`` with its ``component``, the smallest node that it can reach.
 
     ``links`` joins whole numbers ``a`` and ``b``. The ``graph`` columns, which must not be null,
-    keep separate graphs apart. A link from a node to itself is ignored.
+    keep separate graphs apart. A link from a node to itself or to null is ignored.
     """
-    return _components(links, list(graph), max_task_links, depth=0)
-
-
-def _components(links: DataFrame, graph: list[str], max_task_links: int, depth: int) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    links = materialize(links.where(F.col("a") != F.col("b")).select(*graph, *ends).distinct())
-    if links.groupBy(*graph).count().where(F.col("count") > max_task_links).isEmpty():
-        return _label_in_memory(links, graph)
-
-    parents = materialize(_choose_parents(links, graph, seed=depth))
-    for end in ("a", "b"):
-        moved = lookup_join(links, parents.withColumnRenamed("node", end), [*graph, end])
-        links = moved.withColumn(end, F.col("parent")).drop("parent")
-    above = _components(links, graph, max_task_links, depth + 1).withColumnRenamed("node", "parent")
-    labelled = lookup_join(parents, materialize(above), [*graph, "parent"], "left")
-    return labelled.select(*graph, "node", F.coalesce("component", "parent").alias("component"))
+    graph = list(graph)
+    with ScratchTables() as scratch:
+        *lower_levels, labelled = _contract(links, graph, scratch)
+        for level in reversed(lower_levels):
+            above = labelled.select(*graph, "node", "parent").toDF(*graph, "parent", "root")
+            labelled = lookup_join(level, above, [*graph, "parent"], "left").select(
+                *graph, "node", F.coalesce("root", "parent").alias("parent")
+            )
+        smallest = labelled.groupBy(*graph, "parent").agg(F.min("node").alias("component"))
+        named = lookup_join(labelled, smallest, [*graph, "parent"])
+        return materialize(named.select(*graph, "node", "component"))
+
+
+def _contract(links: DataFrame, graph: list[str], scratch: ScratchTables) -> list[DataFrame]:
+    """For each pass, the ``parent`` that each ``node`` of that pass was merged into."""
+    levels = []
+    stars = scratch.write(_as_stars(links, graph, seed=0))
+    for seed in count():
+        levels.append(scratch.write(_choose_parents(stars, graph, seed)))
+        links = stars
+        for end in ("a", "b"):
+            moved = lookup_join(links, levels[-1].withColumnRenamed("node", end), [*graph, end])
+            links = moved.withColumn(end, F.col("parent")).drop("parent")
+        finished, stars = stars, scratch.write(_as_stars(links, graph, seed + 1))
+        scratch.release(finished)
+        if stars.isEmpty():
+            return levels
+
+
+def _rank(end: str, seed: int) -> Column:
+    """A node's place in the shuffled order of one pass."""
+    return F.xxhash64(F.lit(seed), end)
 
 
 def _choose_parents(links: DataFrame, graph: list[str], seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a shuffled order."""
-    rank = {end: F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    first_end = F.when(rank["a"] < rank["b"], F.col("a")).otherwise(F.col("b"))
+    """For each node, whichever of itself and its neighbours comes first in the shuffled order."""
+    rank_a, rank_b = _rank("a", seed), _rank("b", seed)
+    first_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
     return (
         links.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy(*graph, "node")
-        .agg(F.min_by(first_end, F.least(*rank.values())).alias("parent"))
+        .agg(F.min_by(first_end, F.least(rank_a, rank_b)).alias("parent"))
     )
 
 
-def _label_in_memory(links: DataFrame, graph: list[str]) -> DataFrame:
-    # An inner function travels with the job, so executors needn't have this package.
-    def label(table: pa.Table) -> pa.Table:
-        both_ends = np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()])
-        nodes, positions = np.unique(both_ends, return_inverse=True)
-        a, b = np.split(positions, 2)
+def _as_stars(links: DataFrame, graph: list[str], seed: int) -> DataFrame:
+    """Links from each node to the first one that it reaches within a task's batch of links."""
+
+    # Inner functions travel with the job, so executors needn't have this package.
+    def stars_of(batch: pd.DataFrame) -> pd.DataFrame:
+        names = [*graph, "rank", "a"]
+        ends = pd.concat(batch[[*graph, f"rank_{e}", e]].set_axis(names, axis=1) for e in "ab")
+        numbers = ends.groupby(names).ngroup().to_numpy()
+        nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
+        a, b = np.split(numbers, 2)
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        keys = {name: pa.repeat(table[name][0], len(nodes)) for name in graph}
-        return pa.table({**keys, "node": nodes, "component": nodes[root]})
+        stars = nodes[[*graph, "a"]].assign(b=nodes["a"].to_numpy()[root])
+        return stars[root != np.arange(len(nodes))]
+
+    def rewrite(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for frame in frames:
+            held.append(frame)
+            if sum(map(len, held)) >= LINKS_PER_BATCH:
+                yield stars_of(pd.concat(held))
+                held = []
+        if held:
+            yield stars_of(pd.concat(held))
 
-    layout = links.select(*graph, F.col("a").alias("node"), F.col("a").alias("component"))
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in layout.dtypes)
-    return links.groupBy(*graph).applyInArrow(label, schema)
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    distinct = links.where(F.col("a") != F.col("b")).select(*graph, *ends).distinct()
+    ranked = distinct.withColumns({f"rank_{end}": _rank(end, seed) for end in "ab"})
+    return ranked.mapInPandas(rewrite, distinct.schema)

@@ -1,108 +1,38 @@
-"""Joins that hold up when one key, such as a shared house account, has much of the data."""
+"""Joins that hold up when one key, such as a shared house account, has much of the data.
+
+They force no broadcast and look at no row in advance. Adaptive execution sees the true size of both
+sides after their shuffle; it then broadcasts a small side or splits a partition that is too large.
+These functions only shape the plan so that it is free to do so.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this session setting allows is hot.
-ROWS_PER_SHARD_SETTING = "spark.tenurebook.rowsPerShard"
-DEFAULT_ROWS_PER_SHARD = 250_000
-SAMPLE_FRACTION = 0.01
-# Bounds the broadcast list of hot keys. Any key beyond it holds under 1/10,000 of the rows and is
-# joined without salt.
-MAX_HOT_KEYS = 10_000
-MAX_SHARDS_PER_KEY = 10_000
-MAX_BROADCAST_ROWS = 500_000
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may be skewed to a lookup: by broadcast if it is small, else salted.
+    """Join rows that may be skewed to a lookup, in a way that lets hot keys be split.
+
+    Spark won't split a join that shares its shuffle with an aggregate on the same keys, and most
+    lookups are just that. Joining on a hash of the keys as well gives the join its own shuffle.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing; put
     the keys into one struct column to let them match each other.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    if fits_broadcast(rows):
-        return rows.join(lookup, list(keys), how)
-    return salted_join(rows, lookup, keys, how)
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An exact join that splits each hot key's rows into shards and copies its lookup rows to each.
-
-    Adaptive execution splits skewed joins too, but not when a side has just been aggregated on the
-    join keys, as most lookups have. A sample decides only how keys are split, never what joins.
-    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copied lookup rows")
-    shards = _Shards(rows, keys, "_shard")
-    joined = shards.split(rows).join(shards.copy(lookup), [*keys, *shards.columns], how)
-    return joined.drop(*shards.columns)
+        raise ValueError(f"the rows of a {how} join can't be split")
+    rows, lookup = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join of two sides that may both have hot keys: by broadcast, else salted twice.
+    """An inner join that may multiply rows, with the left side first dealt out evenly.
 
-    Copies of a row take almost no room in a file, so the rows are counted before a broadcast.
+    Spark splits a hot key only between the tasks that produced it, and files sorted by the key
+    would leave it to one. The deal is by position, so it separates exact copies too, and Spark
+    sorts before it deals, so a retried task deals alike.
     """
-    if fits_broadcast(right) and right.count() <= MAX_BROADCAST_ROWS:
-        return left.join(F.broadcast(right), list(keys))
-    of_left = _Shards(left, keys, "_left_shard")
-    of_right = _Shards(right, keys, "_right_shard")
-    left, right = of_right.copy(of_left.split(left)), of_left.copy(of_right.split(right))
-    salt = [*of_left.columns, *of_right.columns]
-    return left.join(right.hint("merge"), [*keys, *salt]).drop(*salt)
-
-
-class _Shards:
-    """How one side's hot keys are split. Without any, it adds no column and changes no plan."""
-
-    def __init__(self, side: DataFrame, keys: Sequence[str], name: str) -> None:
-        self._key = F.struct(*keys)
-        self._hot_keys = _hot_keys(side, self._key).toArrow()
-        self.columns = [name] if self._hot_keys.num_rows else []
-
-    def split(self, side: DataFrame) -> DataFrame:
-        """Give each row one shard of its key.
-
-        The input partition separates exact copies and, unlike a random number, survives a retry.
-        """
-        return self._with_shard(side, F.spark_partition_id() % F.col("_shards"))
-
-    def copy(self, other_side: DataFrame) -> DataFrame:
-        """Repeat each row for every shard of its key."""
-        return self._with_shard(other_side, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-
-    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
-        if not self.columns:
-            return rows
-        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(self._hot_keys))
-        marked = rows.join(hot_keys, self._key == F.col("_hot_key"), "left").fillna({"_shards": 1})
-        return marked.withColumn(self.columns[0], shard).drop("_hot_key", "_shards")
-
-
-def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
-    setting = rows.sparkSession.conf.get(ROWS_PER_SHARD_SETTING, None)
-    rows_per_shard = int(setting or DEFAULT_ROWS_PER_SHARD)
-    shards = F.ceil(F.count("*") / SAMPLE_FRACTION / rows_per_shard)
-    return (
-        rows.select(key.alias("_hot_key"))
-        .sample(fraction=SAMPLE_FRACTION, seed=0)
-        .groupBy("_hot_key")
-        .agg(F.least(shards, F.lit(MAX_SHARDS_PER_KEY)).cast("int").alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"))
-        .limit(MAX_HOT_KEYS)
-    )
+    return lookup_join(left.hint("rebalance"), right, keys)

@@ -45,10 +45,14 @@ class SharedPath:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def write_text(self, text: str = "") -> None:
+        """Write a small text file, creating the folders above it."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file, creating the folders above it."""
         stream = self._file_system.create(self._path)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

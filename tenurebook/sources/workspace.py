@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,14 +58,37 @@ def discard_intermediates() -> None:
         _intermediate_folders.pop().discard()
 
 
+class ScratchTables(AbstractContextManager):
+    """Materialized tables that last until they are released or the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, ScratchFolder] = {}
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once into the shared folder and return them as read back."""
+        folder = _scratch_folder(rows.sparkSession)
+        try:
+            table = save_table(rows, str(folder), "rows")
+        except BaseException:
+            folder.discard()
+            raise
+        self._folders[table] = folder
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that ``write`` returned."""
+        self._folders.pop(table).discard()
+
+    def __exit__(self, *_error: object) -> None:
+        for table in list(self._folders):
+            self.release(table)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, in jobs that repeat it batch after batch."""
-    folder = _scratch_folder(rows.sparkSession)
-    try:
-        yield save_table(rows, str(folder), "rows")
-    finally:
-        folder.discard()
+    with ScratchTables() as scratch:
+        yield scratch.write(rows)
 
 
 def _scratch_folder(spark: SparkSession) -> ScratchFolder:
