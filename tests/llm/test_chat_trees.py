@@ -36,11 +36,11 @@ def test_shared_turns_come_once_with_positions_and_ancestors(spark, configure, t
     rows += [(1, 1, "assistant", "yes"), (2, 1, "assistant", "no"), (3, 1, "assistant", "no")]
     (tree,) = build_chat_trees(turn_table(spark, rows), tokenizer).collect()
     root, first, second = tree.nodes
-    assert (root.start, root.end, root.conversations, root.ancestors) == (0, 4, 4, [])
-    assert (first.start, second.start, second.end) == (4, first.end, len(tree.token_ids))
-    assert [tuple(span) for span in first.ancestors + second.ancestors] == [(0, 4), (0, 4)]
+    assert (root.start, root.end, root.conversations, root.ancestors) == (0, 5, 4, [])
+    assert (first.start, second.start, second.end) == (5, first.end, len(tree.token_ids))
+    assert [tuple(span) for span in first.ancestors + second.ancestors] == [(0, 5), (0, 5)]
     assert {first.conversations, second.conversations} == {1, 2}
-    assert tree.position_ids == [*range(first.end), *range(4, 4 + second.end - second.start)]
+    assert tree.position_ids == [*range(first.end), *range(5, 5 + second.end - second.start)]
     assert sum(tree.loss_mask) == 2
 
 
