@@ -21,7 +21,7 @@ from tenurebook.llm.linear import (
     confidence,
     fit_machine,
 )
-from tenurebook.llm.relational import version
+from tenurebook.llm.relational import DOCUMENT, version
 from tenurebook.llm.tasks import ship_package, text_slices
 from tenurebook.operators.joins import lookup_join
 from tenurebook.sources.workspace import ScratchTables
@@ -30,8 +30,9 @@ ORDERS = range(3, 7)
 HASH_BITS = 22
 # Only n-grams whose link with the label passes a G-test at about p = 0.0001 are used, at most so many.
 MIN_EVIDENCE = 15.0
-MAX_FEATURES = 1 << 14
-SMOOTHING = 0.5
+MAX_FEATURES = 1 << 17
+# Each n-gram is taken to be in this many more documents, shared by both kinds.
+SMOOTHING = 4
 # In a text with more n-grams than this, each weighs less, so that chance matches don't add up.
 TYPICAL_NGRAMS = 8000
 COUNTED_CHARS_PER_TASK = 64 << 20
@@ -47,7 +48,7 @@ class ScaledNgrams:
 
     def of(self, texts: pa.Array) -> Iterator[SparseRows]:
         """The features of the texts, a slice at a time."""
-        column_of = np.full(1 << HASH_BITS, -1, np.int16)
+        column_of = np.full(1 << HASH_BITS, -1, np.int32)
         column_of[self.hashes] = np.arange(len(self.hashes))
         for part in text_slices(texts):
             grams = character_ngrams(texts[part], ORDERS, HASH_BITS)
@@ -80,8 +81,9 @@ def train_toxicity(
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 1 or 0.
 
     Null ids and labels, labels without a document, and null or empty texts teach nothing. An id
-    with both labels is toxic. Repeated documents count each time in the ratios and once in the
-    sample. Other columns are ignored. Without examples of both kinds, nothing is found toxic.
+    with both labels is toxic. Copies of a text under other ids count once, and only repeated rows
+    count again in the ratios. Other columns are ignored.
+    Without examples of both kinds, nothing is found toxic.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text").where(F.col("text") != "")
@@ -89,14 +91,16 @@ def train_toxicity(
     marks = marks.agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     with ScratchTables() as scratch:
         keys = docs.select("doc_id", version(), F.length("text").alias("chars"))
-        labelled = scratch.write(lookup_join(keys, marks, ["doc_id"]))
+        texts = lookup_join(keys, marks, ["doc_id"]).groupBy("label", "version", "chars")
+        labelled = scratch.write(texts.agg(F.min("doc_id").alias("doc_id")))
         toxic, clean, chars = labelled.agg(
             F.count_if("label"), F.count_if(~F.col("label")), F.sum("chars")
         ).first()
         if not toxic or not clean:
             return _untrained()
         tasks = docs.sparkSession.sparkContext.defaultParallelism + chars // COUNTED_CHARS_PER_TASK
-        features = _log_count_ratios(lookup_join(docs, marks, ["doc_id"]).coalesce(tasks), toxic, clean)
+        examples = lookup_join(docs.select("*", version()), labelled, DOCUMENT)
+        features = _log_count_ratios(examples.coalesce(tasks), toxic, clean)
 
         def fit(sample: pa.Table) -> pa.Table:
             sample = sample.sort_by([("version", "ascending"), ("label", "ascending")])
