@@ -17,7 +17,6 @@ from tenurebook.llm.relational import (
     with_total_before,
     without_spans,
 )
-from tenurebook.operators.joins import lookup_join
 from tenurebook.sources.workspace import ScratchTables, materialize
 
 MIN_LINES = 2

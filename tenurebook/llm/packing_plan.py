@@ -7,14 +7,14 @@ histogram by non-negative least squares, and round. Whatever that leaves is pack
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from math import ceil
 
 import numpy as np
 
-# Lengths are rounded up to at most this many classes, which keeps the patterns near 22,000.
-MAX_CLASSES = 512
-RIDGE = 1e-9
+# All pairs of lengths are patterns, and an evenly spread choice of about this many triples.
+MAX_TRIPLES = 1 << 16
+FIT_STEPS = 600
 
 # How many sequences there are of each layout, a layout being the lengths in a sequence, in order.
 Plan = Counter[tuple[int, ...]]
@@ -24,96 +24,53 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> Plan:
     """Layouts that hold exactly the counted lengths, none of them more than ``capacity`` in all."""
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"lengths must be from 1 to {capacity}")
-    grain = ceil(capacity / MAX_CLASSES)
-    classes = capacity // grain
-    stock = [Counter() for _ in range(classes + 2)]
-    for length, count in histogram.items():
-        stock[ceil(length / grain)] += {length: count}
-    wanted = np.array([lengths.total() for lengths in stock[: classes + 1]], float)
-
-    patterns = full_patterns(classes)
-    repeats = np.rint(fit_repeats(patterns, wanted)).astype(np.int64)
+    stock = Counter(histogram)
+    wanted = np.array([stock[length] for length in range(capacity + 1)], float)
+    patterns = full_patterns(capacity)
+    patterns = patterns[((wanted[patterns] > 0) | (patterns == 0)).all(axis=1)]
+    # Rounding the running total carries each fraction on to the next, similar pattern.
+    repeats = np.diff(np.rint(np.cumsum(fit_repeats(patterns, wanted))), prepend=0)
+
     plan = Plan()
-    for index in sorted(np.flatnonzero(repeats), key=lambda index: -repeats[index]):
-        pattern = [size for size in patterns[index].tolist() if size]
-        available = (stock[size].total() // pattern.count(size) for size in pattern)
-        plan += _fill(pattern, min(int(repeats[index]), *available), stock)
-    return _best_fit(plan, sum(stock, Counter()), capacity)
+    for index in sorted(np.flatnonzero(repeats), key=lambda index: -patterns[index, 0]):
+        layout = tuple(length for length in patterns[index].tolist() if length)
+        available = (stock[length] // layout.count(length) for length in layout)
+        plan[layout] = min(int(repeats[index]), *available)
+        for length in layout:
+            stock[length] -= plan[layout]
+    return _best_fit(+plan, stock, capacity)
 
 
-def full_patterns(total: int) -> np.ndarray:
-    """All ways to write a total as three numbers in falling order, where 0 stands for nothing."""
-    first, second = np.indices((total + 1, total // 2 + 1)).reshape(2, -1)
-    third = total - first - second
-    return np.column_stack([first, second, third])[(first >= second) & (second >= third) & (third >= 0)]
+def full_patterns(capacity: int) -> np.ndarray:
+    """Ways to fill a sequence exactly with three lengths in falling order; 0 stands for none."""
+    stride, blocks = ceil(capacity**2 / 12 / MAX_TRIPLES), []
+    for third in range(capacity // 3 + 1):
+        seconds = np.arange(third, (capacity - third) // 2 + 1)
+        seconds = seconds[third // stride % stride :: stride] if third else seconds
+        blocks.append([capacity - seconds - third, seconds, np.full_like(seconds, third)])
+    return np.hstack(blocks).T
 
 
 def fit_repeats(patterns: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Non-negative repeats of the patterns whose class counts come closest to ``wanted``.
+    """Non-negative repeats of the patterns whose counts of each length come closest to ``wanted``.
 
-    An error weighs as much as its class is long. This is Lawson and Hanson's active-set method,
-    which uses no more patterns than there are classes, so that rounding changes little.
+    A squared error weighs as much as its length, since short pieces are easy to place afterwards.
+    The solver is accelerated projected gradient descent (Beck and Teboulle, 2009).
     """
-    weights = np.arange(len(wanted)) / len(wanted)
-    columns = np.ascontiguousarray(patterns.T)
-    gains = (weights * wanted)[columns].sum(axis=0)
-    active, repeats, inverse = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 0))
-    for _ in range(4 * len(wanted)):
-        supplied = np.bincount(patterns[active].ravel(), np.repeat(repeats, 3), len(wanted))
-        slopes = (weights * (wanted - supplied))[columns].sum(axis=0)
-        slopes[active] = 0
-        entering = slopes.argmax()
-        if slopes[entering] <= 1e-3 + 1e-9 * wanted.max():
-            break
-        own = weights * np.bincount(patterns[entering], minlength=len(wanted))
-        overlaps, square = own[patterns[active]].sum(axis=1), own[patterns[entering]].sum()
-        inverse = _bordered(inverse, overlaps, square + RIDGE)
-        active, repeats = np.append(active, entering), np.append(repeats, 0)
-        while ((best := inverse @ gains[active]) < 0).any():
-            blocked = np.flatnonzero(best < 0)
-            reach = repeats[blocked] / (repeats[blocked] - best[blocked])
-            leaving = blocked[reach.argmin()]
-            repeats = np.delete(np.maximum(repeats + reach.min() * (best - repeats), 0), leaving)
-            active, inverse = np.delete(active, leaving), _without(inverse, leaving)
-        repeats = best
-    return np.bincount(active, repeats, len(patterns))
-
-
-def _bordered(inverse: np.ndarray, border: np.ndarray, corner: float) -> np.ndarray:
-    """The inverse of a symmetric matrix that has gained a last row and column."""
-    along = np.append(inverse @ border, -1)
-    grown = np.outer(along, along / max(corner - border @ along[:-1], RIDGE))
-    grown[:-1, :-1] += inverse
-    return grown
-
-
-def _without(inverse: np.ndarray, index: int) -> np.ndarray:
-    """The inverse of a symmetric matrix that has lost a row and column."""
-    reduced = inverse - np.outer(inverse[index], inverse[index] / inverse[index, index])
-    return np.delete(np.delete(reduced, index, 0), index, 1)
-
-
-def _fill(pattern: list[int], repeats: int, stock: list[Counter[int]]) -> Plan:
-    """Layouts for the repeats of a pattern of classes, with true lengths taken from the stock."""
-    layouts = Plan({(): repeats})
-    for size in pattern:
-        layouts = Plan(
-            {
-                (*layout, length): taken
-                for layout, count in layouts.items()
-                for length, taken in _take(stock[size], count)
-            }
-        )
-    return layouts
-
-
-def _take(lengths: Counter[int], count: int) -> Iterator[tuple[int, int]]:
-    """Remove the longest ``count`` items, and tell how many of each length those are."""
-    for length in sorted(lengths, reverse=True):
-        if taken := min(count, lengths[length]):
-            lengths[length] -= taken
-            count -= taken
-            yield length, taken
+    weights, columns = np.arange(len(wanted)) / len(wanted), np.ascontiguousarray(patterns.T)
+
+    def supplied(repeats: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(lengths, repeats, len(wanted)) for lengths in columns)
+
+    def per_pattern(counts: np.ndarray) -> np.ndarray:
+        return sum((weights * counts).take(lengths) for lengths in columns)
+
+    step_sizes = 1 / per_pattern(supplied(np.ones(len(patterns))))
+    repeats = ahead = np.zeros(len(patterns))
+    for step in range(FIT_STEPS):
+        moved = np.maximum(ahead + step_sizes * per_pattern(wanted - supplied(ahead)), 0)
+        repeats, ahead = moved, moved + step / (step + 3) * (moved - repeats)
+    return repeats
 
 
 def _best_fit(plan: Plan, residuals: Counter[int], capacity: int) -> Plan:

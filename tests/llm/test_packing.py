@@ -29,6 +29,7 @@ def count_sequences(packed, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name):
     docs = odd_docs("It's ΟΔΟΣ İ,\x1cx y\u0085z é ́ 12<|endoftext|>3 " + "q" * 99)
+    docs += [(1, ". , A. J\u030c, It'S. 'Ll, <|ENDOFTEXT|> X<|endoftext|>. é. a.. a,b.")]
     docs += [(n, "a " * n) for n in (98, 99, 100)]
     tokenizer, expected = load_tokenizer(tokenizer_path(name)), Counter()
     for doc_id, text in docs:
@@ -46,7 +47,7 @@ def test_the_fit_meets_the_conditions_of_a_non_negative_optimum():
     repeats = fit_repeats(patterns, wanted)
     supplied = np.bincount(patterns.ravel(), np.repeat(repeats, 3))
     slopes = (np.arange(41) / 41 * (wanted - supplied))[patterns].sum(axis=1)
-    assert repeats.min() >= 0 and np.count_nonzero(repeats) <= 40
+    assert repeats.min() >= 0 and (patterns.sum(axis=1) == 40).all()
     assert slopes.max() < 0.01 and np.abs(slopes[repeats > 0]).max() < 0.01
 
 
