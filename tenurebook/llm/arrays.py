@@ -48,6 +48,26 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different 64-bit hashes, and which of them each one is. Very rarely one is listed twice.
+
+    Sorting just the high bits, with each hash's position in the low ones, is several times faster
+    than an indirect sort.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keyed = hashes & ~low_bits
+    keyed |= np.arange(len(hashes), dtype=np.uint64)
+    keyed.sort()
+    keyed &= low_bits
+    order = keyed.view(np.int64)
+    ordered = hashes.take(order)
+    is_new = np.ones(len(hashes), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    which = np.empty(len(hashes), np.int32)
+    which[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], which
+
+
 def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow list column from flat values and their offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -69,7 +89,8 @@ class Spans:
         lists = np.searchsorted(list_offsets, starts, "right") - 1
         opens = np.ones(len(starts), bool)
         opens[1:] = (starts[1:] > reached[:-1]) | (lists[1:] != lists[:-1])
-        self.starts, self.ends, self.lists = starts[opens], reached[np.roll(opens, -1)], lists[opens]
+        self.starts, self.ends = starts[opens], reached[np.roll(opens, -1)]
+        self.lists = lists[opens]
         self._origins = list_offsets[self.lists]
         self._offsets = np.searchsorted(self.lists, np.arange(len(list_offsets)))
 

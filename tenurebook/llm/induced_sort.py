@@ -11,6 +11,8 @@ from tenurebook.llm.arrays import offsets_of, ranges, run_starts
 EMPTY = -1
 # A scan handles up to 2 ** STEP_BITS slots in one vector step.
 STEP_BITS = 15
+# A vector step costs about as much as this many slots do one by one.
+STEP_COST = 96
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -39,7 +41,7 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the next. A run of one symbol shares its last one's type."""
+    """Whether each suffix is smaller than the next. Those in a run of one symbol agree."""
     smaller = np.append(text[:-1] < text[1:], True)
     tied = np.flatnonzero(text[:-1] == text[1:])
     firsts = run_starts(tied - np.arange(len(tied)))
@@ -96,14 +98,24 @@ def _scan(order: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> No
     """Pass over the slots, putting each suffix's predecessor at the head of its bucket.
 
     The slots up to the first empty one can't change any more, so they are handled in one step.
+    Periodic text fills its slots only just ahead of the scan, and such stretches go one slot at a
+    time.
     """
+    slot_view, symbol_view, head_view = map(memoryview, (order, symbol_before, heads))
     counting = np.arange(1 << STEP_BITS)
-    at, width = 0, 64
+    at, width = 0, 1024
     while at < len(order):
         ready = order[at : at + width]
         gap = ready.argmin()
         if ready[gap] == EMPTY:
             ready = ready[:gap]
+        if len(ready) < STEP_COST:
+            for suffix in slot_view[at : at + 2 * STEP_COST]:
+                if symbol := symbol_view[suffix]:
+                    slot_view[head_view[symbol]] = suffix - 1
+                    head_view[symbol] += 1
+            at, width = at + 2 * STEP_COST, 1024
+            continue
         at, width = at + len(ready), min(4 * len(ready) + 1024, 1 << STEP_BITS)
         symbols = symbol_before.take(ready)
         (inducing,) = (symbols > 0).nonzero()

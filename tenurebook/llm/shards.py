@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurebook.llm.arrays import as_blobs, offsets_of, run_starts
-from tenurebook.llm.tasks import ship_package
+from tenurebook.llm.tasks import keep_freed_memory, ship_package
 from tenurebook.llm.texts import flat_bytes
 from tenurebook.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ SHARD_BYTES = 6 << 20
 
 
 class Request(NamedTuple):
-    """Rows to look up. Those with equal ``routes``, from whichever shard, are answered together."""
+    """Rows to look up. Those whose ``routes``, 64-bit hashes, are equal are answered together."""
 
     routes: np.ndarray
     rows: pa.Table
@@ -94,6 +94,7 @@ def _replay(
     work: ShardWork, done: Sequence[Lookup], buckets: int, shard: pa.Table, parcels: pa.Table | None
 ) -> pa.Table:
     """Run a shard's work through the answered lookups, up to its next request or its result."""
+    keep_freed_memory()
     steps = work(shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
     latest = next(steps)
     for step, lookup in enumerate(done):
@@ -112,12 +113,14 @@ def _replay(
 
 def _by_bucket(routes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which a request's rows are sent, and the bucket of each in that order."""
-    keyed = np.sort((routes % buckets).astype(np.int64) << 32 | np.arange(len(routes)))
-    return keyed & 0xFFFFFFFF, keyed >> 32
+    targets = ((routes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    return order, targets[order].astype(np.int32)
 
 
 def _answers(requests: DataFrame, lookup: Lookup) -> DataFrame:
     def answer_bucket(parcels: pa.Table) -> pa.Table:
+        keep_freed_memory()
         answers = lookup.answer(_unpack(parcels, lookup.request_schema))
         address = {"shard": parcels["shard"], "bucket": parcels["bucket"]}
         return pa.table(address | _pack(answers, offsets_of(parcels["n_rows"].to_numpy())))
@@ -127,7 +130,7 @@ def _answers(requests: DataFrame, lookup: Lookup) -> DataFrame:
 
 
 def _parcel_schema(schema: pa.Schema) -> str:
-    columns = ["shard long", "bucket long", "n_rows long"]
+    columns = ["shard long", "bucket int", "n_rows long"]
     for field in schema:
         columns.append(f"{field.name} binary")
         if field.type == pa.binary():

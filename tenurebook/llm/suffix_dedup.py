@@ -1,34 +1,47 @@
 """Removing every copy of long repeated byte strings, found with suffix arrays.
 
 A suffix array shows the repeats within the text it was built on (Lee and others, "Deduplicating
-training data makes language models better", 2022). To need no array of the whole corpus, the text is
-dealt out by content, so that all copies of a window come to lie in the same bounded shard array:
+training data makes language models better", 2022). To need no array of the whole corpus, the text
+is dealt out by content, so that all copies of a window come to lie in the same bounded shard array:
 
-1. **Count landmarks.** About every sixteenth position is a landmark, chosen by the bytes there. A
-   window that holds a landmark which occurs only once in the corpus can't be a repeat.
+1. **Count landmarks.** Of any 32 consecutive short strings, the one with the least hash is a
+   landmark (a minimizer). A window with a landmark that occurs only once in the corpus can't be a
+   repeat.
 2. **Route.** Any other window goes where its smallest landmark says, and neighbouring windows with
    the same route travel as one segment. Very frequent landmarks are passed over, and a window left
    without any goes by its own hash, so no passage can crowd one array.
-3. **Sort.** Each array is built by induced sorting over its different segments. Suffixes whose
-   common prefixes span a window are the copies of that window.
+3. **Sort.** Equal segments are counted, and each array is built by induced sorting over different
+   ones. Suffixes whose common prefixes span a window are the copies of that window.
 
 Hashes only decide where bytes meet. Every repeat is established on the bytes themselves.
 """
 
-from collections.abc import Generator
+from collections.abc import Callable, Generator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tenurebook.llm.arrays import GOLDEN_GAMMA, Spans, as_blobs, mix, offsets_of, ranges, run_starts
+from tenurebook.llm.arrays import (
+    GOLDEN_GAMMA,
+    Spans,
+    as_blobs,
+    distinct_hashes,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+)
 from tenurebook.llm.induced_sort import permuted_common_prefixes, suffix_array
 from tenurebook.llm.shards import SHARD_BYTES, Lookup, Request, run_on_shards
 from tenurebook.llm.texts import Texts, flat_bytes
 
 LANDMARK_BYTES = 32
-LANDMARK_SPACING = 16
+LANDMARK_CHOICE = 32
+BLOCK_POSITIONS = 1 << 15
+# The text of one suffix array. Its sort then works mostly within the processor's cache.
+ARRAY_BYTES = 1 << 19
 # Routes with a meaning of their own: the window can't repeat, or it travels alone.
 UNIQUE, ALONE = np.uint32(0), np.uint32(0xFFFFFFFF)
 # How often a landmark occurs in the corpus.
@@ -36,7 +49,7 @@ ONCE, REPEATED, CROWDED = 0, 1, 2
 
 LANDMARKS = pa.schema({"key": pa.uint32(), "occurrences": pa.uint32()})
 FREQUENCIES = pa.schema({"frequency": pa.uint8()})
-SEGMENTS = pa.schema({"segment": pa.binary(), "copies": pa.uint8()})
+SEGMENTS = pa.schema({"route": pa.uint32(), "segment": pa.binary(), "copies": pa.uint8()})
 REPEAT_FLAGS = pa.schema({"starts_repeat": pa.binary()})
 RESULT = (
     "doc_id long, kept binary, n_bytes long, n_removed long,"
@@ -51,11 +64,11 @@ def remove_repeated_bytes(
 
     All copies go, the first included, also where they overlap or lie in one document; no string
     crosses documents. Each input row gives one row: ``doc_id``, the ``kept`` bytes (a cut may fall
-    inside a character), ``n_bytes`` before the cuts, ``n_removed``, and the maximal removed ``spans``
-    as byte positions from 0, ends left out.
+    inside a character), ``n_bytes`` before the cuts, ``n_removed``, and the maximal removed
+    ``spans`` as byte positions from 0, ends left out.
 
-    A null text is an empty one. Texts of any length are read whole. Ids play no part, so they may be
-    null or shared, and repeated rows are copies of each other. Other columns are ignored, and no
+    A null text is an empty one. Texts of any length are read whole. Ids play no part, so they may
+    be null or shared, and repeated rows are copies of each other. Other columns are ignored, and no
     rows give no rows.
     """
     if min_bytes < 8:
@@ -72,13 +85,13 @@ def remove_repeated_bytes(
 def _cut_shard(window: int, docs: pa.Table) -> Generator[Request | pa.Table, pa.Table, None]:
     """Send a shard's segments to their suffix arrays and cut out what those find."""
     texts = Texts(docs["text"])
-    firsts, counts, routes = _segments((yield from _route_windows(texts, window)))
+    firsts, counts, routes = yield from _segments(texts, window)
     segments, which = texts.distinct_slices(firsts, firsts + counts + window - 1)
     _, sent, copies = np.unique(which, return_index=True, return_counts=True)
     targets = routes[sent].astype(np.uint64)
     alone = targets == ALONE
-    targets[alone] = _fixed_hashes(texts, firsts[sent[alone]], window)
-    columns = [segments.cast(pa.binary()), np.minimum(copies, 2)]
+    targets[alone] = texts.hashes(firsts[sent[alone]], firsts[sent[alone]] + window)
+    columns = [targets.astype(np.uint32), segments.cast(pa.binary()), np.minimum(copies, 2)]
     answers = yield Request(mix(targets), pa.table(columns, schema=SEGMENTS))
 
     flags, flag_offsets = flat_bytes(answers["starts_repeat"])
@@ -100,60 +113,74 @@ def _cut_shard(window: int, docs: pa.Table) -> Generator[Request | pa.Table, pa.
     )
 
 
-def _route_windows(texts: Texts, window: int) -> Generator[Request, pa.Table, np.ndarray]:
-    """The route of the window at each byte. It depends on nothing but the window's content."""
-    width = min(LANDMARK_BYTES, window)
-    scrambled = texts.octets[: len(texts.data)] * GOLDEN_GAMMA
-    is_landmark = scrambled < np.uint64((1 << 64) // LANDMARK_SPACING)
-    del scrambled
-    is_landmark[_too_near_the_end(texts, width)] = False
-    landmarks = np.flatnonzero(is_landmark)
-    keys, which, occurrences = np.unique(
-        _fixed_hashes(texts, landmarks, width), return_inverse=True, return_counts=True
-    )
+def _segments(texts: Texts, window: int) -> Generator[Request, pa.Table, tuple[np.ndarray, ...]]:
+    """The first window, the number of windows and the route of each segment.
+
+    A window's route depends on nothing but its content and the corpus-wide counts.
+    """
+    width = min(LANDMARK_BYTES, max(window // 24, 1) * 8)
+    choice = min(LANDMARK_CHOICE, (window - width) // 2 + 1)
+    span = width + choice - 1
+    hashes = partial(_string_hashes, texts, width)
+    starts, lengths, landmarks = _sliding_minimum(hashes, len(texts.data) - span + 1, choice)
+    keys, which = distinct_hashes(mix(landmarks))
+    # One occurrence is chosen at no more positions than that, so a longer run holds several.
+    occurrences = np.bincount(which, -(-lengths // choice)).astype(np.uint32)
     columns = [keys.astype(np.uint32), occurrences]
-    answers = yield Request(keys >> 32, pa.table(columns, schema=LANDMARKS))
+    answers = yield Request(keys, pa.table(columns, schema=LANDMARKS))
 
     own_route = np.clip((keys >> 16).astype(np.uint32), UNIQUE + 1, ALONE - 1)
-    frequency = answers["frequency"].to_numpy()
-    by_key = np.select([frequency == ONCE, frequency == CROWDED], [UNIQUE, ALONE], own_route)
-    routes = np.full(len(texts.data), ALONE)
-    routes[landmarks] = by_key[which]
-    covered, positions = 1, window - width + 1
-    while covered < positions:
-        step = min(covered, positions - covered)
-        routes[:-step] = np.minimum(routes[:-step], routes[step:])
-        covered += step
-    routes[_too_near_the_end(texts, window)] = UNIQUE
-    return routes
-
-
-def _too_near_the_end(texts: Texts, width: int) -> np.ndarray:
-    """The positions at which no string of this width starts within a text."""
-    counts = np.minimum(texts.sizes + 1, width)
-    return ranges(texts.offsets[1:] - counts, counts)
-
-
-def _fixed_hashes(texts: Texts, starts: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` bytes, eight or more, at each start."""
-    hashes = np.zeros(len(starts), np.uint64)
-    for step in range(0, width, 8):
-        hashes = mix(hashes + texts.octets[starts + min(step, width - 8)])
+    by_key = np.choose(answers["frequency"].to_numpy(), [UNIQUE, own_route, ALONE])
+    by_landmark = by_key[which]
+    overhang, within_text = np.minimum(texts.sizes + 1, span), np.ones(len(texts.data), bool)
+    within_text[ranges(texts.offsets[1:] - overhang, overhang)] = False
+
+    def routes_in(start: int, end: int) -> np.ndarray:
+        runs = slice(max(starts.searchsorted(start, "right") - 1, 0), starts.searchsorted(end))
+        repeats = np.diff(np.maximum(starts[runs], start), append=end)
+        return np.where(within_text[start:end], by_landmark[runs].repeat(repeats), UNIQUE)
+
+    windows = len(texts.data) - window + 1
+    firsts, counts, routes = _sliding_minimum(routes_in, windows, window - span + 1)
+    together = (routes != UNIQUE) & (routes != ALONE)
+    alone = ranges(firsts[routes == ALONE], counts[routes == ALONE])
+    return (
+        np.append(firsts[together], alone),
+        np.append(counts[together], np.ones_like(alone)),
+        np.append(routes[together], np.full(len(alone), ALONE)),
+    )
+
+
+def _string_hashes(texts: Texts, width: int, start: int, end: int) -> np.ndarray:
+    """A hash of the ``width`` bytes, a multiple of eight, at each position of a range."""
+    octets = texts.octets[start : end + width - 8] * GOLDEN_GAMMA
+    octets ^= octets >> 32
+    hashes = octets[: end - start] * GOLDEN_GAMMA
+    for step in range(8, width, 8):
+        hashes += octets[step : step + end - start]
+        hashes *= GOLDEN_GAMMA
     return hashes
 
 
-def _segments(routes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first window, the number of windows and the route of each segment."""
-    firsts = run_starts(routes)
-    counts = np.diff(firsts, append=len(routes))
-    together = (routes[firsts] != UNIQUE) & (routes[firsts] != ALONE)
-    alone = np.flatnonzero(routes == ALONE)
-    firsts = np.concatenate([firsts[together], alone])
-    return firsts, np.concatenate([counts[together], np.ones_like(alone)]), routes[firsts]
+def _sliding_minimum(
+    values_in: Callable[[int, int], np.ndarray], size: int, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The least of ``width`` values from each position on, as runs: start, length and value."""
+    starts, minima = [np.zeros(0, np.int64)], [values_in(0, 0)]
+    for first in range(0, size, BLOCK_POSITIONS):
+        least, covered = values_in(first, min(first + BLOCK_POSITIONS, size) + width - 1), 1
+        while step := min(covered, width - covered):
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        changes = run_starts(least)
+        starts.append(first + changes)
+        minima.append(least[changes])
+    starts, minima = np.concatenate(starts), np.concatenate(minima)
+    changes = run_starts(minima)
+    return starts[changes], np.diff(starts[changes], append=size), minima[changes]
 
 
 def _count_landmarks(crowd: int, landmarks: pa.Table) -> pa.Table:
-    _, which = np.unique(landmarks["key"].to_numpy(), return_inverse=True)
+    _, which = distinct_hashes(landmarks["key"].to_numpy().astype(np.uint64) << 32)
     totals = np.bincount(which, landmarks["occurrences"].to_numpy())[which]
     frequency = np.select([totals == 1, totals > crowd], [ONCE, CROWDED], REPEATED)
     return pa.table([frequency], schema=FREQUENCIES)
@@ -162,17 +189,38 @@ def _count_landmarks(crowd: int, landmarks: pa.Table) -> pa.Table:
 def _flag_repeats(window: int, received: pa.Table) -> pa.Table:
     """For each byte of each segment, whether the window that starts there has another copy."""
     encoded = received["segment"].combine_chunks().dictionary_encode()
-    data, offsets = flat_bytes(encoded.dictionary)
-    copies = np.minimum(np.bincount(encoded.indices, received["copies"].to_numpy()), 2)
+    segments, which = encoded.dictionary, encoded.indices.to_numpy()
+    data, offsets = flat_bytes(segments)
+    sizes = np.diff(offsets)
+    copies = np.minimum(np.bincount(which, received["copies"].to_numpy()), 2)
     # How many windows of the corpus each suffix stands for: none if it runs out of its segment.
-    parts = np.column_stack([np.diff(offsets) - (window - 1), np.full(len(copies), window - 1)])
+    parts = np.column_stack([sizes - (window - 1), np.full(len(sizes), window - 1)])
     weights = np.repeat(np.outer(copies, [1, 0]).astype(np.uint8).ravel(), parts.ravel())
 
+    routes = np.empty(len(segments), np.uint32)
+    routes[which] = received["route"].to_numpy()
+    flags = weights > 1
+    for members in _arrays(routes, copies, sizes):
+        places = ranges(offsets[members], sizes[members])
+        flags[places] = _repeated_windows(data[places], weights[places], window)
+    return pa.table([as_blobs(offsets, flags).take(which)], schema=REPEAT_FLAGS)
+
+
+def _arrays(routes: np.ndarray, copies: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The segments of each suffix array: whole routes, unless all of a route came twice anyway."""
+    members = np.flatnonzero(np.isin(routes, routes[copies == 1]))
+    members = members[np.argsort(routes[members])]
+    route_starts = run_starts(routes[members])
+    bytes_before = offsets_of(sizes[members])[route_starts]
+    return np.split(members, route_starts[run_starts(bytes_before // ARRAY_BYTES)])[1:]
+
+
+def _repeated_windows(data: np.ndarray, weights: np.ndarray, window: int) -> np.ndarray:
+    """Whether each suffix stands for a window, and all suffixes that start with it for several."""
     order = suffix_array(data)
     firsts = np.flatnonzero((permuted_common_prefixes(data, order) < window)[order])
     bounds = np.append(firsts, len(order))
     occurrences = np.diff(offsets_of(weights[order])[bounds])
-    flags = np.empty(len(data), bool)
-    flags[order] = np.repeat(occurrences > 1, np.diff(bounds))
-    by_segment = as_blobs(offsets, flags & (weights > 0))
-    return pa.table([by_segment.take(encoded.indices)], schema=REPEAT_FLAGS)
+    repeated = np.empty(len(data), bool)
+    repeated[order] = np.repeat(occurrences > 1, np.diff(bounds))
+    return repeated & (weights > 0)

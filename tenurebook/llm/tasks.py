@@ -1,8 +1,11 @@
 """Running this package's NumPy code in Spark tasks, on bounded amounts of text at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import pairwise
@@ -22,6 +25,9 @@ from tenurebook.sources.workspace import new_folder
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1 << 10
 
+# The numbers of two options of the GNU C library's allocator.
+M_TRIM_THRESHOLD, M_MMAP_THRESHOLD = -1, -3
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -48,8 +54,21 @@ def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
+@cache
+def keep_freed_memory() -> None:
+    """Have this worker reuse up to 192 MB of freed arrays, where its C library allows that.
+
+    Each temporary array would otherwise be fetched from the system page by page, which on a virtual
+    machine can cost more than the work done on it.
+    """
+    if sys.platform == "linux" and (set_option := getattr(ctypes.CDLL(None), "mallopt", None)):
+        set_option(M_MMAP_THRESHOLD, 32 << 20)
+        set_option(M_TRIM_THRESHOLD, 192 << 20)
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows with about ``size`` bytes of text, or one longer text, which stays whole."""
+    keep_freed_memory()
     lengths = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), size // SLICE_ROWS)
     firsts = run_starts(offsets_of(lengths)[:-1] // size).tolist()
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))

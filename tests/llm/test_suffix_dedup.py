@@ -26,7 +26,10 @@ def test_suffix_arrays_and_common_prefixes():
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
     texts = [b"\0", b"\xff" * 50, bytes(range(256)), bytes(range(256))[::-1], *fibonacci]
     for letters in (2, 3, 256) * 50:
-        texts.append(bytes(dice.choices(range(letters), k=dice.randint(1, 80))) * dice.randint(1, 3))
+        texts.append(
+            bytes(dice.choices(range(letters), k=dice.randint(1, 80))) * dice.randint(1, 3)
+        )
+    texts.append(f"{prose(dice, 2000, 30)} {'ab' * 500}".encode())
     for text in texts:
         data = np.frombuffer(text, np.uint8)
         order = suffix_array(data)
