@@ -1,12 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the
-``labels`` and the ``benchmark``. It works on all that the stage before it kept, and all but the last
-return the columns they were given. ``python corpus_pipeline.py DATA_DIR OUT_DIR`` runs them.
+``labels`` and the ``benchmark``. It works on all that the stage before it kept, and all but the
+last return the columns they were given. ``python corpus_pipeline.py DATA_DIR OUT_DIR`` runs them.
 
 In every stage a null or empty text is kept and has no words, a text of any length is read whole,
-further columns are carried along whatever their names, and no rows give no rows. A row without an id
-is judged by its text, but is never taken for a copy. Repeated rows stay together until the
+further columns are carried along whatever their names, and no rows give no rows. A row without an
+id is judged by its text, but is never taken for a copy. Repeated rows stay together until the
 near-duplicate stage keeps one of them.
 """
 

@@ -45,7 +45,7 @@ class SlicedBlock:
     def top(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query number, row id and inner product of the k best rows with another id than the query."""
+        """Query number, row id and inner product of each query's k best rows of other ids."""
         digits, attributes, words = self.slices.shape
         weights = np.zeros((len(queries), attributes), np.int64)
         weights[:, : queries.shape[1]] = queries[:, :attributes]

@@ -1,4 +1,4 @@
-"""How a turn is written for a model, and how text is kept from passing for the template's markers."""
+"""How a turn is written for a model, and how text is kept from passing for a marker."""
 
 import re
 from dataclasses import dataclass
@@ -13,8 +13,8 @@ ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 class ChatTemplate:
     """A turn is ``role_start``, its role, ``role_end``, its text and ``turn_end``.
 
-    The three markers and the ``reserved`` strings are the control strings. The loss covers the texts
-    of ``trained_role``, and with ``train_turn_end`` also the marker that ends them.
+    The three markers and the ``reserved`` strings are the control strings. The loss covers the
+    texts of ``trained_role``, and with ``train_turn_end`` also the marker that ends them.
     """
 
     role_start: str = "[INST]"
@@ -46,7 +46,8 @@ class ChatTemplate:
     @cached_property
     def _needs_backslash(self) -> re.Pattern:
         controls = (*self.markers, *self.reserved)
-        return re.compile("|".join([r"\\", *(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in controls)]))
+        initials = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls]
+        return re.compile("|".join([r"\\", *initials]))
 
 
 class ChatCodec:

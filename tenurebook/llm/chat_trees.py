@@ -9,8 +9,8 @@ A tree row holds:
 
 - ``token_ids``, ``loss_mask`` and ``position_ids``, a token's position within its conversations;
 - ``nodes``, one for each turn: its tokens ``start`` to ``end`` (left out), the number of
-  ``conversations`` through it, by which to weigh its loss, and its ``ancestors``, the intervals that
-  its tokens attend to besides the earlier tokens of the node itself;
+  ``conversations`` through it, by which to weigh its loss, and its ``ancestors``, the intervals
+  that its tokens attend to besides the earlier tokens of the node itself;
 - ``members``: each conversation's ``conv_id`` and the number of its ``last_node``.
 """
 
@@ -39,7 +39,8 @@ TREES = """
     members array<struct<conv_id: long, last_node: int>>
 """
 TRANSCRIPTS = """
-    conv_id long, turns array<struct<role: string, text: string>>, formatted string, loss_text string
+    conv_id long, turns array<struct<role: string, text: string>>,
+    formatted string, loss_text string
 """
 
 
@@ -56,8 +57,8 @@ def build_chat_trees(
     partitions; what each one reads back as doesn't.
 
     A null role or text is empty. Rows go by turn, a null turn last, then by role and text; repeated
-    rows are turns like any other. Rows without a ``conv_id`` form one conversation. Other columns are
-    ignored, and no rows give no rows.
+    rows are turns like any other. Rows without a ``conv_id`` form one conversation. Other columns
+    are ignored, and no rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     placed = F.struct(F.col("turn").isNull(), "turn", F.struct(role, text).alias("content"))
@@ -132,9 +133,8 @@ class _Tree:
             self.row["loss_mask"] += loss
             self.row["position_ids"] += range(depth, depth + len(ids))
             self._path.append((turn, len(nodes)))
-            nodes.append(
-                {"start": start, "end": start + len(ids), "conversations": 0, "ancestors": ancestors}
-            )
+            end = start + len(ids)
+            nodes.append({"start": start, "end": end, "conversations": 0, "ancestors": ancestors})
         for _, number in self._path:
             nodes[number]["conversations"] += 1
         self.row["members"].append({"conv_id": conversation["conv_id"], "last_node": number})
@@ -158,7 +158,8 @@ def _grow_trees(conversations: Iterable[dict], codec: ChatCodec, max_tokens: int
         is_full = (encoded and grown > max_tokens) or len(tree.row["members"]) == MAX_TREE_MEMBERS
         if tree.row["members"] and (is_full or not shared):
             yield tree.row
-            tree, encoded = _Tree(), [codec.encode_turn(**turn) for turn in turns[:shared]] + encoded
+            tree = _Tree()
+            encoded = [codec.encode_turn(**turn) for turn in turns[:shared]] + encoded
         tree.add(conversation, encoded)
     if tree.row["members"]:
         yield tree.row

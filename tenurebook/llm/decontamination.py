@@ -1,8 +1,8 @@
 """Finding and removing benchmark passages in training documents, with built-in functions only.
 
 The benchmark's word n-grams are normalised and broadcast as a hash set. Every window of every
-document is looked up by its hash as the text is scanned, and a hit counts once its words are seen to
-be the n-gram's. Only hits are shuffled.
+document is looked up by its hash as the text is scanned, and a hit counts once its words are seen
+to be the n-gram's. Only hits are shuffled.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """

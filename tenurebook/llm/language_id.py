@@ -1,8 +1,8 @@
 """Language identification in two steps: first the family, then the language within it.
 
 Each family has a linear support vector machine against all others. Within the winning family, a
-machine for each pair of its languages votes, having learnt from just those two what tells them apart
-(Goutte and others, "The NRC system for discriminating similar languages", 2014).
+machine for each pair of its languages votes, having learnt from just those two what tells them
+apart (Goutte and others, "The NRC system for discriminating similar languages", 2014).
 """
 
 from collections.abc import Mapping, Sequence
@@ -162,6 +162,7 @@ def _fit_machines(
         for number, (positives, involved) in enumerate(contests)
         for language in involved
     ]
-    examples = sample.join(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles)), "label")
+    role_table = sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))
+    examples = sample.join(role_table, "label")
     fitted = examples.groupBy("contest").applyInArrow(fit, "contest long, machine binary").collect()
     return [LinearMachine.from_bytes(row.machine) for row in sorted(fitted)]

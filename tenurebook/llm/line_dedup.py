@@ -1,8 +1,8 @@
 """Deleting later copies of runs of lines, found in the corpus's suffix array over line ids.
 
 The suffixes that begin with the same run of lines are an interval of the suffix array in which no
-common prefix is shorter than that run. In each such interval the earliest suffix is the original and
-the others are copies. Copies that touch are joined, which gives the maximal repeated runs.
+common prefix is shorter than that run. In each such interval the earliest suffix is the original
+and the others are copies. Copies that touch are joined, which gives the maximal repeated runs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +41,8 @@ def remove_repeated_lines(
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
     with ScratchTables() as scratch:
-        runs = materialize(_later_runs(line_suffix_array(docs, scratch), min_lines, long_line_chars))
+        suffixes = line_suffix_array(docs, scratch)
+        runs = materialize(_later_runs(suffixes, min_lines, long_line_chars))
 
     def cut(found: Column) -> dict[str, Column]:
         rest = F.array_join(without_spans(split_lines(F.col("text")), found["runs"]), "\n")

@@ -1,8 +1,8 @@
 """The suffix array of a corpus whose symbols are lines, by distributed prefix doubling.
 
-A line's id is a 128-bit digest of it without its outer white space. Blank lines are no symbols: they
-belong to the line before them. No repeat crosses a line that occurs only once, so such lines end
-suffixes as the end of a document does, and only the *stretches* between them are sorted.
+A line's id is a 128-bit digest of it without its outer white space. Blank lines are no symbols:
+they belong to the line before them. No repeat crosses a line that occurs only once, so such lines
+end suffixes as the end of a document does, and only the *stretches* between them are sorted.
 
 A suffix's rank is the number of suffixes that sort before it on the lines compared so far (Larsson
 and Sadakane, "Faster suffix sorting"). Each step doubles that depth by pairing a rank with the one
@@ -125,7 +125,9 @@ def _refine(suffixes: DataFrame, section: Column, depth: int) -> DataFrame:
     )
 
 
-def _common_prefixes(suffixes: DataFrame, stretches: DataFrame, scratch: ScratchTables) -> DataFrame:
+def _common_prefixes(
+    suffixes: DataFrame, stretches: DataFrame, scratch: ScratchTables
+) -> DataFrame:
     """The ``lcp`` of each rank.
 
     Neighbours that parted at depth d share at least d lines and fewer than 2 d, which settles the
@@ -158,6 +160,8 @@ def _common_prefixes(suffixes: DataFrame, stretches: DataFrame, scratch: Scratch
     agree = F.zip_with("stretch_ids", "other_ids", lambda a, b: a.eqNullSafe(b))
     difference = F.col("last") + F.array_position(F.array_append(agree, False), False) - 1
     compared = chains.select("members", difference.cast("int").alias("end"))
-    deep = compared.select(F.inline("members"), "end").select("rank", F.col("end") - F.col("offset"))
+    deep = compared.select(F.inline("members"), "end").select(
+        "rank", F.col("end") - F.col("offset")
+    )
     shallow = ranks.where(F.col("parted_at") <= 1).select("rank", "parted_at")
     return shallow.union(deep).toDF("rank", "lcp")

@@ -157,7 +157,9 @@ def bounded_sample(
     drawn = (
         lookup_join(known.where(F.col("chars") <= chars), sizes, ["label"])
         .where(lot * F.col("count") <= 2 * texts + 20)
-        .withColumn("fits", (F.rank().over(so_far) <= texts) & (F.sum("chars").over(so_far) <= chars))
+        .withColumn(
+            "fits", (F.rank().over(so_far) <= texts) & (F.sum("chars").over(so_far) <= chars)
+        )
         .where("fits")
         .select("label", "version")
     )

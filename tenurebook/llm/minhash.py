@@ -1,11 +1,12 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
-Ordinary banding draws fresh minhashes for every table. Here a text gets m small collections of three
-minhashes, each hashed to a *half key*, and every pair of collections is a table (Andoni and Indyk,
-"Efficient algorithms for substring near neighbor problem", 2006). At similarity 0.8, 72 minhashes
-give 276 tables of six, for which banding would compute 1,656.
+Ordinary banding draws fresh minhashes for every table. Here a text gets m small collections of
+three minhashes, each hashed to a *half key*, and every pair of collections is a table (Andoni and
+Indyk, "Efficient algorithms for substring near neighbor problem", 2006). At similarity 0.8, 72
+minhashes give 276 tables of six, for which banding would compute 1,656.
 
-Texts that share a table's bucket are candidates. All candidates are decided, yet no pairs are listed:
+Texts that share a table's bucket are candidates. All candidates are decided, yet no pairs are
+listed:
 
 1. Equal shingle sets become one *node*.
 2. Each node joins the most central node of its buckets, its *hub*. A hub's followers are verified
@@ -60,10 +61,11 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row, with all its columns, of each component of ``near_duplicates``, even if it repeats."""
+    """One whole row of each component of ``near_duplicates``, even if that row is repeated."""
     keepers = _keepers(docs, likeness, BLOCK_NODES).where(F.col("keeper") == F.struct(*DOCUMENT))
     wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    marked = with_findings(wrapped, keepers, lambda found: {"found": found}).select("row", "found.*")
+    marked = with_findings(wrapped, keepers, lambda found: {"found": found})
+    marked = marked.select("row", "found.*")
     of_repeats = marked.where(F.col("repeats") > 1).dropDuplicates(list(DOCUMENT))
     return marked.where(F.col("repeats") == 1).unionByName(of_repeats).select("row.*")
 
@@ -72,7 +74,9 @@ def _keepers(docs: DataFrame, likeness: Likeness, block_nodes: int) -> DataFrame
     """For each document, ``n_shingles``, its rows' ``repeats`` and the ``keeper`` of its group."""
     texts = versioned(docs)
     with ScratchTables() as scratch:
-        signed = scratch.write(map_texts(texts, partial(shingles.sign, likeness), shingles.SIGNATURES))
+        signed = scratch.write(
+            map_texts(texts, partial(shingles.sign, likeness), shingles.SIGNATURES)
+        )
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         nodes = scratch.write(
             signed.where(takes_part)
@@ -110,14 +114,16 @@ class _Search:
         """The ``component`` of each ``node`` that has a candidate."""
         probes = self._keep(self._shared_halves(nodes))
         members = self._keep(self._members(self._hubs(probes), nodes, texts))
-        hubs = members.drop("hub").withColumnRenamed("block", "home").withColumn("hub", F.col("node"))
+        hubs = members.withColumn("hub", F.col("node")).withColumnRenamed("block", "home")
         guests = lookup_join(members.select("hub", "block").distinct(), hubs, ["hub"])
         guests = guests.where(F.col("block") != F.col("home")).drop("home")
         cells = members.withColumn("guest", F.lit(False)).unionByName(
             guests.withColumn("guest", F.lit(True))
         )
         merges = self._verify(cells.withColumn("root", F.col("node")), "block")
-        roots = self._keep(merges.where(~F.col("guest")).select("node", F.col("merged").alias("root")))
+        roots = self._keep(
+            merges.where(~F.col("guest")).select("node", F.col("merged").alias("root"))
+        )
 
         members = members.join(roots, "node")
         through_hubs = roots.join(roots.select("root").distinct().toDF("node"), "node", "left_semi")
@@ -175,12 +181,13 @@ class _Search:
         weight = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_NODE))
         shares = nodes.groupBy("group").agg(F.ceil(weight / self._block_nodes).alias("shares"))
         block = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("shares")))
-        return lookup_join(nodes, shares, ["group"]).withColumn("block", block).drop("group", "shares")
+        placed = lookup_join(nodes, shares, ["group"]).withColumn("block", block)
+        return placed.drop("group", "shares")
 
     def _verify(self, cells: DataFrame, key: str) -> DataFrame:
         verify = partial(shingles.verify_cell, self._likeness)
-        by_cell = cells.select(key, "node", "root", "guest", "centrality", "halves", "text").groupBy(key)
-        return by_cell.applyInArrow(lambda cell: verify(cell), shingles.MERGES)
+        needed = cells.select(key, "node", "root", "guest", "centrality", "halves", "text")
+        return needed.groupBy(key).applyInArrow(lambda cell: verify(cell), shingles.MERGES)
 
     def _links_between_blocks(self, members: DataFrame, probes: DataFrame) -> DataFrame:
         """Pairs of roots that are joined by candidates which no block held together."""
@@ -218,9 +225,11 @@ class _Search:
         return lookup_join(entries, buckets.where("spans").drop("spans"), ["bucket"])
 
     def _with_a_chance(self, entries: DataFrame, members: DataFrame) -> DataFrame:
-        """The entries that could have a link if all shingles found elsewhere were in one partner."""
+        """The entries that would have a link if one partner held all their shared shingles."""
         doubtful = members.select("node", "text").join(entries.select("node").distinct(), "node")
-        sets = map_texts(doubtful, partial(shingles.shingle_sets, self._likeness), shingles.SHINGLE_SETS)
+        sets = map_texts(
+            doubtful, partial(shingles.shingle_sets, self._likeness), shingles.SHINGLE_SETS
+        )
         private = (
             sets.select("node", F.explode("shingles").alias("shingle"))
             .groupBy("shingle")

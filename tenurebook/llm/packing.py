@@ -6,6 +6,7 @@ of one length are interchangeable, so a piece finds its place from its number am
 
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tenurebook.llm.relational import with_total_before
 from tenurebook.sources.workspace import materialize
 
 SLOT_COLUMNS = ("length", "first_piece", "end_piece", "first_sequence", "each", "first_offset")
-# The plan has a few slots for each length. Should it ever have more than this, it is shuffled.
+# A plan has about three slots for each pattern, whatever the corpus. A larger one is shuffled.
 MAX_BROADCAST_SLOTS = 1_000_000
 
 
@@ -23,9 +24,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """The pieces with a ``sequence_id`` and their ``offset`` there, gapless from 0.
 
     No sequence holds more than ``capacity`` in ``length``, and a longer piece is an error. A piece
-    whose length is null or not positive gets no place. Equal pieces and repeated rows each get their
-    own; which of them gets which is open. Other columns pass through unless they bear one of the two
-    names, and no rows give no rows.
+    whose length is null or not positive gets no place. Equal pieces and repeated rows each get
+    their own; which of them gets which is open. Other columns pass through unless they bear one of
+    the two names, and no rows give no rows.
     """
     length = F.when(F.col("length") > 0, F.col("length")).otherwise(0).cast("long")
     # The task that wrote a piece splits up a length that holds much of the corpus.
@@ -54,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row for each sequence: its ``token_ids`` and the ``pieces`` (doc_id, offset, length) in it."""
+    """A row for each sequence: its ``token_ids`` and its ``pieces`` (doc_id, offset, length)."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "token_ids")))
     sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(parts.alias("parts"))
     return sequences.select(
@@ -72,7 +73,7 @@ def _slots(plan: Plan) -> pa.Table:
         for length, run in groupby(layout):
             each, first = len(list(run)), placed.get(length, 0)
             placed[length] = first + each * sequences
-            rows.append(dict(zip(SLOT_COLUMNS, (length, first, placed[length], sequence, each, offset))))
+            rows.append((length, first, placed[length], sequence, each, offset))
             offset += each * length
         sequence += sequences
-    return pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(SLOT_COLUMNS, pa.int64())))
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(SLOT_COLUMNS)).T), SLOT_COLUMNS)

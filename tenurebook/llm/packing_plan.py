@@ -1,8 +1,8 @@
 """A packing plan from a histogram of lengths. Its cost depends on the capacity, not on the corpus.
 
 The method is that of Krell and others, "Efficient sequence packing without cross-contamination"
-(2021): list the patterns of up to three lengths that fill a sequence, fit their repeat counts to the
-histogram by non-negative least squares, and round. Whatever that leaves is packed by best fit.
+(2021): list the patterns of up to three lengths that fill a sequence, fit their repeat counts to
+the histogram by non-negative least squares, and round. Whatever that leaves is packed by best fit.
 """
 
 from bisect import bisect_left, insort

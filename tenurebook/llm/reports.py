@@ -34,7 +34,7 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     return find_contamination(docs, benchmark, window_words=10).select(
@@ -97,7 +97,8 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps without the passages of 13 words or more that an earlier one has."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=13)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact top-k inner-product search over quantised vectors, on a bit-sliced index.
 
-The index is a table of blocks, built where the vectors are read. Queries may be as many as the rows,
-so they aren't broadcast: lots of queries and lanes of blocks form a grid of bounded cells, each cell
-finds its own best rows, and a ranking keeps the best of those.
+The index is a table of blocks, built where the vectors are read. Queries may be as many as the
+rows, so they aren't broadcast: lots of queries and lanes of blocks form a grid of bounded cells,
+each cell finds its own best rows, and a ranking keeps the best of those.
 """
 
 from collections.abc import Iterator
@@ -63,10 +63,11 @@ def search(
 ) -> DataFrame:
     """Each query's k highest inner products: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    Queries come from ``quantise`` too. Rows with the query's own id are no candidates, ties go to the
-    smaller id, and with fewer than k candidates all are returned. A shorter or empty vector counts
-    as filled with zeros. A repeated row is a candidate each time, a repeated query is answered once,
-    and different queries under one id are ranked apart. No rows or no queries give no rows.
+    Queries come from ``quantise`` too. Rows with the query's own id are no candidates, ties go to
+    the smaller id, and with fewer than k candidates all are returned. A shorter or empty vector
+    counts as filled with zeros. A repeated row is a candidate each time, a repeated query is
+    answered once, and different queries under one id are ranked apart. No rows or no queries give
+    no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -81,7 +82,8 @@ def search(
         placed = rows.withColumn(own, F.pmod(F.hash(*identity), F.lit(sizes[own])))
         copied = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(sizes[every] - 1))))
         # A cell's work is far more than its bytes suggest, so its task isn't left to be merged.
-        return copied.repartition(min(lanes * lots, 64 * cores), "lane", "lot").groupBy("lane", "lot")
+        tasks = min(lanes * lots, 64 * cores)
+        return copied.repartition(tasks, "lane", "lot").groupBy("lane", "lot")
 
     queries = queries.withColumn("version", F.xxhash64("vector"))
     cells = in_cells(index, "lane", "lot", "block").cogroup(

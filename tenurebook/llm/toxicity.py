@@ -1,4 +1,4 @@
-"""A toxicity classifier: character n-grams scaled by naive Bayes log-count ratios, then a linear SVM.
+"""Toxicity by a linear SVM on character n-grams that are scaled by naive Bayes log-count ratios.
 
 After Wang and Manning, "Baselines and bigrams" (2012). The ratios are counted over all labelled
 documents. The machine on top of them is fitted on a bounded sample.
@@ -28,7 +28,7 @@ from tenurebook.sources.workspace import ScratchTables
 
 ORDERS = range(3, 7)
 HASH_BITS = 22
-# Only n-grams whose link with the label passes a G-test at about p = 0.0001 are used, at most so many.
+# Only n-grams whose link with the label passes a G-test at about p = 0.0001 are used.
 MIN_EVIDENCE = 15.0
 MAX_FEATURES = 1 << 17
 # Each n-gram is taken to be in this many more documents, shared by both kinds.
@@ -110,7 +110,9 @@ def train_toxicity(
 
         sample = bounded_sample(labelled, docs, bound, scratch)
         fitted = sample.groupBy().applyInArrow(fit, "machine binary").first()
-    return ToxicityModel(features, LinearMachine.from_bytes(fitted.machine)) if fitted else _untrained()
+    if not fitted:
+        return _untrained()
+    return ToxicityModel(features, LinearMachine.from_bytes(fitted.machine))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -157,7 +159,9 @@ def _log_count_ratios(labelled: DataFrame, n_toxic: int, n_clean: int) -> Scaled
         (n_toxic - toxic, n_toxic * (1 - share)),
         (n_clean - clean, n_clean * (1 - share)),
     )
-    evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
+    evidence = 2 * sum(
+        F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells
+    )
     ratio = F.log((toxic / n_toxic + SMOOTHING / total) / (clean / n_clean + SMOOTHING / total))
     telling = (
         counts.select("hash", ratio.cast("float").alias("ratio"), evidence.alias("evidence"))

@@ -20,7 +20,9 @@ def near_duplicate_rows(docs: Docs, width: int, percent: int) -> Counter:
     sets = []
     for _, text in docs:
         words = split_words(ascii_lower(text))
-        sets.append({gram for _, gram in windows(words, min(width, len(words)))} if words else set())
+        sets.append(
+            {gram for _, gram in windows(words, min(width, len(words)))} if words else set()
+        )
     groups = {at: {at} for at, (doc_id, _) in enumerate(docs) if doc_id is not None}
     for a, b in combinations(groups, 2):
         sizes = len(sets[a]), len(sets[b])

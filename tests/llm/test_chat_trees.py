@@ -57,7 +57,9 @@ def test_every_conversation_reads_back_whatever_the_trees(spark, tokenizer, max_
     rows = [(n, at, *turn) for n, turns in expected.items() for at, turn in enumerate(turns)]
     rows += [(-1, None, "user", "last"), (-1, 1, "user", "b"), (-1, 1, None, None)]
     rows += [(-1, 0, "assistant", "a")] * 2
-    expected[-1] = [("assistant", "a"), ("assistant", "a"), ("", ""), ("user", "b"), ("user", "last")]
+    expected[-1] = [
+        ("assistant", "a"), ("assistant", "a"), ("", ""), ("user", "b"), ("user", "last")
+    ]
     dice.shuffle(rows)
 
     trees = build_chat_trees(turn_table(spark, rows), tokenizer, max_tree_tokens=max_tree_tokens)
@@ -67,7 +69,8 @@ def test_every_conversation_reads_back_whatever_the_trees(spark, tokenizer, max_
         turns = expected[row.conv_id]
         assert [tuple(turn) for turn in row.turns] == turns
         assert row.loss_text == "".join(text for role, text in turns if role == "assistant")
-        assert row.formatted == "".join(f"[INST]{escape(r)}[/INST]{escape(t)}</s>" for r, t in turns)
+        written = [f"[INST]{escape(role)}[/INST]{escape(text)}</s>" for role, text in turns]
+        assert row.formatted == "".join(written)
 
 
 def test_the_loss_can_cover_the_end_of_a_turn(tokenizer):

@@ -42,7 +42,9 @@ def test_ngrams_are_counted_by_character_within_each_text():
     for row, text in enumerate(texts):
         padded = f" {(text or '').lower()} ".replace("\n", " ")
         grams = Counter(padded[at : at + n] for n in (2, 3, 4) for at in range(len(padded) - n + 1))
-        assert sorted(rows.values[rows.offsets[row] : rows.offsets[row + 1]]) == sorted(grams.values())
+        assert sorted(rows.values[rows.offsets[row] : rows.offsets[row + 1]]) == sorted(
+            grams.values()
+        )
 
 
 @pytest.mark.parametrize("bound", [SampleBound(texts=20), SampleBound(chars=80)])
@@ -72,7 +74,9 @@ def test_toxicity_of_held_out_and_odd_rows(spark):
     assert_clashes_kept(scored)
 
 
-@pytest.mark.parametrize(("docs", "labels"), [([], [(1, 1)]), ([(1, "a")], []), ([(1, "a")], [(1, 0)])])
+@pytest.mark.parametrize(
+    ("docs", "labels"), [([], [(1, 1)]), ([(1, "a")], []), ([(1, "a")], [(1, 0)])]
+)
 def test_nothing_is_toxic_without_examples_of_both_kinds(spark, docs, labels):
     rows = frame(spark, docs)
     assert drop_toxic(rows, train_toxicity(rows, label_table(spark, labels))).count() == len(docs)

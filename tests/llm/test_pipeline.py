@@ -15,9 +15,13 @@ from tests.llm.test_packing import count_sequences
 @pytest.fixture
 def corpus_with(spark, tmp_path):
     def write(docs, labels, items):
-        more = {"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.length("text")}
+        more = {
+            "lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.length("text")
+        }
         save_table(table(spark, labels, "doc_id long, toxic int"), str(tmp_path), "labels.parquet")
-        save_table(table(spark, items, "item_id long, text string"), str(tmp_path), "benchmark.parquet")
+        save_table(
+            table(spark, items, "item_id long, text string"), str(tmp_path), "benchmark.parquet"
+        )
         return save_table(frame(spark, docs).withColumns(more), str(tmp_path), "documents.parquet")
 
     return write

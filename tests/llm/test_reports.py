@@ -44,7 +44,9 @@ def test_near_duplicates(spark, folder, docs):
 
 
 def test_contamination(spark, folder, docs):
-    expected = brute_force.contamination_rows(docs, rows_of(folder, "benchmark", "item_id", "text"), 10)
+    expected = brute_force.contamination_rows(
+        docs, rows_of(folder, "benchmark", "item_id", "text"), 10
+    )
     assert set(tally(reports.contamination_report(spark, folder), "*")) == {
         (doc_id, words, hit, len(items), sha256(",".join(sorted(map(str, items)))), hit > 0)
         for doc_id, words, hit, items in expected
@@ -69,7 +71,9 @@ def test_repeated_passages(spark, folder, docs):
 
 
 def test_repeated_bytes(spark, folder, docs):
-    expected = Counter((*row[:4], sha256(row[4])) for row in brute_force.repeated_byte_rows(docs, 200))
+    expected = Counter(
+        (*row[:4], sha256(row[4])) for row in brute_force.repeated_byte_rows(docs, 200)
+    )
     assert tally(reports.repeated_byte_report(spark, folder), "*") == expected
 
 
@@ -86,7 +90,9 @@ def test_packing(spark, folder, docs):
 
 def test_chat_digests(spark, folder):
     conversations, expected = defaultdict(list), set()
-    for conv_id, _, *turn in sorted(rows_of(folder, "conversations", "conv_id", "turn", "role", "text")):
+    for conv_id, _, *turn in sorted(
+        rows_of(folder, "conversations", "conv_id", "turn", "role", "text")
+    ):
         conversations[conv_id].append(turn)
     for conv_id, turns in conversations.items():
         said = "".join(f"{role}\n{text}\n" for role, text in turns)
@@ -98,7 +104,9 @@ def test_chat_digests(spark, folder):
 
 def test_held_out_languages(spark, sample_dir):
     truth = dict(rows_of(sample_dir, "documents", "doc_id", "lang"))
-    held_out = tally(reports.language_report(spark, sample_dir).where("held_out"), "doc_id", "lang_pred")
+    held_out = tally(
+        reports.language_report(spark, sample_dir).where("held_out"), "doc_id", "lang_pred"
+    )
     assert {n for n, _ in held_out} == {n for n in truth if zlib.crc32(str(n).encode()) % 3 == 1}
     assert sum(truth[n] == language for n, language in held_out) >= 0.97 * len(held_out)
 
