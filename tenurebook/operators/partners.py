@@ -1,14 +1,15 @@
 """Counting each agent's distinct partners in a month's deals, exactly, however large a deal is.
 
 Nearly every deal has two or three agents, and its pairs are simply listed. A crowded deal, such as
-a placeholder id that thousands of rows share, would give too many. Its agents are counted by the
-deal's size instead, and in bulk where an agent is in several crowded deals.
+a placeholder id that thousands of rows share, would give too many. It becomes a bitmap of its
+agents instead, and an agent's partners are counted in the union of their deals' bitmaps.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenurebook.operators.joins import lookup_join
+from tenurebook.operators.large_groups import number_within
 from tenurebook.operators.roster import AGENT_MONTH
 from tenurebook.sources.workspace import materialize
 
@@ -45,50 +46,49 @@ def partner_counts(members: DataFrame, max_paired: int = MAX_PAIRED_AGENTS) -> D
 
 
 class _Crowds:
-    """Who meets whom in crowded deals, worked out for circles in place of agents.
+    """Who meets whom in crowded deals, as bitmaps over a month's agents in buckets of fixed size.
 
-    A circle is the agents who are in exactly the same crowded deals, identified by a 128-bit
-    checksum of those. Its largest deal is its ``home``, whose members are never listed.
+    A circle is the agents who are in exactly the same crowded deals. They share one union.
     """
 
     def __init__(self, crowded: DataFrame) -> None:
-        checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "deal_id")) for seed in (0, 1)]
+        attended = crowded.groupBy(*AGENT_MONTH).agg(
+            F.sort_array(F.collect_list("deal_id")).alias("deals")
+        )
+        circles = attended.groupBy("date_slice", "deals").agg(F.min("rieltor_id").alias("circle"))
+        in_circles = lookup_join(attended, circles, ["date_slice", "deals"]).drop("deals")
         self.agents = materialize(
-            crowded.groupBy(*AGENT_MONTH).agg(
-                F.struct("date_slice", *checksums).alias("circle"),
-                F.max_by("deal_id", F.struct("size", "deal_id")).alias("home"),
-                F.max("size").alias("home_size"),
+            number_within(in_circles, "date_slice", ["circle", "rieltor_id"], "number").select(
+                *AGENT_MONTH,
+                "circle",
+                F.bitmap_bucket_number("number").alias("bucket"),
+                F.bitmap_bit_position("number").alias("bit"),
             )
         )
-        attendance = materialize(
-            lookup_join(crowded, self.agents, AGENT_MONTH)
-            .groupBy(*DEAL, "circle", "home")
-            .agg(F.count("*").alias("heads"))
+        attendance = lookup_join(crowded, self.agents, AGENT_MONTH)
+        present = attendance.groupBy(*DEAL, "bucket").agg(
+            F.bitmap_construct_agg("bit").alias("agents")
         )
-        present = attendance.select(*DEAL, F.col("circle").alias("other"), "heads")
-        self.at_home = present.select(F.col("deal_id").alias("home"), "other")
-        away = attendance.where(F.col("deal_id") != F.col("home")).drop("heads")
-        self.met_away = materialize(
-            lookup_join(away, present, DEAL).select("circle", "home", "other", "heads").distinct()
+        visits = attendance.where(F.col("rieltor_id") == F.col("circle")).select(*DEAL, "circle")
+        self.met = materialize(
+            lookup_join(visits, present, DEAL)
+            .groupBy("date_slice", "circle", "bucket")
+            .agg(F.bitmap_or_agg("agents").alias("agents"))
         )
 
     def partners(self) -> DataFrame:
-        """Each agent's ``partners`` in crowded deals: the rest of their home, and all met away."""
-        further = (
-            self.met_away.join(self.at_home, ["home", "other"], "left_anti")
-            .groupBy("circle")
-            .agg(F.sum("heads").alias("further"))
-        )
-        total = F.col("home_size") - 1 + F.zeroifnull("further")
-        counted = lookup_join(self.agents, further, ["circle"], "left")
-        return counted.select(*AGENT_MONTH, total.alias("partners"))
+        """Each agent's ``partners`` in crowded deals: all whom their circle met but themselves."""
+        others = (F.sum(F.bitmap_count("agents")) - 1).alias("partners")
+        totals = self.met.groupBy("date_slice", "circle").agg(others)
+        counted = lookup_join(self.agents, totals, ["date_slice", "circle"])
+        return counted.select(*AGENT_MONTH, "partners")
 
     def without_crowd_mates(self, pairs: DataFrame) -> DataFrame:
         """The pairs that share no crowded deal, and so aren't counted by ``partners``."""
-        partner_circles = self.agents.select(
-            "date_slice", F.col("rieltor_id").alias("partner"), F.col("circle").alias("other")
-        )
-        pairs = lookup_join(pairs, self.agents, AGENT_MONTH, "left")
-        pairs = materialize(lookup_join(pairs, partner_circles, ["date_slice", "partner"], "left"))
-        pairs = lookup_join(pairs, self.at_home, ["home", "other"], "left_anti")
-        return lookup_join(pairs, self.met_away, ["circle", "other"], "left_anti")
+        places = self.agents.drop("circle").withColumnRenamed("rieltor_id", "partner")
+        pairs = lookup_join(pairs, self.agents.select(*AGENT_MONTH, "circle"), AGENT_MONTH, "left")
+        pairs = lookup_join(pairs, places, ["date_slice", "partner"], "left")
+        pairs = lookup_join(pairs, self.met, ["date_slice", "circle", "bucket"], "left")
+        byte = F.substring("agents", (F.col("bit") / 8).cast("int") + 1, 1)
+        has_met = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (F.col("bit") % 8).cast("int"))
+        return pairs.where(~has_met.eqNullSafe(1))

@@ -1,5 +1,7 @@
 """Who works with whom, and which cities draw deals from the others."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,15 @@ from tenurebook.functions.rules import CommissionRule
 from tenurebook.operators.components import connected_components
 from tenurebook.operators.facts import interregional_facts
 from tenurebook.operators.joins import lookup_join
-from tenurebook.operators.large_groups import with_group_figures
-from tenurebook.operators.pagerank import pagerank
 from tenurebook.operators.partners import partner_counts, shared_deals
 from tenurebook.operators.reports import city_flows
 from tenurebook.operators.roster import AGENT_MONTH
 from tenurebook.sources.workspace import materialize
 
+DAMPING = 0.85
+# The city directory doesn't grow with the deals. Its matrix is 32 MB at this many names.
+MAX_CITIES = 2000
+
 
 def co_deal_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent who shares a local deal in a month, with their network and direct partners.
@@ -25,24 +29,43 @@ def co_deal_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     members = materialize(shared_deals(SalesData(spark, data_dir).local_facts()))
     # A link from each agent to the deal's first connects a deal as well as all its pairs would.
     links = members.withColumnsRenamed({"first_agent": "a", "rieltor_id": "b"})
-    agents = with_group_figures(
-        connected_components(links, ["date_slice"]).withColumnRenamed("node", "rieltor_id"),
-        ["date_slice", "component"],
-        network_id=F.min("rieltor_id"),
-        network_size=F.count("*"),
-    )
-    return agents.drop("component").join(partner_counts(members), AGENT_MONTH)
+    agents = connected_components(links, ["date_slice"]).toDF(*AGENT_MONTH, "network_id")
+    network = ["date_slice", "network_id"]
+    sizes = agents.groupBy(*network).agg(F.count("*").alias("network_size"))
+    return lookup_join(agents, sizes, network).join(partner_counts(members), AGENT_MONTH)
 
 
 def city_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed cities by PageRank over interregional deals, from the agent's city to the deal's."""
+    """Listed cities by PageRank over interregional deals, from the agent's city to the deal's.
+
+    Spark reduces the deals to a count for each pair of listed cities, and the ranks are solved from
+    that matrix. A directory of more than ``MAX_CITIES`` names is refused.
+    """
     data = SalesData(spark, data_dir)
+    cities = data.listed_cities()
+    if cities.count() > MAX_CITIES:
+        raise ValueError(f"the city directory has more than {MAX_CITIES} names")
     facts = interregional_facts(data.table("interregional_commissions"), CommissionRule.STRICT)
-    links = city_flows(facts, data.roster()).select(
-        F.col("home_city").alias("source"),
-        F.col("deal_city").alias("target"),
-        F.col("deal_count").alias("weight"),
+    flows = city_flows(facts, data.roster()).drop("agent_count")
+    for end in ("home_city", "deal_city"):
+        flows = flows.join(cities.toDF(end), end, "left_semi")
+    return spark.createDataFrame(_rank_cities(flows.toArrow()))
+
+
+def _rank_cities(flows: pa.Table) -> pa.Table:
+    """The fixed point at which restarts, and cities without outgoing deals, spread evenly."""
+    ends = [flows[end].combine_chunks() for end in ("home_city", "deal_city")]
+    cities = pa.concat_arrays(ends).dictionary_encode()
+    size = len(cities.dictionary)
+    deals = np.zeros((size, size), np.int64)
+    deals[*np.split(cities.indices.to_numpy(), 2)] = flows["deal_count"].to_numpy()
+    moves = np.where(deals.any(axis=1, keepdims=True), deals, 1)
+    scores = np.linalg.solve(np.eye(size) - DAMPING * moves.T / moves.sum(axis=1), np.ones(size))
+    return pa.table(
+        {
+            "city_name": cities.dictionary,
+            "score": scores / scores.sum(),
+            "deals_in": deals.sum(axis=0),
+            "deals_out": deals.sum(axis=1),
+        }
     )
-    for end in ("source", "target"):
-        links = lookup_join(links, data.listed_cities().toDF(end), [end], "left_semi")
-    return pagerank(links).toDF("city_name", "score", "deals_in", "deals_out")
