@@ -24,7 +24,10 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"the rows of a {how} join can't be split")
-    rows, lookup = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
+    # Equal numbers of different widths hash differently, so both sides hash the wider type.
+    common = rows.select(*keys).union(lookup.select(*keys)).schema
+    key_hash = F.hash(*(F.col(key.name).cast(key.dataType) for key in common))
+    rows, lookup = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     return rows.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 

@@ -12,7 +12,7 @@ from tenurebook.functions.aggregates import sum_if
 from tenurebook.functions.property_class import CLASS_FLAGS
 from tenurebook.functions.tenure import BANDS, tenure_band
 from tenurebook.operators.facts import classed
-from tenurebook.operators.joins import lookup_join, many_to_many_join
+from tenurebook.operators.joins import many_to_many_join
 from tenurebook.operators.roster import (
     AGENT_MONTH,
     COMPUTED_TENURE,
@@ -41,16 +41,18 @@ SLICE_COLUMNS = (*POST_COLUMNS, *CLASS_FLAGS, *TENURE_COLUMNS)
 MONTH_HEADERS = {"roster": "date_slice", "deals": "date_deal", "deposits": "date_deposit"}
 
 
-def deal_detail(facts: DataFrame, agents: DataFrame) -> DataFrame:
+def deal_detail(facts: DataFrame, agents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per classed fact and roster row of its agent, led by the month.
 
     The city is the deal's. Facts without a roster row drop out; repeats on either side multiply.
+    Columns of the facts that are named in ``carry`` follow the others.
     """
     deals = classed(facts).select(
-        *AGENT_MONTH, "deal_date", "city_name", *CLASS_FLAGS, "scripts_indicator"
+        *AGENT_MONTH, "deal_date", "city_name", *CLASS_FLAGS, "scripts_indicator", *carry
     )
     posts = agents.select(*AGENT_MONTH, *NAME_COLUMNS, "date_employment", *TENURE_COLUMNS)
-    return many_to_many_join(deals, posts, AGENT_MONTH).select("date_slice", *DETAIL_COLUMNS)
+    pairs = many_to_many_join(deals, posts, AGENT_MONTH)
+    return pairs.select("date_slice", *DETAIL_COLUMNS, *carry)
 
 
 def detail_counts(
@@ -100,13 +102,13 @@ def agent_slice(activity: DataFrame, agents: DataFrame) -> DataFrame:
 
     The city is the agent's own, and the bands carry their short labels.
     """
-    posts = agents.select(*POST_COLUMNS, RECORDED_TENURE, COMPUTED_TENURE)
-    dealing = lookup_join(posts, activity.select(*AGENT_MONTH, *CLASS_FLAGS), AGENT_MONTH)
+    posts = agents.select(*POST_COLUMNS, RECORDED_TENURE, COMPUTED_TENURE).distinct()
+    dealing = posts.join(activity.select(*AGENT_MONTH, *CLASS_FLAGS), AGENT_MONTH)
     short_bands = {
         "experience": tenure_band(F.col(RECORDED_TENURE), prefix=""),
         "old_experience": tenure_band(F.col(COMPUTED_TENURE), prefix=""),
     }
-    return dealing.distinct().withColumns(short_bands).select(*SLICE_COLUMNS)
+    return dealing.withColumns(short_bands).select(*SLICE_COLUMNS)
 
 
 def city_band_counts(agents: DataFrame, events: DataFrame | None = None) -> DataFrame:

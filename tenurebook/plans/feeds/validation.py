@@ -53,7 +53,7 @@ def with_verdicts(
     """
     known = F.lit(True)
     rows = lookup_join(feed, staff.withColumn("known_agent", known), ["rieltor_id"], "left")
-    rows = lookup_join(rows, cities.withColumn("known_city", known), ["city_name"], "left")
+    rows = rows.join(cities.withColumn("known_city", known), "city_name", "left")
     age = F.datediff(F.to_date("loaded_at"), F.to_date(date_column))
     verdict = (
         F.when(F.col("rieltor_id").isNull(), "no_agent")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tenurebook.dataset import SalesData
 from tenurebook.functions.rules import CommissionRule
 from tenurebook.operators.facts import classed
-from tenurebook.operators.joins import lookup_join
 from tenurebook.operators.large_groups import with_group_figures
 from tenurebook.operators.reports import city_flows
 from tenurebook.operators.roster import AGENT_MONTH
@@ -26,7 +25,7 @@ def regional_deal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     facts = classed(data.facts(CommissionRule.STRICT))
     return (
-        lookup_join(facts, regions, ["city_name"], "left")
+        facts.join(F.broadcast(regions), "city_name", "left")
         .groupBy(*AGENT_MONTH, "region_name")
         .agg(F.count("*").alias("deals"), F.count_if(F.col("listed").isNull()).alias("unlisted"))
         .join(data.seats(), AGENT_MONTH)

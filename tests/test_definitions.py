@@ -10,7 +10,7 @@ from tenurebook.plans.definitions import definition_files, definition_sql
 from tests.comparing import assert_same_table, plan_of, run_sql
 
 DEFINITIONS = definition_files()
-# Unicode composition, finishing a small graph and the search for band cuts.
+# Unicode composition, shortening a graph's links and the search for band cuts.
 JOBS_WITH_PYTHON = {
     "city_name_matching",
     "co_deal_networks",
@@ -48,12 +48,12 @@ def test_on_sample_tables_without_cross_joins_or_needless_python(spark, sample_d
     assert checked_row_count(result, sample_dir, name) > 0
     plans = "".join(map(plan_of, [*written, result]))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
-    assert bool(re.search("ArrowEvalPython|InArrow", plans)) == (name in JOBS_WITH_PYTHON)
+    assert bool(re.search("ArrowEvalPython|InArrow|InPandas", plans)) == (name in JOBS_WITH_PYTHON)
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_tables_with_salted_joins_in_another_time_zone(
+def test_on_awkward_tables_with_split_joins_in_another_time_zone(
     spark, configure, awkward_dir, name
 ):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -1,30 +1,28 @@
-"""The general operators against brute force, on both their small-data and large-data routes."""
+"""The general operators against brute force."""
 
 import itertools
 import random
 from collections import Counter, defaultdict
+from functools import reduce
+from operator import or_
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tenurebook.operators import components
 from tenurebook.operators.components import connected_components
 from tenurebook.operators.edit_distance import near_matches
-from tenurebook.operators.joins import (
-    MAX_BROADCAST_ROWS,
-    fits_broadcast,
-    many_to_many_join,
-    salted_join,
-)
+from tenurebook.operators.joins import lookup_join, many_to_many_join
 from tenurebook.operators.large_groups import number_within, with_group_figures
-from tenurebook.operators.pagerank import pagerank
 from tenurebook.operators.partners import partner_counts, shared_deals
 from tenurebook.operators.quantiles import histogram, summarize_histogram
-from tenurebook.plans.networks.deal_networks import city_referral_rank
+from tenurebook.plans.networks.deal_networks import MAX_CITIES, city_referral_rank
 from tenurebook.sources.workspace import materialize
 from tests.comparing import assert_same_table, plan_of, query_terms, tuples
-from tests.rows import NOVEMBER, OCTOBER, values
+from tests.rows import NOVEMBER, OCTOBER, commission, employee, values
 
 
 @pytest.fixture
@@ -36,41 +34,60 @@ def skewed(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
+def test_a_lookup_join_equals_a_plain_one(spark, skewed, how):
     entries = [(0, "a"), (0, "b"), (2, "c"), (None, "d")]
-    lookup = spark.createDataFrame(entries, "key long, value string")
-    salted = salted_join(skewed, lookup, ["key"], how)
-    assert Counter(salted.collect()) == Counter(skewed.join(lookup, "key", how).collect())
+    lookup = spark.createDataFrame(entries, "key int, value string")
+    joined = lookup_join(skewed, lookup, ["key"], how)
+    assert Counter(joined.collect()) == Counter(skewed.join(lookup, "key", how).collect())
+
+
+def largest_task_share(rows):
+    task_rows = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+    return max(task_rows) / sum(task_rows)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_and_null_keys_are_spread_even_when_the_lookup_is_an_aggregate(
+    spark, configure, skewed
+):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    totals = skewed.groupBy("key").agg(F.sum("id").alias("total"))
+    joined = lookup_join(skewed, totals, ["key"], "left").where("coalesce(total, 0) + id >= 0")
+    assert largest_task_share(joined) < 0.1
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_salted_join_spreads_hot_and_null_keys_even_among_copies(spark, configure, skewed):
-    configure("spark.sql.adaptive.enabled", "false")
+def test_a_hot_key_stored_in_one_file_is_spread_even_among_copies(spark, configure):
     configure("spark.sql.shuffle.partitions", "32")
-    joined = salted_join(skewed.drop("id"), spark.range(1000).toDF("key"), ["key"], "left")
-    task_rows = values(joined.groupBy(F.spark_partition_id()).count(), "count")
-    assert max(task_rows) < sum(task_rows) / 10
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    copies = materialize(spark.range(0, 600_000, numPartitions=1).select(F.lit(7).alias("key")))
+    assert largest_task_share(copies) == 1
+    assert largest_task_share(many_to_many_join(copies, spark.range(99).toDF("key"), ["key"])) < 0.1
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_join_with_hot_keys_on_both_sides_gives_each_pair_once(spark, skewed):
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN 2 ELSE id END")
     right = spark.range(0, 1500, numPartitions=8).select(key.alias("key"), F.col("id").alias("no"))
-    salted = many_to_many_join(skewed, right, ["key"])
+    joined = many_to_many_join(skewed, right, ["key"])
     checksum = [F.count("*"), F.bit_xor(F.xxhash64("id", "no"))]
-    assert salted.columns == ["key", "id", "no"]
-    assert salted.agg(*checksum).first() == skewed.join(right, "key").agg(*checksum).first()
+    assert joined.columns == ["key", "id", "no"]
+    assert joined.agg(*checksum).first() == skewed.join(right, "key").agg(*checksum).first()
 
 
-def test_a_small_file_of_many_copies_is_not_broadcast(spark, skewed):
-    copies = materialize(spark.range(MAX_BROADCAST_ROWS + 1).select(F.lit(5000).alias("key")))
-    assert fits_broadcast(copies)
-    assert "SortMergeJoin Inner" in plan_of(many_to_many_join(skewed, copies, ["key"]))
+@pytest.mark.parametrize("join", [lookup_join, many_to_many_join])
+def test_a_small_file_of_many_copies_is_not_broadcast(spark, skewed, join):
+    copies = materialize(spark.range(3_000_000).select(F.lit(5000).alias("key")))
+    plan = plan_of(join(skewed, copies, ["key"]))
+    assert "SortMergeJoin Inner" in plan and "Broadcast" not in plan
 
 
-def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
+def test_a_lookup_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full join"):
-        salted_join(skewed, skewed, ["key"], "full")
+        lookup_join(skewed, skewed, ["key"], "full")
 
 
 def test_group_figures_equal_a_window_also_for_null_keys(skewed):
@@ -79,10 +96,10 @@ def test_group_figures_equal_a_window_also_for_null_keys(skewed):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_salted_join_on_a_struct_matches_null_fields(skewed):
+def test_a_lookup_join_on_a_struct_matches_null_fields(skewed):
     month = F.when(F.col("key") == 0, F.lit(NOVEMBER))
     rows = skewed.withColumn("key", F.struct(month.alias("month"), F.col("key").cast("string")))
-    joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
     assert values(joined, "id") == values(rows, "id")
 
 
@@ -118,21 +135,24 @@ def components_by_search(links):
     return found
 
 
-@pytest.mark.parametrize("max_task_links", [0, 100, 10_000])
-def test_components_of_chains_stars_and_random_graphs(spark, max_task_links):
+@pytest.mark.parametrize("links_per_batch", [20, 10_000])
+def test_components_are_named_after_their_smallest_node(
+    spark, configure, monkeypatch, links_per_batch
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(links_per_batch))
+    monkeypatch.setattr(components, "LINKS_PER_BATCH", links_per_batch)
     dice = random.Random(0)
     links = [("chain", node, node + 1) for node in range(-300, 300) if node != 17]
     links += [("star", 2**62, node) for node in range(300)] * 2
     links += [("random", dice.randrange(400), dice.randrange(400)) for _ in range(220)]
     links += [("loop", 1, 1)]
     rows = spark.createDataFrame(links, "graph string, a long, b long")
-    labelled = connected_components(rows, ["graph"], max_task_links).collect()
-    members = defaultdict(list)
-    for graph, node, component in labelled:
-        members[graph, component].append((graph, node))
-    expected = components_by_search(links)
-    assert set(map(frozenset, members.values())) == expected
-    assert len(labelled) == sum(map(len, expected))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders_before = set(shared.iterdir())
+    labelled = values(connected_components(rows, ["graph"]))
+    found = components_by_search(links)
+    assert labelled == sorted((*node, min(members)[1]) for members in found for node in members)
+    assert len(set(shared.iterdir()) - folders_before) == 1
 
 
 @pytest.mark.parametrize("max_paired", [1, 4, 100])
@@ -162,31 +182,54 @@ def test_partner_counts_in_two_huge_deals_need_no_pairs(spark):
     assert values(counts) == [(199_999, 200_000), (299_999, 100_000)]
 
 
-def solved_pagerank(links):
-    """The fixed point, by solving the linear system."""
+def test_partner_counts_when_every_agent_is_in_other_crowds(spark):
+    dice = random.Random(0)
+    attended = [dice.sample(range(40), 5) for _ in range(20_000)]
+    members = [sum(1 << n for n, own in enumerate(attended) if deal in own) for deal in range(40)]
+    expected = [reduce(or_, (members[deal] for deal in own)).bit_count() - 1 for own in attended]
+    rows = [(OCTOBER, deal, agent) for agent, own in enumerate(attended) for deal in own]
+    facts = spark.createDataFrame(rows, "date_slice date, deal_id long, rieltor_id long")
+    counts = partner_counts(materialize(shared_deals(facts)))
+    assert values(counts, "rieltor_id", "partner_count") == list(enumerate(expected))
+
+
+def iterated_pagerank(links):
+    """The fixed point, by passing the scores on until they have settled."""
     nodes = sorted({node for source, target, _ in links for node in (source, target)})
     weights = np.zeros((len(nodes), len(nodes)))
     for source, target, weight in links:
         weights[nodes.index(target), nodes.index(source)] += weight
     moves = np.where(weights.sum(axis=0) > 0, weights, 1)
-    system = np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0)
-    scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(300):
+        scores = 0.15 / len(nodes) + 0.85 * (moves / moves.sum(axis=0)) @ scores
     return list(zip(nodes, scores, weights.sum(axis=1), weights.sum(axis=0), strict=True))
 
 
 def assert_ranks(result, links, tolerance):
     expected = [
         (node, pytest.approx(score, abs=tolerance), *weights)
-        for node, score, *weights in solved_pagerank(links)
+        for node, score, *weights in iterated_pagerank(links)
     ]
     assert values(result) == expected
 
 
-@pytest.mark.parametrize("max_local_links", [0, 100])
-def test_pagerank_with_dead_ends_and_unvisited_nodes(spark, max_local_links):
+def test_city_ranks_with_dead_ends_and_unvisited_cities(spark, data_with):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("b", "a", 1), ("d", "c", 5)]
-    rows = spark.createDataFrame(links, "source string, target string, weight long")
-    assert_ranks(pagerank(rows, tolerance=1e-5, max_local_links=max_local_links), links, 1e-5)
+    data_dir = data_with(
+        cities=[{"city_id": ord(city), "city_name": city} for city in "abcde"],
+        employees=[employee(ord(city), city_name=city) for city in "abcde"],
+        interregional_commissions=[
+            commission(ord(home), city_name=city) for home, city, n in links for _ in range(n)
+        ],
+    )
+    assert_ranks(city_referral_rank(spark, data_dir), links, 1e-12)
+
+
+def test_city_ranks_refuse_an_outsized_directory(spark, data_with):
+    cities = [{"city_id": number, "city_name": str(number)} for number in range(MAX_CITIES + 1)]
+    with pytest.raises(ValueError, match="city directory"):
+        city_referral_rank(spark, data_with(cities=cities))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])

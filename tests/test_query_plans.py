@@ -42,9 +42,14 @@ def test_a_feed_kept_by_month_is_pruned_to_one_folder(spark, sample_dir, tmp_pat
 
 
 def test_the_roster_is_broadcast_only_while_it_is_small(spark, configure, sample_dir):
-    assert "BroadcastHashJoin" in plan_of(JOBS["deal_detail_report"](spark, sample_dir))
-    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
-    assert "Broadcast" not in plan_of(JOBS["deal_detail_report"](spark, sample_dir))
+    def executed_plan():
+        detail = JOBS["deal_detail_report"](spark, sample_dir)
+        detail.collect()
+        return plan_of(detail)
+
+    assert "BroadcastHashJoin" in executed_plan()
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "1k")
+    assert "Broadcast" not in executed_plan()
 
 
 @pytest.mark.parametrize("name", ["top_agents_by_city", "approx_heavy_agents"])
