@@ -10,7 +10,11 @@ from tenurebook.sources.tables import declared_schema, read_table
 
 
 class SalesData:
-    """Lazy access to a data folder. With ``months``, rosters and facts cover those months only."""
+    """Lazy access to a data folder.
+
+    With ``months``, rosters and facts cover those months only, and of a table that is kept in month
+    folders no others are opened.
+    """
 
     def __init__(
         self, spark: SparkSession, data_dir: str, months: MonthRange | None = None
@@ -50,10 +54,10 @@ class SalesData:
         return with_deal_counts(self.seats(*columns), self.activity())
 
     def listed_cities(self) -> DataFrame:
-        """The distinct names in the city directory."""
-        return self.table("cities").select("city_name").distinct()
+        """The distinct names in the city directory, which doesn't grow and so is broadcast."""
+        return self.table("cities").select("city_name").distinct().hint("broadcast")
 
     def _stored(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
+            self._tables[name] = read_table(self.spark, self.data_dir, name, self.months)
         return self._tables[name]

@@ -22,6 +22,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def qualified(self) -> str:
+        """The full location with its file system, which means the same in every session."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -44,6 +48,10 @@ class SharedPath:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def has_entry(self, pattern: str) -> bool:
+        """Whether this is a folder in which some name matches a pattern such as ``part-*``."""
+        return not self.is_file() and bool(self._file_system.globStatus((self / pattern)._path))
+
     def write_text(self, text: str = "") -> None:
         """Write a small text file, creating the folders above it."""
         self.write_bytes(text.encode())

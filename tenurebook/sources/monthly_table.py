@@ -59,7 +59,7 @@ class MonthlyTable:
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The rows of some or all months; none if nothing was written yet."""
-        folders = [str(folder) for folder in self._folders(months)]
+        folders = [str(folder) for folder in self.folders(months)]
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", str(self.path))
@@ -70,14 +70,18 @@ class MonthlyTable:
 
         Running it again repairs a stop, provided that the rows don't come from this table.
         """
-        folders = self._folders(months)
-        files_before = [folder.names() for folder in folders]
+        stored = [month for month in self.months() if month in months]
+        files_before = {month: self._folder(month).names() for month in stored}
         self._overwrite_partitions(rows, self.month_column)
-        for folder, files in zip(folders, files_before, strict=True):
-            got_no_rows = files and files == folder.names()
+        for month, files in files_before.items():
+            got_no_rows = files and files == self._folder(month).names()
             if got_no_rows:
-                nothing = no_rows(self.spark, self.schema).drop(self.month_column)
-                nothing.write.mode("overwrite").parquet(str(folder))
+                self.clear(month)
+
+    def clear(self, month: Month) -> None:
+        """Leave a month with just a file that has the table's columns and no rows."""
+        nothing = no_rows(self.spark, self.schema).drop(self.month_column)
+        nothing.write.mode("overwrite").parquet(str(self._folder(month)))
 
     def months(self) -> list[Month]:
         """The months that have a folder."""
@@ -86,10 +90,12 @@ class MonthlyTable:
         values = [folder.removeprefix(prefix) for folder in folders]
         return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
 
-    def _folders(self, months: Collection[Month] | None) -> list[SharedPath]:
+    def folders(self, months: Collection[Month] | None) -> list[SharedPath]:
         """The existing folders of some or all months. Files of other months are not even listed."""
-        present = [month for month in self.months() if months is None or month in months]
-        return [self.path / f"{self.month_column}={month or NULL_PARTITION}" for month in present]
+        return [self._folder(month) for month in self.months() if months is None or month in months]
+
+    def _folder(self, month: Month) -> SharedPath:
+        return self.path / f"{self.month_column}={month or NULL_PARTITION}"
 
     def _overwrite_partitions(self, rows: DataFrame, *partition_columns: str) -> None:
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
@@ -110,6 +116,13 @@ class BatchLog(MonthlyTable):
         stamped = rows.withColumn("batch_id", F.lit(batch_id))
         self._overwrite_partitions(stamped, self.month_column, "batch_id")
 
+    def rewrite_month(self, rows: DataFrame, month: Month) -> None:
+        """Replace all batches of a month by rows from elsewhere, each under its ``batch_id``."""
+        content = rows.select(*self.schema.names).drop(self.month_column)
+        writer = content.hint("rebalance", "batch_id").write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy("batch_id")
+        writer.parquet(str(self._folder(month)))
+
     def before(self, batch_id: int, months: Collection[Month]) -> DataFrame:
         """What earlier batches wrote into the months, without any first attempt of this batch."""
         return self.read(months).where(F.col("batch_id") < batch_id)
@@ -137,7 +150,7 @@ class MergedTable(MonthlyTable):
         self.recover()
         if not months or (once_as and self._receipt(once_as).exists()):
             return
-        if once_as or self._folders(months):
+        if once_as or self.folders(months):
             self.rewrite(combine(self.read(months).unionByName(batch)), months, once_as)
         else:
             # No stored row is at stake, so a first load is spared the staged copy.

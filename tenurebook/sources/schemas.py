@@ -51,6 +51,14 @@ SOURCE_SCHEMAS = {
     "refresh_calls": "call_id bigint, called_at timestamp_ntz, p_date_slice date",
 }
 
+# The tables that may be kept in a folder for each month, and the date that gives a row its month.
+MONTH_DATES = {
+    "employees": "period",
+    "deals": "date_deal_findep",
+    "interregional_commissions": "date_close_month",
+    "deposits": "date_deposit",
+}
+
 DETAIL_SCHEMA = """
     deal_date timestamp_ntz, city_name string, hsd_name string, msd_name string,
     rieltor_name string, rieltor_id bigint, date_employment date, experience_ten_days int,

@@ -1,64 +1,88 @@
-"""The source tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""The source tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them.
 
-from functools import lru_cache
+``data_dir`` may list several folders, separated by commas. A table is taken from the first that has
+it, so that a corrected copy can stand in for the original.
+"""
+
+from collections.abc import Sequence
+from functools import cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tenurebook.functions.months import MonthRange
 from tenurebook.sources.files import SharedPath
-from tenurebook.sources.schemas import SOURCE_SCHEMAS
-
-
-class SourceError(ValueError):
-    """A source table is missing, lacks a declared column or holds it with another type."""
+from tenurebook.sources.footers import SourceError, check_files
+from tenurebook.sources.monthly_table import MonthlyTable
+from tenurebook.sources.schemas import MONTH_DATES, SOURCE_SCHEMAS
 
 
+@cache
 def declared_schema(name: str) -> StructType:
     """The columns that a source table must have."""
     return StructType.fromDDL(SOURCE_SCHEMAS[name])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table with its declared columns, followed by any that its folders add."""
-    path = f"{data_dir}/{name}.parquet"
-    return spark.read.schema(_checked_schema(spark, path, name)).parquet(path)
+def monthly_schema(name: str) -> StructType:
+    """The columns of a source table that is kept in a folder for each month."""
+    return StructType(list(declared_schema(name))).add("date_slice", "date")
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
+    """Where a source table is."""
+    for folder in dict.fromkeys([data_dir, *data_dir.split(",")]):
+        if (path := SharedPath(spark, f"{folder}/{name}.parquet")).exists():
+            return path
+    raise SourceError(f"{data_dir}/{name}.parquet does not exist")
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, months: MonthRange | None = None
+) -> DataFrame:
+    """A source table with its declared columns, followed by any that its folders add.
+
+    Every file that will be read is checked first. If the table is kept in ``date_slice=<month>``
+    folders, those outside ``months`` are not even listed; otherwise all rows are returned.
+    """
+    path, declared = table_path(spark, data_dir, name), declared_schema(name)
+    by_month = MonthlyTable(spark, str(path), monthly_schema(name))
+    if months and name in MONTH_DATES and path.has_entry("date_slice=*"):
+        table = by_month.read(list(months))
+    else:
+        table = read_unchecked(spark, data_dir, name)
+    check_files(spark, table.inputFiles(), declared)
+    return table
+
+
+def read_unchecked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole source table, without a look at its files."""
+    return spark.read.schema(declared_schema(name)).parquet(str(table_path(spark, data_dir, name)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """A source table as a stream of the files that land in its folder."""
-    path = f"{data_dir}/{name}.parquet"
-    schema = _checked_schema(spark, path, name)
-    if SharedPath(spark, path).is_file():
-        # The file source accepts a single file only in the form of a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).parquet(path)
-
-
-def _checked_schema(spark: SparkSession, path: str, name: str) -> StructType:
-    """The declared schema, if the files fit it. Spark alone would read a lost column as nulls."""
-    declared = declared_schema(name)
-    expected = {field.name: field.dataType.simpleString() for field in declared}
-    stored = dict(_stored_types(spark, path, SharedPath(spark, path).version()) or expected)
-    problems = [
-        f"{column} should be {data_type} but is {stored.get(column, 'missing')}"
-        for column, data_type in expected.items()
-        if stored.get(column) != data_type
-    ]
-    if problems:
-        raise SourceError(f"{path}: {'; '.join(problems)}")
-    return declared
-
-
-@lru_cache(maxsize=128)
-def _stored_types(spark: SparkSession, path: str, _version: object) -> tuple[tuple[str, str], ...]:
-    """A table's columns and types, none if it has no files yet. It takes a job, so it is cached."""
-    try:
-        return tuple(spark.read.parquet(path).dtypes)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return ()
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise SourceError(f"{path} does not exist") from error
-        raise
+    """A source table as a stream of the files that land in its folder.
+
+    One file is checked at once, and the streaming jobs check each file when they come to it.
+    """
+    path, declared = table_path(spark, data_dir, name), declared_schema(name)
+    present = spark.read.schema(declared).option("recursiveFileLookup", True).parquet(str(path))
+    check_files(spark, sorted(present.inputFiles())[:1], declared)
+    # The file source accepts a single file only in the form of a pattern.
+    pattern = f"{str(path).rpartition('/')[0]}/{{{name}.parquet}}" if path.is_file() else str(path)
+    reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("recursiveFileLookup", True).parquet(pattern)
+
+
+def check_source_files(spark: SparkSession, files: Sequence[str]) -> None:
+    """Check some files of one source table, which their path names. Any other files pass."""
+    tables = {f"{name}.parquet": name for name in SOURCE_SCHEMAS}
+    if named := [tables[part] for part in files[0].split("/") if part in tables]:
+        check_files(spark, files, declared_schema(named[-1]))
+
+
+def copy_path(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> str:
+    """Where a copy of a source table goes in another data folder. It can't be the source itself."""
+    target = SharedPath(spark, f"{out_dir}/{name}.parquet")
+    if target.qualified() == table_path(spark, data_dir, name).qualified():
+        raise SourceError(f"{target} is a source; write its copy into another folder")
+    return str(target)

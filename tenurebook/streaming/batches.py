@@ -1,8 +1,14 @@
 """Running a stream batch by batch until it has caught up."""
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+
+from tenurebook.sources.files import SharedPath
+from tenurebook.sources.footers import SourceError
+from tenurebook.sources.tables import check_source_files
 
 
 def catch_up(
@@ -12,15 +18,49 @@ def catch_up(
 
     Progress is kept in ``<out_dir>/checkpoints/<name>``, beside the tables that it describes. After
     a stop, the unfinished batch comes again with the same number and rows, so ``handle`` must be
-    safe to repeat.
+    safe to repeat. A batch with a file that doesn't fit its source table is not passed on.
     """
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
+    checkpoint = f"{out_dir}/checkpoints/{name}"
+    refusals: list[SourceError] = []
+
+    def check_and_handle(batch: DataFrame, batch_id: int) -> None:
+        try:
+            _check_new_files(stream.sparkSession, checkpoint)
+        except SourceError as error:
+            refusals.append(error)
+            raise
+        handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(check_and_handle).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        if refusals:
+            raise refusals[0] from None
+        raise
     finally:
         query.stop()
+
+
+def _check_new_files(spark: SparkSession, checkpoint: str) -> None:
+    """Check the files that each source has taken on since the last call.
+
+    A batch doesn't tell its files, but the checkpoint lists them: each source has numbered logs of
+    a version line and a JSON line per file, of which a compacted one repeats the earlier ones.
+    """
+    sources, progress = (SharedPath(spark, checkpoint) / part for part in ("sources", "checked"))
+    for source in sources.names():
+        note = progress / source
+        checked = int((note.exists() and note.read_text()) or -1)
+        numbers = {log: log.removesuffix(".compact") for log in (sources / source).names()}
+        logs = [
+            log for log, number in numbers.items() if number.isdigit() and int(number) > checked
+        ]
+        lines = [
+            line for log in logs for line in (sources / source / log).read_text().split("\n")[1:]
+        ]
+        entries = [entry for entry in map(json.loads, lines) if entry["batchId"] > checked]
+        if entries:
+            check_source_files(spark, sorted({entry["path"] for entry in entries}))
+            note.write_text(str(max(entry["batchId"] for entry in entries)))

@@ -106,11 +106,12 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
-def add_file(data_dir: Path | str, name: str, rows: list[dict]) -> None:
-    """Let one more file arrive in a table's folder."""
+def add_file(data_dir: Path | str, name: str, rows: list[dict], without: str = "") -> None:
+    """Let one more file arrive in a table's folder, perhaps lacking a column."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    table = arrow_table(name, rows).drop_columns(without.split())
+    pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: list[dict]) -> str:

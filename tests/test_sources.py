@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tenurebook.dataset import SalesData
 from tenurebook.sources.csv_extract import read_extract, save_extract
+from tenurebook.sources.footers import SourceError
 from tenurebook.sources.monthly_table import BatchLog, MergedTable, MonthlyTable
-from tenurebook.sources.tables import SourceError, read_table, stream_table
+from tenurebook.sources.tables import read_table, stream_table
 from tenurebook.sources.workspace import (
     discard_intermediates,
     materialize,
@@ -21,7 +22,7 @@ from tenurebook.sources.workspace import (
     save_table,
     shared_root,
 )
-from tests.rows import NOVEMBER, OCTOBER, arrow_table, deal, values
+from tests.rows import NOVEMBER, OCTOBER, add_file, arrow_table, deal, values
 from tests.stops import data_files, stopped_after
 
 COUNTS = "date_slice date, n bigint"
@@ -46,6 +47,34 @@ def test_missing_and_mistyped_columns_stop_batch_and_stream_reads(spark, tmp_pat
         stream_table(spark, str(tmp_path), "deals", files_per_batch=1)
 
 
+@pytest.mark.parametrize("folder", ["", "date_slice=2025-11-01/batch_id=3"])
+@pytest.mark.parametrize("replacement", [None, pa.array([1], pa.int32())])
+def test_a_fault_in_any_file_is_found_and_the_file_named(spark, tmp_path, folder, replacement):
+    table, path = arrow_table("deals", [deal()]), tmp_path / "a b" / "deals.parquet" / folder
+    path.mkdir(parents=True)
+    for number in range(3):
+        pq.write_table(table, path / f"{number}.parquet")
+    assert read_table(spark, str(tmp_path / "a b"), "deals").count() == 3
+
+    faulty = table.drop_columns("deal_id")
+    faulty = faulty.append_column("deal_id", replacement) if replacement else faulty
+    pq.write_table(faulty, path / "1.parquet")
+    with pytest.raises(
+        SourceError, match="1.parquet: deal_id should be bigint but is (missing|int)"
+    ):
+        read_table(spark, str(tmp_path / "a b"), "deals")
+
+
+def test_files_are_checked_on_storage_that_only_spark_reaches(spark, configure, data_with):
+    data_dir = data_with(deals=[deal()])
+    add_file(data_dir, "deals", [deal()])
+    configure("fs.viewfs.mounttable.agency.link./data", f"file://{data_dir}")
+    assert read_table(spark, "viewfs://agency/data", "deals").count() == 2
+    add_file(data_dir, "deals", [deal()], without="note")
+    with pytest.raises(SourceError, match="2.parquet: note"):
+        read_table(spark, "viewfs://agency/data", "deals")
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="deals.parquet does not exist"):
         read_table(spark, str(tmp_path), "deals")
