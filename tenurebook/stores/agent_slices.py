@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurebook.dataset import SalesData
-from tenurebook.functions.months import MonthRange, month_number
+from tenurebook.functions.months import MonthRange, month_number, reporting_month
 from tenurebook.operators.reports import agent_slice
+from tenurebook.sources.files import SharedPath
 from tenurebook.sources.monthly_table import MonthlyTable
 from tenurebook.sources.schemas import SLICE_SCHEMA
 
@@ -50,11 +51,25 @@ class SliceStore:
     def load(self, slices: DataFrame, months: Collection[date]) -> None:
         """Put the slices in place of the months, creating the store if it is missing.
 
-        A month without slices is emptied. Other months keep their rows and ids.
+        A month without slices is emptied. Other months keep their rows and ids, unless they are
+        what a stopped first load left behind.
         """
-        self.table.replace(_with_ids(slices), months)
-        if not self.exists():
-            self._marker.write_text()
+        if self.exists():
+            self.table.replace(_with_ids(slices), months)
+            return
+        self.table.replace(_with_ids(slices), {*months, *self.table.months()})
+        if not any(folder.names() for folder in self.table.folders(None)):
+            self.table.clear(min(months, default=reporting_month()))
+        self._marker.write_text()
+        self.seal()
+
+    def seal(self) -> SharedPath:
+        """A text file that only a finished store has. Unlike the marker, SQL can read it."""
+        self.require()
+        seal = self.table.path / "_seal" / "created"
+        if not seal.exists() or not seal.read_text():
+            seal.write_text("created")
+        return seal
 
 
 def create_store(

@@ -68,7 +68,16 @@ def test_a_later_session_leaves_a_created_store_alone(spark, dealing, out_dir):
 
 def test_a_store_created_empty_exists(spark, dealing, out_dir):
     create_store(spark, dealing(), out_dir, CLOSING_NOVEMBER)
-    assert create_store(spark, dealing(1), out_dir, CLOSING_NOVEMBER).isEmpty()
+    store = create_store(spark, dealing(1), out_dir, CLOSING_NOVEMBER)
+    plain = spark.sql(f"SELECT * FROM parquet.`{out_dir}/agent_slices`")
+    assert store.isEmpty() and plain.isEmpty()
+    assert len(plain.columns) == 20 and dict(plain.dtypes) == dict(store.dtypes)
+
+
+def test_a_create_adopts_no_month_of_a_stopped_one(spark, dealing, out_dir):
+    with stopped_after(MonthlyTable, "replace"):
+        create_store(spark, dealing(1), out_dir, CLOSING_NOVEMBER)
+    assert agent_months(create_store(spark, dealing(1), out_dir, date(2025, 12, 15))) == [(12, 1)]
 
 
 def test_a_stopped_create_leaves_no_store(spark, dealing, out_dir):
