@@ -1,9 +1,11 @@
 """The slice, the detail and daily counts, kept current from streams of both deal feeds.
 
-Each function catches up with its streams and returns its table. ``employees`` is static: a fact
-that arrives before its month's snapshot finds no agent and is not tried again.
+Each function catches up with its streams and returns its table. ``employees`` is static during a
+run. A snapshot that arrives or changes later is applied to its month's facts by the next run.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,13 +14,14 @@ from pyspark.sql import functions as F
 from tenurebook.functions.months import is_late
 from tenurebook.functions.property_class import CLASS_FLAGS, flags_seen
 from tenurebook.functions.rules import CommissionRule
-from tenurebook.operators.facts import agent_activity, classed, deal_facts
+from tenurebook.operators.facts import classed, deal_facts
 from tenurebook.operators.reports import POST_COLUMNS, agent_slice, deal_detail
 from tenurebook.operators.roster import AGENT_MONTH, TENURE_COLUMNS, roster
 from tenurebook.session import run_together
-from tenurebook.sources.monthly_table import BatchLog, MergedTable, in_months, months_in
+from tenurebook.sources.monthly_table import BatchLog, MergedTable, Month, months_in
 from tenurebook.sources.schemas import DETAIL_SCHEMA, SLICE_SCHEMA
 from tenurebook.sources.workspace import temporary_table
+from tenurebook.streaming.archive import FactArchive
 from tenurebook.streaming.batches import catch_up
 
 DAILY_COUNT_SCHEMA = """
@@ -35,18 +38,27 @@ def follow_agent_slices(
 
     A late fact updates its own month, however old. Months without new facts are not rewritten.
     """
-    store = MergedTable(employees.sparkSession, f"{out_dir}/live_agent_slices", SLICE_SCHEMA)
-    agents = roster(employees)
+    name = "live_agent_slices"
+    store = MergedTable(employees.sparkSession, f"{out_dir}/{name}", SLICE_SCHEMA)
+    facts = classed(deal_facts(deals, commissions, CommissionRule.BASE))
+    facts = facts.select(*AGENT_MONTH, *CLASS_FLAGS)
+    archive = FactArchive(roster(employees), f"{out_dir}/{name}_facts", facts.schema)
 
-    def merge(facts: DataFrame, _batch_id: int) -> None:
-        with temporary_table(agent_activity(facts)) as activity:
-            months = months_in(activity)
-            slices = agent_slice(activity, agents.where(in_months("date_slice", months)))
-            store.merge(slices, months, lambda rows: rows.groupBy(*SLICE_KEY).agg(*flags_seen()))
+    def combined(rows: DataFrame, keys: Sequence[str] = AGENT_MONTH) -> DataFrame:
+        return rows.groupBy(*keys).agg(*flags_seen())
 
-    facts = classed(deal_facts(deals, commissions, CommissionRule.BASE))
-    needed = facts.select(*AGENT_MONTH, "deal_date", *CLASS_FLAGS)
-    catch_up(needed, merge, out_dir, "live_agent_slices")
+    def rebuild(month: date, kept: DataFrame, agents: DataFrame) -> None:
+        store.replace(agent_slice(combined(kept), agents), [month])
+
+    def merge(activity: DataFrame, agents: DataFrame, months: set[Month]) -> None:
+        store.merge(agent_slice(activity, agents), months, partial(combined, keys=SLICE_KEY))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        archive.add(combined(batch), batch_id, merge)
+
+    store.recover()
+    archive.rebuild_changed_months(rebuild)
+    catch_up(facts, add, out_dir, name)
     return store.read()
 
 
@@ -54,17 +66,23 @@ def follow_deal_detail(
     deals: DataFrame, commissions: DataFrame, employees: DataFrame, out_dir: str
 ) -> DataFrame:
     """Append new facts to ``live_deal_detail``, each with the roster row of its own month."""
-    schema = f"{DETAIL_SCHEMA}, date_slice date"
-    detail = BatchLog(employees.sparkSession, f"{out_dir}/live_deal_detail", schema)
-    agents = roster(employees)
+    name, schema = "live_deal_detail", f"{DETAIL_SCHEMA}, date_slice date"
+    detail = BatchLog(employees.sparkSession, f"{out_dir}/{name}", schema)
+    facts = classed(deal_facts(deals, commissions, CommissionRule.STRICT))
+    facts = facts.drop("source", "deal_id", "object_class", "loaded_at")
+    archive = FactArchive(roster(employees), f"{out_dir}/{name}_facts", facts.schema)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        posts = agents.where(in_months("date_slice", months_in(batch)))
-        detail.append(deal_detail(batch, posts), batch_id)
+    def rebuild(month: date, kept: DataFrame, agents: DataFrame) -> None:
+        detail.rewrite_month(deal_detail(kept, agents, carry=["batch_id"]), month)
 
-    facts = classed(deal_facts(deals, commissions, CommissionRule.STRICT))
-    needed = facts.drop("source", "deal_id", "object_class", "loaded_at")
-    catch_up(needed, append, out_dir, "live_deal_detail")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        def append(new: DataFrame, agents: DataFrame, _months: set[Month]) -> None:
+            detail.append(deal_detail(new, agents), batch_id)
+
+        archive.add(batch, batch_id, append)
+
+    archive.rebuild_changed_months(rebuild)
+    catch_up(facts, add, out_dir, name)
     return detail.read().drop("date_slice", "batch_id")
 
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from tenurebook.sources.footers import SourceError
 from tenurebook.sources.monthly_table import BatchLog, MergedTable
 from tenurebook.sources.tables import read_table, stream_table
 from tenurebook.streaming.ingest import land_deals
@@ -143,3 +144,29 @@ def test_a_match_reaches_ninety_days_whichever_side_comes_first(spark, data_with
         if feed != first:
             add_file(data_dir, feed, rows * 2)
     assert values(matches(spark, data_dir, out_dir), "wait_days") == [90]
+
+
+@pytest.mark.parametrize("job", [slices, detail])
+def test_facts_wait_for_their_snapshot_also_across_a_stop(spark, data_with, out_dir, job):
+    deals = [deal(1, OCTOBER), deal(2, OCTOBER), deal(1), deal(1)]
+    data_dir = data_with(employees=[employee(1, OCTOBER)], deals=deals)
+    assert job(spark, data_dir, out_dir).count() == 1
+
+    add_file(data_dir, "employees", [employee(1), employee(2, OCTOBER)])
+    add_file(data_dir, "deals", [deal(1, object_class="Загородная")])
+    first_write = (MergedTable, "replace") if job is slices else (BatchLog, "rewrite_month")
+    with stopped_after(*first_write):
+        job(spark, data_dir, out_dir)
+    assert_same_table(job(spark, data_dir, out_dir), query_terms(data_dir, EXPECTED[job]))
+
+
+def test_a_later_file_without_a_column_stops_the_stream(spark, data_with, out_dir):
+    data_dir = data_with(deals=[deal(1)])
+    (deals,) = streams(spark, data_dir, "deals")
+    land_deals(deals, out_dir)
+    before = data_files(out_dir)
+    add_file(data_dir, "deals", [deal(2)], without="employee_group_0")
+    for _ in range(2):
+        with pytest.raises(SourceError, match="1.parquet: employee_group_0"):
+            land_deals(deals, out_dir)
+    assert data_files(out_dir) == before
