@@ -1,17 +1,16 @@
 """Which employees, deals, commission lines and deposits count in reports.
 
 The tests are three-valued. A missing value makes one null, which a filter treats as failed.
-Each is built once, because that takes hundreds of calls into the JVM and a column never changes.
+They are written as SQL, so that the jobs and the routines stored in a catalog share them.
 """
 
 from enum import StrEnum
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tenurebook.functions import labels
-from tenurebook.functions.text import is_any_case
+from tenurebook.functions.text import any_case_sql, sql_strings
 
 # A deal that closes more than this many days after a deposit is not put down to it.
 DEPOSIT_VALID_DAYS = 90
@@ -40,79 +39,83 @@ class CommissionRule(StrEnum):
     STRICT = "strict"
 
 
+SNAPSHOT_ROW_SQL = "dayofmonth(period) = 1"
+COUNTS_IN_RESULTS_SQL = any_case_sql("employee_group_0", labels.NO)
+LOCAL_FACT_SQL = f"""
+    date_deal_findep IS NOT NULL AND {COUNTS_IN_RESULTS_SQL}
+    AND {any_case_sql("deal_type_sell_buyer", *labels.DEAL_SIDES)}
+"""
+
+_AGENT_POST = f"""
+    {SNAPSHOT_ROW_SQL} AND employee_status_priority
+    AND employee_type = {sql_strings(labels.AGENT_JOB_FAMILY)}
+    AND employee_work_type = {sql_strings(labels.AGENT_ROLE)}
+"""
+ROSTER_SQL = {
+    RosterPolicy.SALES: f"""
+        {_AGENT_POST} AND department_name IN ({sql_strings(*labels.SALES_ROSTER_DEPARTMENTS)})
+    """,
+    RosterPolicy.STRICT: f"""
+        {_AGENT_POST} AND department_name IN ({sql_strings(*labels.STRICT_ROSTER_DEPARTMENTS)})
+        AND employee_work_status IN ({sql_strings(*labels.WORKING_STATUSES)})
+        AND NOT employee_group_0
+    """,
+}
+
+_BOOKED_LINE = f"date_close_month IS NOT NULL AND {COUNTS_IN_RESULTS_SQL}"
+_CLOSED_IN_SYSTEM_0 = f"""
+    kosmos = 0 AND deal_status = {sql_strings(labels.SYSTEM_0_CLOSED)}
+    AND deal_sub_type != {sql_strings(labels.SYSTEM_0_GENERAL_SUB_TYPE)}
+"""
+_DEAL_IN_SYSTEM_1 = f"""
+    kosmos = 1 AND deal_status = {sql_strings(labels.SYSTEM_1_CLOSED)}
+    AND revenue_type = {sql_strings(labels.SYSTEM_1_REVENUE)}
+    AND {any_case_sql("mortgage_ticket_type", *labels.DEAL_SIDES)}
+"""
+INTERREGIONAL_FACT_SQL = {
+    CommissionRule.BASE: _BOOKED_LINE,
+    CommissionRule.PATTERN: f"""
+        {_BOOKED_LINE} AND (({_DEAL_IN_SYSTEM_1}) OR (
+            {_CLOSED_IN_SYSTEM_0}
+            AND lower(mortgage_ticket_type) != {sql_strings(labels.SYSTEM_0_GENERAL_TICKET)}
+            AND startswith(lower(revenue_type), {sql_strings(labels.SYSTEM_0_REVENUE_PREFIX)})
+        ))
+    """,
+    CommissionRule.STRICT: f"""
+        {_BOOKED_LINE} AND (({_DEAL_IN_SYSTEM_1}) OR (
+            {_CLOSED_IN_SYSTEM_0}
+            AND mortgage_ticket_type IN ({sql_strings(*labels.SYSTEM_0_TICKETS)})
+            AND revenue_type IN ({sql_strings(*labels.SYSTEM_0_REVENUES)})
+        ))
+    """,
+}
+
+
 def is_snapshot_row() -> Column:
     """Whether an employees row belongs to a monthly snapshot."""
-    return F.dayofmonth("period") == 1
+    return F.expr(SNAPSHOT_ROW_SQL)
 
 
-@cache
 def is_on_roster(policy: RosterPolicy = RosterPolicy.SALES) -> Column:
     """Whether an employees row is the main post of an agent under the policy."""
-    agent = (
-        is_snapshot_row()
-        & F.col("employee_status_priority")
-        & (F.col("employee_type") == labels.AGENT_JOB_FAMILY)
-        & (F.col("employee_work_type") == labels.AGENT_ROLE)
-    )
-    department = F.col("department_name")
-    if RosterPolicy(policy) is RosterPolicy.SALES:
-        return agent & department.isin(*labels.SALES_ROSTER_DEPARTMENTS)
-    return (
-        agent
-        & department.isin(*labels.STRICT_ROSTER_DEPARTMENTS)
-        & F.col("employee_work_status").isin(*labels.WORKING_STATUSES)
-        & ~F.col("employee_group_0")
-    )
-
-
-@cache
+    return F.expr(ROSTER_SQL[RosterPolicy(policy)])
+
+
 def counts_in_results() -> Column:
     """Whether a feed row says that its agent is not among the staff kept out of results."""
-    return is_any_case("employee_group_0", labels.NO)
+    return F.expr(COUNTS_IN_RESULTS_SQL)
 
 
-@cache
 def is_local_fact() -> Column:
     """Whether a deals row is a booked purchase or sale."""
-    return (
-        F.col("date_deal_findep").isNotNull()
-        & counts_in_results()
-        & is_any_case("deal_type_sell_buyer", *labels.DEAL_SIDES)
-    )
+    return F.expr(LOCAL_FACT_SQL)
 
 
-@cache
 def is_interregional_fact(rule: CommissionRule) -> Column:
     """Whether a commission line is a deal under the rule."""
-    rule = CommissionRule(rule)
-    booked = F.col("date_close_month").isNotNull() & counts_in_results()
-    if rule is CommissionRule.BASE:
-        return booked
-    system = F.col("kosmos")
-    return booked & (((system == 0) & _system_0_deal(rule)) | ((system == 1) & _system_1_deal()))
+    return F.expr(INTERREGIONAL_FACT_SQL[CommissionRule(rule)])
 
 
 def is_counted_deposit() -> Column:
     """Whether a deposits row counts, whatever became of the deposit."""
     return F.col("date_deposit").isNotNull() & counts_in_results()
-
-
-def _system_0_deal(rule: CommissionRule) -> Column:
-    ticket, revenue = F.col("mortgage_ticket_type"), F.col("revenue_type")
-    if rule is CommissionRule.STRICT:
-        specific_ticket = ticket.isin(*labels.SYSTEM_0_TICKETS)
-        commission = revenue.isin(*labels.SYSTEM_0_REVENUES)
-    else:
-        specific_ticket = F.lower(ticket) != labels.SYSTEM_0_GENERAL_TICKET
-        commission = F.lower(revenue).startswith(labels.SYSTEM_0_REVENUE_PREFIX)
-    closed = F.col("deal_status") == labels.SYSTEM_0_CLOSED
-    specific_sub_type = F.col("deal_sub_type") != labels.SYSTEM_0_GENERAL_SUB_TYPE
-    return closed & specific_sub_type & specific_ticket & commission
-
-
-def _system_1_deal() -> Column:
-    return (
-        (F.col("deal_status") == labels.SYSTEM_1_CLOSED)
-        & (F.col("revenue_type") == labels.SYSTEM_1_REVENUE)
-        & is_any_case("mortgage_ticket_type", *labels.DEAL_SIDES)
-    )

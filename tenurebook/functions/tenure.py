@@ -1,12 +1,8 @@
 """Tenure in months and the three bands that reports group it into."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenurebook.functions.months import months_apart
-
 # Someone hired by this day of a month is credited with that whole month.
 FULL_MONTH_HIRE_DAY = 10
 
@@ -17,11 +13,21 @@ BANDS = tuple(LONG_PREFIX + label for label in BAND_STARTS)
 NEWCOMER_BAND = BANDS[0]
 
 
-@cache
 def computed_tenure(hired: str, month: str) -> Column:
     """Months of service in ``month`` going by the hire date; negative before the hire."""
-    hired_early = F.dayofmonth(hired) <= FULL_MONTH_HIRE_DAY
-    return months_apart(hired, month) + hired_early.cast("int")
+    return F.expr(computed_tenure_sql(hired, month))
+
+
+def computed_tenure_sql(hired: str, month: str) -> str:
+    """``computed_tenure`` as SQL."""
+    months_apart = f"(year({month}) - year({hired})) * 12 + month({month}) - month({hired})"
+    return f"{months_apart} + int(dayofmonth({hired}) <= {FULL_MONTH_HIRE_DAY})"
+
+
+def tenure_band_sql(tenure: str) -> str:
+    """``tenure_band`` as SQL."""
+    cases = [f"WHEN {tenure} >= {n} THEN '{LONG_PREFIX}{band}'" for band, n in BAND_STARTS.items()]
+    return f"CASE {' '.join(reversed(cases))} END"
 
 
 def tenure_band(tenure: Column, prefix: str = LONG_PREFIX) -> Column:

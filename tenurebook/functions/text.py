@@ -11,14 +11,25 @@ NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 TOWN_PREFIX_PATTERN = r"^г\. "
 
 
+def sql_strings(*values: str) -> str:
+    """The values as SQL literals, separated by commas."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return ", ".join(f"'{value}'" for value in escaped)
+
+
 def is_any_case(column: str, *words: str) -> Column:
+    """``any_case_sql`` as a column."""
+    return F.expr(any_case_sql(column, *words))
+
+
+def any_case_sql(column: str, *words: str) -> str:
     """Whether the column, lower-cased, is one of the lower-case ``words``; null for null.
 
     Lower-casing non-ASCII text is the dearest step of a feed scan. The usual spellings are
     compared as bytes first, so that only the remaining rows pay for it.
     """
     usual = [spelling for word in words for spelling in (word.capitalize(), word, word.upper())]
-    return F.col(column).isin(usual) | F.lower(column).isin(*words)
+    return f"({column} IN ({sql_strings(*usual)}) OR lower({column}) IN ({sql_strings(*words)}))"
 
 
 def composed(text: Column) -> Column:

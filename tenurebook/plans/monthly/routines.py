@@ -10,21 +10,36 @@ A missing or null date means today. The routines select the month before they jo
 since a filter on a finished all-months view would not reach the scans as a date range.
 """
 
+import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenurebook.dataset import SalesData
-from tenurebook.functions.months import GRACE_DAYS
+from tenurebook.functions.labels import PROPERTY_CLASSES
+from tenurebook.functions.months import GRACE_DAYS, MonthRange
 from tenurebook.functions.property_class import CLASS_FLAGS
-from tenurebook.functions.rules import CommissionRule
-from tenurebook.functions.tenure import BANDS, LONG_PREFIX
-from tenurebook.operators.facts import classed
+from tenurebook.functions.rules import (
+    INTERREGIONAL_FACT_SQL,
+    LOCAL_FACT_SQL,
+    ROSTER_SQL,
+    CommissionRule,
+    RosterPolicy,
+)
+from tenurebook.functions.tenure import BANDS, LONG_PREFIX, computed_tenure_sql, tenure_band_sql
+from tenurebook.functions.text import sql_strings
 from tenurebook.operators.reports import DETAIL_COLUMNS, NAME_COLUMNS, POST_COLUMNS, SUMMARY_KEYS
-from tenurebook.operators.roster import COMPUTED_TENURE, RECORDED_TENURE, TENURE_COLUMNS
-from tenurebook.sources.schemas import DETAIL_SCHEMA, SLICE_SCHEMA, SUMMARY_SCHEMA
+from tenurebook.operators.roster import (
+    COMPUTED_TENURE,
+    RECORDED_TENURE,
+    ROSTER_NAMES,
+    TENURE_COLUMNS,
+)
+from tenurebook.sources.schemas import DETAIL_SCHEMA, MONTH_DATES, SLICE_SCHEMA, SUMMARY_SCHEMA
+from tenurebook.sources.tables import declared_schema, read_table, read_unchecked
+
+SOURCES = ("employees", "deals", "interregional_commissions")
 
 
 @dataclass(frozen=True)
@@ -40,24 +55,7 @@ def _each(columns: Iterable[str], template: str = "{0}") -> str:
     return ", ".join(template.format(column) for column in columns)
 
 
-REPORTING_MONTH_FUNCTION = f"""
-    CREATE OR REPLACE TEMPORARY FUNCTION reporting_month(as_of DATE DEFAULT NULL) RETURNS DATE
-    RETURN trunc(date_sub(coalesce(as_of, current_date()), {GRACE_DAYS}), 'month')
-"""
-
-TABLE_FUNCTION = """
-    CREATE OR REPLACE TEMPORARY FUNCTION {name}(as_of DATE DEFAULT NULL)
-    RETURNS TABLE ({routine.returns})
-    RETURN WITH
-        agents AS (SELECT * FROM sales_agents WHERE date_slice = reporting_month(as_of)),
-        facts AS (
-            SELECT * FROM {routine.rule}_facts
-            WHERE date_slice = reporting_month(as_of)
-              AND deal_date >= reporting_month(as_of)
-              AND deal_date < add_months(reporting_month(as_of), 1)
-        )
-    {routine.query}
-"""
+MONTH = f"trunc(date_sub(coalesce(as_of, current_date()), {GRACE_DAYS}), 'month')"
 
 ROUTINES = {
     "deal_detail": Routine(
@@ -103,23 +101,78 @@ ROUTINES = {
 }
 
 
-def register_routines(spark: SparkSession, data_dir: str, names: Iterable[str] = ROUTINES) -> None:
+def routine_definition(name: str, views: str) -> str:
+    """A routine's SQL from its parameters on, over views called ``<views><source table>``."""
+
+    def month_rows(table: str, test: str) -> str:
+        day = MONTH_DATES[table]
+        in_month = f"date_slice = {MONTH} AND {day} >= {MONTH} AND {day} < add_months({MONTH}, 1)"
+        return f"FROM {views}{table} WHERE {in_month} AND {test}"
+
+    def feed(table: str, test: str) -> str:
+        deal_date = f"CAST({MONTH_DATES[table]} AS TIMESTAMP_NTZ) AS deal_date"
+        columns = f"{deal_date}, city_name, rieltor_id, scripts_indicator, object_class"
+        return f"SELECT {columns} {month_rows(table, test)}"
+
+    routine = ROUTINES[name]
+    tenure = computed_tenure_sql("date_employment", "period")
+    renamed = [f"{old} AS {new}" for old, new in ROSTER_NAMES.items() if new != "date_slice"]
+    flags = {
+        flag: f"object_class IN ({sql_strings(*PROPERTY_CLASSES[flag])})" for flag in CLASS_FLAGS
+    }
+    return f"""(as_of DATE DEFAULT NULL)
+        RETURNS TABLE ({routine.returns})
+        RETURN WITH
+            agents AS (
+                SELECT
+                    *, {_each(renamed)}, {tenure} AS {COMPUTED_TENURE},
+                    {tenure_band_sql("experience_month")} AS experience,
+                    {tenure_band_sql(tenure)} AS old_experience
+                {month_rows("employees", ROSTER_SQL[RosterPolicy.SALES])}
+            ),
+            facts AS (
+                SELECT *, {_each(f"{test} AS {flag}" for flag, test in flags.items())}
+                FROM (
+                    {feed("deals", LOCAL_FACT_SQL)}
+                    UNION ALL
+                    {feed("interregional_commissions", INTERREGIONAL_FACT_SQL[routine.rule])}
+                )
+                WHERE {" OR ".join(flags.values())}
+            )
+        {routine.query}
+    """
+
+
+def view_columns(table: str, stored: DataFrame) -> list[str]:
+    """What the routines need of a source: its columns and a month, from its folders if it can."""
+    by_folder = "date_slice" in stored.columns
+    month = "date(date_slice)" if by_folder else f"trunc(date({MONTH_DATES[table]}), 'month')"
+    return [*declared_schema(table).names, f"{month} AS date_slice"]
+
+
+def register_routines(
+    spark: SparkSession,
+    data_dir: str,
+    names: Iterable[str] = ROUTINES,
+    checked: MonthRange | None = None,
+) -> None:
     """Create table functions over a data folder for this session, all three by default.
 
-    Their views of all months, ``sales_agents`` and ``<rule>_facts``, can be queried as well.
+    Each folder gets views of its own, so routines over different folders never share a source. Of
+    a source in month folders, only the files of the ``checked`` months are opened now, if given.
     """
-    data = SalesData(spark, data_dir)
-    data.roster().createOrReplaceTempView("sales_agents")
-    spark.sql(REPORTING_MONTH_FUNCTION)
+    views = f"source_{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}_"
+    for table in SOURCES:
+        read_table(spark, data_dir, table, checked)
+        stored = read_unchecked(spark, data_dir, table)
+        stored.selectExpr(*view_columns(table, stored)).createOrReplaceTempView(views + table)
     for name in names:
-        routine = ROUTINES[name]
-        classed(data.facts(routine.rule)).createOrReplaceTempView(f"{routine.rule}_facts")
-        spark.sql(TABLE_FUNCTION.format(name=name, routine=routine))
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{routine_definition(name, views)}")
 
 
 def call_routine(
     spark: SparkSession, data_dir: str, name: str, as_of: date | None = None
 ) -> DataFrame:
     """Register one routine over a data folder and select from it."""
-    register_routines(spark, data_dir, [name])
+    register_routines(spark, data_dir, [name], MonthRange.open_on(as_of))
     return spark.sql(f"SELECT * FROM {name}(:as_of)", args={"as_of": as_of})

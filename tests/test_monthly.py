@@ -18,18 +18,20 @@ from tenurebook.plans.monthly.reports import (
     month_summary,
 )
 from tenurebook.plans.monthly.routines import call_routine, register_routines
+from tenurebook.sources.footers import SourceError
 from tests.comparing import assert_same_table
 from tests.rows import (
     CLOSING_NOVEMBER,
     NOVEMBER,
     OCTOBER,
+    add_file,
     commission,
     deal,
     deposit,
     employee,
     values,
 )
-from tests.stops import stopped_after
+from tests.stops import data_files, stopped_after
 
 
 @pytest.fixture
@@ -158,3 +160,18 @@ def test_a_stopped_close_has_no_manifest_until_it_is_run_again(spark, agency, ou
     with stopped_after(close, "write_city_extract"):
         close_month(spark, agency, out_dir, CLOSING_NOVEMBER)
     assert spark.read.parquet(str(manifest)).isEmpty()
+
+
+def test_a_faulty_second_file_stops_a_close_before_any_output_changes(spark, agency, out_dir):
+    close_month(spark, agency, out_dir, CLOSING_NOVEMBER)
+    published = data_files(out_dir)
+    add_file(agency, "deals", [deal()], without="employee_group_0")
+    with pytest.raises(SourceError, match="1.parquet: employee_group_0"):
+        close_month(spark, agency, out_dir, CLOSING_NOVEMBER)
+    assert data_files(out_dir) == published
+
+
+def test_routines_over_different_folders_keep_their_own_sources(spark, agency, data_with):
+    register_routines(spark, agency)
+    call_routine(spark, data_with(employees=[employee(1)]), "agent_slice", CLOSING_NOVEMBER)
+    assert spark.sql(f"SELECT * FROM deal_detail(DATE '{CLOSING_NOVEMBER}')").count() == 5
