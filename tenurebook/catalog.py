@@ -13,7 +13,7 @@ from tenurebook.plans.monthly import published
 from tenurebook.plans.networks import deal_networks
 from tenurebook.plans.performance import bands, places, teams, trends
 from tenurebook.plans.workforce import careers, headcount
-from tenurebook.stores import assignments, deal_feed, deposit_history, refresh_log
+from tenurebook.stores import assignments, deal_feed, deposit_history, refresh_log, tenure_repair
 
 _JOBS = (
     published.agent_slice_routine,
@@ -34,6 +34,7 @@ _JOBS = (
     deposit_history.deposit_history_merge,
     refresh_log.reporting_month_resolution,
     refresh_log.slice_refresh_replay,
+    tenure_repair.tenure_record_repair,
     archive.extract_archive_history,
     archive.extract_archive_load,
     archive.extract_reconciliation,
