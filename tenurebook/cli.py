@@ -15,9 +15,12 @@ from tenurebook.functions.rules import CommissionRule
 from tenurebook.plans.monthly import reports
 from tenurebook.plans.monthly.close import close_month
 from tenurebook.plans.monthly.extracts import export_deals, export_deposits, export_roster
+from tenurebook.plans.monthly.reporting_schema import publish_schema
 from tenurebook.plans.monthly.routines import register_routines
+from tenurebook.plans.periods import business_date
 from tenurebook.session import build_session
-from tenurebook.sources.tables import SourceError, read_table, stream_table
+from tenurebook.sources.footers import SourceError
+from tenurebook.sources.tables import read_table, stream_table
 from tenurebook.sources.workspace import discard_intermediates, save_table
 from tenurebook.stores.agent_slices import (
     MissingStoreError,
@@ -26,6 +29,7 @@ from tenurebook.stores.agent_slices import (
     refresh_store,
 )
 from tenurebook.stores.current_deals import merge_deal_loads
+from tenurebook.stores.month_copies import copy_load, describe_copies
 from tenurebook.streaming.ingest import land_deals
 from tenurebook.streaming.matching import match_deposits
 from tenurebook.streaming.reports import (
@@ -111,6 +115,17 @@ def _corrections(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return merge_deal_loads(spark, args.data, args.out, args.months)
 
 
+def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the rows that arrived in a span of days to copies of the sources kept by month."""
+    copy_load(spark, args.data, args.out, args.since, args.before)
+    return describe_copies(spark, args.out, args.since)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Offer the routines and the store to all SQL users of the catalog, in a schema."""
+    return publish_schema(spark, args.schema, args.data, args.out, args.as_of)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Catch up with the feed files that have arrived since the last run."""
     job, feeds, static = STREAMS[args.name]
@@ -128,8 +143,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the jobs that the list command shows."""
     job = JOBS[args.name]
-    options = {"out_dir": args.out} if _takes(job, "out_dir") else {}
-    result = job(spark, args.data, **options)
+    offered = {"out_dir": args.out, "as_of": args.as_of, "months": args.months}
+    result = job(spark, args.data, **{name: offered[name] for name in offered if _takes(job, name)})
     return save_table(result, args.out, f"results/{args.name}") if args.out else result
 
 
@@ -163,11 +178,22 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, default=1000)
     add("sql", _sql, needs_out=False).add_argument("query")
-    add("run", _run, needs_out=False).add_argument("name", choices=JOBS, metavar="NAME")
+    add("publish", _publish, dated=True).add_argument("schema")
+    copy = add("copy", _copy)
+    copy.add_argument("--since", type=date.fromisoformat, help="first day of arrival")
+    copy.add_argument("--before", type=date.fromisoformat, help="the day after the last")
+    run = add("run", _run, dated=True, needs_out=False)
+    run.add_argument("name", choices=JOBS, metavar="NAME")
+    run.add_argument("--months", **months)
 
     args = parser.parse_args(argv)
     if args.command == "report" and args.rule and not _takes(MONTH_REPORTS[args.name], "rule"):
         report.error(f"--rule does not apply to the {args.name} report")
+    for option in ("as_of", "months") if args.command == "run" else ():
+        if getattr(args, option) and not _takes(JOBS[args.name], option):
+            run.error(f"--{option.replace('_', '-')} does not apply to {args.name}")
+    if "as_of" in args:
+        args.as_of = business_date(args.as_of)
     return args
 
 

@@ -17,7 +17,7 @@ from tenurebook.functions.months import month_number, shift_month
 from tenurebook.functions.rules import is_on_roster, is_snapshot_row
 from tenurebook.functions.tenure import computed_tenure
 from tenurebook.operators.facts import with_deal_counts
-from tenurebook.plans.periods import CLOSED_MONTH, LATEST_MONTH
+from tenurebook.plans.periods import closed_month, latest_month
 from tenurebook.sources.workspace import materialize
 
 DEAL_HORIZON = 1
@@ -28,27 +28,27 @@ RIDGE_PENALTY = 1e-3
 
 
 def next_month_deal_model(
-    spark: SparkSession, data_dir: str, outcome_month: date = CLOSED_MONTH
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
-    """How likely each agent of the month before is to be active in ``outcome_month``.
+    """How likely each agent of the month before is to be active in the month just closed.
 
     ``actual`` tells whether they were; it means nothing for a month that has no data yet.
     """
     then = _career().rangeBetween(DEAL_HORIZON, DEAL_HORIZON)
     active_then = F.count_if(F.col("on_roster") & F.col("active")).over(then) > 0
-    return _predict(SalesData(spark, data_dir), active_then, outcome_month, DEAL_HORIZON)
+    return _predict(SalesData(spark, data_dir), active_then, closed_month(as_of), DEAL_HORIZON)
 
 
 def agent_attrition_model(
-    spark: SparkSession, data_dir: str, outcome_month: date = LATEST_MONTH
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
-    """How likely each agent of three months before is to have left by ``outcome_month``.
+    """How likely each agent of three months before is to have left by the month of ``as_of``.
 
     ``actual`` tells whether that month's snapshot lacks them. A move to another job is no leaving.
     """
     then = _career().rangeBetween(ATTRITION_HORIZON, ATTRITION_HORIZON)
     gone_then = F.count("*").over(then) == 0
-    return _predict(SalesData(spark, data_dir), gone_then, outcome_month, ATTRITION_HORIZON)
+    return _predict(SalesData(spark, data_dir), gone_then, latest_month(as_of), ATTRITION_HORIZON)
 
 
 def _predict(data: SalesData, outcome: Column, outcome_month: date, horizon: int) -> DataFrame:

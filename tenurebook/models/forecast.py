@@ -15,20 +15,24 @@ from tenurebook.functions.aggregates import sum_if
 from tenurebook.functions.months import MonthRange, months_apart, shift_month
 from tenurebook.functions.rules import CommissionRule
 from tenurebook.operators.joins import lookup_join
-from tenurebook.plans.periods import HISTORY
+from tenurebook.plans.periods import history
 from tenurebook.sources.workspace import materialize
 
 HORIZON = 3
-# The last quarter is held back by default, so that the forecast can be set against it.
-LEARNING_SPAN = MonthRange(HISTORY.first, shift_month(HISTORY.last, -HORIZON))
 # The weight of a month relative to the one after it.
 DECAY = 0.75
 
 
 def city_deal_forecast(
-    spark: SparkSession, data_dir: str, learn_from: MonthRange = LEARNING_SPAN
+    spark: SparkSession, data_dir: str, months: MonthRange | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Each listed city's forecast and actual deals in the three months after ``learn_from``."""
+    """Each listed city's forecast and actual deals in the three months after ``months``.
+
+    By default it learns from the two years up to ``as_of`` but for their last quarter, so that the
+    forecast can be set against that.
+    """
+    recent = history(as_of)
+    learn_from = months or MonthRange(recent.first, shift_month(recent.last, -HORIZON))
     ahead = MonthRange(shift_month(learn_from.last, 1), shift_month(learn_from.last, HORIZON))
     data = SalesData(spark, data_dir, MonthRange(learn_from.first, ahead.last))
     counts = data.facts(CommissionRule.STRICT).groupBy("city_name", "date_slice").count()

@@ -1,5 +1,7 @@
 """Distinct agents, tenure quantiles and heavy accounts from summaries that tasks can combine."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tenurebook.operators.joins import lookup_join
 from tenurebook.operators.quantiles import summarize_histogram
 from tenurebook.operators.reports import detail_counts
 from tenurebook.operators.roster import RECORDED_TENURE
-from tenurebook.plans.periods import HISTORY
+from tenurebook.plans.periods import history
 from tenurebook.sources.monthly_table import MonthlyTable
 from tenurebook.sources.workspace import new_folder
 
@@ -23,12 +25,18 @@ TRAILING_MONTHS = 12
 
 
 def approx_active_agents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, months: MonthRange = HISTORY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    months: MonthRange | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Distinct deal-making agents per city and company-wide, in each month and its trailing year.
 
     The facts are read once, into a sketch per month and city that is stored in ``agent_sketches``.
+    Without ``months``, it covers the two years up to ``as_of``.
     """
+    months = months or history(as_of)
     facts = classed(SalesData(spark, data_dir, months).facts(CommissionRule.BASE))
     sketches = (
         facts.where(F.col("rieltor_id").isNotNull())

@@ -1,73 +1,89 @@
-"""The monthly reports under their published names, as of the latest close."""
+"""The monthly reports under their published names, for the month that is open on ``as_of``."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenurebook.plans.monthly import extracts, reports
 from tenurebook.plans.monthly.close import close_month
 from tenurebook.plans.monthly.routines import call_routine
-from tenurebook.plans.periods import CLOSING_DATE
+from tenurebook.plans.periods import business_date
 
 
-def deal_detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_detail_report(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each deal with its agent, managers, tenure and class, under the strict commission rule."""
-    return reports.month_detail(spark, data_dir, CLOSING_DATE)
+    return reports.month_detail(spark, data_dir, business_date(as_of))
 
 
-def deal_detail_routine(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_detail_routine(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The detail as SQL users get it, under the looser pattern rule."""
-    return call_routine(spark, data_dir, "deal_detail", CLOSING_DATE)
+    return call_routine(spark, data_dir, "deal_detail", business_date(as_of))
 
 
-def experience_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def experience_summary_report(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Deals by tenure band per city, managers and agent name, under the strict commission rule."""
-    return reports.month_summary(spark, data_dir, CLOSING_DATE)
+    return reports.month_summary(spark, data_dir, business_date(as_of))
 
 
-def experience_summary_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+def experience_summary_by_agent(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """The summary with the agent's id among its keys, so that namesakes stay apart."""
-    return reports.month_summary(spark, data_dir, CLOSING_DATE, split_namesakes=True)
+    return reports.month_summary(spark, data_dir, business_date(as_of), split_namesakes=True)
 
 
-def experience_summary_routine(spark: SparkSession, data_dir: str) -> DataFrame:
+def experience_summary_routine(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """The summary as SQL users get it, with commissions of any status."""
-    return call_routine(spark, data_dir, "experience_summary", CLOSING_DATE)
+    return call_routine(spark, data_dir, "experience_summary", business_date(as_of))
 
 
-def monthly_agent_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_agent_slice(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The agents who closed deals: the rows that the store keeps for the month."""
-    return reports.month_slice(spark, data_dir, CLOSING_DATE)
+    return reports.month_slice(spark, data_dir, business_date(as_of))
 
 
-def agent_slice_routine(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_slice_routine(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The slice as SQL users get it."""
-    return call_routine(spark, data_dir, "agent_slice", CLOSING_DATE)
+    return call_routine(spark, data_dir, "agent_slice", business_date(as_of))
 
 
-def strict_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_roster(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The working agents under the strict roster policy."""
-    return reports.month_roster(spark, data_dir, CLOSING_DATE)
+    return reports.month_roster(spark, data_dir, business_date(as_of))
 
 
-def monthly_deal_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_deal_count(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The number of local and interregional deals under the strict commission rule."""
-    return reports.month_deal_count(spark, data_dir, CLOSING_DATE)
+    return reports.month_deal_count(spark, data_dir, business_date(as_of))
 
 
-def roster_city_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_city_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """The CSV extract of all agents by city and tenure band."""
-    return extracts.export_roster(spark, data_dir, as_of=CLOSING_DATE)
+    return extracts.export_roster(spark, data_dir, out_dir, business_date(as_of))
 
 
-def deals_city_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def deals_city_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """The CSV extract of agents with deals by city and tenure band."""
-    return extracts.export_deals(spark, data_dir, as_of=CLOSING_DATE)
+    return extracts.export_deals(spark, data_dir, out_dir, business_date(as_of))
 
 
-def deposits_city_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposits_city_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """The CSV extract of agents with deposits by city and tenure band."""
-    return extracts.export_deposits(spark, data_dir, as_of=CLOSING_DATE)
+    return extracts.export_deposits(spark, data_dir, out_dir, business_date(as_of))
 
 
-def month_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_close_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """The month-end run's manifest: each output with the rows written to it."""
-    return close_month(spark, data_dir, as_of=CLOSING_DATE)
+    return close_month(spark, data_dir, out_dir, business_date(as_of))

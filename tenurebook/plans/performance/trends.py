@@ -1,5 +1,7 @@
 """How deals build up over time: month by month, day by day and from deposit to deal."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,13 +12,17 @@ from tenurebook.operators.facts import counted_deposits
 from tenurebook.operators.joins import lookup_join
 from tenurebook.operators.roster import AGENT_MONTH
 from tenurebook.operators.series import fill_gaps
-from tenurebook.plans.periods import HISTORY
+from tenurebook.plans.periods import history
 
 
 def city_activity_trend(
-    spark: SparkSession, data_dir: str, months: MonthRange = HISTORY
+    spark: SparkSession, data_dir: str, months: MonthRange | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Each city's deals in every month, with monthly, yearly, moving and year-to-date figures."""
+    """Each city's deals in every month, with monthly, yearly, moving and year-to-date figures.
+
+    Without ``months``, it covers the two years up to ``as_of``.
+    """
+    months = months or history(as_of)
     facts = SalesData(spark, data_dir, months).facts(CommissionRule.STRICT)
     counts = facts.groupBy("city_name", "date_slice").agg(F.count("*").alias("deal_count"))
     series = fill_gaps(counts, ["city_name"], "date_slice", months.as_array(), ["deal_count"])

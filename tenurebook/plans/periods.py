@@ -1,12 +1,30 @@
-"""The dates of the current edition of the reports. Move ``CLOSING_DATE`` on after each close."""
+"""The months that a job covers when it isn't told, all reckoned from one business date."""
 
+import os
 from datetime import date
 
-from tenurebook.functions.months import MonthRange, reporting_month, shift_month
+from tenurebook.functions.months import MonthRange, shift_month
 
-CLOSING_DATE = date(2025, 12, 2)
-CLOSED_MONTH = reporting_month(CLOSING_DATE)
-LATEST_MONTH = shift_month(CLOSED_MONTH, 1)
+# A scheduler that reruns an earlier day names that day in this environment variable.
+AS_OF_VARIABLE = "TENUREBOOK_AS_OF"
 
-# Series cover two years, so that the second can be compared with the first.
-HISTORY = MonthRange(shift_month(LATEST_MONTH, -23), LATEST_MONTH)
+
+def business_date(as_of: date | None = None) -> date:
+    """``as_of``, or else the date in the environment, or else today."""
+    scheduled = os.environ.get(AS_OF_VARIABLE)
+    return as_of or (date.fromisoformat(scheduled) if scheduled else date.today())
+
+
+def closed_month(as_of: date | None = None) -> date:
+    """The last calendar month that has ended."""
+    return shift_month(latest_month(as_of), -1)
+
+
+def latest_month(as_of: date | None = None) -> date:
+    """The calendar month that is under way."""
+    return business_date(as_of).replace(day=1)
+
+
+def history(as_of: date | None = None) -> MonthRange:
+    """Two years up to the latest month, so that the second can be compared with the first."""
+    return MonthRange(shift_month(latest_month(as_of), -23), latest_month(as_of))

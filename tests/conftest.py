@@ -6,19 +6,24 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tenurebook.operators.joins import ROWS_PER_SHARD_SETTING
+from tenurebook.plans.periods import AS_OF_VARIABLE
 from tenurebook.session import build_session
 from tests.awkward import awkward_tables
-from tests.rows import write_tables
+from tests.rows import CLOSING_NOVEMBER, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.master": "local[4]",
+            "spark.driver.memory": "3g",
+            # Hundreds of tiny jobs never earn back the time that full compilation takes.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn256m"
+            ),
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
@@ -28,6 +33,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def closing_november(monkeypatch) -> None:
+    """Jobs that are given no date run on the day that the sample tables were made for."""
+    monkeypatch.setenv(AS_OF_VARIABLE, CLOSING_NOVEMBER.isoformat())
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for the length of one test."""
@@ -48,18 +59,26 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture
 def as_if_large(configure) -> None:
     """Make joins take their routes for large data: nothing is broadcast, and keys are soon hot."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure(ROWS_PER_SHARD_SETTING, "40")
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+
+
+def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

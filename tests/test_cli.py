@@ -43,6 +43,9 @@ def test_the_life_of_a_store(spark, run, out_dir, capsys):
         (["extract", "deals", "--as-of", "2025-12-02"], "deals_extract/deals_extract.csv"),
         (["corrections", "--months", "2025-11"], "current_deals/first_load_month=2025-11-01"),
         (["sql", "SELECT * FROM deal_detail(DATE '2025-12-02')"], "query"),
+        (["copy", "--since", "2025-11-01"], "deals.parquet/date_slice=2025-11-01"),
+        (["publish", "from_the_command_line"], "agent_slices/date_slice=2025-11-01"),
+        (["run", "roster_city_extract"], "roster_extract/roster_extract.csv"),
         (["run", "sales_roster"], "results/sales_roster"),
         (["run", "unified_deal_feed"], "strict_facts/date_slice=2025-11-01"),
     ],
@@ -58,8 +61,26 @@ def test_streams_show_their_table(run, capsys, name):
     assert "2025-11-" in capsys.readouterr().out
 
 
+def test_run_takes_a_date_and_puts_every_output_of_a_close_below_the_folder(run, out_dir):
+    assert run("run", "month_close_run", "--as-of", "2025-11-02") == 0
+    extracts = [f"{kind}_extract" for kind in ("roster", "deals", "deposits")]
+    assert all(Path(out_dir, "2025-10", name).exists() for name in ["detail", "summary", *extracts])
+    assert Path(out_dir, f"agent_slices/date_slice={OCTOBER}").exists()
+
+
+def test_run_takes_months(spark, run, out_dir):
+    assert run("run", "city_activity_trend", "--months", "2025-09..2025-10") == 0
+    trend = spark.read.parquet(f"{out_dir}/results/city_activity_trend")
+    assert values(trend, "date_slice") == [SEPTEMBER, OCTOBER]
+
+
 @pytest.mark.parametrize(
-    "args", [["report", "slice", "--rule", "strict"], ["backfill", "--months", "2025-11..2025-01"]]
+    "args",
+    [
+        ["report", "slice", "--rule", "strict"],
+        ["backfill", "--months", "2025-11..2025-01"],
+        ["run", "sales_roster", "--as-of", "2025-11-02"],
+    ],
 )
 def test_bad_arguments_are_refused(run, args):
     with pytest.raises(SystemExit, match="2"):

@@ -14,10 +14,21 @@ from tenurebook.models.band_cuts import with_best_bands
 from tenurebook.models.forecast import city_deal_forecast
 from tenurebook.models.rehires import rehire_identity_linking, returner_band_corrections
 from tenurebook.models.specialisation import SHARES, agent_specialisation_clusters
-from tenurebook.plans.periods import HISTORY
+from tenurebook.plans.periods import history
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_table, query_terms, tuples
-from tests.rows import DECEMBER, NOVEMBER, OCTOBER, SEPTEMBER, deal, employee, values
+from tests.rows import (
+    CLOSING_NOVEMBER,
+    DECEMBER,
+    NOVEMBER,
+    OCTOBER,
+    SEPTEMBER,
+    deal,
+    employee,
+    values,
+)
+
+HISTORY = history(CLOSING_NOVEMBER)
 
 # Each model's examples, with their outcome and the score of the baseline that it has to beat.
 EXAMPLES = {
@@ -244,3 +255,16 @@ def test_returners_are_found_again_after_their_ids_are_hidden(spark, large_sampl
     right = sum(new == old + offset for new, old in found)
     assert right / len(found) > 0.99
     assert right / len(hidden) > 0.9
+
+
+def test_few_newcomers_are_linked_by_chance(spark, large_sample_dir, data_with):
+    """With the names shuffled across ids, every link is a false one."""
+    staff = query_terms(large_sample_dir, "FROM employees").to_pylist()
+    names = dict(sorted((row["employee_id"], row["employee_name"] or "") for row in staff))
+    shuffled = dict(zip(names, random.Random(0).sample(list(names.values()), len(names))))
+    renamed = [row | {"employee_name": shuffled[row["employee_id"]]} for row in staff]
+    newcomers = names.keys() - {
+        row["employee_id"] for row in staff if row["period"] <= HISTORY.first
+    }
+    links = rehire_identity_linking(spark, data_with(employees=renamed))
+    assert links.count() < len(newcomers) / 1000
