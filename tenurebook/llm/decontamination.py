@@ -22,7 +22,7 @@ from tenurebook.llm.relational import (
 )
 from tenurebook.sources.workspace import materialize
 
-SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WINDOW_WORDS = 10
 # A larger hash set is not broadcast; the windows then reach it by a shuffle, with the same result.
 MAX_BROADCAST_BYTES = 256 << 20
