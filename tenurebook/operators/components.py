@@ -101,6 +101,6 @@ def _as_stars(links: DataFrame, graph: list[str], seed: int) -> DataFrame:
             yield stars_of(pd.concat(held))
 
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    distinct = links.where(F.col("a") != F.col("b")).select(*graph, *ends).distinct()
-    ranked = distinct.withColumns({f"rank_{end}": _rank(end, seed) for end in "ab"})
-    return ranked.mapInPandas(rewrite, distinct.schema)
+    proper = links.where(F.col("a") != F.col("b")).select(*graph, *ends)
+    ranked = proper.withColumns({f"rank_{end}": _rank(end, seed) for end in "ab"})
+    return ranked.mapInPandas(rewrite, proper.schema)
