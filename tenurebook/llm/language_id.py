@@ -30,6 +30,8 @@ from tenurebook.sources.workspace import ScratchTables
 UNDETERMINED = "und"
 ORDERS = range(1, 5)
 HASH_BITS = 17
+# Each machine takes half a megabyte, so a column of stray values must not pass for languages.
+MAX_LANGUAGES = 300
 
 # ISO 639-1 codes of closely related languages. Any other language is a family of its own.
 FAMILIES = {
@@ -95,7 +97,10 @@ def train_language_id(
     labelled = docs.select(F.col("lang").alias("label"), version(), F.length("text").alias("chars"))
     with ScratchTables() as scratch:
         sample = bounded_sample(labelled, docs, bound, scratch)
-        languages = sorted(row.label for row in sample.select("label").distinct().collect())
+        labels = sample.select("label").distinct().take(MAX_LANGUAGES + 1)
+        if len(labels) > MAX_LANGUAGES:
+            raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+        languages = sorted(row.label for row in labels)
         related = _group_by_family(languages, families)
         pairs = [pair for family in related for pair in combinations(family, 2)]
         contests = [(family, languages) for family in related] + [(p[:1], p) for p in pairs]
