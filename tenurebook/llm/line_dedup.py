@@ -8,7 +8,12 @@ and the others are copies. Copies that touch are joined, which gives the maximal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenurebook.llm.line_suffixes import line_suffix_array, rank_section, split_lines
+from tenurebook.llm.line_suffixes import (
+    line_suffix_array,
+    rank_section,
+    repeated_stretches,
+    split_lines,
+)
 from tenurebook.llm.relational import (
     DOCUMENT,
     span_total,
@@ -41,8 +46,10 @@ def remove_repeated_lines(
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
     with ScratchTables() as scratch:
-        suffixes = line_suffix_array(docs, scratch)
-        runs = materialize(_later_runs(suffixes, min_lines, long_line_chars))
+        stretches = repeated_stretches(docs, scratch)
+        needed = F.when(F.col("chars") >= long_line_chars, 1).otherwise(min_lines)
+        originals = _originals(line_suffix_array(stretches, scratch), needed)
+        runs = materialize(_later_runs(stretches, originals, needed))
 
     def cut(found: Column) -> dict[str, Column]:
         rest = F.array_join(without_spans(split_lines(F.col("text")), found["runs"]), "\n")
@@ -66,18 +73,22 @@ def drop_repeated_lines(
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _later_runs(suffixes: DataFrame, min_lines: int, long_line_chars: int) -> DataFrame:
+def _originals(suffixes: DataFrame, needed: Column) -> DataFrame:
+    """The earliest place in each interval of suffixes that share the ``needed`` lines."""
+    opens = (F.col("lcp") < needed).cast("long")
+    long_enough = suffixes.where(F.col("length") >= needed)
+    numbered = with_total_before(long_enough, [], rank_section("rank"), "rank", opens, "opened")
+    intervals = numbered.groupBy(F.col("opened") + opens)
+    return intervals.agg(F.min("place").alias("first")).select("first.*")
+
+
+def _later_runs(stretches: DataFrame, originals: DataFrame, needed: Column) -> DataFrame:
     """The ``runs`` to delete from each document that has any."""
-    needed = F.when(F.col("chars") >= long_line_chars, 1).otherwise(min_lines)
-    suffixes = suffixes.withColumns({"needed": needed, "place": F.struct(*DOCUMENT, "line")})
-    suffixes = suffixes.where(F.col("length") >= F.col("needed"))
-
-    opens = (F.col("lcp") < F.col("needed")).cast("long").alias("opens")
-    ranks = suffixes.groupBy("rank", opens).agg(F.min("place").alias("place"))
-    ranks = with_total_before(ranks, [], rank_section("rank"), "rank", F.col("opens"), "interval")
-    ranks = ranks.withColumn("interval", F.col("interval") + F.col("opens"))
-    originals = ranks.groupBy("interval").agg(F.min("place").alias("place")).select("place.*")
-
-    copies = suffixes.join(originals, [*DOCUMENT, "line"], "left_anti")
-    lines = F.sequence("line", F.col("line") + F.col("needed") - 1)
+    copies = (
+        stretches.select("*", F.posexplode("ids.chars").alias("offset", "chars"))
+        .where(F.size("ids") - F.col("offset") >= needed)
+        .select(*DOCUMENT, (F.col("first_line") + F.col("offset")).alias("line"), "chars")
+        .join(originals, [*DOCUMENT, "line"], "left_anti")
+    )
+    lines = F.sequence("line", F.col("line") + needed - 1)
     return copies.groupBy(*DOCUMENT).agg(spans_of(F.flatten(F.collect_list(lines))).alias("runs"))

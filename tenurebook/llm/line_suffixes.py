@@ -1,13 +1,14 @@
 """The suffix array of a corpus whose symbols are lines, by distributed prefix doubling.
 
-A line's id is a 128-bit digest of it without its outer white space. Blank lines are no symbols:
-they belong to the line before them. No repeat crosses a line that occurs only once, so such lines
-end suffixes as the end of a document does, and only the *stretches* between them are sorted.
+A line's id is 96 bits of hash and its length, without its outer white space. Blank lines are no
+symbols: they belong to the line before them. No repeat crosses a line that occurs only once, so
+such lines end suffixes as the end of a document does. Only the *stretches* between them are sorted,
+and equal stretches only once.
 
 A suffix's rank is the number of suffixes that sort before it on the lines compared so far (Larsson
 and Sadakane, "Faster suffix sorting"). Each step doubles that depth by pairing a rank with the one
 that many lines on. Ranks of this kind stay valid when others are refined, so a stretch leaves the
-loop once it has been compared to its end, and only long repeats pay for the late steps.
+loop once none of its suffixes is tied, and only long repeats pay for the late steps.
 """
 
 from functools import reduce
@@ -19,6 +20,7 @@ from tenurebook.llm.relational import DOCUMENT, versioned, with_total_before
 from tenurebook.operators.joins import lookup_join
 from tenurebook.sources.workspace import ScratchTables
 
+SUFFIX = ("stretch", "offset")
 WHITE_SPACE = " \t\n\v\f\r"
 BEFORE_FILLED_LINE = r"\n(?=[^\S\n]*\S)"
 # Running totals over ranks are taken in sections of 2 ** SECTION_BITS.
@@ -35,81 +37,78 @@ def rank_section(rank: str) -> Column:
     return F.shiftright(rank, SECTION_BITS)
 
 
-def line_suffix_array(docs: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """A row for each suffix that starts with a repeated line, valid while ``scratch`` is open.
-
-    Columns: the document, the ``line`` number and that line's ``chars``, the suffix's ``length`` in
-    lines, its ``rank``, which equal suffixes share, and ``lcp``, the number of lines it has in
-    common with the suffixes of the rank before. Rows without an id are left out.
-    """
-    stretches = _stretches(docs, scratch)
-    suffixes = _sort_suffixes(stretches, scratch)
-    ranked = lookup_join(suffixes, _common_prefixes(suffixes, stretches, scratch), ["rank"])
-    places = stretches.select(
-        "stretch", *DOCUMENT, "first_line", F.posexplode("chars").alias("offset", "chars")
-    )
-    return scratch.write(
-        ranked.join(places, ["stretch", "offset"]).select(
-            *DOCUMENT,
-            (F.col("first_line") + F.col("offset")).alias("line"),
-            "chars",
-            (F.col("size") - F.col("offset")).alias("length"),
-            "rank",
-            "lcp",
-        )
-    )
-
-
-def _stretches(docs: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """Each maximal run of repeated lines in a document, with the ``ids`` of those lines."""
+def repeated_stretches(docs: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """The ``first_line`` and ``ids`` of each run of repeated lines in a document with an id."""
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    filled = F.filter(trimmed, lambda line, number: (line != "") | (number == 0))
+    identity = {"hash": F.xxhash64("text"), "check": F.hash("text"), "chars": F.length("text")}
     lines = scratch.write(
         versioned(docs.where(F.col("doc_id").isNotNull()))
-        .select(*DOCUMENT, F.posexplode(split_lines(F.col("text"))).alias("line", "text"))
-        .withColumn("text", F.btrim("text", F.lit(WHITE_SPACE)))
-        .select(
-            *DOCUMENT, "line", F.unhex(F.md5("text")).alias("id"), F.length("text").alias("chars")
-        )
+        .select(*DOCUMENT, F.posexplode(filled).alias("line", "text"))
+        .withColumns(identity)
+        .drop("text")
     )
-    repeated = lines.where(F.col("chars") > 0).groupBy("id").count().where(F.col("count") > 1)
+    repeated = lines.where(F.col("chars") > 0).groupBy("hash").count().where(F.col("count") > 1)
     in_document = Window.partitionBy(*DOCUMENT).orderBy("line")
+    numbered_id = F.struct("line", F.struct(*identity).alias("id"))
     stretches = scratch.write(
-        lookup_join(lines, repeated, ["id"], "left_semi")
+        lookup_join(lines, repeated, ["hash"], "left_semi")
         .distinct()
         .withColumn("skipped", F.col("line") - F.row_number().over(in_document))
         .groupBy(*DOCUMENT, "skipped")
-        .agg(F.sort_array(F.collect_list(F.struct("line", "id", "chars"))).alias("lines"))
-        .select(
-            F.monotonically_increasing_id().alias("stretch"),
-            *DOCUMENT,
-            F.col("lines")[0]["line"].alias("first_line"),
-            F.size("lines").alias("size"),
-            F.col("lines.id").alias("ids"),
-            F.col("lines.chars").alias("chars"),
+        .agg(
+            F.min("line").alias("first_line"),
+            F.sort_array(F.collect_list(numbered_id))["id"].alias("ids"),
         )
+        .drop("skipped")
     )
     scratch.release(lines)
     return stretches
 
 
-def _sort_suffixes(stretches: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """Each suffix's final ``rank``, and the depth ``parted_at`` at which that rank last moved."""
-    unsorted = stretches.select(
+def line_suffix_array(stretches: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """A row for each different suffix of the stretches, valid while ``scratch`` is open.
+
+    Columns: its ``rank``; ``lcp``, the number of lines it has in common with the suffix before it;
+    its ``length`` in lines; the ``chars`` of its first line; and the ``place`` (document and line)
+    where it first occurs.
+    """
+    different = scratch.write(
+        stretches.groupBy("ids")
+        .agg(F.min(F.struct(*DOCUMENT, F.col("first_line").alias("line"))).alias("place"))
+        .withColumns({"size": F.size("ids"), "stretch": F.monotonically_increasing_id()})
+    )
+    suffixes = different.select("*", F.posexplode("ids").alias("offset", "id")).select(
         "stretch",
-        "size",
-        F.posexplode("ids").alias("offset", "next"),
-        F.lit(0).cast("long").alias("rank"),
-        F.lit(0).alias("parted_at"),
+        "offset",
+        "id",
+        (F.col("size") - F.col("offset")).alias("length"),
+        F.col("place").withField("line", F.col("place.line") + F.col("offset")).alias("place"),
+    )
+    ranks = scratch.write(
+        _sort_suffixes(suffixes, scratch)
+        .groupBy("rank", "parted_at", "length", F.col("id.chars").alias("chars"))
+        .agg(F.count("*").alias("copies"), F.min(F.struct("place", *SUFFIX)).alias("first"))
+        .select("rank", "parted_at", "length", "chars", "copies", "first.*")
     )
-    active = scratch.write(_refine(unsorted, F.substring(F.hex("next"), 1, 3), depth=0))
-    longest = stretches.agg(F.max("size")).first()[0] or 0
-    finished, depth = [], 1
-    while depth < longest:
-        finished.append(active.where(F.col("size") < depth))
-        further_on = F.lead("rank", depth, -1).over(Window.partitionBy("stretch").orderBy("offset"))
-        paired = active.where(F.col("size") >= depth).withColumn("next", further_on)
-        active = scratch.write(_refine(paired, rank_section("next"), depth))
+    described = ranks.select("rank", "length", "chars", "place")
+    return scratch.write(described.join(_common_prefixes(ranks, different), "rank"))
+
+
+def _sort_suffixes(suffixes: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """The suffixes with their final ``rank`` and ``parted_at``, the depth where it last moved."""
+    unsorted = suffixes.select(*SUFFIX, "length", F.col("id").alias("next"))
+    unsorted = unsorted.withColumns({"rank": F.lit(0).cast("long"), "parted_at": F.lit(0)})
+    steps = [scratch.write(_refine(unsorted, F.shiftright("next.hash", 52), depth=0))]
+    stretch, depth = Window.partitionBy("stretch"), 1
+    while not steps[-1].where(undecided := F.col("tied") & (F.col("length") >= depth)).isEmpty():
+        further_on = F.lead("rank", depth, -1).over(stretch.orderBy("offset"))
+        paired = steps[-1].withColumns({"next": further_on, "open": F.max(undecided).over(stretch)})
+        steps.append(scratch.write(_refine(paired.where("open"), rank_section("next"), depth)))
         depth *= 2
-    return reduce(DataFrame.unionByName, finished, active)
+    # A rank and its depth only ever rise, so the greatest are those of a suffix's last step.
+    latest = (F.max(name).alias(name) for name in ("rank", "parted_at"))
+    return reduce(DataFrame.union, steps).groupBy(*SUFFIX).agg(*latest).join(suffixes, list(SUFFIX))
 
 
 def _refine(suffixes: DataFrame, section: Column, depth: int) -> DataFrame:
@@ -117,28 +116,21 @@ def _refine(suffixes: DataFrame, section: Column, depth: int) -> DataFrame:
     counts = suffixes.groupBy("rank", "next").count()
     shifts = with_total_before(counts, ["rank"], section, "next", F.col("count"), "shift")
     return lookup_join(suffixes, shifts, ["rank", "next"]).select(
-        "stretch",
-        "size",
-        "offset",
+        *SUFFIX,
+        "length",
         (F.col("rank") + F.col("shift")).alias("rank"),
         F.when(F.col("shift") > 0, depth).otherwise(F.col("parted_at")).alias("parted_at"),
+        (F.col("count") > 1).alias("tied"),
     )
 
 
-def _common_prefixes(
-    suffixes: DataFrame, stretches: DataFrame, scratch: ScratchTables
-) -> DataFrame:
+def _common_prefixes(ranks: DataFrame, stretches: DataFrame) -> DataFrame:
     """The ``lcp`` of each rank.
 
     Neighbours that parted at depth d share at least d lines and fewer than 2 d, which settles the
     depths 0 and 1. Consecutive suffixes whose neighbours are consecutive too meet the same
     difference, so only the last of them is compared, and the work stays near linear.
     """
-    ranks = scratch.write(
-        suffixes.groupBy("rank", "parted_at")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("stretch", "offset")).alias("place"))
-        .select("rank", "parted_at", "copies", "place.*")
-    )
     before = ranks.select(F.col("rank") + F.col("copies"), "stretch", "offset")
     alignment = ["stretch", "other", "lag"]
     along = Window.partitionBy(*alignment).orderBy("offset")

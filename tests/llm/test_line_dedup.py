@@ -1,6 +1,5 @@
 """The suffix array of lines against plain sorting, and deleted runs against a table of all runs."""
 
-import hashlib
 import random
 from collections import Counter
 from os.path import commonprefix
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenurebook.llm import line_suffixes
 from tenurebook.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
+from tenurebook.llm.line_suffixes import line_suffix_array, repeated_stretches
 from tenurebook.sources.workspace import ScratchTables
 from tests.llm.brute_force import line_rows
 from tests.llm.corpus import assert_clashes_kept, frame, odd_docs, prose, tally
@@ -29,15 +29,20 @@ def test_ranks_and_common_prefixes(spark):
     dice = random.Random(0)
     texts = ["".join(dice.choices("ab", (5, 1), k=dice.randint(1, 16))) for _ in range(30)]
     docs = frame(spark, [(doc_id, "\n".join(text)) for doc_id, text in enumerate(texts)])
-    ids = [[hashlib.md5(line.encode()).digest() for line in text] for text in texts]
-    suffixes = {(n, at): lines[at:] for n, lines in enumerate(ids) for at in range(len(lines))}
-    ordered, expected = sorted(suffixes.values()), Counter()
-    for place, suffix in suffixes.items():
-        rank = ordered.index(suffix)
-        expected[*place, rank, len(commonprefix([ordered[rank - 1], suffix])) if rank else 0] += 1
+    line_ids = dict(zip("ab", spark.sql("SELECT xxhash64('a'), xxhash64('b')").first()))
+    suffixes = sorted(
+        ([line_ids[line] for line in text[at:]], texts.index(text), at)
+        for text in set(texts)
+        for at in range(len(text))
+    )
+    expected, previous = Counter(), []
+    for rank, (suffix, doc_id, line) in enumerate(suffixes):
+        if suffix != previous:
+            expected[doc_id, line, rank, len(commonprefix([previous, suffix]))] += 1
+        previous = suffix
     with ScratchTables() as scratch:
-        array = line_suffixes.line_suffix_array(docs, scratch)
-        assert tally(array, "doc_id", "line", "rank", "lcp") == expected
+        array = line_suffix_array(repeated_stretches(docs, scratch), scratch)
+        assert tally(array, "place.doc_id", "place.line", "rank", "lcp") == expected
 
 
 def test_runs_long_lines_blank_lines_and_odd_rows(spark):
