@@ -20,6 +20,15 @@ def versioned(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), version(), "text")
 
 
+def beside_texts(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows about documents for a join with the texts.
+
+    They grow with the corpus and compress too well for their file size to justify a broadcast. As a
+    hash table in each partition, they also spare the texts a sort.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
@@ -31,7 +40,7 @@ def with_findings(
     key, found = (f"{purpose}_{uuid.uuid4().hex}" for purpose in ("version", "found"))
     row = F.col(found)
     same = F.col("doc_id").eqNullSafe(row["doc_id"]) & (F.col(key) == row["version"])
-    packed = findings.select(F.struct("*").alias(found))
+    packed = beside_texts(findings.select(F.struct("*").alias(found)))
     joined = docs.withColumn(key, version()).join(packed, same, "left")
     return joined.withColumns(columns(row)).drop(key, found)
 

@@ -21,7 +21,7 @@ from tenurebook.llm.linear import (
     confidence,
     fit_machine,
 )
-from tenurebook.llm.relational import DOCUMENT, version
+from tenurebook.llm.relational import DOCUMENT, beside_texts, version
 from tenurebook.llm.tasks import ship_package, text_slices
 from tenurebook.operators.joins import lookup_join
 from tenurebook.sources.workspace import ScratchTables
@@ -99,7 +99,7 @@ def train_toxicity(
         if not toxic or not clean:
             return _untrained()
         tasks = docs.sparkSession.sparkContext.defaultParallelism + chars // COUNTED_CHARS_PER_TASK
-        examples = lookup_join(docs.select("*", version()), labelled, DOCUMENT)
+        examples = lookup_join(docs.select("*", version()), beside_texts(labelled), DOCUMENT)
         features = _log_count_ratios(examples.coalesce(tasks), toxic, clean)
 
         def fit(sample: pa.Table) -> pa.Table:
