@@ -15,7 +15,6 @@ from tenurebook.llm.texts import Texts, Words
 HASHES_PER_COLLECTION = 3
 SIGNATURES = "doc_id long, version long, n_shingles long, fingerprint binary, halves array<long>"
 SHINGLE_SETS = "node long, shingles array<long>"
-MERGES = "node long, root long, merged long, guest boolean"
 
 
 @dataclass(frozen=True)
@@ -41,14 +40,14 @@ class Likeness:
 
     @property
     def collections(self) -> int:
-        """The fewest hash collections of which a pair at the threshold all but surely shares two."""
+        """The fewest collections of which a pair at the threshold all but surely shares two."""
         same = self.threshold**HASHES_PER_COLLECTION
         misses = ((m, (1 - same) ** m + m * same * (1 - same) ** (m - 1)) for m in count(2))
         return next(m for m, chance in misses if chance <= self.miss_rate)
 
 
 def sign(likeness: Likeness, docs: pa.RecordBatch) -> pa.RecordBatch:
-    """Each text's set size, a 128-bit fingerprint of the set, and a half key for each collection."""
+    """Each text's set size, a 128-bit fingerprint of the set, and a half key per collection."""
     offsets, shingles = _hashed_sets(docs["text"], likeness.shingle_words)
     filled = np.diff(offsets) > 0
     starts = offsets[:-1][filled]
@@ -81,7 +80,8 @@ def verify_cell(likeness: Likeness, cell: pa.Table) -> pa.Table:
 
     Members with one ``root`` are known to be connected, and connected members are never compared,
     so a group of close copies costs one comparison for each. Links are confirmed on the shingles
-    themselves. ``merged`` is the root of the most central member that each one reaches.
+    themselves. In place of ``halves`` and ``text``, each gets ``merged``: the root of the most
+    central member that it reaches.
     """
     cell = cell.sort_by([("centrality", "descending"), ("node", "descending")])
     offsets, shingles = _exact_sets(cell["text"].combine_chunks(), likeness.shingle_words)
@@ -107,9 +107,7 @@ def verify_cell(likeness: Likeness, cell: pa.Table) -> pa.Table:
         common = np.add.reduceat(held, offsets_of(sizes[others])[:-1], dtype=np.int64)
         joined = group[np.append(alike(common, member, others), member)]
         group[np.isin(group, joined)] = joined.min()
-    return pa.table(
-        {"node": cell["node"], "root": roots, "merged": roots[group], "guest": cell["guest"]}
-    )
+    return cell.drop_columns(["halves", "text"]).append_column("merged", pa.array(roots[group]))
 
 
 def _shingle_starts(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,10 +123,10 @@ def _hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _exact_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(Texts(pc.ascii_lower(texts))).single_spaced()
+    words = Words(Texts(pc.ascii_lower(texts)))
     starts, offsets = _shingle_starts(words, width)
-    lasts = starts + np.minimum(words.remaining[starts], width) - 1
-    _, numbers = words.texts.distinct_slices(words.starts[starts], words.ends[lasts])
+    ends = starts + np.repeat(np.minimum(words.counts, width), np.diff(offsets))
+    _, numbers = words.distinct_phrases(starts, ends)
     return _as_sets(offsets, numbers)
 
 

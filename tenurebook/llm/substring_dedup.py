@@ -6,14 +6,16 @@ whole block of its original (Bentley and McIlroy, "Data compression using long c
 1. **Probe.** The blocks are indexed by hash, and the window of that length at every word probes the
    index. A false hit only costs work.
 2. **Extend.** Hits meet at their anchor, with the words around them. There each hit grows to the
-   left and right as far as it agrees, byte for byte, with an earlier document. All hits of an anchor
-   grow together, by grouping, so a block that a million documents share makes no pairs.
+   left and right as far as it agrees, byte for byte, with an earlier document. All hits of an
+   anchor grow together, by grouping, so a block that a million documents share makes no pairs.
+   An anchor with too many hits for one task is split by the words that its hits grow into.
 3. **Join.** A hit need only grow until it overlaps the next block of its original, where another
    hit takes over. Overlapping hits are joined into maximal repeats and cut out.
 """
 
 from collections.abc import Generator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenurebook.llm.arrays import Spans
+from tenurebook.llm.arrays import Spans, distinct_hashes, mix, offsets_of, ranges
 from tenurebook.llm.shards import SHARD_BYTES, Lookup, Request, run_on_shards
 from tenurebook.llm.texts import Texts, Words
 
-# What a shard knows about a window hash: that it is a block's, and that it occurs more than once.
-INDEXED, REPEATED = 1, 2
+# What a probe finds in the index.
+MISS, HIT, CROWDED = 0, 1, 2
 
+# The lowest bit of the marks says that the key is a block's. The others are its count's bit length.
 PROBES = pa.schema({"key": pa.uint32(), "marks": pa.uint8()})
-VERDICTS = pa.schema({"hit": pa.bool_()})
+VERDICTS = pa.schema({"found": pa.uint8()})
 HITS = pa.schema({"doc_id": pa.int64(), "before": pa.int16(), "context": pa.binary()})
 EXTENTS = pa.schema({"to_left": pa.int16(), "to_right": pa.int16()})
 RESULT = (
@@ -38,6 +41,14 @@ RESULT = (
 )
 
 
+class _Hits(NamedTuple):
+    """For each hit, its first word, its anchor's hash and whether that anchor is crowded."""
+
+    words: np.ndarray
+    anchors: np.ndarray
+    crowded: np.ndarray
+
+
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 13, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -53,8 +64,10 @@ def remove_repeated_passages(
     """
     if not 1 <= min_words < 1 << 15:
         raise ValueError("min_words must be from 1 to 32767")
+    # The hits of an anchor below this count take less room than half a shard.
+    crowd = max(shard_bytes // (40 * min_words), 2)
     lookups = [
-        Lookup(PROBES, _probe_index, VERDICTS),
+        Lookup(PROBES, partial(_probe_index, crowd), VERDICTS),
         Lookup(HITS, partial(_extend_hits, min_words), EXTENTS),
     ]
     cut = run_on_shards(docs, partial(_cut_shard, min_words), lookups, RESULT, shard_bytes)
@@ -66,9 +79,9 @@ def _cut_shard(min_words: int, docs: pa.Table) -> Generator[Request | pa.Table,
     words = Words(Texts(docs["text"]))
     block = (min_words + 1) // 2
     takes_part = docs["doc_id"].is_valid().to_numpy() & (words.counts >= min_words)
-    hits, anchors = yield from _find_hits(words, takes_part, block)
-    ids = docs["doc_id"].fill_null(0).to_numpy()[words.owners[hits]]
-    repeats = yield from _grow_hits(words, hits, anchors, ids, block, min_words)
+    hits = yield from _find_hits(words, takes_part, block)
+    ids = docs["doc_id"].fill_null(0).to_numpy()
+    repeats = yield from _grow_hits(words, hits, ids, block, min_words)
 
     text_ends = words.texts.offsets[repeats.lists + 1] - 1
     next_words = np.append(words.starts, len(words.texts.data))[repeats.ends]
@@ -86,45 +99,54 @@ def _cut_shard(min_words: int, docs: pa.Table) -> Generator[Request | pa.Table,
 
 def _find_hits(
     words: Words, takes_part: np.ndarray, block: int
-) -> Generator[Request, pa.Table, tuple[np.ndarray, np.ndarray]]:
-    """The words that start a window which hits a block, or a block which is hit, and their hashes."""
-    probes = np.flatnonzero((words.remaining >= block) & takes_part[words.owners])
-    is_block = (probes - words.offsets[words.owners[probes]]) % block == 0
-    keys, which, counts = np.unique(
-        words.window_hashes(block)[probes], return_inverse=True, return_counts=True
-    )
-    marks = (counts > 1) * np.uint8(REPEATED)
-    marks[which[is_block]] |= INDEXED
-    verdicts = yield Request(keys >> 32, pa.table([keys.astype(np.uint32), marks], schema=PROBES))
-    found = verdicts["hit"].to_numpy()[which]
-    return probes[found], keys[which[found]]
-
-
-def _probe_index(probes: pa.Table) -> pa.Table:
+) -> Generator[Request, pa.Table, _Hits]:
+    """The windows that hit a block, and the blocks that are hit."""
+    counts = np.where(takes_part, words.counts - block + 1, 0)
+    keys, which = distinct_hashes(words.window_hashes(block)[ranges(words.offsets[:-1], counts)])
+    first_probes, block_counts = offsets_of(counts), -(-counts // block)
+    blocks = np.repeat(first_probes[:-1], block_counts) + block * ranges(0, block_counts)
+    marks = np.frexp(np.bincount(which).astype(np.float32))[1].astype(np.uint8) << 1
+    marks[which[blocks]] |= 1
+    verdicts = yield Request(keys, pa.table([keys.astype(np.uint32), marks], schema=PROBES))
+
+    by_key = verdicts["found"].to_numpy()
+    found = np.flatnonzero((by_key != MISS)[which])
+    texts = np.searchsorted(first_probes, found, "right") - 1
+    hits = words.offsets[texts] + found - first_probes[texts]
+    return _Hits(hits, keys[which[found]], by_key[which[found]] == CROWDED)
+
+
+def _probe_index(crowd: int, probes: pa.Table) -> pa.Table:
     """Index a bucket's blocks and tell which probes hit one. A block doesn't hit itself."""
     keys, marks = probes["key"].to_numpy(), probes["marks"].to_numpy()
-    index = keys[marks & INDEXED > 0]
-    ordered = np.sort(keys)
-    twice = np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], keys[marks & REPEATED > 0]])
-    anchors = pa.array(index).filter(pc.is_in(index, pa.array(twice)))
-    return pa.table([pc.is_in(keys, anchors)], schema=VERDICTS)
+    entry = pc.index_in(keys, pa.array(keys[marks & 1 > 0])).fill_null(-1).to_numpy()
+    known = np.flatnonzero(entry >= 0)
+    at_least = np.bincount(entry[known], np.ldexp(0.5, marks[known] >> 1))[entry[known]]
+    found = np.full(len(keys), MISS, np.uint8)
+    found[known] = np.select([at_least > crowd, at_least > 1], [CROWDED, HIT], MISS)
+    return pa.table([found], schema=VERDICTS)
 
 
 def _grow_hits(
-    words: Words, hits: np.ndarray, anchors: np.ndarray, ids: np.ndarray, block: int, min_words: int
+    words: Words, found: _Hits, doc_ids: np.ndarray, block: int, min_words: int
 ) -> Generator[Request, pa.Table, Spans]:
     """The maximal repeats around a shard's hits. Of equal hits, only the earliest is sent."""
-    before = np.minimum(hits - words.offsets[words.owners[hits]], min_words - block)
-    after = np.minimum(words.remaining[hits], min_words)
-    spaced = words.single_spaced()
-    contexts, context_of = spaced.texts.distinct_slices(
-        spaced.starts[hits - before], spaced.ends[hits + after - 1]
-    )
+    texts = words.text_of(found.words)
+    before = np.minimum(found.words - words.offsets[texts], min_words - block)
+    after = np.minimum(words.offsets[texts + 1] - found.words, min_words)
+    ways = np.where(found.crowded, before + after - min_words + 1, 1)
+    hits, routes, crowded, ids = (column.repeat(ways) for column in (*found, doc_ids[texts]))
+    before = before.repeat(ways) - ranges(0, ways)
+    after = np.where(crowded, min_words - before, after.repeat(ways))
+
+    contexts, context_of = words.distinct_phrases(hits - before, hits + after)
     _, sent, stand_in = np.unique(
         context_of * min_words + before, return_index=True, return_inverse=True
     )
-    columns = [ids[sent], before[sent], contexts.cast(pa.binary()).take(context_of[sent])]
-    extents = yield Request(anchors[sent], pa.table(columns, schema=HITS))
+    contexts, routes = contexts.cast(pa.binary()).take(context_of[sent]), routes[sent]
+    passages = Texts(contexts.filter(crowded[sent]))
+    routes[crowded[sent]] = mix(passages.hashes(passages.offsets[:-1], passages.offsets[1:]))
+    extents = yield Request(routes, pa.table([ids[sent], before[sent], contexts], schema=HITS))
 
     follows_own_shard = ids > ids[sent][stand_in]
     starts = hits - np.where(follows_own_shard, before, extents["to_left"].to_numpy()[stand_in])

@@ -12,12 +12,12 @@ from tenurebook.llm.arrays import (
     mix,
     odd_multipliers,
     offsets_of,
-    owners,
     ranges,
 )
 
 # Zero bytes after the last text, so that a wide read may start at any of its bytes.
 PADDING = 16
+HASHED_AT_ONCE = 1 << 14
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Arrow's layout of a string view. A string of up to 12 bytes lies in the view itself.
 STRING_VIEW = np.dtype([("size", "<u4"), ("head", "<u4"), ("tail_or_place", "<u8")])
@@ -71,7 +71,13 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte range."""
-        sizes = ends - starts
+        hashes = np.empty(len(starts), np.uint64)
+        for first in range(0, len(starts), HASHED_AT_ONCE):
+            part = slice(first, first + HASHED_AT_ONCE)
+            hashes[part] = self._hash_ranges(starts[part], ends[part] - starts[part])
+        return hashes
+
+    def _hash_ranges(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         hashes = mix(self.octets[starts] & LOW_BYTES[np.minimum(sizes, 8)])
         hashes += sizes.astype(np.uint64) * GOLDEN_GAMMA
         longer = np.flatnonzero(sizes > 8)
@@ -95,41 +101,42 @@ class Texts:
 class Words:
     """The runs of bytes other than ASCII white space in some texts, numbered through all of them.
 
-    ``starts`` and ``ends`` are byte positions; ``offsets`` has the number of each text's first word.
+    ``starts`` and ``ends`` are byte positions; ``offsets`` has the number of each text's first
+    word.
     """
 
     def __init__(self, texts: Texts) -> None:
         self.texts = texts
-        inside = (texts.data != 0x20) & (texts.data - np.uint8(0x09) > 0x0D - 0x09)
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        edges = np.flatnonzero(np.diff(_in_word(texts.data), prepend=False))
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.offsets = np.searchsorted(self.starts, texts.offsets)
         self.counts = np.diff(self.offsets)
 
-    @cached_property
-    def owners(self) -> np.ndarray:
-        """The text that each word is in."""
-        return owners(self.offsets)
-
-    @cached_property
-    def remaining(self) -> np.ndarray:
-        """The number of words from each one to the end of its text, itself included."""
-        return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.starts))
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The text that each of some words is in."""
+        return np.searchsorted(self.offsets, words, "right") - 1
 
     def window_hashes(self, width: int) -> np.ndarray:
         """For each word, a hash of the ``width`` words from there, or fewer where its text ends."""
         words = self.texts.hashes(self.starts, self.ends)
-        near_end = np.flatnonzero(self.remaining < width)
-        windows = np.zeros(len(words), np.uint64)
-        for step, multiplier in enumerate(odd_multipliers(width)):
-            terms = np.roll(words, -step)
-            terms *= multiplier
-            terms[near_end[self.remaining[near_end] <= step]] = 0
+        tails = np.minimum(self.counts, width - 1)
+        near_end = ranges(self.offsets[1:] - tails, tails)
+        text_ends = np.repeat(self.offsets[1:], tails)
+        windows, terms = np.zeros((2, len(words)), np.uint64)
+        for step, multiplier in enumerate(odd_multipliers(min(width, len(words)))):
+            np.multiply(words[step:], multiplier, out=terms[: len(words) - step])
+            terms[near_end[near_end + step >= text_ends]] = 0
             windows += terms
         return mix(windows)
 
-    def single_spaced(self) -> "Words":
-        """The same words with one space between them, so that equal phrases are equal bytes."""
-        words = self.texts.slices(self.starts, self.ends).cast(pa.large_binary())
-        by_text = pa.LargeListArray.from_arrays(self.offsets, words)
-        return Words(Texts(pc.binary_join(by_text, pa.scalar(b" ", pa.large_binary()))))
+    def distinct_phrases(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The different phrases in these ranges of words, single-spaced, and which each is."""
+        inside = _in_word(self.texts.data)
+        spaced = np.where(inside, self.texts.data, np.uint8(0x20))[inside | np.roll(inside, 1)]
+        starts = offsets_of(self.ends - self.starts + 1)
+        whole = Texts(as_blobs(np.array([0, len(spaced)]), spaced))
+        return whole.distinct_slices(starts[firsts], starts[ends] - 1)
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)

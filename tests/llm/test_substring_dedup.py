@@ -43,6 +43,13 @@ def test_a_row_repeated_beyond_a_shard_and_a_large_group_of_copies(spark):
     assert cut(spark, docs, 13, 1 << 14) == passage_rows(docs, 13)
 
 
+def test_a_crowded_anchor_is_split_without_losing_a_repeat(spark):
+    dice = random.Random(3)
+    line = prose(dice, 10)
+    docs = [(n, f"{prose(dice, n % 9, 4)} {line} {prose(dice, n % 5, 4)}") for n in range(400)]
+    assert cut(spark, docs, 13, 1 << 13) == passage_rows(docs, 13)
+
+
 def test_the_rest_keeps_its_white_space(spark):
     docs = [(1, "a b c"), (2, "x\n\ta b\nc  y\nz a b c")]
     later = remove_repeated_passages(frame(spark, docs), 3).where("doc_id = 2").first()
