@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurebook.llm import shingles
-from tenurebook.llm.relational import DOCUMENT, versioned, with_findings
+from tenurebook.llm.relational import DOCUMENT, beside_texts, versioned, with_findings
 from tenurebook.llm.shingles import Likeness
 from tenurebook.llm.tasks import map_texts
 from tenurebook.operators.components import connected_components
@@ -84,11 +84,10 @@ def _keepers(docs: DataFrame, likeness: Likeness, block_nodes: int) -> DataFrame
             .agg(F.min(F.struct(*DOCUMENT)).alias("first"), F.first("halves").alias("halves"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        components = _Search(likeness, block_nodes, scratch).components(nodes, texts)
-        linked = nodes.join(components, "node")
+        linked = _Search(likeness, block_nodes, scratch).components(nodes, texts)
         firsts = linked.groupBy("component").agg(F.min("first").alias("keeper"))
-        moved = lookup_join(components, firsts, ["component"])
-        by_set = nodes.join(moved, "node", "left").select("fingerprint", "keeper", "first")
+        moved = lookup_join(linked, firsts, ["component"]).select("fingerprint", "keeper")
+        by_set = nodes.select("fingerprint", "first").join(moved, "fingerprint", "left")
 
         own_set = F.when(takes_part, F.col("fingerprint")).alias("fingerprint")
         documents = signed.groupBy(*DOCUMENT, "n_shingles", own_set).count()
@@ -111,26 +110,24 @@ class _Search:
         self._keep = scratch.write
 
     def components(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-        """The ``component`` of each ``node`` that has a candidate."""
-        probes = self._keep(self._shared_halves(nodes))
-        members = self._keep(self._members(self._hubs(probes), nodes, texts))
+        """The nodes that have a candidate, with their ``component``."""
+        members = self._keep(self._members(nodes, texts))
         hubs = members.withColumn("hub", F.col("node")).withColumnRenamed("block", "home")
         guests = lookup_join(members.select("hub", "block").distinct(), hubs, ["hub"])
-        guests = guests.where(F.col("block") != F.col("home")).drop("home")
-        cells = members.withColumn("guest", F.lit(False)).unionByName(
-            guests.withColumn("guest", F.lit(True))
-        )
-        merges = self._verify(cells.withColumn("root", F.col("node")), "block")
-        roots = self._keep(
-            merges.where(~F.col("guest")).select("node", F.col("merged").alias("root"))
+        cells = members.withColumn("home", F.col("block")).unionByName(
+            guests.where(F.col("block") != F.col("home"))
         )
-
-        members = members.join(roots, "node")
-        through_hubs = roots.join(roots.select("root").distinct().toDF("node"), "node", "left_semi")
-        links = through_hubs.union(self._links_between_blocks(members, probes)).toDF("a", "b")
-        joined = connected_components(links).withColumnRenamed("node", "root")
-        component = F.coalesce("component", "root").alias("component")
-        return lookup_join(roots, joined, ["root"], "left").select("node", component)
+        verified = self._verify(cells.withColumn("root", F.col("node")), "block")
+        at_home = verified.where(F.col("block") == F.col("home"))
+        status = self._keep(at_home.withColumn("root", F.col("merged")).drop("merged", "home"))
+
+        # A hub may be the root of others where it was a guest, and have another root at home.
+        roots = status.select(F.col("root").alias("node"))
+        through_hubs = status.join(roots.distinct(), "node", "left_semi").select("node", "root")
+        links = through_hubs.union(self._links_between_blocks(status, members)).toDF("a", "b")
+        joined = connected_components(self._keep(links.where(F.col("a") != F.col("b"))))
+        linked = lookup_join(status, joined.toDF("root", "component"), ["root"], "left")
+        return linked.withColumn("component", F.coalesce("component", "root"))
 
     @staticmethod
     def _shared_halves(nodes: DataFrame) -> DataFrame:
@@ -167,42 +164,47 @@ class _Search:
             F.max(F.struct("centrality", "node")).alias("best"), F.count("*").alias("size")
         )
         shared = lookup_join(entries, buckets.where(F.col("size") > 1), ["bucket"])
-        return shared.groupBy("node", "centrality").agg(F.max("best")["node"].alias("hub"))
+        return shared.groupBy("node").agg(F.max("best")["node"].alias("hub"))
 
-    def _members(self, hubs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-        """The nodes that have a hub, with a ``block`` and one ``text`` each."""
-        followers = self._keep(hubs.join(nodes.drop("fingerprint"), "node"))
-        placed = self._in_blocks(followers, F.col("hub")).select("*", "first.*").drop("first")
-        return lookup_join(texts, placed, DOCUMENT).drop(*DOCUMENT).dropDuplicates(["node"])
+    def _members(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """The nodes that have a ``hub``, with a ``block`` and one ``text`` each."""
+        probes = self._keep(self._shared_halves(nodes))
+        followers = self._keep(self._hubs(probes).join(nodes, "node").join(probes, "node"))
+        placed = self._in_blocks(followers, followers, F.col("hub")).select("*", "first.*")
+        with_texts = lookup_join(texts, beside_texts(placed), DOCUMENT)
+        return with_texts.drop(*DOCUMENT).dropDuplicates(["node"])
 
-    def _in_blocks(self, nodes: DataFrame, group: Column) -> DataFrame:
-        """Set ``block``: a node's group, or a share of it if the group is too large for a task."""
-        nodes = nodes.withColumn("group", group)
+    def _in_blocks(self, rows: DataFrame, nodes: DataFrame, group: Column) -> DataFrame:
+        """Set each row's ``block``: its node's group, or a share of one with too many nodes."""
         weight = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_NODE))
-        shares = nodes.groupBy("group").agg(F.ceil(weight / self._block_nodes).alias("shares"))
+        shares = F.ceil(weight / self._block_nodes).alias("shares")
+        groups = nodes.groupBy(group.alias("group")).agg(shares)
+        large = self._keep(groups.where(F.col("shares") > 1))
+        placed = lookup_join(rows.withColumn("group", group), large, ["group"], "left")
         block = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("shares")))
-        placed = lookup_join(nodes, shares, ["group"]).withColumn("block", block)
-        return placed.drop("group", "shares")
+        return placed.withColumn("block", block).drop("group", "shares")
 
     def _verify(self, cells: DataFrame, key: str) -> DataFrame:
         verify = partial(shingles.verify_cell, self._likeness)
-        needed = cells.select(key, "node", "root", "guest", "centrality", "halves", "text")
-        return needed.groupBy(key).applyInArrow(lambda cell: verify(cell), shingles.MERGES)
+        schema = f"{cells.drop('halves', 'text').schema.toDDL()}, merged long"
+        return cells.groupBy(key).applyInArrow(lambda cell: verify(cell), schema)
 
-    def _links_between_blocks(self, members: DataFrame, probes: DataFrame) -> DataFrame:
+    def _links_between_blocks(self, status: DataFrame, members: DataFrame) -> DataFrame:
         """Pairs of roots that are joined by candidates which no block held together."""
-        status = members.select("node", "hub", "block", "root", "n_shingles")
-        entries = self._keep(self._unsettled(self._in_buckets(status.join(probes, "node"))))
-        if not entries.isEmpty():
-            entries = self._keep(self._unsettled(self._keep(self._with_a_chance(entries, members))))
+        probes = status.select("node", "hub", "block", "root", "n_shingles", "shared_halves")
+        unsettled = self._unsettled(self._in_buckets(probes))
+        by_node = unsettled.groupBy("node").agg(F.min("smallest").alias("smallest"))
+        doubtful = self._keep(members.select("node", "n_shingles", "text").join(by_node, "node"))
+        if doubtful.isEmpty():
+            return doubtful.select("node", "node")
+        hopeful = self._keep(probes.join(self._with_a_chance(doubtful), "node", "left_semi"))
+        entries = self._keep(self._unsettled(self._in_buckets(hopeful)))
         if entries.isEmpty():
             return entries.select("root", "node")
 
         # Those that joined their hub needn't meet each other, so the rest get blocks of their own.
         kind = F.xxhash64("hub", F.col("root") == F.col("hub"))
-        nodes = entries.select("node", "hub", "root", "n_shingles").distinct()
-        blocks = self._in_blocks(nodes, kind).select("node", "block")
-        entries = self._keep(entries.select("node", "bucket", "root").join(blocks, "node"))
+        entries = self._in_blocks(entries, entries.dropDuplicates(["node"]), kind)
         present = entries.groupBy("bucket", F.col("block").alias("other")).agg(
             F.min("root").alias("lowest"), F.max("root").alias("highest")
         )
@@ -210,10 +212,11 @@ class _Search:
         visits = (
             lookup_join(entries, present, ["bucket"])
             .where((F.col("root") != F.col("lowest")) | (F.col("root") != F.col("highest")))
-            .select("node", cell, F.lit(False).alias("guest"))
+            .select("node", "root", cell)
             .distinct()
         )
-        return self._verify(lookup_join(visits, members, ["node"]), "cell").select("root", "merged")
+        cells = visits.join(members.select("node", "centrality", "halves", "text"), "node")
+        return self._verify(cells, "cell").select("root", "merged")
 
     @staticmethod
     def _unsettled(entries: DataFrame) -> DataFrame:
@@ -224,12 +227,10 @@ class _Search:
         )
         return lookup_join(entries, buckets.where("spans").drop("spans"), ["bucket"])
 
-    def _with_a_chance(self, entries: DataFrame, members: DataFrame) -> DataFrame:
-        """The entries that would have a link if one partner held all their shared shingles."""
-        doubtful = members.select("node", "text").join(entries.select("node").distinct(), "node")
-        sets = map_texts(
-            doubtful, partial(shingles.shingle_sets, self._likeness), shingles.SHINGLE_SETS
-        )
+    def _with_a_chance(self, doubtful: DataFrame) -> DataFrame:
+        """The nodes that would have a link if one partner held all their shared shingles."""
+        as_sets = partial(shingles.shingle_sets, self._likeness)
+        sets = map_texts(doubtful.select("node", "text"), as_sets, shingles.SHINGLE_SETS)
         private = (
             sets.select("node", F.explode("shingles").alias("shingle"))
             .groupBy("shingle")
@@ -241,5 +242,4 @@ class _Search:
         common = F.col("n_shingles") - F.coalesce("count", F.lit(0))
         union = F.col("n_shingles") + F.greatest("smallest", common) - common
         above, below = self._likeness.ratio
-        hopeful = entries.join(private, "node", "left").where(below * common >= above * union)
-        return hopeful.drop("count", "smallest")
+        return doubtful.join(private, "node", "left").where(below * common >= above * union)
