@@ -1,6 +1,8 @@
-"""Turning documents into token ids with a ``tokenizers`` file, cut into pieces of bounded length."""
+"""Turning documents into token ids with a ``tokenizers`` file, in pieces of bounded length."""
 
 import os
+import struct
+from collections.abc import Iterator
 from functools import cache, partial
 from itertools import chain
 
@@ -16,12 +18,13 @@ from tenurebook.llm.texts import Texts, Words, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
-# The ids of this many short words are remembered by each worker, in about 150 MB.
-REMEMBERED_WORDS = 1_000_000
+# The ids of this many short words are remembered by each worker, in about 100 MB.
+REMEMBERED_WORDS = 680_000
 REMEMBERED_WORD_BYTES = 32
 WORDS_PER_CALL = 256
-# Made up to show whether white space, or what lies beyond it, has any bearing on a word's ids.
-SPACING_PROBE = " It's  one\ttext,\n\nof 12 words ;\r\nor\vso\fé ́e <|endoftext|> x "
+SLICE_BYTES = 3 << 20
+# Made up to show whether white space, neighbours or a capital have any bearing on a word's ids.
+PROBE = " It's  One\ttext,\n\nof 12 Oddest words.\r\nor\vso\f\xe9 \u0301e <|endoftext|> 3. I, x "
 
 
 def tokenizer_path(name: str) -> str:
@@ -40,7 +43,9 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
+def tokenize_pieces(
+    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int
+) -> DataFrame:
     """Each document's ids, followed by ``end_id``, cut after every ``max_tokens``.
 
     A piece has ``doc_id``, its number ``piece`` from 0, ``start`` (the document's ids before it),
@@ -53,10 +58,12 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
     cut = partial(_cut_into_pieces, tokenizer_file, max_tokens, end_id)
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), cut, PIECES, 2 << 20)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), cut, PIECES, SLICE_BYTES)
 
 
-def _cut_into_pieces(path: str, max_tokens: int, end_id: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+def _cut_into_pieces(
+    path: str, max_tokens: int, end_id: int, docs: pa.RecordBatch
+) -> pa.RecordBatch:
     offsets, ids = _encoder(path).encode(docs["text"])
     ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
     counts = -(-sizes // max_tokens)
@@ -74,25 +81,36 @@ def _cut_into_pieces(path: str, max_tokens: int, end_id: int, docs: pa.RecordBat
 
 
 class _Encoder:
-    """A tokenizer that encodes each different word only once, if it drops white space anyway."""
+    """A tokenizer that encodes each different word only once, where that gives the same ids.
+
+    It does so for tokenizers that drop white space, lower the case and split off punctuation, which
+    a probe tells. Any other is given whole texts.
+    """
 
     def __init__(self, path: str) -> None:
-        self._encode = partial(load_tokenizer(path).encode, add_special_tokens=False)
-        apart = chain.from_iterable(self._encode(word).ids for word in SPACING_PROBE.split())
-        self._word_by_word = list(apart) == self._encode(SPACING_PROBE).ids
+        tokenizer = load_tokenizer(path)
+        self._encode = partial(tokenizer.encode, add_special_tokens=False)
+        self._split_plain_word = tokenizer.model.tokenize
         self._remembered: dict[bytes, bytes] = {}
+        by_words = self._encode_by_words(pa.array([PROBE]))[1]
+        self._words_suffice = by_words.tolist() == self._encode(PROBE).ids
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the texts among their ids, and those ids end to end."""
-        if not self._word_by_word:
-            raw = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
-            lists = [self._encode(text.decode(errors="replace")).ids for text in raw]
-            return offsets_of(list(map(len, lists))), np.fromiter(chain(*lists), TOKEN_ID)
-        words = Words(Texts(column))
-        distinct, which = words.texts.distinct_slices(words.starts, words.ends)
+        if self._words_suffice:
+            return self._encode_by_words(column)
+        raw = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        lists = [self._encode(text.decode(errors="replace")).ids for text in raw]
+        return offsets_of(list(map(len, lists))), np.fromiter(chain(*lists), TOKEN_ID)
+
+    def _encode_by_words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = Texts(column)
+        starts, ends = _bare_words(texts)
+        distinct, which = texts.distinct_slices(starts, ends)
         spelled = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         data, offsets = flat_bytes(self._ids_of(spelled).take(which))
-        return offsets[words.offsets] // TOKEN_ID.itemsize, data.view(TOKEN_ID)
+        first_words = np.searchsorted(starts, texts.offsets)
+        return offsets[first_words] // TOKEN_ID.itemsize, data.view(TOKEN_ID)
 
     def _ids_of(self, words: np.ndarray) -> pa.Array:
         found = list(map(self._remembered.get, words))
@@ -104,16 +122,44 @@ class _Encoder:
                 self._remembered[words[place]] = ids
         return pa.array(found, pa.large_binary())
 
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
+    def _encode_words(self, words: np.ndarray) -> Iterator[bytes]:
+        """Each word's ids. One of only a to z is spared the normalising, which is slow."""
+        is_plain = np.array([word.isalpha() and word.islower() for word in words], bool)
+        others = iter(self._encode_in_full(words[~is_plain]))
+        for word, plain in zip(words, is_plain.tolist()):
+            if plain:
+                ids = [token.id for token in self._split_plain_word(word.decode())]
+                yield struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                yield next(others)
+
+    def _encode_in_full(self, words: np.ndarray) -> np.ndarray:
         ids, counts = [], np.zeros(len(words), np.int64)
         for start in range(0, len(words), WORDS_PER_CALL):
-            batch = [word.decode(errors="replace") for word in words[start : start + WORDS_PER_CALL]]
-            encoding = self._encode(batch, is_pretokenized=True)
+            some = [word.decode(errors="replace") for word in words[start : start + WORDS_PER_CALL]]
+            encoding = self._encode(some, is_pretokenized=True)
             ids += encoding.ids
             np.add.at(counts, start + np.array(encoding.word_ids, np.int64), 1)
         return as_blobs(offsets_of(counts), np.array(ids, TOKEN_ID)).to_numpy(zero_copy_only=False)
 
 
+def _bare_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges of the words, made independent of their place in a sentence.
+
+    An ASCII initial is lowered in ``texts``, and a final comma or full stop after an ASCII letter
+    becomes a word of its own. That leaves a third fewer different words.
+    """
+    words, data = Words(texts), texts.data
+    capitals = words.starts[data[words.starts] - np.uint8(ord("A")) < 26]
+    # A combining mark may compose with a small letter but not with its capital.
+    data[capitals[data[capitals + 1] < 0x80]] += ord("a") - ord("A")
+    last = data[words.ends - 1]
+    stopped = np.flatnonzero((last == ord(".")) | (last == ord(",")))
+    stopped = stopped[data[words.ends[stopped] - 2] - np.uint8(ord("a")) < 26]
+    cuts = words.ends[stopped] - 1
+    return np.insert(words.starts, stopped + 1, cuts), np.insert(words.ends, stopped, cuts)
+
+
 @cache
 def _encoder(path: str) -> _Encoder:
     """One encoder, with its memory of words, for all the tasks of a worker."""
