@@ -6,9 +6,11 @@ documents. The machine on top of them is fitted on a bounded sample.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,8 @@ MAX_FEATURES = 1 << 17
 SMOOTHING = 4
 # In a text with more n-grams than this, each weighs less, so that chance matches don't add up.
 TYPICAL_NGRAMS = 8000
-COUNTED_CHARS_PER_TASK = 64 << 20
+# Tasks exchange their counts in this many compressed ranges of hashes.
+COUNT_RANGES = 256
 COST = 0.1
 
 
@@ -93,14 +96,11 @@ def train_toxicity(
         keys = docs.select("doc_id", version(), F.length("text").alias("chars"))
         texts = lookup_join(keys, marks, ["doc_id"]).groupBy("label", "version", "chars")
         labelled = scratch.write(texts.agg(F.min("doc_id").alias("doc_id")))
-        toxic, clean, chars = labelled.agg(
-            F.count_if("label"), F.count_if(~F.col("label")), F.sum("chars")
-        ).first()
+        toxic, clean = labelled.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
         if not toxic or not clean:
             return _untrained()
-        tasks = docs.sparkSession.sparkContext.defaultParallelism + chars // COUNTED_CHARS_PER_TASK
         examples = lookup_join(docs.select("*", version()), beside_texts(labelled), DOCUMENT)
-        features = _log_count_ratios(examples.coalesce(tasks), toxic, clean)
+        features = _log_count_ratios(examples, toxic, clean)
 
         def fit(sample: pa.Table) -> pa.Table:
             sample = sample.sort_by([("version", "ascending"), ("label", "ascending")])
@@ -147,9 +147,10 @@ def _log_count_ratios(labelled: DataFrame, n_toxic: int, n_clean: int) -> Scaled
     """Count the documents of each kind that hold each n-gram, and keep the telling n-grams."""
     counts = (
         labelled.select("text", "label")
-        .mapInArrow(_count_documents, "hash int, toxic int, clean int")
-        .groupBy("hash")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .mapInArrow(_count_documents, "range long, counts binary")
+        .repartition("range")
+        .sortWithinPartitions("range")
+        .mapInArrow(_add_counts, "hash long, toxic long, clean long")
     )
     toxic, clean, total = F.col("toxic"), F.col("clean"), n_toxic + n_clean
     share = (toxic + clean) / total
@@ -175,13 +176,24 @@ def _log_count_ratios(labelled: DataFrame, n_toxic: int, n_clean: int) -> Scaled
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts, added up in place so that each n-gram leaves it once."""
-    counts = np.zeros((2, 1 << HASH_BITS), np.int32)
+    """A task's counts by hash and kind, added up in place and sent as one row for each range."""
+    counts = np.zeros(2 << HASH_BITS, np.int32)
     for batch in batches:
-        kinds = batch["label"].cast(pa.int64()).to_numpy() << HASH_BITS
+        kinds = batch["label"].cast(pa.int64()).to_numpy()
         for part in text_slices(batch["text"]):
             grams = character_ngrams(batch["text"][part], ORDERS, HASH_BITS)
-            cells = np.repeat(kinds[part], np.diff(grams.offsets)) + grams.columns
-            np.add.at(counts.ravel(), cells, np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    yield pa.record_batch({"hash": seen, "toxic": counts[1, seen], "clean": counts[0, seen]})
+            cells = np.repeat(kinds[part], np.diff(grams.offsets)) + 2 * grams.columns
+            np.add.at(counts, cells, np.int32(1))
+    packed = list(map(zstandard.ZstdCompressor(level=1).compress, np.split(counts, COUNT_RANGES)))
+    yield pa.record_batch({"range": np.arange(COUNT_RANGES), "counts": packed})
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The totals of the n-grams that occur, from all tasks' rows in the order of their ranges."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for number, parts in groupby(rows, lambda row: row["range"]):
+        unpacked = (np.frombuffer(zstandard.decompress(row["counts"]), np.int32) for row in parts)
+        clean, toxic = sum(counts.astype(np.int64) for counts in unpacked).reshape(-1, 2).T
+        seen = np.flatnonzero(clean + toxic)
+        hashes = number * len(clean) + seen
+        yield pa.record_batch({"hash": hashes, "toxic": toxic[seen], "clean": clean[seen]})
