@@ -47,9 +47,12 @@ def remove_repeated_lines(
         raise ValueError("min_lines must be positive")
     with ScratchTables() as scratch:
         stretches = repeated_stretches(docs, scratch)
-        needed = F.when(F.col("chars") >= long_line_chars, 1).otherwise(min_lines)
-        originals = _originals(line_suffix_array(stretches, scratch), needed)
-        runs = materialize(_later_runs(stretches, originals, needed))
+        suffixes = line_suffix_array(stretches, scratch)
+        copies = _later_copies(stretches, suffixes, min_lines)
+        if min_lines > 1:
+            copies = copies.union(_later_copies(stretches, suffixes, 1, long_line_chars))
+        joined = spans_of(F.flatten(F.collect_list("lines"))).alias("runs")
+        runs = materialize(copies.groupBy(*DOCUMENT).agg(joined))
 
     def cut(found: Column) -> dict[str, Column]:
         rest = F.array_join(without_spans(split_lines(F.col("text")), found["runs"]), "\n")
@@ -73,22 +76,24 @@ def drop_repeated_lines(
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _originals(suffixes: DataFrame, needed: Column) -> DataFrame:
-    """The earliest place in each interval of suffixes that share the ``needed`` lines."""
-    opens = (F.col("lcp") < needed).cast("long")
-    long_enough = suffixes.where(F.col("length") >= needed)
+def _originals(suffixes: DataFrame, width: int) -> DataFrame:
+    """The earliest place in each interval of suffixes that share their first ``width`` lines."""
+    opens = (F.col("lcp") < width).cast("long")
+    long_enough = suffixes.where(F.col("length") >= width)
     numbered = with_total_before(long_enough, [], rank_section("rank"), "rank", opens, "opened")
     intervals = numbered.groupBy(F.col("opened") + opens)
     return intervals.agg(F.min("place").alias("first")).select("first.*")
 
 
-def _later_runs(stretches: DataFrame, originals: DataFrame, needed: Column) -> DataFrame:
-    """The ``runs`` to delete from each document that has any."""
-    copies = (
+def _later_copies(
+    stretches: DataFrame, suffixes: DataFrame, width: int, min_chars: int = 0
+) -> DataFrame:
+    """The ``lines`` of each later copy of ``width`` lines whose first has ``min_chars`` or more."""
+    eligible = F.col("chars") >= min_chars
+    return (
         stretches.select("*", F.posexplode("ids.chars").alias("offset", "chars"))
-        .where(F.size("ids") - F.col("offset") >= needed)
-        .select(*DOCUMENT, (F.col("first_line") + F.col("offset")).alias("line"), "chars")
-        .join(originals, [*DOCUMENT, "line"], "left_anti")
+        .where(eligible & (F.size("ids") - F.col("offset") >= width))
+        .select(*DOCUMENT, (F.col("first_line") + F.col("offset")).alias("line"))
+        .join(_originals(suffixes.where(eligible), width), [*DOCUMENT, "line"], "left_anti")
+        .select(*DOCUMENT, F.sequence("line", F.col("line") + width - 1).alias("lines"))
     )
-    lines = F.sequence("line", F.col("line") + needed - 1)
-    return copies.groupBy(*DOCUMENT).agg(spans_of(F.flatten(F.collect_list(lines))).alias("runs"))

@@ -108,11 +108,12 @@ def line_rows(docs: Docs, min_lines: int, long_line_chars: int) -> Counter:
                 lines.append(line)
         keys, removed = [line.strip(" \t\n\v\f\r") for line in lines], set()
         for at, key in enumerate(keys):
-            needed = 1 if len(key) >= long_line_chars else min_lines
-            run = tuple(keys[at : at + needed])
-            if key and len(run) == needed and run in seen:
-                removed.update(range(at, at + needed))
-            seen.add(run)
+            for width in {min_lines, 1} if len(key) >= long_line_chars else {min_lines}:
+                run = tuple(keys[at : at + width])
+                if key and len(run) == width:
+                    if run in seen:
+                        removed.update(range(at, at + width))
+                    seen.add(run)
         kept = "\n".join(line for at, line in enumerate(lines) if at not in removed)
         results[doc_id, text] = doc_id, len(removed), count_runs(removed), kept
     return Counter(results.get((doc_id, text), (doc_id, 0, 0, text)) for doc_id, text in docs)

@@ -67,6 +67,18 @@ def test_texts_of_few_different_lines(spark, min_lines):
     assert outcome(cut) == line_rows(docs, min_lines, 10)
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_run_goes_whole_when_short_lines_follow_a_long_one(spark, min_lines):
+    long_line = prose(random.Random(3), 50)
+    text = "\n".join([long_line, "short", "shorter"][:min_lines])
+    docs = [(1, text), (2, text), (3, f"own\n{text}\nend"), (4, f"{long_line}\nother")]
+    found = outcome(remove_repeated_lines(frame(spark, docs), min_lines))
+    assert found == Counter(
+        [(1, 0, 0, text), (2, min_lines, 1, ""), (3, min_lines, 1, "own\nend"), (4, 1, 1, "other")]
+    )
+    assert found == line_rows(docs, min_lines, 200)
+
+
 def test_only_emptied_documents_are_dropped(spark):
     docs = frame(spark, [(1, "a\nb"), (2, "a\nb"), (3, "a\nb\nc"), (4, ""), (5, None)])
     left = drop_repeated_lines(docs)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, dedup_lines, run
 from tenurebook.sources.workspace import save_table
 from tests.llm.corpus import assert_clashes_kept, frame, odd_docs, prose, table, tally
 from tests.llm.test_classifiers import insulting
@@ -56,6 +56,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_with, t
     assert count_sequences(packed, 2048) > 0
 
 
+def test_an_exact_copy_that_ends_in_a_short_line_leaves_no_stub(spark, tmp_path):
+    text = f"{prose(random.Random(1), 50)}\nThe end"
+    left = dedup_lines(spark, frame(spark, [(1, text), (2, text)]), str(tmp_path))
+    assert tally(left, "doc_id", "text") == {(1, text): 1}
+
+
 def test_a_run_over_empty_tables(spark, corpus_with, tmp_path):
     corpus_with([], [], [])
     packed = run(spark, str(tmp_path))
