@@ -24,7 +24,7 @@ from tenurebook.llm.relational import (
 )
 from tenurebook.sources.workspace import ScratchTables, materialize
 
-MIN_LINES = 2
+MIN_LINES = 1
 LONG_LINE_CHARS = 200
 
 
@@ -33,8 +33,9 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """The documents without the line runs that came before, in a smaller id or their own text.
 
-    A run counts if it has ``min_lines`` lines or is a line of ``long_line_chars`` characters, so a
-    short line that merely recurs, such as a heading, stays. Lines are compared without their outer
+    A run counts if it has ``min_lines`` lines or is a line of ``long_line_chars`` characters. By
+    default every later copy of a line goes, as boilerplate is often one short line; a greater
+    ``min_lines`` spares short lines that recur alone. Lines are compared without their outer
     white space; blank lines go or stay with the line before them and aren't counted. Replaces
     ``text`` and sets ``n_removed`` and the removed ``runs``, as line numbers from 0, ends left out.
 

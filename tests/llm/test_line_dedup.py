@@ -45,12 +45,21 @@ def test_ranks_and_common_prefixes(spark):
         assert tally(array, "place.doc_id", "place.line", "rank", "lcp") == expected
 
 
+def test_by_default_only_the_first_copy_of_a_short_line_stays(spark):
+    docs = odd_docs("one short line")
+    docs += [(1, "a\nShare this\nb"), (2, "c\nShare this\nd"), (3, "Share this"), (4, "-\ne\n-")]
+    found = outcome(remove_repeated_lines(frame(spark, docs)))
+    assert found == line_rows(docs, 1, 200)
+    assert {(1, 0, 0, "a\nShare this\nb"), (2, 1, 1, "c\nd")} <= set(found)
+    assert {(3, 1, 1, ""), (4, 1, 1, "-\ne")} <= set(found)
+
+
 def test_runs_long_lines_blank_lines_and_odd_rows(spark):
     long_line = prose(random.Random(1), 50)
     docs = odd_docs("a shared\npair of lines")
     docs += [(1, "Title\none\ntwo\nthree"), (2, "Title\nown\n one \r\n\n \ntwo\nthree\nend\n")]
     docs += [(3, f"\n\n{long_line}\nx"), (4, f"\n\ny\n{long_line}"), (5, "la\nla\nla\nla")]
-    cut = remove_repeated_lines(frame(spark, docs))
+    cut = remove_repeated_lines(frame(spark, docs), min_lines=2)
     found = outcome(cut)
     assert found == line_rows(docs, 2, 200)
     assert {(2, 3, 1, "Title\nown\nend\n"), (4, 1, 1, "\n\ny"), (5, 3, 1, "la")} <= set(found)

@@ -43,7 +43,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_with, t
         removed[name] = {n for (n,) in tally(given, "doc_id") - tally(rows, "doc_id")}
     assert removed == {
         "toxicity": set(range(0, 240, 4)),
-        "line_dedup": {301},
+        # The greatest id holds nothing but the short line that an earlier document ends in.
+        "line_dedup": {301, 2**63 - 1},
         "near_dedup": {302, 9003},
         "decontamination": {305},
     }
@@ -62,6 +63,12 @@ def test_an_exact_copy_that_ends_in_a_short_line_leaves_no_stub(spark, tmp_path)
     assert tally(left, "doc_id", "text") == {(1, text): 1}
 
 
+def test_a_short_line_between_different_neighbours_stays_only_once(spark, tmp_path):
+    docs = frame(spark, [(1, "a\nShare this\nb"), (2, "c\nShare this\nd"), (3, "Share this")])
+    left = dedup_lines(spark, docs, str(tmp_path))
+    assert tally(left, "doc_id", "text") == {(1, "a\nShare this\nb"): 1, (2, "c\nd"): 1}
+
+
 def test_a_run_over_empty_tables(spark, corpus_with, tmp_path):
     corpus_with([], [], [])
     packed = run(spark, str(tmp_path))

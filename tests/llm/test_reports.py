@@ -62,7 +62,7 @@ def test_nearest_vectors(spark, folder):
 
 def test_repeated_lines(spark, folder, docs):
     found = reports.repeated_line_report(spark, folder)
-    assert tally(found, "*") == brute_force.line_rows(docs, 2, 200)
+    assert tally(found, "*") == brute_force.line_rows(docs, 1, 200)
 
 
 def test_repeated_passages(spark, folder, docs):
