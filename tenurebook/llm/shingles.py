@@ -14,7 +14,7 @@ from tenurebook.llm.texts import Texts, Words
 
 HASHES_PER_COLLECTION = 3
 SIGNATURES = "doc_id long, version long, n_shingles long, fingerprint binary, halves array<long>"
-SHINGLE_SETS = "node long, shingles array<long>"
+HOLDERS = "shingle long, node long, holders long"
 
 
 @dataclass(frozen=True)
@@ -68,11 +68,15 @@ def sign(likeness: Likeness, docs: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def shingle_sets(likeness: Likeness, members: pa.RecordBatch) -> pa.RecordBatch:
-    """Each node's set of shingles, as hashes."""
-    offsets, shingles = _hashed_sets(members["text"], likeness.shingle_words)
-    sets = as_lists(offsets, shingles.view(np.int64))
-    return pa.record_batch({"node": members["node"], "shingles": sets})
+def count_holders(likeness: Likeness, block: pa.Table) -> pa.Table:
+    """Each different shingle of a block, as a hash, with its number of holders and one of them.
+
+    What close copies have in common is listed once, so each adds only the shingles of its edits.
+    """
+    offsets, shingles = _hashed_sets(block["text"].combine_chunks(), likeness.shingle_words)
+    different, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+    nodes = block["node"].take(np.searchsorted(offsets, first, "right") - 1)
+    return pa.table({"shingle": different.view(np.int64), "node": nodes, "holders": holders})
 
 
 def verify_cell(likeness: Likeness, cell: pa.Table) -> pa.Table:

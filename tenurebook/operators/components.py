@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenurebook.operators.joins import lookup_join
+from tenurebook.operators.joins import shuffled_join
 from tenurebook.sources.workspace import ScratchTables, materialize
 
 # A task rewrites its links in batches of about this many, which bounds its memory.
@@ -32,11 +32,11 @@ def connected_components(links: DataFrame, graph: Sequence[str] = ()) -> DataFra
         *lower_levels, labelled = _contract(links, graph, scratch)
         for level in reversed(lower_levels):
             above = labelled.select(*graph, "node", "parent").toDF(*graph, "parent", "root")
-            labelled = lookup_join(level, above, [*graph, "parent"], "left").select(
+            labelled = shuffled_join(level, above, [*graph, "parent"], "left").select(
                 *graph, "node", F.coalesce("root", "parent").alias("parent")
             )
         smallest = labelled.groupBy(*graph, "parent").agg(F.min("node").alias("component"))
-        named = lookup_join(labelled, smallest, [*graph, "parent"])
+        named = shuffled_join(labelled, smallest, [*graph, "parent"])
         return materialize(named.select(*graph, "node", "component"))
 
 
@@ -48,7 +48,7 @@ def _contract(links: DataFrame, graph: list[str], scratch: ScratchTables) -> lis
         levels.append(scratch.write(_choose_parents(stars, graph, seed)))
         links = stars
         for end in ("a", "b"):
-            moved = lookup_join(links, levels[-1].withColumnRenamed("node", end), [*graph, end])
+            moved = shuffled_join(links, levels[-1].withColumnRenamed("node", end), [*graph, end])
             links = moved.withColumn(end, F.col("parent")).drop("parent")
         finished, stars = stars, scratch.write(_as_stars(links, graph, seed + 1))
         scratch.release(finished)

@@ -31,6 +31,17 @@ def lookup_join(
     return rows.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def shuffled_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup_join`` for two sides that both grow with the data, so that neither is broadcast.
+
+    Spark judges a side by the size of its files, even if its rows were exploded a hundredfold
+    since, and would gather all of them in one process.
+    """
+    return lookup_join(rows, lookup.hint("merge"), keys, how)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that may multiply rows, with the left side first dealt out evenly.
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tenurebook.plans.periods import AS_OF_VARIABLE
 from tenurebook.session import build_session
 from tests.awkward import awkward_tables
+from tests.comparing import plan_of
 from tests.rows import CLOSING_NOVEMBER, write_tables
 
 
@@ -65,6 +66,20 @@ def as_if_large(configure) -> None:
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of each table that is written during the test, scratch tables included."""
+    plans, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def noting(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting))
+    return plans
+
+
 def _sample(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)

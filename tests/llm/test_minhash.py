@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tenurebook.llm.minhash import drop_near_duplicates, near_duplicates
-from tenurebook.llm.shingles import HASHES_PER_COLLECTION, Likeness
+from tenurebook.llm.shingles import HASHES_PER_COLLECTION, Likeness, count_holders
 from tests.llm.brute_force import near_duplicate_rows
 from tests.llm.corpus import assert_clashes_kept, frame, odd_docs, prose, tally
 
@@ -44,6 +45,25 @@ def test_chains_and_loose_groups_that_span_many_blocks(spark):
     assert tally(found, *COLUMNS) == near_duplicate_rows(docs, 5, 80)
 
 
+def test_nothing_is_broadcast_however_small_its_files_are(spark, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    dice = random.Random(3)
+    original = prose(dice, 120)
+    docs = [(n, edited(dice, original, dice.randrange(6))) for n in range(60)]
+    found = near_duplicates(frame(spark, docs), block_nodes=12)
+    assert tally(found, *COLUMNS) == near_duplicate_rows(docs, 5, 80)
+    assert any("cell#" in plan for plan in written_plans)
+    assert not any("Broadcast" in plan for plan in written_plans)
+
+
+def test_shingles_that_close_copies_share_are_listed_once():
+    text = prose(random.Random(4), 102, 10**9)
+    block = pa.table({"node": range(200), "text": [f"{text} end{n}" for n in range(200)]})
+    listed = count_holders(Likeness(3, 0.85), block).to_pylist()
+    assert sorted(row["holders"] for row in listed) == [1] * 200 + [200] * 100
+    assert sorted(row["node"] for row in listed if row["holders"] == 1) == list(range(200))
+
+
 def test_one_row_of_each_group_stays_even_if_it_repeats(spark):
     text = prose(random.Random(2), 100)
     rows = frame(spark, [(1, text), (1, text), (2, f"{text} more"), (3, None), (None, text)])
