@@ -102,8 +102,9 @@ def agent_slice(activity: DataFrame, agents: DataFrame) -> DataFrame:
 
     The city is the agent's own, and the bands carry their short labels.
     """
-    posts = agents.select(*POST_COLUMNS, RECORDED_TENURE, COMPUTED_TENURE).distinct()
-    dealing = posts.join(activity.select(*AGENT_MONTH, *CLASS_FLAGS), AGENT_MONTH)
+    posts = agents.select(*POST_COLUMNS, RECORDED_TENURE, COMPUTED_TENURE)
+    # Repeats go after the join, whose shuffle has already brought them together.
+    dealing = posts.join(activity.select(*AGENT_MONTH, *CLASS_FLAGS), AGENT_MONTH).distinct()
     short_bands = {
         "experience": tenure_band(F.col(RECORDED_TENURE), prefix=""),
         "old_experience": tenure_band(F.col(COMPUTED_TENURE), prefix=""),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenurebook.operators.sieve import without_matches
 from tenurebook.sources.files import ScratchFolder, SharedPath
 
 Month = date | None
@@ -43,7 +44,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class MonthlyTable:
-    """A table with a declared schema and one folder for each value of its month column."""
+    """A table with a declared schema and one folder for each value of its month column.
+
+    Its files are sorted by ``order``. Rows that share long values compress far better side by side,
+    in the files and in any later shuffle.
+    """
 
     def __init__(
         self,
@@ -51,11 +56,13 @@ class MonthlyTable:
         path: str,
         schema: StructType | str,
         month_column: str = "date_slice",
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.month_column = month_column
+        self.order = order
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The rows of some or all months; none if nothing was written yet."""
@@ -100,6 +107,8 @@ class MonthlyTable:
     def _overwrite_partitions(self, rows: DataFrame, *partition_columns: str) -> None:
         # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
         balanced = rows.select(*self.schema.names).hint("rebalance", self.month_column)
+        if self.order:
+            balanced = balanced.sortWithinPartitions(*partition_columns, *self.order)
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_columns).parquet(str(self.path))
 
@@ -139,19 +148,24 @@ class MergedTable(MonthlyTable):
         self,
         batch: DataFrame,
         months: Collection[Month],
-        combine: Combiner,
+        combine: Combiner = lambda rows: rows,
         once_as: str | None = None,
+        outdated: DataFrame | None = None,
     ) -> None:
         """Rewrite the months as ``combine`` reduces their stored rows together with the batch's.
 
         ``months`` must include all of the batch's. If merging a batch twice would change the
-        result, as when counts are added up, give it a name in ``once_as``.
+        result, as when counts are added up, give it a name in ``once_as``. Stored rows whose keys
+        are among the ``outdated`` ones are left out.
         """
         self.recover()
         if not months or (once_as and self._receipt(once_as).exists()):
             return
         if once_as or self.folders(months):
-            self.rewrite(combine(self.read(months).unionByName(batch)), months, once_as)
+            stored = self.read(months)
+            if outdated is not None:
+                stored = without_matches(stored, outdated, outdated.columns)
+            self.rewrite(combine(stored.unionByName(batch)), months, once_as)
         else:
             # No stored row is at stake, so a first load is spared the staged copy.
             self.replace(combine(batch))

@@ -4,19 +4,19 @@ Each function catches up with its streams and returns its table. ``employees`` i
 run. A snapshot that arrives or changes later is applied to its month's facts by the next run.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenurebook.functions.months import is_late
 from tenurebook.functions.property_class import CLASS_FLAGS, flags_seen
 from tenurebook.functions.rules import CommissionRule
 from tenurebook.operators.facts import classed, deal_facts
-from tenurebook.operators.reports import POST_COLUMNS, agent_slice, deal_detail
-from tenurebook.operators.roster import AGENT_MONTH, TENURE_COLUMNS, roster
+from tenurebook.operators.reports import agent_slice, deal_detail
+from tenurebook.operators.roster import AGENT_MONTH, roster
+from tenurebook.operators.sieve import sift
 from tenurebook.session import run_together
 from tenurebook.sources.monthly_table import BatchLog, MergedTable, Month, months_in
 from tenurebook.sources.schemas import DETAIL_SCHEMA, SLICE_SCHEMA
@@ -27,7 +27,7 @@ from tenurebook.streaming.batches import catch_up
 DAILY_COUNT_SCHEMA = """
     deal_day date, city_name string, on_time_count bigint, late_count bigint, date_slice date
 """
-SLICE_KEY = (*POST_COLUMNS, *TENURE_COLUMNS)
+TEAM_ORDER = ("hrm_id", "hsd_id", "msd_id", "rieltor_id")
 DAILY_KEY = ("date_slice", "deal_day", "city_name")
 
 
@@ -39,19 +39,24 @@ def follow_agent_slices(
     A late fact updates its own month, however old. Months without new facts are not rewritten.
     """
     name = "live_agent_slices"
-    store = MergedTable(employees.sparkSession, f"{out_dir}/{name}", SLICE_SCHEMA)
+    store = MergedTable(employees.sparkSession, f"{out_dir}/{name}", SLICE_SCHEMA, order=TEAM_ORDER)
     facts = classed(deal_facts(deals, commissions, CommissionRule.BASE))
     facts = facts.select(*AGENT_MONTH, *CLASS_FLAGS)
     archive = FactArchive(roster(employees), f"{out_dir}/{name}_facts", facts.schema)
 
-    def combined(rows: DataFrame, keys: Sequence[str] = AGENT_MONTH) -> DataFrame:
-        return rows.groupBy(*keys).agg(*flags_seen())
+    def combined(rows: DataFrame, *figures: Column) -> DataFrame:
+        return rows.groupBy(*AGENT_MONTH).agg(*flags_seen(), *figures)
 
     def rebuild(month: date, kept: DataFrame, agents: DataFrame) -> None:
         store.replace(agent_slice(combined(kept), agents), [month])
 
     def merge(activity: DataFrame, agents: DataFrame, months: set[Month]) -> None:
-        store.merge(agent_slice(activity, agents), months, partial(combined, keys=SLICE_KEY))
+        # Flags are combined apart from the names, and only the batch's agents get new rows.
+        known, _ = sift(store.read(months).select(*facts.columns), activity, AGENT_MONTH)
+        posts, _ = sift(agents, activity, AGENT_MONTH)
+        both = activity.withColumn("new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        flags = combined(both, F.bool_or("new").alias("new")).where("new").hint("shuffle_hash")
+        store.merge(agent_slice(flags, posts), months, outdated=activity.select(*AGENT_MONTH))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         archive.add(combined(batch), batch_id, merge)

@@ -7,6 +7,7 @@ import pytest
 from tenurebook.sources.footers import SourceError
 from tenurebook.sources.monthly_table import BatchLog, MergedTable
 from tenurebook.sources.tables import read_table, stream_table
+from tenurebook.streaming import reports
 from tenurebook.streaming.ingest import land_deals
 from tenurebook.streaming.matching import match_deposits
 from tenurebook.streaming.reports import (
@@ -112,6 +113,28 @@ def test_a_late_fact_adds_its_flag_and_leaves_other_months_alone(spark, data_wit
     assert data_files(f"{out_dir}/live_agent_slices/date_slice={NOVEMBER}") == november
 
 
+def roster_sizes(monkeypatch, operator):
+    """The number of roster rows that each call of a report operator is given."""
+    sizes, original = [], getattr(reports, operator)
+
+    def counting(facts, agents):
+        sizes.append(agents.count())
+        return original(facts, agents)
+
+    monkeypatch.setattr(reports, operator, counting)
+    return sizes
+
+
+def test_a_batch_remakes_only_its_own_agents_slices(spark, data_with, out_dir, monkeypatch):
+    staff = [*map(employee, range(200)), employee(1), employee(1, msd_id=None)]
+    data_dir = data_with(employees=staff, deals=[deal(agent) for agent in range(150)])
+    slices(spark, data_dir, out_dir)
+    add_file(data_dir, FEEDS[1], [commission(1), commission(199), commission(None)])
+    sizes = roster_sizes(monkeypatch, "agent_slice")
+    assert_same_table(slices(spark, data_dir, out_dir), query_terms(data_dir, EXPECTED[slices]))
+    assert 4 <= sum(sizes) < 20
+
+
 def test_late_facts_are_counted_and_kept_apart(spark, data_with, out_dir):
     loads = [datetime(2025, 12, 3, 23, 59, 59, 999_999), datetime(2025, 12, 4)]
     data_dir = data_with(deals=[deal(loaded_at=load) for load in loads])
