@@ -51,16 +51,19 @@ def with_verdicts(
 
     ``staff`` and ``cities`` hold the distinct known values of ``rieltor_id`` and ``city_name``.
     """
-    known = F.lit(True)
-    rows = lookup_join(feed, staff.withColumn("known_agent", known), ["rieltor_id"], "left")
-    rows = rows.join(cities.withColumn("known_city", known), "city_name", "left")
+    # Only ids meet the whole staff. The rows meet the unknown ids, which are usually few.
+    agents = feed.select("rieltor_id").distinct()
+    strangers = materialize(agents.join(staff.hint("merge"), "rieltor_id", "left_anti"))
+    listed = F.lit(True)
+    rows = lookup_join(feed, strangers.withColumn("stranger", listed), ["rieltor_id"], "left")
+    rows = rows.join(cities.withColumn("known_city", listed), "city_name", "left")
     age = F.datediff(F.to_date("loaded_at"), F.to_date(date_column))
     verdict = (
         F.when(F.col("rieltor_id").isNull(), "no_agent")
         .when(age.isNull(), "no_date")
         .when(age < 0, "future_date")
         .when(age > MAX_AGE_DAYS, "stale_date")
-        .when(F.col("known_agent").isNull(), "unknown_agent")
+        .when(F.col("stranger").isNotNull(), "unknown_agent")
         .when(F.col("known_city").isNull(), "unknown_city")
         .when(is_any_case("employee_group_0", labels.NO, labels.YES), OK)
         .otherwise("bad_group")

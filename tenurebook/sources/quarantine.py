@@ -1,4 +1,4 @@
-"""Writing checked rows, the good ones apart from the bad, in a single pass."""
+"""Writing checked rows, the good ones apart from the bad."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,16 @@ def save_checked(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
     Good rows go to ``<name>/status=accepted/verdict=ok``, which reads as a table of the other
     columns. The rest go below ``<name>/status=quarantined``, which reads with the verdict.
+
+    A task that writes several folders sorts all its rows first. The good rows are therefore written
+    straight through, and a second pass deals the others out to tasks of bounded size.
     """
     path = f"{folder}/{name}"
-    status = F.when(F.col("verdict") == OK, "accepted").otherwise("quarantined")
-    sorted_out = rows.withColumn("status", status)
-    writer = sorted_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("status", "verdict").parquet(path)
-    return rows.sparkSession.read.schema(sorted_out.schema).parquet(path).select(*rows.columns)
+    good = F.col("verdict").eqNullSafe(OK)
+    accepted = rows.where(good).drop("verdict")
+    accepted.write.mode("overwrite").parquet(f"{path}/status=accepted/verdict={OK}")
+    quarantined = rows.where(~good).hint("rebalance", *rows.columns)
+    writer = quarantined.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("verdict").parquet(f"{path}/status=quarantined")
+    schema = rows.withColumn("status", F.lit("")).schema
+    return rows.sparkSession.read.schema(schema).parquet(path).select(*rows.columns)

@@ -3,13 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tenurebook.plans.feeds.validation import FEED_DATES, feed_validation
 from tenurebook.plans.migration.archive import extract_archive_load
 from tenurebook.plans.migration.legacy import legacy_deals_migration, legacy_deposits_migration
 from tenurebook.sources.tables import read_table
 from tests.comparing import assert_same_table
-from tests.rows import values
+from tests.rows import deal, employee, values
 
 
 @pytest.mark.parametrize(
@@ -35,6 +36,23 @@ def test_accepted_and_quarantined_rows_make_up_each_feed(spark, awkward_dir, out
         assert_same_table(together, read_table(spark, awkward_dir, feed).toArrow())
 
 
+def test_accepted_rows_are_not_sorted_into_folders(spark, data_with, out_dir, monkeypatch):
+    sorted_rows, partition_by = [], DataFrameWriter.partitionBy
+
+    def counting(writer, *columns):
+        sorted_rows.append(writer._df.count())
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", counting)
+    cities = [{"city_id": 1, "city_name": "Alder"}]
+    data_dir = data_with(employees=[employee(1)], cities=cities, deals=[deal(1)] * 50 + [deal(2)])
+    counts = values(feed_validation(spark, data_dir, out_dir), "verdict", "row_count")
+    assert counts == [("ok", 50), ("unknown_agent", 1)]
+    assert sum(sorted_rows) == 1
+    again = feed_validation(spark, data_with(deals=[deal(None)]), out_dir)
+    assert values(again, "verdict", "row_count") == [("no_agent", 1)]
+
+
 def test_bad_archive_lines_keep_their_raw_text(spark, awkward_dir, out_dir):
     lines = extract_archive_load(spark, awkward_dir, out_dir)
     accepted = spark.read.parquet(f"{out_dir}/extract_archive/status=accepted")
