@@ -1,9 +1,10 @@
 """Results by manager, and the best agents."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenurebook.dataset import SalesData
+from tenurebook.functions.aggregates import sum_if
 from tenurebook.functions.tenure import NEWCOMER_BAND
 from tenurebook.operators.large_groups import with_group_figures
 from tenurebook.operators.roster import AGENT_MONTH
@@ -20,26 +21,53 @@ def management_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     total from the unit of a vacant manager, since both have a null id.
     """
     seats = SalesData(spark, data_dir).seats_with_deals(*MANAGER_IDS, "experience")
+    team = ["date_slice", *MANAGER_IDS]
+    depths = {
+        "agent_from": _first_counted_depth(F.lit(True)),
+        "newcomer_from": _first_counted_depth(F.col("experience") == NEWCOMER_BAND),
+    }
+    # Seats are totalled by team first, so only those totals are repeated for each level.
+    teams = (
+        seats.withColumns(depths)
+        .select(*team, *depths, "deal_count")
+        .hint("rebalance", *team)
+        .groupBy(*team, *depths)
+        .agg(
+            F.count("*").alias("seats"),
+            F.count_if(F.col("deal_count") > 0).alias("active"),
+            F.sum("deal_count").alias("deals"),
+        )
+    )
     kept_ids = {
         manager: F.when(F.col("depth") > position, F.col(manager))
         for position, manager in enumerate(MANAGER_IDS)
     }
-    unit = ["date_slice", "level", *MANAGER_IDS]
-    members = (
-        seats.select("*", F.posexplode(F.lit(list(LEVELS))).alias("depth", "level"))
+    counted = F.col("depth") >= F.col("agent_from")
+    units = (
+        teams.select("*", F.posexplode(F.lit(list(LEVELS))).alias("depth", "level"))
         .withColumns(kept_ids)
-        .groupBy(*unit, "rieltor_id", "deal_count")
-        .agg(F.bool_or(F.col("experience") == NEWCOMER_BAND).alias("newcomer"))
-    )
-    units = members.groupBy(unit).agg(
-        F.count("*").alias("roster_agents"),
-        F.count_if("newcomer").alias("newcomers"),
-        F.count_if(F.col("deal_count") > 0).alias("active_agents"),
-        F.sum("deal_count").alias("deal_count"),
+        .groupBy("date_slice", "level", *MANAGER_IDS)
+        .agg(
+            sum_if("seats", counted).alias("roster_agents"),
+            sum_if("seats", F.col("depth") >= F.col("newcomer_from")).alias("newcomers"),
+            sum_if("active", counted).alias("active_agents"),
+            sum_if("deals", counted).alias("deal_count"),
+        )
     )
     return units.withColumn("active_share", F.col("active_agents") / F.col("roster_agents"))
 
 
+def _first_counted_depth(eligible: Column) -> Column:
+    """The depth from which a seat is its agent's first eligible one in the unit; null if never."""
+    by_unit = Window.partitionBy(*AGENT_MONTH).orderBy(*MANAGER_IDS)
+    earlier = by_unit.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last(F.when(eligible, F.struct(*MANAGER_IDS)), ignorenulls=True).over(earlier)
+    parted = F.when(before.isNull(), 0)
+    for depth, manager in enumerate(MANAGER_IDS, start=1):
+        parted = parted.when(~before[manager].eqNullSafe(F.col(manager)), depth)
+    return F.when(eligible, parted)
+
+
 def team_tenure_adjusted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's active agents in a quarter against the number expected from its mix of bands.
 

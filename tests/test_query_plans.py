@@ -8,7 +8,7 @@ from tenurebook.catalog import JOBS
 from tenurebook.functions.months import month_of
 from tenurebook.sources.tables import read_table
 from tests.comparing import assert_same_table, plan_of
-from tests.rows import add_file, deal, employee
+from tests.rows import add_file, deal, employee, values
 
 ONE_MONTH_REPORTS = [
     "deal_detail_report",
@@ -74,3 +74,16 @@ def test_heavy_agents_and_city_totals_share_one_scan(spark, sample_dir):
     result.collect()
     executed = plan_of(result).partition("== Initial Plan ==")[0]
     assert executed.count("Union") == 1
+
+
+def test_the_rollup_repeats_team_totals_for_each_level_and_not_agents(spark, data_with):
+    seats = [(1, 1, 1, 9), (1, 1, 1, 5), (1, 1, None, 2), (1, 2, 3, 9), (1, 2, 4, 1), (2, 5, 6, 9)]
+    names = ("hrm_id", "hsd_id", "msd_id", "experience_month")
+    staff = [employee(**dict(zip(names, seat))) for seat in seats]
+    rollup = JOBS["management_rollup"](spark, data_with(employees=staff, deals=[deal(), deal()]))
+    (repeated,) = re.findall(r"\) Generate.*\n(Input .*)", plan_of(rollup))
+    assert "rieltor_id" not in repeated
+    assert set(values(rollup, "roster_agents", "active_agents", "deal_count")) == {(1, 1, 2)}
+    newcomers = {"company": [1], "hrm": [0, 1], "hsd": [0, 1, 1], "msd": [0, 0, 0, 1, 1]}
+    expected = [(level, count) for level, counts in newcomers.items() for count in counts]
+    assert values(rollup, "level", "newcomers") == expected
