@@ -11,7 +11,8 @@ from tenurebook.dataset import SalesData
 from tenurebook.functions.months import month_number
 from tenurebook.functions.rules import is_snapshot_row
 from tenurebook.functions.tenure import tenure_band
-from tenurebook.operators.joins import lookup_join
+from tenurebook.operators.joins import shuffled_join
+from tenurebook.operators.sieve import sift
 from tenurebook.sources.tables import copy_path
 from tenurebook.sources.workspace import materialize, new_folder
 
@@ -29,21 +30,25 @@ def tenure_record_repair(
     """
     target = copy_path(spark, data_dir, out_dir or new_folder(spark, "repair"), "employees")
     employees = SalesData(spark, data_dir).table("employees")
-    staff = lookup_join(employees, materialize(_agreed_starts(employees)), STINT, "left")
+    staff = shuffled_join(employees, _agreed_starts(employees), STINT)
     recorded, repaired = F.col("experience_month"), _repaired_tenure()
-    corrected = staff.withColumn("experience_month", repaired).select(*employees.columns)
-    corrected.write.mode("overwrite").parquet(target)
-    return (
-        staff.where(~repaired.eqNullSafe(recorded))
-        .select(
-            *STINT,
-            F.col("period").alias("date_slice"),
-            recorded.alias("recorded_tenure"),
-            repaired.alias("repaired_tenure"),
-            tenure_band(recorded).alias("recorded_band"),
-            tenure_band(repaired).alias("repaired_band"),
-        )
-        .distinct()
+    wrong = staff.where(~repaired.eqNullSafe(recorded))
+    changes = materialize(
+        wrong.select(*STINT, "period", "start", recorded, repaired.alias("repaired")).distinct()
+    )
+
+    # Most rows are right, and go into the copy without a shuffle.
+    doubtful, right = sift(employees, changes, [*STINT, "period"])
+    starts = changes.select(*STINT, "start").distinct()
+    mended = shuffled_join(doubtful, starts, STINT, "left").withColumn("experience_month", repaired)
+    right.unionByName(mended.drop("start")).write.mode("overwrite").parquet(target)
+    return changes.select(
+        *STINT,
+        F.col("period").alias("date_slice"),
+        recorded.alias("recorded_tenure"),
+        F.col("repaired").alias("repaired_tenure"),
+        tenure_band(recorded).alias("recorded_band"),
+        tenure_band(F.col("repaired")).alias("repaired_band"),
     )
 
 

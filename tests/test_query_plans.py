@@ -7,8 +7,9 @@ import pytest
 from tenurebook.catalog import JOBS
 from tenurebook.functions.months import month_of
 from tenurebook.sources.tables import read_table
+from tenurebook.stores.tenure_repair import tenure_record_repair
 from tests.comparing import assert_same_table, plan_of
-from tests.rows import add_file, deal, employee, values
+from tests.rows import NOVEMBER, OCTOBER, SEPTEMBER, add_file, deal, employee, values
 
 ONE_MONTH_REPORTS = [
     "deal_detail_report",
@@ -87,3 +88,21 @@ def test_the_rollup_repeats_team_totals_for_each_level_and_not_agents(spark, dat
     newcomers = {"company": [1], "hrm": [0, 1], "hsd": [0, 1, 1], "msd": [0, 0, 0, 1, 1]}
     expected = [(level, count) for level, counts in newcomers.items() for count in counts]
     assert values(rollup, "level", "newcomers") == expected
+
+
+def test_right_tenures_are_copied_without_meeting_their_stint(spark, data_with, monkeypatch):
+    months = list(enumerate((SEPTEMBER, OCTOBER, NOVEMBER)))
+    staff = [employee(n, month, experience_month=age) for n in range(100) for age, month in months]
+    staff += [employee(1, experience_month=None)] * 2
+    frame, joined = type(spark.range(0)), []
+    join = frame.join
+
+    def counting(rows, other, *arguments):
+        if "employee_name" in rows.columns and "start" in other.columns:
+            joined.append(rows.count())
+        return join(rows, other, *arguments)
+
+    monkeypatch.setattr(frame, "join", counting)
+    changes = tenure_record_repair(spark, data_with(employees=staff))
+    assert values(changes, "employee_id", "recorded_tenure", "repaired_tenure") == [(1, None, 2)]
+    assert 3 <= joined[-1] < 20
