@@ -82,7 +82,9 @@ def follow_deal_detail(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         def append(new: DataFrame, agents: DataFrame, _months: set[Month]) -> None:
-            detail.append(deal_detail(new, agents), batch_id)
+            # A few late facts bring in old months, whose other agents needn't be shuffled again.
+            posts, _ = sift(agents, new, AGENT_MONTH)
+            detail.append(deal_detail(new, posts.hint("merge")), batch_id)
 
         archive.add(batch, batch_id, append)
 

@@ -135,6 +135,14 @@ def test_a_batch_remakes_only_its_own_agents_slices(spark, data_with, out_dir, m
     assert 4 <= sum(sizes) < 20
 
 
+def test_a_batch_of_the_detail_meets_only_its_own_agents(spark, data_with, out_dir, monkeypatch):
+    staff = [employee(agent, month) for agent in (*range(200), 1) for month in (OCTOBER, NOVEMBER)]
+    data_dir = data_with(employees=staff, deals=[deal(1), deal(1), deal(2, OCTOBER), deal(None)])
+    sizes = roster_sizes(monkeypatch, "deal_detail")
+    assert_same_table(detail(spark, data_dir, out_dir), query_terms(data_dir, EXPECTED[detail]))
+    assert 3 <= sum(sizes) < 20
+
+
 def test_late_facts_are_counted_and_kept_apart(spark, data_with, out_dir):
     loads = [datetime(2025, 12, 3, 23, 59, 59, 999_999), datetime(2025, 12, 4)]
     data_dir = data_with(deals=[deal(loaded_at=load) for load in loads])
