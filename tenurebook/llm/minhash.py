@@ -14,6 +14,9 @@ listed:
 3. A bucket is settled if it lies in one block or its nodes are all connected. In the others, nodes
    with too many shingles that no other has can't have a link and are set aside.
 4. What is left meets in cells of two blocks, and the links found are closed into components.
+
+Close copies lie in the same few hundred buckets. Nodes that are known to belong together therefore
+enter each bucket once, as a bounded group.
 """
 
 from functools import partial
@@ -33,6 +36,9 @@ from tenurebook.sources.workspace import ScratchTables, materialize
 BLOCK_NODES = 500
 SHINGLES_PER_NODE = 1000
 
+# The nodes of one block that were found to be connected.
+CLUSTER = ["block", "root"]
+
 
 def near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), block_nodes: int = BLOCK_NODES
@@ -102,6 +108,29 @@ def _keepers(docs: DataFrame, likeness: Likeness, block_nodes: int) -> DataFrame
         )
 
 
+def _buckets(halves: Column) -> Column:
+    """The table keys, or buckets, that the pairs of a node's sorted half keys form."""
+
+    def with_earlier(one: Column, position: Column) -> Column:
+        return F.transform(F.slice(halves, 1, position), lambda other: F.xxhash64(one, other))
+
+    return F.flatten(F.transform(halves, with_earlier))
+
+
+def _in_buckets(nodes: DataFrame, group: list[Column | str], *figures: Column) -> DataFrame:
+    """A row for each different ``bucket`` of each group of nodes, which must be of bounded size."""
+    groups = nodes.groupBy(*group).agg(F.collect_list("shared_halves").alias("keys"), *figures)
+    different = F.array_distinct(F.flatten(F.transform("keys", _buckets)))
+    return groups.withColumn("bucket", F.explode(different)).drop("keys")
+
+
+def _members_of(nodes: DataFrame, wanted: DataFrame, group: list[str]) -> DataFrame:
+    """Each node with the ``wanted`` rows of its group that list one of its own ``buckets``."""
+    own = nodes.withColumn("own", _buckets(F.col("shared_halves")))
+    paired = shuffled_join(own, wanted, group)
+    return paired.where(F.arrays_overlap("own", "buckets")).drop("own", "buckets")
+
+
 class _Search:
     """The steps from signed nodes to their components."""
 
@@ -149,40 +178,59 @@ class _Search:
         )
 
     @staticmethod
-    def _in_buckets(probes: DataFrame) -> DataFrame:
-        """A row for each table key, the ``bucket``, that a pair of a node's half keys forms."""
+    def _with_leaders(probes: DataFrame) -> DataFrame:
+        """Add ``best``, if another node is the most central holder of two of a node's half keys."""
+        halves = probes.select("centrality", "node", F.explode("shared_halves").alias("half"))
+        leaders = halves.groupBy("half").agg(F.max(F.struct("centrality", "node")).alias("best"))
+        ranked = F.col("ranked")
+        twice = F.filter(ranked, lambda leader, position: leader == F.get(ranked, position + 1))
+        another = F.when(F.col("node") != F.col("best.node"), F.col("best"))
         return (
-            probes.select("*", F.posexplode("shared_halves").alias("position", "one"))
-            .withColumn("other", F.explode(F.slice("shared_halves", 1, F.col("position"))))
-            .withColumn("bucket", F.xxhash64("one", "other"))
-            .drop("shared_halves", "position", "one", "other")
+            shuffled_join(halves, leaders, ["half"])
+            .groupBy("centrality", "node")
+            .agg(
+                F.sort_array(F.collect_list("half")).alias("shared_halves"),
+                F.sort_array(F.collect_list(another), asc=False).alias("ranked"),
+            )
+            .select("centrality", "node", "shared_halves", F.get(twice, 0).alias("best"))
         )
 
     def _hubs(self, probes: DataFrame) -> DataFrame:
-        """The ``hub`` of each node that shares a bucket."""
-        entries = self._in_buckets(probes)
+        """The ``hub`` of each node that shares a bucket. Followers of a leader stand in for it."""
+        led = self._keep(self._with_leaders(probes))
+        followers = led.where(F.col("best").isNotNull())
+        others = led.where(F.col("best").isNull()).select(
+            F.struct("centrality", "node").alias("best"),
+            F.explode(_buckets(F.col("shared_halves"))).alias("bucket"),
+        )
+        # Each follower adds at least two to its leader's centrality, which so bounds their number.
+        shares = F.ceil(F.col("best.centrality") / (2 * self._block_nodes))
+        share = F.pmod(F.xxhash64("node"), shares).alias("share")
+        entries = others.unionByName(_in_buckets(followers, ["best", share]).drop("share"))
         buckets = entries.groupBy("bucket").agg(
-            F.max(F.struct("centrality", "node")).alias("best"), F.count("*").alias("size")
+            F.max("best").alias("best"), F.count("*").alias("size")
         )
-        shared = shuffled_join(entries, buckets.where(F.col("size") > 1), ["bucket"])
-        return shared.groupBy("node").agg(F.max("best")["node"].alias("hub"))
+        crowded = buckets.where(F.col("size") > 1)
+        shared = shuffled_join(others.select("best.node", "bucket"), crowded, ["bucket"])
+        offers = shared.select("node", "best").union(followers.select("node", "best"))
+        return offers.groupBy("node").agg(F.max("best")["node"].alias("hub"))
 
     def _members(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """The nodes that have a ``hub``, with a ``block`` and one ``text`` each."""
         probes = self._keep(self._shared_halves(nodes))
         with_hubs = self._hubs(probes).join(nodes.hint("merge"), "node")
         followers = self._keep(with_hubs.join(probes.hint("merge"), "node"))
-        placed = self._in_blocks(followers, followers, F.col("hub")).select("*", "first.*")
+        placed = self._in_blocks(followers, F.col("hub")).select("*", "first.*")
         with_texts = lookup_join(texts, beside_texts(placed), DOCUMENT)
         return with_texts.drop(*DOCUMENT).dropDuplicates(["node"])
 
-    def _in_blocks(self, rows: DataFrame, nodes: DataFrame, group: Column) -> DataFrame:
-        """Set each row's ``block``: its node's group, or a share of one with too many nodes."""
+    def _in_blocks(self, nodes: DataFrame, group: Column) -> DataFrame:
+        """Set each node's ``block``: its group, or a share of one with too many nodes."""
         weight = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_NODE))
         shares = F.ceil(weight / self._block_nodes).alias("shares")
         groups = nodes.groupBy(group.alias("group")).agg(shares)
-        large = self._keep(groups.where(F.col("shares") > 1))
-        placed = shuffled_join(rows.withColumn("group", group), large, ["group"], "left")
+        large = groups.where(F.col("shares") > 1)
+        placed = shuffled_join(nodes.withColumn("group", group), large, ["group"], "left")
         block = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("shares")))
         return placed.withColumn("block", block).drop("group", "shares")
 
@@ -193,39 +241,51 @@ class _Search:
 
     def _links_between_blocks(self, status: DataFrame, members: DataFrame) -> DataFrame:
         """Pairs of roots that are joined by candidates which no block held together."""
-        probes = status.select("node", "hub", "block", "root", "n_shingles", "shared_halves")
-        unsettled = self._unsettled(self._in_buckets(probes))
-        by_node = unsettled.groupBy("node").agg(F.min("smallest").alias("smallest"))
-        texts = members.select("node", "block", "n_shingles", "text")
-        doubtful = self._keep(texts.join(beside_texts(by_node), "node"))
+        probes = status.select("node", "hub", *CLUSTER, "n_shingles", "shared_halves")
+        figures = F.collect_set("bucket").alias("buckets"), F.min("smallest").alias("smallest")
+        wanted = self._unsettled(probes).groupBy(CLUSTER).agg(*figures)
+        in_doubt = beside_texts(_members_of(probes, wanted, CLUSTER))
+        doubtful = self._keep(members.select("node", "text").join(in_doubt, "node"))
         if doubtful.isEmpty():
-            return doubtful.select("node", "node")
-        chances = self._with_a_chance(doubtful).hint("merge")
-        hopeful = self._keep(probes.join(chances, "node", "left_semi"))
-        entries = self._keep(self._unsettled(self._in_buckets(hopeful)))
-        if entries.isEmpty():
-            return entries.select("root", "node")
+            return doubtful.select("root", "node")
+        hopeful = self._keep(self._with_a_chance(doubtful))
+        if hopeful.isEmpty():
+            return hopeful.select("root", "node")
 
         # Those that joined their hub needn't meet each other, so the rest get blocks of their own.
-        kind = F.xxhash64("hub", F.col("root") == F.col("hub"))
-        entries = self._in_blocks(entries, entries.dropDuplicates(["node"]), kind)
-        present = entries.groupBy("bucket", F.col("block").alias("other")).agg(
-            F.min("root").alias("lowest"), F.max("root").alias("highest")
-        )
-        cell = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("cell")
+        hopeful = hopeful.withColumn("home", F.col("block"))
+        joined = F.col("root") == F.col("hub")
+        strays = self._in_blocks(hopeful.where(~joined), F.xxhash64("hub"))
+        placed = self._keep(hopeful.where(joined).unionByName(strays))
         visits = (
-            shuffled_join(entries, present, ["bucket"])
-            .where((F.col("root") != F.col("lowest")) | (F.col("root") != F.col("highest")))
-            .select("node", "root", cell)
+            _members_of(placed, self._meetings(placed), ["block"])
+            .where(~F.col("root").eqNullSafe(F.col("other_root")))
+            .select("node", "root", "cell")
             .distinct()
         )
         signed = members.select("node", "centrality", "halves", "text")
         cells = signed.join(beside_texts(visits), "node")
         return self._verify(cells, "cell").select("root", "merged")
 
+    def _meetings(self, placed: DataFrame) -> DataFrame:
+        """Each block's undecided ``buckets`` by ``cell`` and by the sole root met there, if any."""
+        sole = (F.when(F.min(name) == F.max(name), F.min(name)) for name in ("home", "root"))
+        entries = _in_buckets(placed, [*CLUSTER, "home"]).groupBy("bucket", "block").agg(*sole)
+        present = self._keep(entries.toDF("bucket", "block", "home", "root"))
+        others = present.toDF("bucket", "other", "other_home", "other_root")
+        decided = (F.col("home") == F.col("other_home")) | (F.col("root") == F.col("other_root"))
+        cell = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("cell")
+        return (
+            shuffled_join(present, others, ["bucket"])
+            .where(~decided.eqNullSafe(True))
+            .groupBy("block", cell, "other_root")
+            .agg(F.collect_set("bucket").alias("buckets"))
+        )
+
     @staticmethod
-    def _unsettled(entries: DataFrame) -> DataFrame:
-        """The entries of buckets that span blocks and roots, with the bucket's ``smallest`` set."""
+    def _unsettled(nodes: DataFrame) -> DataFrame:
+        """Each cluster's buckets that span blocks and roots, with the bucket's ``smallest`` set."""
+        entries = _in_buckets(nodes, CLUSTER, F.min("n_shingles").alias("n_shingles"))
         spans = (F.min("block") != F.max("block")) & (F.min("root") != F.max("root"))
         buckets = entries.groupBy("bucket").agg(
             spans.alias("spans"), F.min("n_shingles").alias("smallest")

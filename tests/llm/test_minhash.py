@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from tenurebook.llm.minhash import drop_near_duplicates, near_duplicates
+from tenurebook.llm.minhash import _in_buckets, drop_near_duplicates, near_duplicates
 from tenurebook.llm.shingles import HASHES_PER_COLLECTION, Likeness, count_holders
 from tests.llm.brute_force import near_duplicate_rows
 from tests.llm.corpus import assert_clashes_kept, frame, odd_docs, prose, tally
@@ -64,6 +64,13 @@ def test_shingles_that_close_copies_share_are_listed_once():
     assert sorted(row["node"] for row in listed if row["holders"] == 1) == list(range(200))
 
 
+def test_a_group_of_close_copies_enters_each_bucket_once(spark):
+    halves = [[half for half in range(24) if half != node % 24] for node in range(100)]
+    nodes = spark.createDataFrame([(7, own) for own in halves], ["root", "shared_halves"])
+    entries = tally(_in_buckets(nodes, ["root"]), "root", "bucket")
+    assert list(entries.values()) == [1] * 276
+
+
 def test_one_row_of_each_group_stays_even_if_it_repeats(spark):
     text = prose(random.Random(2), 100)
     rows = frame(spark, [(1, text), (1, text), (2, f"{text} more"), (3, None), (None, text)])
